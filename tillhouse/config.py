@@ -8,7 +8,7 @@ from pathlib import Path
 from typing import Any
 
 from tillhouse.errors import ConfigError
-from tillhouse.functions.dates import DateRange
+from tillhouse.functions.dates import WEEKS_PER_YEAR, DateRange, Snapshots
 
 REGIONS = ("atlantic", "ontario", "quebec", "west")
 MODES = ("dev", "prod")
@@ -23,6 +23,7 @@ class RunConfig:
         home_region: The region whose feeds may lie directly in the data folder.
         mode: ``dev`` or ``prod``; each has its own output folder.
         run_date: The day of the run. Sales count through the day before.
+        loads_through: Ignore lines delivered after this day, to see the feed as a past run did.
         output_root: Folder of the stored tables. Unset, a new one is taken in the shared folder.
         input_paths: Paths of inputs that lie outside the data folder; may contain ``{region}``.
         calendar_fix_date: From this day on, fiscal fields are computed instead of trusted.
@@ -40,6 +41,7 @@ class RunConfig:
     home_region: str = "atlantic"
     mode: str = "dev"
     run_date: date = date(2021, 7, 30)
+    loads_through: date | None = None
     output_root: str | None = None
     input_paths: Mapping[str, str] = field(default_factory=dict)
     calendar_fix_date: date = date(2021, 4, 29)
@@ -73,6 +75,21 @@ class RunConfig:
         """The dates of the core table: enough to tell who was active at the oldest snapshot."""
         return self.weeks_back(self.active_weeks + self.backfill_weeks)
 
+    @property
+    def last_year(self) -> DateRange:
+        """The 364 days that end on the prior day."""
+        return DateRange.weeks_ending(self.prior_day, WEEKS_PER_YEAR)
+
+    @property
+    def snapshots(self) -> Snapshots:
+        """The weekly snapshots of a cold start, the last of them on the prior day."""
+        return Snapshots(self.prior_day, self.backfill_weeks)
+
+    @property
+    def value_cutoff(self) -> date:
+        """The latest day whose whole horizon is known by the prior day."""
+        return self.weeks_back(self.horizon_weeks).first
+
     def weeks_back(self, weeks: int) -> DateRange:
         """From so many weeks before the prior day through the prior day, both ends included."""
         return DateRange(self.prior_day - timedelta(weeks=weeks), self.prior_day)
@@ -82,7 +99,7 @@ DEFAULTS = RunConfig()
 
 
 def load_config(files: Iterable[str | Path] = (), **overrides: Any) -> RunConfig:
-    """Merge TOML files over the defaults, later files winning; overrides other than None win last."""
+    """Merge TOML files over the defaults, later files winning, then overrides other than None."""
     settings: dict[str, Any] = {}
     layers = [_read_toml(Path(file)) for file in files]
     layers.append({name: value for name, value in overrides.items() if value is not None})

@@ -25,6 +25,10 @@ class DateRange(NamedTuple):
         """Exactly ``7 * weeks`` days, starting on the day after ``day``."""
         return cls(day + timedelta(days=1), day + timedelta(weeks=weeks))
 
+    def within(self, other: Self) -> Self:
+        """The days that both ranges hold. If there are none, ``first`` is after ``last``."""
+        return type(self)(max(self.first, other.first), min(self.last, other.last))
+
     def contains(self, column: str = "calendar_dt") -> Column:
         """True where the column lies in the range, as a filter that reaches the scan."""
         return F.col(column).between(self.first, self.last)
@@ -39,6 +43,12 @@ class Snapshots(NamedTuple):
     last: date
     weeks: int
 
+    @classmethod
+    def between(cls, first: date, limit: date) -> Self:
+        """The dates at steps of seven days from ``first`` that are not after ``limit``."""
+        weeks = max((limit - first).days // 7 + 1, 0)
+        return cls(first + timedelta(weeks=weeks - 1), weeks)
+
     @property
     def first(self) -> date:
         """The oldest snapshot."""
@@ -64,7 +74,7 @@ class Snapshots(NamedTuple):
 
 def iso_date(text: Column) -> Column:
     """The date written exactly as yyyy-MM-dd; null for other text and impossible dates."""
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def month_of(column: str) -> Column:

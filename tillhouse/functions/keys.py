@@ -3,6 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CUSTOMER = "customer_card_id"
+RECEIPT = "transaction_rk"
+STORE = "store_physical_location_no"
+OUTLET = "retail_outlet_location_sk"
+BANNER = "national_banner_desc"
+
 # The customer keys that tills record for shoppers who are not identified.
 ANONYMOUS_CUSTOMERS = (1, -1)
 
@@ -20,7 +26,7 @@ def card_key() -> Column:
 
 def outlet_number() -> Column:
     """The outlet key as a 32-bit integer, so that ' 007' equals '7'; null for any other text."""
-    return F.col("retail_outlet_location_sk").try_cast("int")
+    return F.col(OUTLET).try_cast("int")
 
 
 def region_name() -> Column:

@@ -38,6 +38,21 @@ def total_margin(column: str = "e2e_margin", where: Column | None = None) -> Col
     return _total(column, where).cast(MARGIN_TYPE)
 
 
+def total_count(column: str, where: Column | None = None) -> Column:
+    """The sum of counts that were taken earlier, 0 if there are none."""
+    return _total(column, where)
+
+
+def line_totals() -> list[Column]:
+    """The aggregates ``line_count`` and ``sales_amt``."""
+    return [F.count("*").alias("line_count"), total_amount().alias("sales_amt")]
+
+
+def money_totals() -> list[Column]:
+    """The aggregates ``sales_amt`` and ``margin_amt``, returns included."""
+    return [total_amount().alias("sales_amt"), total_margin().alias("margin_amt")]
+
+
 def distinct_count(column: str, where: Column | None = None) -> Column:
     """The exact number of different non-null values."""
     return F.count_distinct(only(column, where))

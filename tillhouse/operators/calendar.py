@@ -13,8 +13,10 @@ from tillhouse.errors import InputError
 from tillhouse.functions import fiscal
 from tillhouse.functions.dates import iso_date
 from tillhouse.functions.keys import region_name
+from tillhouse.functions.measures import line_totals, total_amount
 from tillhouse.functions.ordering import least_row
 
+_DAILY_MEASURES = ("line_count", "sales_amt")
 _PLAIN_FIELDS = ("cal_year_no", "cal_month_no", "cal_qtr_no", "day_of_week_nm")
 _SOURCE_FIELDS = (
     "fiscal_year_no",
@@ -101,23 +103,47 @@ def repair_days(days: DataFrame, fix_date: date) -> DataFrame:
     )
 
 
-def fiscal_years(calendar: DataFrame) -> DataFrame:
-    """Each fiscal year that the calendar touches: its bounds, and how many of its days are there."""
+def fiscal_year_sales(lines: DataFrame) -> DataFrame:
+    """Each fiscal year that has lines: its bounds by rule, its 52 or 53 weeks, and its sales."""
     year = F.col("year")
     start, next_start = fiscal.year_start(year), fiscal.year_start(year + 1)
     return (
-        calendar.groupBy(fiscal.year_of(F.col("calendar_dt")).alias("year"))
-        .agg(F.count("*").alias("days_listed"))
+        _daily_totals(lines)
+        .groupBy(fiscal.year_of(F.col("calendar_dt")).alias("year"))
+        .agg(F.count("*").alias("trading_days"), total_amount("sales_amt").alias("sales_amt"))
         .select(
             "year",
             start.alias("first_dt"),
             F.date_sub(next_start, 1).alias("last_dt"),
             (F.datediff(next_start, start) / 7).cast("int").alias("weeks"),
-            "days_listed",
+            "trading_days",
+            "sales_amt",
         )
     )
 
 
+def repair_impact(lines: DataFrame, feed: DataFrame, region: str, fix_date: date) -> DataFrame:
+    """For each trading date, what the repair did to its ad week and how much was sold on it."""
+    source, repaired = F.col("source_year_wk"), F.col("year_wk")
+    outcome = (
+        F.when(F.isnull("region"), "missing")
+        .when(repaired.isNull(), "dropped")
+        .when(source.isNull(), "filled")
+        .when(source != repaired, "overridden")
+        .when(repaired != fiscal.week_label(F.col("year"), F.col("week")), "stale")
+        .otherwise("unchanged")
+    )
+    return (
+        _daily_totals(lines)
+        .join(repair_days(source_days(feed, region), fix_date), "calendar_dt", "left")
+        .select("calendar_dt", source, repaired, outcome.alias("outcome"), *_DAILY_MEASURES)
+    )
+
+
+def _daily_totals(lines: DataFrame) -> DataFrame:
+    return lines.where(F.isnotnull("calendar_dt")).groupBy("calendar_dt").agg(*line_totals())
+
+
 def _dated_rows(feed: DataFrame, region: str) -> DataFrame:
     day = iso_date(F.replace("calendar_dt", F.lit("D")))
     regional = feed.where(region_name() == region)

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
-from tillhouse.functions.keys import card_key, is_member
+from tillhouse.functions.keys import CUSTOMER, card_key, is_member
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import require_columns
 
-CUSTOMER = "customer_card_id"
-
 # Among the listings of a card, the greatest in these columns is the latest.
 _LISTING_ORDER = {"listed_dt": "date", "file_name": "string", "line_no": "int"}
 

@@ -1,24 +1,46 @@
 """Weekly prices and margins per article and banner."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import BANNER
 from tillhouse.functions.measures import MARGIN_TYPE, or_zero, units_sold
-from tillhouse.functions.ordering import least_row
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.stores import BANNER
 from tillhouse.sources.schemas import require_columns
 
 COST_KEY = ["year_wk", "item_no", BANNER]
 
+# Just above any decimal(10,2) price and any decimal(10,4) margin.
+_PRICE_CEILING, _MARGIN_CEILING = 10**8, 10**6
+# Makes one cent of price outweigh any difference between margins.
+_PRICE_WEIGHT = 10**9
+
 
 def chosen_costs(item_costs: DataFrame) -> DataFrame:
     """One row per cost key: that with the lowest price, then the lowest margin, nulls last."""
     return (
         item_costs.dropna(subset=COST_KEY)
         .groupBy(*COST_KEY)
-        .agg(least_row("net_price", "e2e_margin").alias("chosen"))
-        .select(*COST_KEY, "chosen.net_price", "chosen.e2e_margin")
+        .agg(F.min("net_price").alias("net_price"), _chosen_margin().alias("e2e_margin"))
+    )
+
+
+def cost_conflicts(item_costs: DataFrame) -> DataFrame:
+    """The cost keys whose rows disagree, with the row that is used and the range of margins."""
+    return (
+        item_costs.dropna(subset=COST_KEY)
+        .groupBy(*COST_KEY, "net_price", "e2e_margin")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*COST_KEY)
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("variants"),
+            F.min("net_price").alias("chosen_net_price"),
+            _chosen_margin().alias("chosen_margin"),
+            F.min("e2e_margin").alias("min_margin"),
+            F.max("e2e_margin").alias("max_margin"),
+        )
+        .where(F.col("variants") > 1)
     )
 
 
@@ -67,3 +89,10 @@ def margin_with_last_known_cost(core: DataFrame, item_costs: DataFrame) -> DataF
             (F.col("cost.e2e_margin") * F.col("units")).cast(MARGIN_TYPE).alias("margin_amt"),
         )
     )
+
+
+def _chosen_margin() -> Column:
+    """One exact number orders the rows, because ordering by a struct makes Spark sort the table."""
+    price = F.coalesce("net_price", F.lit(_PRICE_CEILING))
+    margin = F.coalesce("e2e_margin", F.lit(_MARGIN_CEILING))
+    return F.min_by("e2e_margin", price * _PRICE_WEIGHT + margin)

@@ -1,11 +1,14 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import checkpointed
+from tillhouse.sources.scratch import materialized
+
+_ANY_PARTITION_COUNT = 2**24
 
 
 def lookup(
@@ -16,9 +19,37 @@ def lookup(
     Nothing is forced into memory: Spark broadcasts the table while its size is under the
     session's threshold, and beyond it shuffles both sides and splits oversized partitions over
     many tasks. It splits only a join whose sides both come straight from a shuffle, which a
-    table that was just grouped by the join key does not. Rebalancing the table restores that.
+    table that was just grouped by the join key does not. The ``coalesce`` moves no rows; it
+    only makes Spark forget that grouping.
+    """
+    return rows.join(table.coalesce(_ANY_PARTITION_COUNT), on, how)
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, by column name, with null in the columns that a part lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def with_linked_value(
+    rows: DataFrame, within: Sequence[str], key: str, link: str, value: str, name: str
+) -> DataFrame:
+    """Add as ``name`` the ``value`` of the row in the same group whose ``key`` is one's ``link``.
+
+    ``key`` is unique within a group, and null is a group of its own. A self-join would compute
+    the rows twice; here each row meets its linked row by being listed under both names.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    roles = F.array(
+        F.struct(F.col(key).alias("_meeting"), F.lit(True).alias("_gives")),
+        F.struct(F.col(link).alias("_meeting"), F.lit(False).alias("_gives")),
+    )
+    given = F.max(F.when(F.col("_gives"), F.col(value)))
+    return (
+        rows.repartition(*within)
+        .select("*", F.inline(roles))
+        .withColumn(name, given.over(Window.partitionBy(*within, "_meeting")))
+        .where(~F.col("_gives"))
+        .drop("_meeting", "_gives")
+    )
 
 
 def latest_before(
@@ -35,8 +66,9 @@ def latest_before(
     instant = [*keys, time]
     details = [column for column in events.columns if column not in instant]
     asked = probes.select(*instant).dropna()
-    relevant = lookup(events.dropna(subset=instant), asked.select(*keys).distinct(), [*keys], "semi")
-    instants = checkpointed(
+    asked_keys = asked.select(*keys).distinct()
+    relevant = lookup(events.dropna(subset=instant), asked_keys, [*keys], "semi")
+    instants = materialized(
         relevant.select(*instant, F.struct(time, *details).alias("_event"))
         .unionByName(asked, allowMissingColumns=True)
         .groupBy(*instant)

@@ -1,7 +1,6 @@
 """The product hierarchy: item, article, master article and three levels above them."""
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
-from tillhouse.functions.keys import region_name
+from tillhouse.functions.keys import RECEIPT, region_name
 from tillhouse.functions.measures import distinct_count
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stacked
 
 LEVELS = ("lvl4_id", "lvl3_id", "lvl2_id")
 HIERARCHY_PATH = ("item_no", "master_article", *LEVELS)
@@ -57,7 +56,7 @@ def attach_basket_counts(items: DataFrame, lines: DataFrame, window: DateRange)
     counts = (
         lines.where(window.contains())
         .groupBy("item_sk")
-        .agg(distinct_count("transaction_rk").alias("baskets"))
+        .agg(distinct_count(RECEIPT).alias("baskets"))
     )
     return items.join(counts, "item_sk", "left").fillna({"baskets": 0})
 
@@ -84,7 +83,7 @@ def hierarchy_conflicts(items: DataFrame) -> DataFrame:
         )
         for step in _settling_steps(items)
     )
-    return reduce(DataFrame.unionByName, conflicts)
+    return stacked(conflicts)
 
 
 class _Step(NamedTuple):

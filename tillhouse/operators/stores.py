@@ -5,15 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import outlet_number, region_name
+from tillhouse.functions.keys import BANNER, OUTLET, STORE, outlet_number, region_name
 from tillhouse.functions.ordering import latest_first, least_row
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import require_columns
 
-STORE = "store_physical_location_no"
-OUTLET = "retail_outlet_location_sk"
-BANNER = "national_banner_desc"
-
 
 def outlet_stores(store_versions: DataFrame) -> DataFrame:
     """The distinct pairs of ``outlet_no`` and store, over all versions."""

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
-from tillhouse.functions.keys import is_member
-from tillhouse.operators.cards import CUSTOMER, attach_card_id
+from tillhouse.functions.keys import BANNER, CUSTOMER, STORE, is_member, outlet_number
+from tillhouse.operators.cards import attach_card_id, card_holders
 from tillhouse.operators.costs import attach_margin
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.products import LEVELS, item_attributes
-from tillhouse.operators.stores import BANNER, STORE, attach_banner, attach_store_number
+from tillhouse.operators.stores import attach_banner, attach_store_number, outlet_stores
 from tillhouse.sources.schemas import LINE_COLUMNS, require_columns
 
+# A line dropped for one of these reasons would count once its own or the master data is fixed.
+REPAIRABLE_OUTCOMES = ("no_date", "no_customer", "no_calendar", "no_store")
+
 _LINE_FIELDS = tuple(name for name in LINE_COLUMNS if name not in ("line_no", "load_dt"))
 _PRODUCT_FIELDS = ("item_no", "item_uom_cd", *LEVELS)
 
@@ -23,8 +26,8 @@ _PRODUCT_FIELDS = ("item_no", "item_uom_cd", *LEVELS)
 class Dimensions(NamedTuple):
     """What the lines are joined with: the repaired calendar, and the other feeds as delivered."""
 
-    card_map: DataFrame
     calendar: DataFrame
+    card_map: DataFrame
     product_master: DataFrame
     store_versions: DataFrame
     item_costs: DataFrame
@@ -57,17 +60,13 @@ def clean_lines(
     # The wide calendar comes last, so that the card and product joins move narrow rows.
     identified = attach_card_id(lines.where(wanted), card_map)
     dated = lookup(lookup(identified, products, "item_sk"), calendar, "calendar_dt", "inner")
-    added = [*calendar.drop("calendar_dt").columns, *products.drop("item_sk").columns]
-    return dated.select(*(columns or lines.columns), CUSTOMER, *added)
+    added = [name for name in (*calendar.columns, *products.columns) if name not in join_keys]
+    return dated.selectExpr(*(columns or lines.columns), CUSTOMER, *added)
 
 
-def core_rows(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> DataFrame:
-    """Clean the window's lines and add store, banner and margin: a row per line, holder and store.
-
-    Products, banners and costs are grouped by their join keys, so Spark drops those joins from
-    any query that reads none of their columns.
-    """
-    cleaned = clean_lines(
+def window_lines(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> DataFrame:
+    """The window's cleaned lines with the core table's columns, short of store and margin."""
+    return clean_lines(
         lines,
         dimensions.card_map,
         dimensions.calendar,
@@ -76,9 +75,48 @@ def core_rows(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> Da
         start=window.first,
         end=window.last,
     )
-    return (
-        cleaned.transform(attach_store_number, dimensions.store_versions)
-        .transform(attach_banner, dimensions.store_versions)
-        .transform(attach_margin, dimensions.item_costs)
-        .select(*cleaned.columns, STORE, BANNER, "price_units", "net_price", "e2e_margin")
+
+
+def core_rows(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> DataFrame:
+    """Clean the window's lines and add store, banner and margin: a row per line, holder and store.
+
+    Products, banners and costs are grouped by their join keys, so Spark drops those joins from
+    any query that reads none of their columns. Costs of other weeks are dropped before they
+    are shuffled.
+    """
+    cleaned = window_lines(lines, dimensions, window)
+    weeks = dimensions.calendar.where(window.contains()).select("year_wk")
+    costs = dimensions.item_costs.join(weeks, "year_wk", "semi")
+    located = attach_store_number(cleaned, dimensions.store_versions)
+    costed = attach_margin(attach_banner(located, dimensions.store_versions), costs)
+    added = [STORE, BANNER, "price_units", "net_price", "e2e_margin"]
+    return costed.selectExpr(*cleaned.columns, *added)
+
+
+def with_outcome(
+    lines: DataFrame,
+    card_map: DataFrame,
+    calendar: DataFrame,
+    store_versions: DataFrame,
+    window: DateRange,
+) -> DataFrame:
+    """Give each line one ``outcome``: the first rule of the core table that it fails, or 'kept'."""
+    known_keys = {
+        "customer_card_sk": card_holders(card_map).select("card_key"),
+        "calendar_dt": calendar.select("calendar_dt"),
+        "outlet_no": outlet_stores(store_versions).select("outlet_no"),
+    }
+    marked = lines.withColumn("outlet_no", outlet_number())
+    for key, values in known_keys.items():
+        known = values.toDF(key).distinct().withColumn(f"known_{key}", F.lit(True))
+        marked = lookup(marked, known, key)
+    outcome = (
+        F.when(F.isnull("calendar_dt"), "no_date")
+        .when(~window.contains(), "outside_window")
+        .when(~is_member(), "anonymous")
+        .when(F.isnull("known_customer_card_sk"), "no_customer")
+        .when(F.isnull("known_calendar_dt"), "no_calendar")
+        .when(F.isnull("known_outlet_no"), "no_store")
+        .otherwise("kept")
     )
+    return marked.select(*lines.columns, outcome.alias("outcome"))

@@ -1,21 +1,42 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""The Spark session and the settings that the jobs are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Hot join keys are split at run time, even where that costs a later shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These change how fast a job runs, never its result.
+_TUNING = {
+    # Split hot join keys at run time, even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+    # Skip the sorts of a shuffle join once every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
-def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(extra or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse")
+    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply the library's tuning to a session, leaving alone whatever its owner has set."""
+    # By default Spark starts a task for every date folder that it lists.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    tuning = {**_TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for name, value in tuning.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Submit independent Spark work at the same time, under the caller's job group and pool."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]

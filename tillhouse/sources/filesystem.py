@@ -1,4 +1,4 @@
-"""The few file operations that DataFrame readers and writers lack. None of them deletes."""
+"""The few file operations that DataFrame readers and writers lack."""
 
 from contextlib import closing
 from uuid import uuid4
@@ -12,7 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -41,12 +41,11 @@ class Location:
         draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
         with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        draft.move_to(self)
-
-    def move_to(self, target: "Location") -> None:
-        """Rename to a path that is still free."""
-        if target.exists():
-            raise FileExistsError(str(target))
-        self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"cannot rename {self} to {target}")
+        if self.exists():
+            raise FileExistsError(str(self))
+        if not self._fs.rename(draft._path, self._path):
+            raise OSError(f"cannot rename {draft} to {self}")
+
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this application wrote removed when the application ends."""
+        self._fs.deleteOnExit(self._path)

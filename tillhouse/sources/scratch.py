@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import ConfigError
+from tillhouse.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,9 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ConfigError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -32,7 +32,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and go on from there, without their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a table in the shared folder, and go on from there.
+
+    Like a checkpoint, this cuts the lineage and survives lost executors. Unlike one, it tells
+    Spark the true size of the rows, so that later joins are planned on facts. The folder is
+    made here, and goes when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "scratch")
+    rows.write.parquet(folder, mode="errorifexists")
+    Location(spark, folder).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder)

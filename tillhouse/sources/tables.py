@@ -1,13 +1,13 @@
 """Parquet tables that change in one step, so that a stopped job never leaves a mix behind."""
 
 import json
-from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import ConcurrentWriteError, InputError
@@ -46,7 +46,7 @@ class StoredTable:
         return self._latest().number > 0
 
     def notes(self) -> dict[str, Any]:
-        """What writers have noted since the table was last replaced."""
+        """What writers have noted since the table was last replaced. Dates come back as text."""
         return self._latest().notes
 
     def read(self) -> DataFrame:
@@ -57,7 +57,11 @@ class StoredTable:
         schema = StructType.fromJson(version.schema)
         folders = [f"{self._writes}/{folder}" for folder in version.folders]
         reader = self.spark.read.schema(schema).option("basePath", self._writes)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders).selectExpr(*schema.names)
+
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """The current rows, or none with the columns of ``like`` before the first write."""
+        return self.read() if self.exists() else like.where(F.lit(False))
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition becomes one file and a hot one several."""
@@ -73,11 +77,20 @@ class StoredTable:
         base = self._latest()
         self._commit(base, self.arranged(rows), base.folders, notes)
 
-    def replace_partitions(self, rows: DataFrame, days: Collection[date], **notes: Any) -> None:
-        """Retire the partitions of these dates and add the rows, in one step."""
+    def swap(self, outdated: DataFrame, rows: DataFrame, **notes: Any) -> None:
+        """Take out the rows that equal an ``outdated`` row in its columns, and add new ones.
+
+        Those columns include the partition column, a date that is never null. Only the
+        partitions that lose rows are written again.
+        """
         base = self._latest()
-        retired = {f"{self.partition_by}={day}" for day in days}
-        kept = [path for path in self._partitions(base) if path.partition("/")[2] not in retired]
+        days = [day for (day,) in outdated.select(self.partition_by).distinct().collect()]
+        kept = base.folders
+        if days:
+            touched = self.read().where(F.col(self.partition_by).isin(days))
+            rows = rows.unionByName(touched.join(outdated, outdated.columns, "anti"))
+            retired = {f"{self.partition_by}={day}" for day in days}
+            kept = [path for path in self._partitions(base) if path.split("/")[1] not in retired]
         self._commit(base, self.arranged(rows), kept, notes)
 
     def obsolete_folders(self) -> list[str]:

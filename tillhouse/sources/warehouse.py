@@ -7,9 +7,11 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.errors import ConfigError, InputError
+from tillhouse.session import side_by_side, tuned
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.probe import READ_FAILURES
 from tillhouse.sources.schemas import INPUT_COLUMNS, require_columns
@@ -20,7 +22,11 @@ REGIONAL_INPUTS = ("txn_lines", "item_costs")
 
 
 class Warehouse:
-    """The inputs and stored tables of one region, mode and run date."""
+    """The inputs and stored tables of one region, mode and run date.
+
+    An input's files are listed once, so every step of a job sees the same rows even while
+    new files arrive.
+    """
 
     def __init__(
         self,
@@ -31,15 +37,18 @@ class Warehouse:
     ) -> None:
         if unknown := config.input_paths.keys() - INPUT_COLUMNS.keys():
             raise ConfigError(f"paths given for unknown inputs: {', '.join(sorted(unknown))}")
-        self.spark = spark
+        self.spark = tuned(spark)
         self.data_dir = str(data_dir).rstrip("/")
         self.config = config
         self.run_id = run_id or f"{datetime.now(UTC):%Y%m%d}-{uuid4().hex[:8]}"
+        self._opened: dict[tuple[str, str], DataFrame] = {}
 
     def with_settings(self, **changes: Any) -> "Warehouse":
-        """The same run id and output root, seen for another region, date or other settings."""
+        """The same run, seen for another region, date or other settings."""
         config = replace(self.config, **{"output_root": self.output_root, **changes})
-        return Warehouse(self.spark, self.data_dir, config, self.run_id)
+        other = Warehouse(self.spark, self.data_dir, config, self.run_id)
+        other._opened = self._opened
+        return other
 
     def input_path(self, name: str) -> str:
         """The configured path of an input, or else its place in the data folder.
@@ -57,14 +66,18 @@ class Warehouse:
         return f"{self.data_dir}/{name}.parquet"
 
     def input(self, name: str) -> DataFrame:
-        """The declared columns of an input, named in lower case whatever the files call them."""
-        path = self.input_path(name)
-        try:
-            rows = self.spark.read.parquet(path)
-        except READ_FAILURES as error:
-            raise InputError(f"input {name} cannot be read at {path}") from error
-        require_columns(rows, INPUT_COLUMNS[name], f"input {name} at {path}")
-        return rows.selectExpr(*INPUT_COLUMNS[name])
+        """The declared columns of an input, with their declared names and types."""
+        source = (name, self.input_path(name))
+        if source not in self._opened:
+            self._opened[source] = self._open(*source)
+        rows = self._opened[source]
+        if name == "txn_lines" and self.config.loads_through:
+            return rows.where(F.col("load_dt") <= self.config.loads_through)
+        return rows
+
+    def inputs(self, *names: str) -> list[DataFrame]:
+        """Several inputs, listed and checked at the same time."""
+        return side_by_side(self.spark, self.input, names)
 
     @cached_property
     def output_root(self) -> str:
@@ -83,11 +96,24 @@ class Warehouse:
         """A table of which each run date has its own."""
         return self.table(f"{name}/{self.config.run_date}", partition_by)
 
-    def publish(self, table: StoredTable, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Replace a table on behalf of this run, and return its rows as stored."""
-        table.replace(rows, run_date=self.config.run_date, run_id=self.run_id, **notes)
+    @property
+    def stamp(self) -> dict[str, str]:
+        """The notes that mark a table as finished by this run."""
+        return {"run_date": self.config.run_date.isoformat(), "run_id": self.run_id}
+
+    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store rows under the run date, replacing an earlier attempt, and read them back."""
+        table = self.dated_table(name, partition_by)
+        table.replace(rows, **self.stamp)
         return table.read()
 
-    def is_current(self, table: StoredTable) -> bool:
-        """Whether the table was finished for this run date."""
-        return table.notes().get("run_date") == self.config.run_date.isoformat()
+    def _open(self, name: str, path: str) -> DataFrame:
+        try:
+            rows = self.spark.read.parquet(path)
+        except READ_FAILURES as error:
+            raise InputError(f"input {name} cannot be read at {path}") from error
+        declared = INPUT_COLUMNS[name]
+        require_columns(rows, declared, f"input {name} at {path}")
+        return rows.selectExpr(
+            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items())
+        )
