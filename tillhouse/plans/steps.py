@@ -114,3 +114,7 @@ def item_basket_counts(
 ) -> DataFrame:
     """How many recent baskets held each of the region's items."""
     return datasets.counted_items(Warehouse(spark, data_dir, config)).select("item_sk", "baskets")
+
+
+def _buyers(warehouse: Warehouse, weeks: int, flag: str) -> DataFrame:
+    return status.buyers_since(CORE.rows(warehouse), warehouse.config.weeks_back(weeks).first, flag)
