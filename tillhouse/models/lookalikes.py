@@ -18,16 +18,12 @@ _BLOCK_ROWS = 10_000
 
 
 def lookalikes(
-    member_lines: DataFrame,
-    product_master: DataFrame,
-    count: int = 5,
-    orderings: int = 16,
-    reach: int = 4,
+    member_lines: DataFrame, product_master: DataFrame, count: int = 5, orderings: int = 16
 ) -> DataFrame:
     """Each customer's most similar others, by the exact Jaccard index of their subcategories.
 
     The customers are sorted by a MinHash signature, which tends to put similar ones side by
-    side, and each is compared with the next ``reach`` in each of several such ``orderings``.
+    side, and each is compared with ``count`` on either side in several such ``orderings``.
     Unlike hash buckets, this costs the same per customer even if a third of them are alike.
     More orderings find better neighbours.
     """
@@ -44,7 +40,7 @@ def lookalikes(
 
     block = Window.partitionBy("ordering", F.floor(F.col("position") / _BLOCK_ROWS))
     following = F.collect_list(F.struct(CUSTOMER, "size", "bits")).over(
-        block.orderBy("position").rowsBetween(1, reach)
+        block.orderBy("position").rowsBetween(1, count)
     )
     other = F.col("other")
     common = _common_bits(F.col("bits"), other["bits"])

@@ -81,10 +81,12 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def sketches(function: str) -> list[Column]:
         return [F.call_function(function, F.col(name), tracked).alias(name) for name in columns]
 
+    # Merging no sketches at all is an error, and a constant group does not arise without rows.
     merged = (
         rows.withColumn("lane", F.spark_partition_id() % _MERGE_TASKS)
         .groupBy("lane")
         .agg(F.count("*").alias("lines"), *sketches("approx_top_k_accumulate"))
+        .groupBy(F.lit(True))
         .agg(F.sum("lines").alias("total_lines"), *sketches("approx_top_k_combine"))
     )
     return (
