@@ -124,7 +124,7 @@ def write_inputs(folder, **tables):
 
 
 def write_roughened(source, folder):
-    """Copy sample tables with made-up damage: 2% of the values nulled and 5% of the rows repeated."""
+    """Copy sample tables with made-up damage: 2% of values nulled and 5% of rows repeated."""
     random = np.random.default_rng(7)
     for name in INPUT_COLUMNS:
         table = pq.read_table(source / f"{name}.parquet")

@@ -16,7 +16,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 def tables(baskets):
     """Each name is an article and a category. Repeats, returns and unknown items are mixed in."""
     items = {name: number for number, name in enumerate(sorted(set().union(*baskets)))}
-    lines = [line(receipt, item=items[name]) for receipt, names in enumerate(baskets) for name in names]
+    lines = [line(n, item=items[name]) for n, names in enumerate(baskets) for name in names]
     lines += [*lines[::7], line(0, item=404), line(-1, item=404), line(-2, item=0, amount=-1)]
     products = [product(item, name, ("S", name, "D")) for name, item in items.items()]
     return frame("txn_lines", lines), frame("product_master", products + products[:3])
@@ -37,7 +37,7 @@ def test_halo_pairs_match_counting_all_pairs(chunk_lines):
             if one == name and count >= 5
         )
         expected += [
-            (name, rank, other, -count, pytest.approx(-count / alone[name]), pytest.approx(float(-lift)))
+            pytest.approx((name, rank, other, -count, -count / alone[name], float(-lift)))
             for rank, (lift, count, other) in enumerate(partners[:10], 1)
         ]
     assert rows(halo_pairs(*tables(baskets), chunk_lines=chunk_lines)) == expected

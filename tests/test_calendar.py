@@ -59,7 +59,7 @@ def test_odd_rows_are_dropped_or_settled():
         calendar_day(day, calendar_dt="2020-06-11", ad_week_no=8),
         calendar_day(day, "West", ad_week_no=2),
         calendar_day(day + timedelta(1), ad_week_no=None),
-        *(calendar_day(day, calendar_dt=text) for text in ("D2020-02-30", "2020-6-1", "soon", None)),
+        *(calendar_day(day, calendar_dt=bad) for bad in ("D2020-02-30", "2020-6-1", "soon", None)),
     ]
     assert repaired(feed, "year_wk") == {day: "202108"}
 

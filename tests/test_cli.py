@@ -22,7 +22,8 @@ def test_arguments_choose_the_folder_and_the_result_can_be_exported(spark, input
 
 
 def test_a_dry_run_shows_rows_and_stores_nothing(inputs, tmp_path, capsys):
-    assert main(["customer_status", inputs(), "--dry-run", "--output-root", str(tmp_path / "out")]) == 0
+    options = ["--dry-run", "--output-root", str(tmp_path / "out")]
+    assert main(["customer_status", inputs(), *options]) == 0
     assert "Ann" in capsys.readouterr().out
     assert not (tmp_path / "out").exists()
 

@@ -37,7 +37,7 @@ def test_bad_settings_are_refused(setting):
 
 def test_later_files_and_then_arguments_win(tmp_path):
     base, local = tmp_path / "base.toml", tmp_path / "local.toml"
-    base.write_text('region = "west"\nnew_weeks = 4\nmode = "prod"\n[input_paths]\ncard_map = "a"\n')
+    base.write_text('region = "west"\nnew_weeks = 4\nmode = "prod"\n[input_paths]\ncard_map = "a"')
     local.write_text('new_weeks = 6\nrun_date = 2022-01-07\n[input_paths]\ntxn_lines = "b"\n')
     assert load_config([base, local], mode="dev", region=None) == RunConfig(
         region="west",

@@ -60,8 +60,13 @@ def test_each_line_of_a_list_is_judged_alone():
 def test_fields_are_unquoted_and_trimmed_however_long():
     note = 'a, "b"' * 20_000
     quoted = note.replace('"', '""')
-    texts = [f' c1 ," Ann ",2021-01-01 ,"{quoted}"', 'C2,Bob,"2021-01-02",""', 'C3,Cy,2021-01-03,""""']
-    assert rows(parse_listings(frame("reachable_drops", listing_file(*texts))), *LISTING_FIELDS) == [
+    texts = [
+        f' c1 ," Ann ",2021-01-01 ,"{quoted}"',
+        'C2,Bob,"2021-01-02",""',
+        'C3,Cy,2021-01-03,""""',
+    ]
+    parsed = parse_listings(frame("reachable_drops", listing_file(*texts)))
+    assert rows(parsed, *LISTING_FIELDS) == [
         ("C2", "Bob", date(2021, 1, 2), None),
         ("C3", "Cy", date(2021, 1, 3), '"'),
         ("c1", "Ann", date(2021, 1, 1), note),
@@ -83,7 +88,8 @@ def test_the_latest_listing_replaces_a_cards_holders_whatever_the_order(spark, i
     card_map = [card("C1", "Ann"), card("C2", "Ann"), card("C2", "Bob"), card("C3", "Cy")]
     first = listing_file("X2,Ann,2021-01-01,", "C2,Bob,2021-01-01,", "C3,Eve,2021-02-01,")
     second = listing_file("C3,Dee,2021-02-01,", "C4,Dee,2021-03-01,", name="b.csv")
-    merged = feeds.card_map_upsert(spark, inputs(card_map=card_map, reachable_drops=first + second), config)
+    data_dir = inputs(card_map=card_map, reachable_drops=first + second)
+    merged = feeds.card_map_upsert(spark, data_dir, config)
     expected = [
         ("1", "Ann", "kept", None),
         ("2", "Bob", "confirmed", date(2021, 1, 1)),
@@ -145,7 +151,7 @@ def test_a_return_matches_the_latest_purchase_strictly_before_it():
 
 
 def test_a_backup_returns_exactly_the_rows(spark, inputs, config):
-    lines = [line(card=""), line(card=""), line(card=" 007", day=None), line(day=ago(9), amount=None)]
+    lines = [line(card=""), line(card=""), line(card=" 007", day=None), line(1, ago(9), None)]
     copy = feeds.dataset_backup(spark, inputs(txn_lines=lines), config)
     assert rows(copy) == rows(frame("txn_lines", lines))
     assert values(copy, "item_qty") == [Decimal("1.000")] * 4

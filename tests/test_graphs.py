@@ -36,7 +36,8 @@ def test_a_groups_sales_count_once():
     pairs = [("C1", "Bob"), ("X1", "Cy"), ("C2", "Cy"), ("C2", "Ann"), ("C3", "Dee")]
     pairs += [(None, "Eve"), (None, "Dee"), ("C4", None)]
     lines = [line(card="1"), line(card="2"), line(card="2"), line(card="3", customer_sk=-1)]
-    groups = identity_groups(frame("txn_lines", lines), frame("card_map", [card(*p) for p in pairs]))
+    card_map = frame("card_map", [card(*pair) for pair in pairs])
+    groups = identity_groups(frame("txn_lines", lines), card_map)
     assert rows(groups) == [
         *((name, "Ann", 3, 2, 3) for name in ("Ann", "Bob", "Cy")),
         ("Dee", "Dee", 1, 1, 0),

@@ -19,7 +19,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def numbered_products(count):
-    return frame("product_master", [product(n, f"a{n:02}", (f"S{n}", "C", f"D{n}")) for n in range(count)])
+    items = [product(n, f"a{n:02}", (f"S{n}", "C", f"D{n}")) for n in range(count)]
+    return frame("product_master", items)
 
 
 def best_kmeans_cost(points, runs=10):
@@ -37,7 +38,8 @@ def test_segments_are_close_to_the_best_of_ten_runs(spark, data_root):
     data_dir = data_root / "sf0.01"
     text = """SELECT customer_card_id, lvl2_id, sum(selling_retail_amt)::DOUBLE AS amount
               FROM member_purchases WHERE lvl2_id IS NOT NULL GROUP BY ALL"""
-    spend = ask(data_dir, "member_purchases", text).pivot(index=CUSTOMER, columns="lvl2_id").fillna(0)
+    amounts = ask(data_dir, "member_purchases", text)
+    spend = amounts.pivot(index=CUSTOMER, columns="lvl2_id").fillna(0)
     found = models.customer_segments(spark, data_dir).toPandas().set_index(CUSTOMER).sort_index()
     assert found.spend_amt.astype(float).to_dict() == pytest.approx(spend.sum(axis=1).to_dict())
 
@@ -45,7 +47,8 @@ def test_segments_are_close_to_the_best_of_ten_runs(spark, data_root):
     means = profiles.groupby(found.segment).mean()
     distances = np.linalg.norm(profiles.values[:, None] - means.values, axis=2)
     assert list(means.index) == list(range(8))
-    assert found.distance.values == pytest.approx(distances[range(len(found)), found.segment], abs=1e-9)
+    to_own_mean = distances[range(len(found)), found.segment]
+    assert found.distance.values == pytest.approx(to_own_mean, abs=1e-9)
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.95
     assert (found.distance**2).sum() <= 1.1 * best_kmeans_cost(profiles.values)
 
@@ -61,7 +64,8 @@ def test_a_crowd_with_one_profile_leaves_no_segment_empty(distinct):
 
 def test_lookalikes_come_close_to_the_true_best_five(spark, data_root):
     data_dir = data_root / "sf0.1"
-    pairs = ask(data_dir, "member_purchases", "SELECT DISTINCT customer_card_id, lvl4_id FROM member_purchases")
+    text = "SELECT DISTINCT customer_card_id, lvl4_id FROM member_purchases"
+    pairs = ask(data_dir, "member_purchases", text)
     sets = pairs.dropna().value_counts().unstack(fill_value=0)
     sets = sets[sets.sum(axis=1) >= 5].astype(float)
     common, sizes = sets.values @ sets.values.T, sets.values.sum(axis=1)
@@ -107,7 +111,8 @@ def test_recommendations_hit_as_often_as_best_sellers_but_differ_from_them(spark
 
     found = models.article_recommendations(spark, data_dir).toPandas()
     hits = found.set_index([CUSTOMER, "item_no"]).hit.to_dict()
-    assert sorted(name for name, _ in hits) == sorted(name for name, _ in baseline) == sorted(found[CUSTOMER])
+    assert len(hits) == len(found)
+    assert sorted(found[CUSTOMER]) == sorted(name for name, _ in baseline)
     assert all(article in buyers and article not in owned[name] for name, article in hits)
     assert all(hit == (pair in later) for pair, hit in hits.items())
     assert sum(hits.values()) >= len(baseline & later)
@@ -118,9 +123,12 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left():
     lines = [line(day=ago(9), card="house", item=item) for item in range(30)]
     lines += [line(day=ago(9), item=item) for item in (30, 31)]
     lines += [line(card="house", item=30), line(card="newcomer", item=32)]
-    excluded = frame("excluded_articles", [{"item_no": name, "region_desc": "ATLANTIC"} for name in ("a31", None)])
-    found = rows(recommend_articles(members(lines), numbered_products(33), excluded, "atlantic", ago(9)))
-    assert found == [*(("ann", n + 1, f"a{n:02}", False) for n in range(10)), ("house", 1, "a30", True)]
+    bans = [{"item_no": name, "region_desc": "ATLANTIC"} for name in ("a31", None)]
+    articles = numbered_products(33), frame("excluded_articles", bans)
+    assert rows(recommend_articles(members(lines), *articles, "atlantic", ago(9))) == [
+        *(("ann", n + 1, f"a{n:02}", False) for n in range(10)),
+        ("house", 1, "a30", True),
+    ]
 
 
 def test_most_held_out_categories_are_predicted(spark, data_root):
@@ -137,7 +145,11 @@ def test_categories_come_from_training_words_anywhere_in_the_text():
     def item(number, category, text, article=None, **more):
         return product(number, article, ("S", category, "D"), item_desc=text, **more)
 
-    training = [item(1, "fruit", "Pomme rouge"), item(2, "drink", "Thé vert"), item(3, "fruit", None)]
+    training = [
+        item(1, "fruit", "Pomme rouge"),
+        item(2, "drink", "Thé vert"),
+        item(3, "fruit", None),
+    ]
     asked = [
         item(4, "secret", "  THÉ   noir", held_out),
         item(5, None, None, long_desc="blah " * 5000 + "thé"),
@@ -149,4 +161,5 @@ def test_categories_come_from_training_words_anywhere_in_the_text():
         5: ("missing", "drink"),
         6: ("missing", "fruit"),
     }
-    assert values(propose_categories(frame("product_master", asked)), "predicted_lvl3_id") == [None] * 3
+    untrained = propose_categories(frame("product_master", asked))
+    assert values(untrained, "predicted_lvl3_id") == [None] * 3

@@ -97,7 +97,8 @@ def test_late_lines_are_taken_in_once(spark, inputs, config):
     gains = by_key(increments.core_late_line_refresh(spark, data_dir, config), *columns)
     assert gains == {ago(812): (1, 0), ago(700): (1, 0), ago(2): (0, 1), ago(1): (2, 1)}
     assert first_files < set(table.read().inputFiles())
-    assert values(increments.core_late_line_refresh(spark, data_dir, config), "rows_added") == [0] * 4
+    again = increments.core_late_line_refresh(spark, data_dir, config)
+    assert values(again, "rows_added") == [0] * 4
     assert values(table.read(), RECEIPT) == [1, 2, 3, 3, 4, 5]
 
 
@@ -108,7 +109,8 @@ def test_the_status_upsert_leaves_the_old_or_the_new_table(spark, inputs, config
         increments.customer_status_upsert(spark, data_dir, config)
     assert rows(table.read()) == [("Ann", 1, 0, 1), ("Bob", 1, 0, 0)]
     changes = increments.customer_status_upsert(spark, data_dir, config)
-    assert rows(changes, CUSTOMER, "change_type") == [("Ann", "update"), ("Bob", "delete"), ("Cy", "insert")]
+    kinds = by_key(changes, CUSTOMER, "change_type")
+    assert kinds == {"Ann": "update", "Bob": "delete", "Cy": "insert"}
     assert rows(table.read()) == [("Ann", 1, 0, 0), ("Cy", 1, 1, 1)]
     again = increments.customer_status_upsert(spark, data_dir, config)
     assert values(again, "change_type") == ["same", "same"]
@@ -129,7 +131,12 @@ def test_missing_snapshots_are_appended_once_and_stay_on_their_weekday(spark, in
 
 
 def test_regions_are_split_by_outlet_and_stored_apart(spark, inputs, config):
-    stores = [store("7"), store("8", 80, region="WEST"), store("9", 90, region="West"), store("9", 91, region="Ontario")]
+    stores = [
+        store("7"),
+        store("8", 80, region="WEST"),
+        store("9", 90, region="West"),
+        store("9", 91, region="Ontario"),
+    ]
     lines = [line(**{OUTLET: outlet}) for outlet in ("7", "unknown", "08", "9")]
     report = regions.regional_runs(spark, inputs(txn_lines=lines, store_versions=stores), config)
     assert by_key(report, "region", "feed_lines", "core_rows", "in_scope_customers") == {

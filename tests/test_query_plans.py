@@ -70,8 +70,9 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         }
     )
-    facts = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
-    table = spark.range(90_000).groupBy((F.col("id") + 0).alias("key")).agg(F.max("id").alias("value"))
+    ids = spark.range(0, 90_000, numPartitions=8)
+    facts = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
+    table = ids.groupBy(F.abs("id").alias("key")).agg(F.max("id").alias("value"))
     total = lookup(facts, table, "key", how).agg(F.count("value"), F.max("load"))
     assert total.collect()[0][0] == 90_000
     assert "skew=true" in plan_of(total)

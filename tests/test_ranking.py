@@ -31,14 +31,18 @@ def test_bands_count_the_strictly_lower_rows(scores, size):
     some = {key: SCORES[key] for key in range(size)}
     measures = {"up": F.col("score"), "down": -F.col("score")}
     banded = with_quantile_bands(scores.where(F.col("id") < size), "id", measures, 5)
-    assert by_key(banded, "id", *measures) == {
-        key: tuple(1 + 5 * sum(sign * other < sign * own for other in some.values()) // size for sign in (1, -1))
-        for key, own in some.items()
-    }
+
+    def band(own, sign):
+        return 1 + 5 * sum(sign * other < sign * own for other in some.values()) // size
+
+    expected = {key: (band(own, 1), band(own, -1)) for key, own in some.items()}
+    assert by_key(banded, "id", *measures) == expected
 
 
 def test_a_link_is_followed_within_its_own_group_only(spark):
-    weeks = [("a", 1, None, 10), ("a", 2, 1, 20), ("a", 4, 3, 40), (None, 1, None, 7), (None, 2, 1, 8), ("b", 2, 1, 9)]
+    weeks = [("a", 1, None, 10), ("a", 2, 1, 20), ("a", 4, 3, 40)]
+    weeks += [(None, 1, None, 7), (None, 2, 1, 8), ("b", 2, 1, 9)]
     table = literal_rows(spark, weeks, "shop string, week int, before int, sales int")
     linked = with_linked_value(table, ["shop"], "week", "before", "sales", "sales_before")
-    assert by_key(linked, "sales", "sales_before") == {10: None, 20: 10, 40: None, 7: None, 8: 7, 9: None}
+    expected = {10: None, 20: 10, 40: None, 7: None, 8: 7, 9: None}
+    assert by_key(linked, "sales", "sales_before") == expected

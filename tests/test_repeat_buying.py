@@ -63,10 +63,11 @@ def test_the_parameters_of_drawn_customers_are_recovered(spark):
     assert fitted == pytest.approx({"r": 0.6, "alpha": 3, "a": 0.8, "b": 6}, rel=0.2)
 
 
-@pytest.mark.parametrize("point", [(0.24, 4.4, 0.79, 2.4), (2.0, 0.3, 0.2, 0.4), (1.0, 9.0, 3.0, 90.0)])
+@pytest.mark.parametrize("point", [(0.24, 4.4, 0.79, 2.4), (2, 0.3, 0.2, 0.4), (1, 9, 3, 90)])
 def test_forecasts_match_the_published_formulas(spark, point):
-    histories = [(0, 0.0, 0.0), (0, 0.0, 116.0), (1, 0.2, 0.2), (30, 20.0, 116.0), (812, 116.0, 116.0)]
-    found = forecast(literal_rows(spark, histories, HISTORY), dict(zip(PARAMETERS, point, strict=True)), 52)
+    histories = [(0, 0, 0), (0, 0, 116), (1, 0.2, 0.2), (30, 20, 116), (812, 116, 116)]
+    parameters = dict(zip(PARAMETERS, point, strict=True))
+    found = forecast(literal_rows(spark, histories, HISTORY), parameters, 52)
     for row in found.collect():
         expected = published_forecast(row.repeat_days, row.recency_weeks, row.age_weeks, *point)
         assert (row.p_alive, row.expected_days_52w) == pytest.approx(expected, rel=1e-5)

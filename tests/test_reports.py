@@ -20,11 +20,13 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def core(lines):
     """Member lines of one store and category, whose margin is their amount."""
-    return members(lines).selectExpr("*", "selling_retail_amt AS e2e_margin", f"1 AS {STORE}", "'C' AS lvl3_id")
+    added = ["selling_retail_amt AS e2e_margin", f"1 AS {STORE}", "'C' AS lvl3_id"]
+    return members(lines).selectExpr("*", *added)
 
 
 def weekly_sales(spark, sales):
-    schema = "item_no string, lvl4_id string, year_wk int, price double, item_qty double, promoted boolean"
+    schema = """item_no string, lvl4_id string, year_wk int,
+                price double, item_qty double, promoted boolean"""
     return literal_rows(spark, sales, schema).selectExpr(
         "* EXCEPT (item_qty)",
         "CAST(item_qty AS decimal(9,3)) AS item_qty",
@@ -37,7 +39,12 @@ def weekly_sales(spark, sales):
 
 
 def test_elasticity_is_recovered_and_needs_a_price_that_moved_over_one_percent(spark):
-    prices = {"elastic": [1, 2] * 5, "too short": [1, 2, 4] * 3, "one percent": [3, 3.03] * 5, "flat": [2] * 10}
+    prices = {
+        "elastic": [1, 2] * 5,
+        "too short": [1, 2, 4] * 3,
+        "one percent": [3, 3.03] * 5,
+        "flat": [2] * 10,
+    }
     sales = [
         (name, "S", week, price, 400 / price**2 if name == "elastic" else 7, False)
         for name in prices
@@ -53,7 +60,8 @@ def test_a_planted_loss_to_rivals_is_recovered_though_promotions_fall_in_busy_we
         promoted = week % 3 == 0
         trade = 3 if promoted else 1 + week % 2
         units = {"star": 30, "rival": 42} if promoted else {"star": 10, "rival": 50}
-        sales += [(name, "S", week, 1, n * trade, promoted and name == "star") for name, n in units.items()]
+        sales.append(("star", "S", week, 1, units["star"] * trade, promoted))
+        sales.append(("rival", "S", week, 1, units["rival"] * trade, False))
         sales.append(("bystander", "T", week, 1, 100 * trade, False))
     (found,) = promotions.promo_cannibalization(weekly_sales(spark, sales)).collect()
     assert (found.item_no, found.promo_weeks, found.regular_weeks) == ("star", 4, 8)
@@ -110,7 +118,8 @@ def test_a_cohort_lists_its_silent_months_too():
 def test_few_customers_fill_few_deciles_and_a_zero_total_has_no_shares():
     lines = [line(card="ann", amount=2), line(card="bob", amount=None), line(card="cy", amount=-2)]
     deciles = value.value_deciles(core(lines))
-    assert rows(deciles, "decile", "margin_amt", "cum_margin_share") == [(1, 2, None), (4, 0, None), (7, -2, None)]
+    found = rows(deciles, "decile", "margin_amt", "cum_margin_share")
+    assert found == [(1, 2, None), (4, 0, None), (7, -2, None)]
 
 
 def test_a_customer_who_always_returns_is_worth_the_whole_discounted_series():

@@ -18,7 +18,8 @@ def test_active_customers_are_within_five_percent(spark, data_root):
         SELECT snapshot_dt, lvl2_id, count(DISTINCT customer_card_id) FROM snapshots
         JOIN member_purchases ON calendar_dt > snapshot_dt - 84 AND calendar_dt <= snapshot_dt
         WHERE lvl2_id IS NOT NULL GROUP BY ALL"""
-    exact = {(day, name): n for day, name, n in ask(data_dir, "snapshots, member_purchases", text).values}
+    counts = ask(data_dir, "snapshots, member_purchases", text)
+    exact = {(day, name): n for day, name, n in counts.values}
     found = {(day, name): n for day, name, n in rows(approx_active_customers(spark, data_dir))}
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -42,14 +43,16 @@ def test_basket_percentiles_are_within_half_a_percent_in_rank(spark, data_root):
 
 
 def test_one_known_line_makes_a_basket_known_and_undated_baskets_are_left_out():
-    lines = [line(1, customer_sk=1), line(1, None, amount=None), line(2, None), line(3, customer_sk=None, amount=-2)]
+    lines = [line(1, customer_sk=1), line(1, None, amount=None)]
+    lines += [line(2, None), line(3, customer_sk=None, amount=-2)]
     medians = basket_quantiles(frame("txn_lines", lines), [50])
     assert rows(medians, "anonymous", "baskets", "basket_amt") == [(False, 1, 1), (True, 1, -2)]
 
 
 def test_heavy_keys_are_found_among_more_keys_than_a_sketch_holds(spark):
     key = """CASE WHEN id % 1000 < 300 THEN NULL WHEN id % 1000 < 305 THEN ''
-                  WHEN id % 1000 < 330 THEN 'hot' WHEN id % 1000 < 333 THEN 'warm' ELSE string(id) END"""
+                  WHEN id % 1000 < 330 THEN 'hot' WHEN id % 1000 < 333 THEN 'warm'
+                  ELSE string(id) END"""
     table = spark.range(0, 500_000, numPartitions=7).selectExpr(f"{key} AS key", "id")
     assert rows(heavy_keys(table, ["key", "id"])) == [
         ("key", "", pytest.approx(2_500, abs=500), 500_000),

@@ -114,9 +114,11 @@ def test_probing_never_fails_and_changes_nothing(spark, inputs, tmp_path):
 
 def test_inputs_get_their_declared_names_and_a_missing_column_is_named(spark, inputs):
     data_dir = inputs()
-    upper = arrow_table("card_map", [card("C1", "Ann")])
-    pq.write_table(upper.rename_columns([*map(str.upper, upper.column_names)]), f"{data_dir}/card_map.parquet")
-    pq.write_table(arrow_table("txn_lines", []).drop_columns("item_qty"), f"{data_dir}/txn_lines.parquet")
+    cards = arrow_table("card_map", [card("C1", "Ann")])
+    shouting = cards.rename_columns([name.upper() for name in cards.column_names])
+    incomplete = arrow_table("txn_lines", []).drop_columns("item_qty")
+    pq.write_table(shouting, f"{data_dir}/card_map.parquet")
+    pq.write_table(incomplete, f"{data_dir}/txn_lines.parquet")
     warehouse = Warehouse(spark, data_dir)
     assert warehouse.input("card_map").columns == ["customer_card_sk", "customer_card_id"]
     with pytest.raises(InputError, match="txn_lines .* lacks required columns: item_qty"):

@@ -20,7 +20,7 @@ RULES = status_rules(DEFAULTS)
 def history(**visits):
     """Lines from each customer's days before the prior day; a pair also gives the amount."""
     pairs = ((name, v if isinstance(v, tuple) else (v, 1)) for name in visits for v in visits[name])
-    return members([line(day=ago(days), amount=amount, card=name) for name, (days, amount) in pairs])
+    return members([line(1, ago(days), amount, name) for name, (days, amount) in pairs])
 
 
 def test_each_boundary_day_counts_and_only_purchases_bring_a_customer_into_scope():

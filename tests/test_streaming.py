@@ -23,7 +23,7 @@ from tillhouse.streaming.trips import stream_shopping_trips
 
 @pytest.fixture
 def deliver(spark, inputs, config, tmp_path):
-    """Put lines, if any, into the inbox as one more delivery, and run a job until it has caught up."""
+    """Put lines, if any, into the inbox as one more delivery, and let a job catch up."""
     data_dir, inbox, numbers = inputs(), tmp_path / "inbox", count()
     inbox.mkdir()
 
@@ -70,7 +70,8 @@ def test_a_late_old_line_takes_the_new_flag_away(deliver):
 
 def test_store_totals_count_a_resent_line_once_and_set_late_ones_aside(spark, deliver, config):
     job, day = stream_store_daily_sales, ago(30)
-    deliver(job, line(1, day), line(1, day), line(7, "2030-01-01", load_dt=day), line(8, None, load_dt=day))
+    wrong_till_dates = [line(7, "2030-01-01", load_dt=day), line(8, None, load_dt=day)]
+    deliver(job, line(1, day), line(1, day), *wrong_till_dates)
     crash_after_commit(deliver, job, line(2, ago(16), amount=-2, **{OUTLET: None}))
     totals = deliver(
         job,
@@ -109,10 +110,8 @@ def test_a_late_line_links_two_trips_across_a_month_end(deliver):
 def test_trips_match_a_plain_walk_whatever_the_order_of_delivery(deliver):
     # The night on which the clocks of the session's time zone go forward.
     random, night = Random(3), datetime(2021, 3, 13, 20)
-    visits = [
-        (random.choice([100, 200]), night + timedelta(minutes=5 * random.randrange(250)), random.randrange(4))
-        for _ in range(120)
-    ]
+    times = [night + timedelta(minutes=5 * n) for n in range(250)]
+    visits = [tuple(map(random.choice, ([100, 200], times, range(4)))) for _ in range(120)]
     for part in (visits[:40], visits[40:80], visits[80:]):
         lines = [line(receipt, customer_sk=who, transaction_tm=time) for who, time, receipt in part]
         trips = deliver(stream_shopping_trips, *lines)

@@ -108,8 +108,9 @@ def test_margin_goes_by_weight_only_for_kilograms(spark):
 
 def test_the_last_known_cost_is_never_a_later_one(spark):
     core = spark.sql(f"""
-        SELECT explode(array('202101', '202102', '202104', '202104')) AS year_wk, 'apples' AS item_no,
-               'Fresh' AS {BANNER}, 'UNIT' AS price_units, 1.000 AS item_qty, 9.000 AS item_weight""")
+        SELECT explode(array('202101', '202102', '202104', '202104')) AS year_wk,
+               'apples' AS item_no, 'Fresh' AS {BANNER},
+               'UNIT' AS price_units, 1.000 AS item_qty, 9.000 AS item_weight""")
     costs = [cost("202102", margin="2"), cost("202103", margin=None), cost("202105", margin="5")]
     found = margin_with_last_known_cost(core, frame("item_costs", costs))
     assert by_key(found, "year_wk", "cost_year_wk", "margin_amt") == {
@@ -154,6 +155,12 @@ def test_each_line_gets_the_first_outcome_that_applies_once():
         frame("store_versions", [store(number=70), store(number=71)]),
         DEFAULTS.core_window,
     )
-    assert list(by_key(judged, RECEIPT, "outcome").values()) == [
-        *("no_date", "outside_window", "anonymous", "no_customer", "no_calendar", "no_store", "kept")
-    ]
+    assert by_key(judged, RECEIPT, "outcome") == {
+        1: "no_date",
+        2: "outside_window",
+        3: "anonymous",
+        4: "no_customer",
+        5: "no_calendar",
+        6: "no_store",
+        7: "kept",
+    }

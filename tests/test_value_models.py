@@ -38,7 +38,8 @@ def shop(inputs):
     """Forty customers with random visits and a cost for every week; more lines can be added."""
     random = Random(9)
     visits = [(name, random.randrange(800)) for name in NAMES for _ in range(random.randint(1, 30))]
-    weeks = {f"{day['fiscal_year_no'].year}{day['ad_week_no']:02}" for day in DEFAULT_INPUTS["ad_calendar"]}
+    calendar = DEFAULT_INPUTS["ad_calendar"]
+    weeks = {f"{day['fiscal_year_no'].year}{day['ad_week_no']:02}" for day in calendar}
     return lambda *more: inputs(
         txn_lines=[*(line(day=ago(days), card=name) for name, days in visits), *more],
         card_map=[card(f"C{name}", name) for name in NAMES],
@@ -52,7 +53,8 @@ def test_the_value_model_ranks_better_than_past_margin(spark, data_root, config)
     text = """
         SELECT customer_card_id, margin_amt AS past_margin, label_margin_amt AS actual_margin
         FROM value_training_set WHERE cutoff_dt = '2020-07-30' AND sha256(customer_card_id) < '4'"""
-    assert found.drop(columns="predicted_margin").equals(by_customer(ask(data_dir, "value_training_set", text)))
+    truth = by_customer(ask(data_dir, "value_training_set", text))
+    assert found.drop(columns="predicted_margin").equals(truth)
 
     past, actual, predicted = (found[name].astype(float) for name in found)
     ordinary = past <= past.quantile(0.99)
@@ -68,9 +70,10 @@ def test_scores_foretell_the_next_quarter_better_than_past_margin(spark, data_ro
     found = by_customer(customer_value_scoring(spark, data_dir).toPandas())
     text = """
         SELECT customer_card_id,
-               coalesce(sum(e2e_margin) FILTER (calendar_dt BETWEEN '2020-07-31' AND '2021-07-29'), 0) AS past,
-               coalesce(sum(e2e_margin) FILTER (calendar_dt BETWEEN '2021-07-30' AND '2021-10-28'), 0) AS later
-        FROM customer_status JOIN enriched_lines USING (customer_card_id) GROUP BY ALL"""
+               coalesce(sum(e2e_margin) FILTER (ahead BETWEEN -363 AND 0), 0) AS past,
+               coalesce(sum(e2e_margin) FILTER (ahead BETWEEN 1 AND 91), 0) AS later
+        FROM (SELECT *, calendar_dt - DATE '2021-07-29' AS ahead FROM enriched_lines)
+        JOIN customer_status USING (customer_card_id) GROUP BY ALL"""
     truth = by_customer(ask(data_dir, "customer_status, enriched_lines", text))
     assert found.past_margin.to_dict() == truth.past.to_dict()
     assert np.isfinite(found.predicted_margin).all()
@@ -87,14 +90,16 @@ def test_the_lapse_model_beats_recency_and_is_calibrated(spark, data_root):
                (min(age) >= 0)::INTEGER AS lapsed
         FROM (SELECT *, DATE '2021-05-06' - calendar_dt AS age FROM member_purchases)
         WHERE sha256(customer_card_id) < '4' GROUP BY ALL HAVING recency_days < 84"""
-    assert found.drop(columns="lapse_probability").equals(by_customer(ask(data_dir, "member_purchases", text)))
+    truth = by_customer(ask(data_dir, "member_purchases", text))
+    assert found.drop(columns="lapse_probability").equals(truth)
     baseline = area_under_roc(found.recency_days, found.lapsed)
     assert area_under_roc(found.lapse_probability, found.lapsed) >= baseline + 0.03
     assert found.lapse_probability.mean() == pytest.approx(found.lapsed.mean(), abs=0.07)
 
 
 @pytest.mark.parametrize(
-    ("job", "column"), [(customer_value_model, "predicted_margin"), (lapse_risk_model, "lapse_probability")]
+    ("job", "column"),
+    [(customer_value_model, "predicted_margin"), (lapse_risk_model, "lapse_probability")],
 )
 def test_what_held_out_customers_do_later_changes_no_prediction(spark, shop, job, column):
     before = by_key(job(spark, shop()), CUSTOMER, column)
@@ -130,9 +135,11 @@ def test_nothing_to_learn_from_is_said_plainly(spark, inputs, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "column", "expected"), [(customer_value_model, "predicted_margin", 0), (lapse_risk_model, "lapse_probability", 1)]
+    ("job", "column", "expected"),
+    [(customer_value_model, "predicted_margin", 0), (lapse_risk_model, "lapse_probability", 1)],
 )
 def test_customers_who_are_all_alike_get_their_common_outcome(spark, inputs, job, column, expected):
     lines = [line(day=ago(days), card=name) for name in NAMES for days in (100, 400)]
     data_dir = inputs(txn_lines=lines, card_map=[card(f"C{name}", name) for name in NAMES])
-    assert by_key(job(spark, data_dir), CUSTOMER, column) == pytest.approx(dict.fromkeys(HELD_OUT, expected), abs=0.01)
+    found = by_key(job(spark, data_dir), CUSTOMER, column)
+    assert found == pytest.approx(dict.fromkeys(HELD_OUT, expected), abs=0.01)

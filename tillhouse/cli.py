@@ -62,7 +62,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(arguments: argparse.Namespace) -> None:
     given = {name: choice for name, choice in vars(arguments).items() if choice is not None}
     config = load_config(arguments.config, **{name: given.get(name) for name in _SETTINGS})
-    job, options = jobs()[arguments.job], {name: given[name] for name in given.keys() & _JOB_OPTIONS}
+    job = jobs()[arguments.job]
+    options = {name: given[name] for name in given.keys() & _JOB_OPTIONS}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise ConfigError(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
 

@@ -1,9 +1,10 @@
 """Proposing a category for an item from the words of its descriptions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import is_held_out
+from tillhouse.functions.measures import total_count
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.products import item_attributes
 from tillhouse.sources.scratch import materialized
@@ -12,8 +13,8 @@ from tillhouse.sources.scratch import materialized
 def propose_categories(product_master: DataFrame) -> DataFrame:
     """Predict the category of the items that lack one, and of a held-out quarter of the articles.
 
-    Each word of an item votes for the categories of the training items that use it. A vote is
-    the square of the category's share of those items, so the many common words of a long
+    Each word of an item votes for the category that it is most often seen in. A vote is the
+    square of that category's share of the word's items, so the many common words of a long
     description weigh less than one telling word. Without any vote, the commonest category wins.
     """
     role = (
@@ -31,28 +32,32 @@ def propose_categories(product_master: DataFrame) -> DataFrame:
     is_training = F.col("item_role") == "training"
     training, asked = items.where(is_training), items.where(~is_training)
 
-    winner = F.min(F.struct(-F.col("votes"), "category"))["category"]
     asked_words = asked.select("item_sk", F.explode("words").alias("word"))
     elected = (
-        lookup(asked_words, _word_votes(training), "word", "inner")
+        lookup(asked_words, materialized(_word_votes(training)), "word")
         .groupBy("item_sk", "category")
-        .agg(F.sum("vote").alias("votes"))
+        .agg(total_count("vote").alias("votes"))
         .groupBy("item_sk")
-        .agg(winner.alias("category"))
+        .agg(_category_with_most("votes").alias("category"))
     )
     commonest = training.agg(F.mode("lvl3_id", deterministic=True)).scalar()
-    return asked.join(elected, "item_sk", "left").select(
-        "item_sk", "item_role", "lvl3_id", F.coalesce("category", commonest).alias("predicted_lvl3_id")
-    )
+    predicted = F.coalesce("category", commonest).alias("predicted_lvl3_id")
+    answered = asked.join(elected, "item_sk", "left")
+    return answered.select("item_sk", "item_role", "lvl3_id", predicted)
 
 
 def _word_votes(training: DataFrame) -> DataFrame:
     """Votes are whole millionths, so that their sum does not depend on the order of the rows."""
     # One item more than seen keeps a word that was seen once from being trusted fully.
-    share = F.col("items") / (F.sum("items").over(Window.partitionBy("word")) + 1)
+    share = F.max("items") / (F.sum("items") + 1)
     return (
         training.select(F.explode("words").alias("word"), F.col("lvl3_id").alias("category"))
         .groupBy("word", "category")
         .agg(F.count("*").alias("items"))
-        .select("word", "category", F.round(share**2 * 1e6).cast("long").alias("vote"))
+        .groupBy("word")
+        .agg(_category_with_most("items").alias("category"), F.ceil(share**2 * 1e6).alias("vote"))
     )
+
+
+def _category_with_most(count: str) -> Column:
+    return F.min(F.struct(-F.col(count), "category"))["category"]

@@ -52,7 +52,7 @@ def customer_histories(
         .agg(
             F.min(only("age", bought & (age >= 0))).alias("recency_days"),
             F.max(only("age", bought & year)).alias("tenure_days"),
-            *(F.count_if(bought & last(n)).alias(f"days_{n}w") for n in (WEEKS_PER_YEAR, 26, 12, 4)),
+            *(F.count_if(bought & last(n)).alias(f"days_{n}w") for n in (52, 26, 12, 4)),
             total_count("purchases", year).alias("purchases"),
             total_count("promoted", year).alias("promoted"),
             total_amount("spend", year).alias("spend_52w"),
@@ -67,7 +67,7 @@ def customer_histories(
 
 
 def features() -> dict[str, Column]:
-    """The model features, the most telling first. Logarithms keep a house card from ruling a fit."""
+    """The features, the most telling first. Logarithms keep a house card from ruling a fit."""
     recency = F.least("recency_days", F.lit(_YEAR_DAYS))
     tenure = F.coalesce("tenure_days", F.lit(_YEAR_DAYS))
     visits = F.greatest("days_52w", F.lit(1))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import CUSTOMER
 from tillhouse.functions.measures import is_purchase
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import in_both_directions, lookup
 from tillhouse.operators.products import with_known
 from tillhouse.operators.ranking import rank_rows
 from tillhouse.sources.scratch import materialized
@@ -27,61 +27,57 @@ def lookalikes(
     Unlike hash buckets, this costs the same per customer even if a third of them are alike.
     More orderings find better neighbours.
     """
-    ranges = materialized(_shopping_ranges(member_lines, product_master))
-    hashes = F.transform("codes", lambda code: F.hash(code, "ordering"))
-    signed = ranges.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings)))).select(
-        "ordering",
-        F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH).alias("signature"),
-        CUSTOMER,
-        F.size("codes").alias("size"),
-        "bits",
-    )
-    lined_up = rank_rows(signed, "ordering", "signature", CUSTOMER).rows
+    subcategories = rank_rows(product_master.select("lvl4_id").dropna().distinct(), "lvl4_id")
+    words = subcategories.size // 64 + 1
+    purchases = with_known(member_lines.where(is_purchase()), product_master, "lvl4_id")
+    ranges = materialized(_as_bits(lookup(purchases, subcategories.rows, "lvl4_id"), words))
 
     block = Window.partitionBy("ordering", F.floor(F.col("position") / _BLOCK_ROWS))
-    following = F.collect_list(F.struct(CUSTOMER, "size", "bits")).over(
-        block.orderBy("position").rowsBetween(1, count)
-    )
-    other = F.col("other")
-    common = _common_bits(F.col("bits"), other["bits"])
-    both_ways = F.array(
-        F.struct(F.col(CUSTOMER), other[CUSTOMER].alias("neighbor_id")),
-        F.struct(other[CUSTOMER].alias(CUSTOMER), F.col(CUSTOMER).alias("neighbor_id")),
+    following = [F.lead("own", n + 1).over(block.orderBy("position")) for n in range(count)]
+    common = F.expr(" + ".join(f"bit_count(own.bits[{n}] & other.bits[{n}])" for n in range(words)))
+    pairs = (
+        rank_rows(_signed(ranges, orderings), "ordering", "signature", "own.id")
+        .rows.select("own", F.array(*following).alias("following"))
+        .select("own", F.explode("following").alias("other"))
+        .select(
+            F.col("own.id").alias(CUSTOMER),
+            F.col("other.id").alias("neighbor_id"),
+            (common / (F.col("own.size") + F.col("other.size") - common)).alias("similarity"),
+        )
+        .where(F.col("similarity") > 0)
     )
     # A pair may turn up in several orderings; a dense rank counts it once.
     best_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("similarity"), "neighbor_id")
+    rank = F.dense_rank().over(best_first).alias("neighbor_rank")
     return (
-        lined_up.withColumn("following", following)
-        .withColumn("other", F.explode("following"))
-        .withColumn("similarity", common / (F.col("size") + other["size"] - common))
-        .select(F.inline(both_ways), "similarity")
-        .withColumn("neighbor_rank", F.dense_rank().over(best_first))
-        .where((F.col("neighbor_rank") <= count) & (F.col("similarity") > 0))
-        .select(CUSTOMER, "neighbor_id", "neighbor_rank", "similarity")
+        in_both_directions(pairs, CUSTOMER, "neighbor_id")
+        .select(CUSTOMER, "neighbor_id", rank, "similarity")
+        .where(F.col("neighbor_rank") <= count)
         .distinct()
     )
 
 
-def _shopping_ranges(member_lines: DataFrame, product_master: DataFrame) -> DataFrame:
-    """Each customer's subcategories, as a list of ``codes`` and as the ``bits`` of a few words."""
-    coded = rank_rows(product_master.select("lvl4_id").dropna().distinct(), "lvl4_id")
-    purchases = with_known(member_lines.where(is_purchase()), product_master, "lvl4_id")
-    bits = F.expr(
-        f"""transform(sequence(0, {coded.size // 64}), word -> aggregate(
-                filter(codes, code -> code div 64 = word),
-                0L, (bits, code) -> bits | shiftleft(1L, code % 64)))"""
-    )
+def _as_bits(purchases: DataFrame, words: int) -> DataFrame:
+    """Each customer's range as 64-bit words, with a bit set at each subcategory's position."""
+
+    def word(number: int) -> Column:
+        return F.expr(f"bit_or(if(position div 64 = {number}, 1L << int(position % 64), 0))")
+
+    bits = [word(number) for number in range(words)]
     return (
-        lookup(purchases, coded.rows, "lvl4_id", "inner")
-        .select(CUSTOMER, F.col("position").cast("int").alias("code"))
-        .distinct()
-        .groupBy(CUSTOMER)
-        .agg(F.collect_list("code").alias("codes"))
-        .where(F.size("codes") >= MIN_SUBCATEGORIES)
-        .withColumn("bits", bits)
+        purchases.groupBy(F.col(CUSTOMER).alias("id"))
+        .agg(F.array(*bits).alias("bits"), sum(map(F.bit_count, bits)).alias("size"))
+        .where(F.col("size") >= MIN_SUBCATEGORIES)
     )
 
 
-def _common_bits(left: Column, right: Column) -> Column:
-    counts = F.zip_with(left, right, lambda mine, theirs: F.bit_count(mine.bitwiseAND(theirs)))
-    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+def _signed(ranges: DataFrame, orderings: int) -> DataFrame:
+    """A row per customer and ordering, whose ``signature`` is the range's smallest hashes."""
+    held = "filter(sequence(0, 64 * size(bits) - 1), n -> getbit(bits[int(n / 64)], n % 64) = 1)"
+    hashes = F.transform("held", lambda position: F.hash(position, "ordering"))
+    return (
+        ranges.select(F.struct("id", "size", "bits").alias("own"), F.expr(held).alias("held"))
+        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+        .withColumn("signature", F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH))
+        .drop("held")
+    )

@@ -29,7 +29,8 @@ def recency_state_values(
     transitions = total_count("customers", moves)
     seen = (
         _absences(core, days)
-        .withColumn("period", F.explode(F.sequence("seen", F.nvl(F.col("next_seen") - 1, F.lit(periods)))))
+        .withColumn("until", F.coalesce(F.col("next_seen") - 1, F.lit(periods)))
+        .withColumn("period", F.explode(F.sequence("seen", "until")))
         .groupBy(F.least(period - F.col("last_bought"), F.lit(states - 1)).alias("state"))
         .agg(
             transitions.alias("transitions"),
@@ -45,7 +46,7 @@ def recency_state_values(
 
 
 def _absences(core: DataFrame, days: DateRange) -> DataFrame:
-    """Count the customers who were ``seen`` in one period and ``next_seen`` in another, or never."""
+    """Count the customers ``seen`` in one period and ``next_seen`` in another, or never again."""
     in_time_order = Window.partitionBy(CUSTOMER).orderBy("seen")
     seen = F.floor(F.datediff("calendar_dt", F.lit(days.first)) / DAYS_PER_PERIOD).cast("int") + 1
     return (

@@ -70,16 +70,20 @@ def _shelved(articles: DataFrame, product_master: DataFrame) -> DataFrame:
 
 
 def _places_to_look(owned: DataFrame, offers: DataFrame, count: int) -> DataFrame:
-    """The positions of the offers to score for each customer, with their ``leaning`` to the shelf."""
+    """The positions of the offers to score for each customer, and their leaning to that shelf."""
     whole_range = F.col("shelf") == _WHOLE_RANGE
     all_buyers = offers.where(whole_range).agg(F.sum("buyers")).scalar()
     shelves = offers.groupBy("shelf").agg(
-        F.min("position").alias("start"), F.max("position").alias("end"), F.sum("buyers").alias("buyers")
+        F.min("position").alias("start"),
+        F.max("position").alias("end"),
+        F.sum("buyers").alias("buyers"),
     )
     usual = _PRIOR_ARTICLES * ratio("buyers", all_buyers)
     leaning = F.when(whole_range, 1.0).otherwise(1 + F.col("tried") / usual)
     deepest = F.least("end", F.col("start") + F.col("tried") + count - 1)
     tried = owned.groupBy(CUSTOMER, "shelf").agg(F.count("*").alias("tried"))
     return lookup(tried, shelves, "shelf", "inner").select(
-        CUSTOMER, leaning.alias("leaning"), F.explode(F.sequence("start", deepest)).alias("position")
+        CUSTOMER,
+        leaning.alias("leaning"),
+        F.explode(F.sequence("start", deepest)).alias("position"),
     )

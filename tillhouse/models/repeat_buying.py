@@ -86,9 +86,9 @@ def _named(point: np.ndarray) -> dict[str, float]:
 
 
 def _with_parameters(buyers: DataFrame, parameters: dict[str, float]) -> DataFrame:
-    """Add the parameters, and ``p_alive`` from the odds that a customer left at their last purchase."""
-    odds = """a / (b + repeat_days - 1)
-              * exp(least((r + repeat_days) * ln((alpha + age_weeks) / (alpha + recency_weeks)), 600))"""
+    """Add the parameters, and ``p_alive`` from the odds of having left at the last purchase."""
+    silence = "(r + repeat_days) * ln((alpha + age_weeks) / (alpha + recency_weeks))"
+    odds = f"a / (b + (repeat_days - 1)) * exp({silence})"
     constants = (f"{value!r}D AS {name}" for name, value in parameters.items())
     return buyers.selectExpr("*", *constants).selectExpr(
         "*", f"if(repeat_days = 0, 1D, 1 / (1 + {odds})) AS p_alive"
@@ -125,7 +125,7 @@ def _timing_terms() -> list[Column]:
         (2, 2): -gone / a**2,
         (3, 3): gone / stay**2,
     }
-    contrast = [F.log(till_now / till_last), shape * (1 / till_now - 1 / till_last), 1 / a, -1 / stay]
+    contrast = [F.log(till_now / till_last), shape / till_now - shape / till_last, 1 / a, -1 / stay]
     hessian = [
         alive * gone * contrast[i] * contrast[j] + curvature.get((i, j), 0)
         for i, j in combinations_with_replacement(range(len(PARAMETERS)), 2)
@@ -133,8 +133,10 @@ def _timing_terms() -> list[Column]:
     return [r * F.log(alpha) + likelier_case, *gradient, *hessian]
 
 
-def _likelihood(point: np.ndarray, timing: np.ndarray, with_more_repeats: np.ndarray) -> _Likelihood:
-    """Add to the timing sums a factor (r + n)(b + n) / (a + b + n) for each customer's nth repeat."""
+def _likelihood(
+    point: np.ndarray, timing: np.ndarray, with_more_repeats: np.ndarray
+) -> _Likelihood:
+    """Add to the timing sums the factor (r + n)(b + n) / (a + b + n) of each repeat after n."""
     size = len(PARAMETERS)
     value, gradient, hessian = timing[0], timing[1 : size + 1], np.zeros((size, size))
     hessian[np.triu_indices(size)] = timing[size + 1 :]

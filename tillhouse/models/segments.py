@@ -30,7 +30,8 @@ def spend_segments(
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=40, tol=2e-3, predictionCol="segment").fit(points)
+        run = KMeans(k=segments, seed=seed, maxIter=40, tol=2e-3, predictionCol="segment")
+        return run.fit(points)
 
     models = side_by_side(profiles.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)

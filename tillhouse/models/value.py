@@ -50,7 +50,7 @@ class ValueModel:
 
     @classmethod
     def train(cls, examples: DataFrame, names: list[str], candidate: str, iterations: int) -> Self:
-        """Fit ``future_value``. A loss counts as zero, since it is mostly an old purchase returned."""
+        """Fit ``future_value``. A loss counts as zero, the least that a Tweedie model can take."""
         if examples.isEmpty():
             raise DataCheckError("there are no customers to learn from")
         kind, settings = CANDIDATES[candidate]
@@ -59,11 +59,12 @@ class ValueModel:
             kind(predictionCol="predicted_margin", maxIter=iterations, **settings),
         ]
         label = F.greatest(F.col("future_value").cast("double"), F.lit(0.0))
-        return cls(candidate, names, Pipeline(stages=stages).fit(examples.withColumn("label", label)))
+        fitted = Pipeline(stages=stages).fit(examples.withColumn("label", label))
+        return cls(candidate, names, fitted)
 
     @classmethod
     def load(cls, table: StoredTable, names: list[str]) -> Self:
-        """The model that :meth:`save` stored last. Fails unless it was trained on these features."""
+        """The model that was stored last. Fails unless it was trained on these features."""
         if not table.exists():
             raise InputError(f"no finished model at {table.path}")
         notes = table.notes()

@@ -1,11 +1,11 @@
 """What is bought together: pairs of articles and sets of categories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import RECEIPT
 from tillhouse.functions.measures import is_purchase, or_zero, ratio
-from tillhouse.operators.joins import lookup, stacked
+from tillhouse.operators.joins import in_both_directions, lookup, stacked
 from tillhouse.operators.products import with_known
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.sources.scratch import materialized
@@ -43,15 +43,16 @@ def halo_pairs(
 
     found = _count_together(chunks.where(~F.col(RECEIPT).isin(giants)))
     hopeful = found.where(F.col("together") >= min_baskets - len(giants))
+    pairs = in_both_directions(hopeful, "item_no", "partner_item_no")
     shared_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("partner_giants")))
     scored = (
-        lookup(_in_both_directions(hopeful), articles, "item_no", "inner")
+        lookup(pairs, articles, "item_no", "inner")
         .transform(lookup, partner_articles, "partner_item_no", "inner")
         .withColumn("pair_baskets", F.col("together") + shared_giants)
         .where(F.col("pair_baskets") >= min_baskets)
     )
     # With 25 decimals, unequal fractions stay unequal up to 10**12 baskets.
-    exact_lift = F.col("pair_baskets").cast("decimal(13)") / F.col("partner_baskets").cast("decimal(24)")
+    exact_lift = F.expr("CAST(pair_baskets AS decimal(13)) / CAST(partner_baskets AS decimal(24))")
     order = [exact_lift.desc(), F.desc("pair_baskets"), "partner_item_no"]
     confidence = ratio("pair_baskets", "baskets")
     return first_per_group(scored, "item_no", order, partners, "partner_rank").select(
@@ -82,9 +83,11 @@ def frequent_category_sets(
     )
     total = baskets.agg(or_zero(F.sum("copies"))).first()[0]
 
+    # A set can only grow by a later category that is frequent with the same stem as well.
+    last_sibling = F.max("category").over(Window.partitionBy("stem_id"))
     levels: list[DataFrame] = []
     growing = baskets.withColumn("set_id", F.lit(-1).cast("long"))
-    while not levels or not levels[-1].isEmpty():
+    while not levels or not levels[-1].where("may_grow").isEmpty():
         grown = growing.withColumnRenamed("set_id", "stem_id").select(
             "*", F.posexplode("rest").alias("place", "category")
         )
@@ -93,9 +96,10 @@ def frequent_category_sets(
             .agg(F.sum("copies").alias("baskets"))
             .where(F.col("baskets") * one_in >= total)
             .withColumn("support", ratio("baskets", F.lit(total)))
+            .withColumn("may_grow", F.col("category") < last_sibling)
         )
         levels.append(materialized(_spelled_out(frequent, levels)))
-        set_ids = levels[-1].select("stem_id", "category", "set_id")
+        set_ids = levels[-1].where("may_grow").select("stem_id", "category", "set_id")
         growing = lookup(grown, set_ids, ["stem_id", "category"], "inner").select(
             "set_id", "copies", F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest")
         )
@@ -119,7 +123,7 @@ def _article_counts(chunks: DataFrame, giants: list[int]) -> DataFrame:
 
 
 def _count_together(chunks: DataFrame) -> DataFrame:
-    """How many of these baskets hold both ``low`` and ``high``, summed in each task first."""
+    """How many of these baskets hold each unordered pair, summed within each task first."""
     later = F.slice("articles", F.col("place") + 2, F.size("articles"))
     within = chunks.select("articles", F.posexplode("articles").alias("place", "article")).select(
         "article", later.alias("others")
@@ -137,20 +141,13 @@ def _count_together(chunks: DataFrame) -> DataFrame:
         within.unionByName(across)
         .select("article", F.explode("others").alias("other"))
         .groupBy(
-            F.least("article", "other").alias("low"), F.greatest("article", "other").alias("high")
+            F.least("article", "other").alias("item_no"),
+            F.greatest("article", "other").alias("partner_item_no"),
         )
         .agg(F.count("*").alias("together"))
     )
 
 
-def _in_both_directions(pairs: DataFrame) -> DataFrame:
-    directions = (
-        F.struct(F.col(first).alias("item_no"), F.col(second).alias("partner_item_no"))
-        for first, second in (("low", "high"), ("high", "low"))
-    )
-    return pairs.select(F.inline(F.array(*directions)), "together")
-
-
 def _spelled_out(sets: DataFrame, smaller: list[DataFrame]) -> DataFrame:
     """Add each set's id, its ``members``, and its support if they met by ``chance`` alone."""
     members, chance, known = F.array("category"), F.col("support"), sets

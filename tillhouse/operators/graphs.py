@@ -24,7 +24,8 @@ def identity_groups(lines: DataFrame, card_map: DataFrame) -> DataFrame:
     leaders = connected_components(links).toDF(CUSTOMER, "leader")
 
     def with_group(rows: DataFrame) -> DataFrame:
-        return lookup(rows, leaders, CUSTOMER).withColumn("group_id", F.coalesce("leader", CUSTOMER))
+        led = lookup(rows, leaders, CUSTOMER)
+        return led.withColumn("group_id", F.coalesce("leader", CUSTOMER))
 
     card_sales = (
         lines.where(is_member())

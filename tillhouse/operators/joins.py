@@ -30,6 +30,13 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def in_both_directions(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Each row as it is and with two of its columns swapped, from a single pass."""
+    swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
+    rest = [name for name in pairs.columns if name not in (one, other)]
+    return pairs.select(F.inline(F.array(F.struct(one, other), swapped)), *rest)
+
+
 def with_linked_value(
     rows: DataFrame, within: Sequence[str], key: str, link: str, value: str, name: str
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Raw receipt lines: their loads, their current version, and the purchases behind returns."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ def loaded_after(day: date | str | None) -> Column:
 def load_batches(lines: DataFrame, batches: int) -> list[DateRange]:
     """Cut the delivery days into so many consecutive ranges, or fewer if there are fewer days."""
     days = sorted(day for (day,) in lines.select("load_dt").distinct().collect())
-    parts = (days[len(days) * n // batches : len(days) * (n + 1) // batches] for n in range(batches))
-    return [DateRange(part[0], part[-1]) for part in parts if part]
+    cuts = sorted({len(days) * number // batches for number in range(batches + 1)})
+    return [DateRange(days[start], days[end - 1]) for start, end in pairwise(cuts)]
 
 
 def line_versions(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -51,11 +51,8 @@ def promo_uplift(core: DataFrame) -> DataFrame:
 def price_elasticity(core: DataFrame, min_weeks: int = 10) -> DataFrame:
     """The least-squares line of log units on log price, for articles whose price moved over 1%."""
     price, log_units = F.col("price"), F.log("units")
-
-    # Multiplied out in decimals, because prices exactly 1% apart are common and doubles blur them.
-    highest = F.max_by(F.struct("sales_amt", "units"), price)
-    lowest = F.min_by(F.struct("sales_amt", "units"), price)
-    moved = highest["sales_amt"] * lowest["units"] * 100 > lowest["sales_amt"] * highest["units"] * 101
+    # Prices exactly 1% apart are common, and the last bit of a double must not decide them.
+    moved = F.round(F.col("max_price") / F.col("min_price"), 13) > 1.01
     return (
         article_weeks(core)
         .withColumn("price", ratio("sales_amt", "units"))
@@ -66,10 +63,8 @@ def price_elasticity(core: DataFrame, min_weeks: int = 10) -> DataFrame:
             F.max(price).alias("max_price"),
             F.regr_slope(log_units, F.log(price)).alias("elasticity"),
             F.regr_intercept(log_units, F.log(price)).alias("intercept"),
-            moved.alias("moved"),
         )
-        .where((F.col("weeks") >= min_weeks) & F.col("moved"))
-        .drop("moved")
+        .where((F.col("weeks") >= min_weeks) & moved)
     )
 
 

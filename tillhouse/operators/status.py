@@ -85,5 +85,11 @@ def status_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return before.join(new, CUSTOMER, "full").select(CUSTOMER, change.alias("change_type"), *flags)
 
 
+def status_after(changes: DataFrame) -> DataFrame:
+    """The status table once the inserts, updates and deletes of :func:`status_changes` are made."""
+    remaining = changes.where(F.col("change_type") != "delete")
+    return remaining.withColumn("in_scope", F.lit(1)).select(CUSTOMER, *FLAGS)
+
+
 def _since(column: str, first_day: date) -> Column:
     return or_zero((F.col(column) >= first_day).cast("int"))

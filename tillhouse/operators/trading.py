@@ -17,6 +17,7 @@ from tillhouse.functions.measures import (
 from tillhouse.operators.joins import with_linked_value
 
 _FISCAL_PATH = ("year", "quarter", "period")
+_CELL = (*_FISCAL_PATH, "lvl2_id")
 # A level's place in this list is the number of fiscal columns that it groups by.
 _TIME_LEVELS = ("total", *_FISCAL_PATH)
 
@@ -44,16 +45,15 @@ def fiscal_rollup(core: DataFrame) -> DataFrame:
     and each receipt gets a row per period and department that it touches, marked for each level
     at which it is the first row of its group. Those marks add up, like the amounts.
     """
-    cell = [*_FISCAL_PATH, "lvl2_id"]
     levels = list(product(range(len(_TIME_LEVELS)), (False, True)))
     marks = {f"opens_{number}": _opens_group(*level) for number, level in enumerate(levels)}
     groups = [_group_at(*level, F.col(mark)) for level, mark in zip(levels, marks, strict=True)]
     per_customer = F.col("per_customer")
     return (
-        core.groupingSets([[*cell, CUSTOMER], [*cell, RECEIPT]], *cell, CUSTOMER, RECEIPT)
+        core.groupingSets([[*_CELL, CUSTOMER], [*_CELL, RECEIPT]], *_CELL, CUSTOMER, RECEIPT)
         .agg(*money_totals())
         .withColumns(marks)
-        .groupBy(*cell, F.isnotnull(CUSTOMER).alias("per_customer"))
+        .groupBy(*_CELL, F.isnotnull(CUSTOMER).alias("per_customer"))
         .agg(
             total_amount("sales_amt").alias("sales_amt"),
             total_margin("margin_amt").alias("margin_amt"),
@@ -126,6 +126,6 @@ def _group_at(depth: int, by_department: bool, opened: Column) -> Column:
     return F.struct(
         F.lit(_TIME_LEVELS[depth]).alias("time_level"),
         F.lit(by_department).alias("by_department"),
-        *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in (*_FISCAL_PATH, "lvl2_id")),
+        *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in _CELL),
         opened.alias("opened"),
     )

@@ -57,9 +57,9 @@ def clean_lines(
     if end:
         wanted &= F.col("calendar_dt") <= end
 
-    # The wide calendar comes last, so that the card and product joins move narrow rows.
+    # With a row per day, the calendar is small whatever the sales. It is wide, so it comes last.
     identified = attach_card_id(lines.where(wanted), card_map)
-    dated = lookup(lookup(identified, products, "item_sk"), calendar, "calendar_dt", "inner")
+    dated = lookup(identified, products, "item_sk").join(F.broadcast(calendar), "calendar_dt")
     added = [name for name in (*calendar.columns, *products.columns) if name not in join_keys]
     return dated.selectExpr(*(columns or lines.columns), CUSTOMER, *added)
 
@@ -86,7 +86,7 @@ def core_rows(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> Da
     """
     cleaned = window_lines(lines, dimensions, window)
     weeks = dimensions.calendar.where(window.contains()).select("year_wk")
-    costs = dimensions.item_costs.join(weeks, "year_wk", "semi")
+    costs = dimensions.item_costs.join(F.broadcast(weeks), "year_wk", "semi")
     located = attach_store_number(cleaned, dimensions.store_versions)
     costed = attach_margin(attach_banner(located, dimensions.store_versions), costs)
     added = [STORE, BANNER, "price_units", "net_price", "e2e_margin"]

@@ -13,7 +13,7 @@ from tillhouse.sources.warehouse import Warehouse
 def dropped_line_audit(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Account for every raw line by the first core rule it fails, and quarantine those to repair."""
+    """Account for every raw line by the first core rule it fails; quarantine those to repair."""
     warehouse = Warehouse(spark, data_dir, config)
     lines, card_map, store_versions = warehouse.inputs("txn_lines", "card_map", "store_versions")
     judged = transactions.with_outcome(
@@ -61,7 +61,7 @@ def hierarchy_conflicts(
 
 
 def store_feed_gaps(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Find the days on which a trading store sent no lines, which make its customers look inactive."""
+    """Find the days on which a trading store sent no lines, making its customers look inactive."""
     lines, versions = Warehouse(spark, data_dir, config).inputs("txn_lines", "store_versions")
     return audits.store_feed_gaps(lines, versions, config.core_window)
 

@@ -56,7 +56,8 @@ class Dataset:
         started = perf_counter()
         table, rows = self.table(warehouse), self.derive(warehouse)
         table.replace(rows, **warehouse.stamp, **(self.notes(warehouse) if self.notes else {}))
-        log.info("run %s stored %s in %.1f s", warehouse.run_id, self.name, perf_counter() - started)
+        took = perf_counter() - started
+        log.info("run %s stored %s in %.1f s at %s", warehouse.run_id, self.name, took, table.path)
         return table
 
     def ensure(self, warehouse: Warehouse) -> StoredTable:
@@ -101,7 +102,7 @@ def region_items(warehouse: Warehouse) -> DataFrame:
 
 
 def counted_items(warehouse: Warehouse) -> DataFrame:
-    """The region's items with master article and recent baskets: what the hierarchy is settled by."""
+    """The region's items with their master article and recent baskets, ready to be settled."""
     config = warehouse.config
     lines, price_family = warehouse.inputs("txn_lines", "price_family")
     items = products.attach_master_article(region_items(warehouse), price_family)
@@ -126,7 +127,8 @@ def _calendar(warehouse: Warehouse) -> DataFrame:
 
 def _core(warehouse: Warehouse, days: DateRange | None = None) -> DataFrame:
     lines, *_ = warehouse.inputs(*CORE_INPUTS)
-    return transactions.core_rows(lines, dimensions(warehouse), days or warehouse.config.core_window)
+    window = days or warehouse.config.core_window
+    return transactions.core_rows(lines, dimensions(warehouse), window)
 
 
 def _hierarchy(warehouse: Warehouse) -> DataFrame:

@@ -26,14 +26,14 @@ def input_readiness(
     *,
     paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Tell which of the run's inputs, or of the named paths, can be read and how many rows they hold."""
+    """Tell which of the run's inputs, or of the named paths, can be read, and count their rows."""
     warehouse = Warehouse(spark, data_dir, config)
     paths = paths or {name: warehouse.input_path(name) for name in INPUT_COLUMNS}
     return readiness_report(spark, paths)
 
 
 def dataset_backup(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Copy the receipt lines to a fresh backup folder, split by delivery day, and read them back."""
+    """Copy the lines to a fresh backup folder, split by delivery day, and read them back."""
     warehouse = Warehouse(spark, data_dir, config)
     lines, backups = warehouse.input("txn_lines"), warehouse.folder("backups")
     return back_up(lines, backups, "txn_lines", warehouse.run_id, partition_by=["load_dt"])
@@ -94,7 +94,7 @@ def merge_lines(table: StoredTable, batch: DataFrame, **notes: object) -> None:
     that the batch sends again are written anew.
     """
     if not table.exists():
-        table.replace(line_versions(batch), **notes)
+        table.replace(line_versions(batch), arrange=False, **notes)
         return
     resent = materialized(table.read().join(batch.select(*LINE_KEY).distinct(), LINE_KEY, "semi"))
     table.swap(resent.select(*LINE_KEY, "first_load_month"), line_versions(batch, resent), **notes)

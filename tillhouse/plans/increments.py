@@ -42,7 +42,8 @@ def core_roll_forward(
     later = _moved_on(earlier, until)
     source, target, window = CORE.ensure(earlier), CORE.table(later), later.config.core_window
 
-    unseen = (F.col("calendar_dt") > config.prior_day) | loaded_after(source.notes()["loaded_through"])
+    delivered_since = loaded_after(source.notes()["loaded_through"])
+    unseen = delivered_since | (F.col("calendar_dt") > config.prior_day)
     cleaned = core_rows(later.input("txn_lines").where(unseen), dimensions(later), window)
     rows = source.read().where(window.contains()).unionByName(target.arranged(cleaned))
     target.replace(rows, arrange=False, **later.stamp, **load_mark(later))
@@ -65,7 +66,8 @@ def core_late_line_refresh(
     before = table.read().groupBy("calendar_dt").agg(F.count("*").alias("rows_before"))
 
     late = warehouse.input("txn_lines").where(loaded_after(table.notes()["loaded_through"]))
-    last_load, *days = late.agg(F.max("load_dt"), F.min("calendar_dt"), F.max("calendar_dt")).first()
+    extent = late.agg(F.max("load_dt"), F.min("calendar_dt"), F.max("calendar_dt"))
+    last_load, *days = extent.first()
     if all(days):
         window = DateRange(*days).within(config.core_window)
         table.append(core_rows(late, dimensions(warehouse), window), loaded_through=last_load)
@@ -85,15 +87,17 @@ def customer_status_upsert(
 ) -> DataFrame:
     """Bring the stored status to a later run date, and list each insert, update and delete.
 
-    A status is a full snapshot, so applying all its changes in one step is replacing the table.
+    The changes are stored under the later run date, and then applied in one step.
     """
     earlier = Warehouse(spark, data_dir, config)
     later = _moved_on(earlier, until)
     table = STATUS.table(earlier)
     if not table.exists():
         STATUS.store(earlier)
-    old = table.read()
-    return status.status_changes(old, STATUS.store(later).read())
+    found = status.status_changes(table.read(), STATUS.derive(later))
+    changes = later.publish("customer_status_changes", found)
+    table.replace(status.status_after(changes), **later.stamp)
+    return changes
 
 
 def active_history_append(

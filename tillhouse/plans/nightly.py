@@ -85,7 +85,7 @@ def nightly_run(
 
 
 def restart_drill(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Rehearse a recovery: stop the nightly run once the core table is stored, and start it again."""
+    """Rehearse a recovery: stop the nightly run once the core table is stored, and resume it."""
     stopped = Warehouse(spark, data_dir, config)
     _run_steps(stopped, stop_after="core_transactions")
     return nightly_run(spark, data_dir, stopped.with_settings().config)

@@ -1,5 +1,7 @@
 """Running every region from one combined feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,23 @@ from tillhouse.sources.filesystem import Location
 from tillhouse.sources.warehouse import Warehouse
 
 
-def regional_runs(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Split the feed by the region of each line's outlet, and store every region's core and status.
+def regional_runs(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    *,
+    regions: Sequence[str] = REGIONS,
+) -> DataFrame:
+    """Split the feed by the region of each line's outlet, and store each region's core and status.
 
-    The regions run at the same time, each on its own feed and calendar and into its own tables.
+    The regions run at the same time, each on its own feed and calendar and into its own tables,
+    so any of them can be run again alone.
     """
     combined = Warehouse(spark, data_dir, config)
     feeds = {"txn_lines": _split_feed(combined), "item_costs": combined.input_path("item_costs")}
     input_paths = {**config.input_paths, **feeds}
-    regions = [combined.with_settings(region=name, input_paths=input_paths) for name in REGIONS]
-    return stacked(side_by_side(spark, _run_region, regions))
+    runs = [combined.with_settings(region=name, input_paths=input_paths) for name in regions]
+    return stacked(side_by_side(spark, _run_region, runs))
 
 
 def _split_feed(warehouse: Warehouse) -> str:

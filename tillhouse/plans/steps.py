@@ -66,7 +66,7 @@ def clean_full_history(
 def fiscal_year_sales(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """The bounds, length and sales of every fiscal year in the feed, by rule and with no calendar."""
+    """The bounds, length and sales of every fiscal year in the feed, without using the calendar."""
     return calendar.fiscal_year_sales(Warehouse(spark, data_dir, config).input("txn_lines"))
 
 

@@ -45,7 +45,7 @@ def value_training_set(
     *,
     cutoffs: Sequence[date] = (),
 ) -> DataFrame:
-    """Store point-in-time examples: the year before each cutoff, labelled with the horizon after."""
+    """Store point-in-time examples: the year before each cutoff, labelled with what followed."""
     warehouse = Warehouse(spark, data_dir, config)
     examples = features.training_examples(
         CORE.rows(warehouse), cutoffs or _cutoffs(config), config.horizon_weeks, config.core_window
@@ -130,7 +130,8 @@ def customer_value_scoring(
         .predict(in_scope)
         .selectExpr(CUSTOMER, "past_value AS past_margin", "predicted_margin")
     )
-    deciles = with_quantile_bands(scores, CUSTOMER, {"value_decile": -F.col("predicted_margin")}, 10)
+    highest_first = {"value_decile": -F.col("predicted_margin")}
+    deciles = with_quantile_bands(scores, CUSTOMER, highest_first, bands=10)
     return warehouse.publish("customer_value_scores", deciles)
 
 
@@ -156,7 +157,8 @@ def value_model_tuning(
     leader = standings.orderBy("error", "candidate").first()
     best = leader.candidate if leader else DEFAULT_CANDIDATE
     table = warehouse.table(_TUNING_TABLE)
-    table.replace(measures.withColumn("is_best", F.col("candidate") == best), best=best, **warehouse.stamp)
+    trials = measures.withColumn("is_best", F.col("candidate") == best)
+    table.replace(trials, best=best, **warehouse.stamp)
     return table.read()
 
 

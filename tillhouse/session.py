@@ -6,6 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that only count when a session is created.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # The jobs share most of their plans, and the default cache is too small for even one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # These change how fast a job runs, never its result.
 _TUNING = {
     # Split hot join keys at run time, even where that costs a later shuffle.
@@ -19,8 +26,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("tillhouse")
-    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("tillhouse").config(map=_AT_START | dict(settings or {}))
     return tuned((builder.master(master) if master else builder).getOrCreate())
 
 

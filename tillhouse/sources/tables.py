@@ -81,7 +81,7 @@ class StoredTable:
         """Take out the rows that equal an ``outdated`` row in its columns, and add new ones.
 
         Those columns include the partition column, a date that is never null. Only the
-        partitions that lose rows are written again.
+        partitions that lose rows are written again, and no rows are shuffled for it.
         """
         base = self._latest()
         days = [day for (day,) in outdated.select(self.partition_by).distinct().collect()]
@@ -91,7 +91,11 @@ class StoredTable:
             rows = rows.unionByName(touched.join(outdated, outdated.columns, "anti"))
             retired = {f"{self.partition_by}={day}" for day in days}
             kept = [path for path in self._partitions(base) if path.split("/")[1] not in retired]
-        self._commit(base, self.arranged(rows), kept, notes)
+        self._commit(base, rows, kept, notes)
+
+    def compact(self) -> None:
+        """Rewrite the many small files of many appends as few large ones, keeping the notes."""
+        self._commit(self._latest(), self.arranged(self.read()), [], {})
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. Ask only while no job uses the table."""

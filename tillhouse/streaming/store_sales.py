@@ -89,4 +89,4 @@ def _summed(totals: DataFrame) -> DataFrame:
 def _check_nothing_expired(query: StreamingQuery) -> None:
     states = (state for progress in query.recentProgress for state in progress.stateOperators)
     if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        raise DataCheckError(f"{dropped} lines came in a delivery out of order and were not counted")
+        raise DataCheckError(f"{dropped} lines were delivered out of order and not counted")

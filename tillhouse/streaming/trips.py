@@ -1,6 +1,7 @@
 """Shopping trips from the line stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.operators.trips import assemble_trips, pieces_around, receipt_pieces, trips_next_to
@@ -14,7 +15,7 @@ _TRIP_SPAN = ("customer_sk", "trip_start", "trip_end", "trip_month")
 def stream_shopping_trips(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, *, every: str | None = None
 ) -> DataFrame:
-    """Merge each customer's receipts into trips as they arrive, so that a split payment is one visit.
+    """Merge each customer's receipts into trips as they arrive, so a split payment is one visit.
 
     A line counts however late it comes, which rules out session windows with a watermark. The
     receipts' pieces are stored instead, and a delivery redoes only the trips beside its lines.
@@ -24,14 +25,16 @@ def stream_shopping_trips(
     pieces = warehouse.table("shopping_trip_pieces")
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        arrived = materialized(receipt_pieces(lines))
         if not has_batch(pieces, batch_id):
-            pieces.append(arrived, batch_id=batch_id)
+            marked = receipt_pieces(lines).withColumn("batch_id", F.lit(batch_id))
+            pieces.append(marked, batch_id=batch_id)
+        stored = pieces.read()
+        arrived = stored.where(F.col("batch_id") == batch_id)
         if not trips.exists():
-            trips.replace(assemble_trips(arrived), batch_id=batch_id)
+            trips.replace(assemble_trips(arrived), arrange=False, batch_id=batch_id)
             return
         reopened = materialized(trips_next_to(trips.read().select(*_TRIP_SPAN), arrived))
-        involved = materialized(pieces_around(pieces.read(), reopened, arrived))
+        involved = materialized(pieces_around(stored, reopened, arrived))
         trips.swap(reopened, assemble_trips(involved), batch_id=batch_id)
 
     keep_table(trips, arriving_lines(warehouse), merge, every).awaitTermination()
