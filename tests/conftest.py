@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, which the stores' clock times must not be affected by.
         "spark.sql.session.timeZone": "America/Halifax",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -128,7 +128,11 @@ def write_roughened(source, folder):
     random = np.random.default_rng(7)
     for name in INPUT_COLUMNS:
         table = pq.read_table(source / f"{name}.parquet")
-        whole = _NEVER_NULL | ({"item_sk"} if name == "product_master" else set())
+        whole = set(_NEVER_NULL)
+        if name == "product_master":
+            # The rows of one item are always exact copies, so each is damaged before it is copied.
+            table = table.take(np.unique(table["item_sk"], return_index=True)[1])
+            whole.add("item_sk")
         for place, column in enumerate(table.column_names):
             if column not in whole:
                 holed = pc.if_else(random.random(len(table)) < 0.02, None, table[column])

@@ -32,7 +32,7 @@ def listing_file(*texts, name="a.csv"):
     return [{"file_name": name, "line_no": number, "line_text": text} for number, text in numbered]
 
 
-def test_each_line_of_a_list_is_judged_alone():
+def test_each_line_of_a_list_stands_or_falls_alone():
     # The lines are made up, and most are broken on purpose.
     expected = {
         None: "blank",

@@ -138,7 +138,8 @@ def test_regions_are_split_by_outlet_and_stored_apart(spark, inputs, config):
         store("9", 91, region="Ontario"),
     ]
     lines = [line(**{OUTLET: outlet}) for outlet in ("7", "unknown", "08", "9")]
-    report = regions.regional_runs(spark, inputs(txn_lines=lines, store_versions=stores), config)
+    data_dir = inputs(txn_lines=lines, store_versions=stores)
+    report = regions.regional_runs(spark, data_dir, config)
     assert by_key(report, "region", "feed_lines", "core_rows", "in_scope_customers") == {
         "atlantic": (2, 1, 1),
         "ontario": (1, 2, 1),
@@ -146,6 +147,11 @@ def test_regions_are_split_by_outlet_and_stored_apart(spark, inputs, config):
         "west": (1, 1, 1),
     }
     assert len(list(Path(config.output_root).glob("dev/*/customer_status"))) == 4
+    before = set(files_under(config))
+    regions.regional_runs(spark, data_dir, config, regions=["west"])
+    written = set(files_under(config)) - before
+    folders = {file.relative_to(config.output_root).parts[1] for file in written}
+    assert folders == {"regional_feeds", "west"}
 
 
 def test_only_repairable_lines_are_quarantined(spark, inputs, config):

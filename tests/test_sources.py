@@ -61,6 +61,14 @@ def test_a_swap_rewrites_only_the_partitions_that_lose_rows(table, dated):
     assert f"day={MAY}" in untouched
 
 
+def test_compacting_merges_files_and_keeps_rows_and_notes(table, dated):
+    for number in range(3):
+        table.append(dated((MAY, number)), batch_id=number)
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    assert (values(table.read(), "id"), table.notes()) == ([0, 1, 2], {"batch_id": 2})
+
+
 def test_an_empty_table_keeps_its_columns_and_refuses_others(spark, table, dated):
     table.replace(dated())
     assert (table.read().columns, rows(table.read())) == (["day", "id"], [])

@@ -148,14 +148,14 @@ def test_each_line_gets_the_first_outcome_that_applies_once():
         line(6, **faults),
         line(7),
     ]
-    judged = with_outcome(
+    classified = with_outcome(
         frame("txn_lines", lines),
         frame("card_map", [card("Cann", "Ann"), card("Cann", "Bob")]),
         calendar_of(ago(0)),
         frame("store_versions", [store(number=70), store(number=71)]),
         DEFAULTS.core_window,
     )
-    assert by_key(judged, RECEIPT, "outcome") == {
+    assert by_key(classified, RECEIPT, "outcome") == {
         1: "no_date",
         2: "outside_window",
         3: "anonymous",

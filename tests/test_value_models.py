@@ -14,7 +14,12 @@ from tillhouse.errors import DataCheckError, InputError
 from tillhouse.functions.keys import CUSTOMER
 from tillhouse.models.value import CANDIDATES
 from tillhouse.plans.models import lapse_risk_model
-from tillhouse.plans.value import customer_value_model, customer_value_scoring, value_model_tuning
+from tillhouse.plans.value import (
+    customer_lifetime_value,
+    customer_value_model,
+    customer_value_scoring,
+    value_model_tuning,
+)
 
 NAMES = [f"shopper{number}" for number in range(40)]
 HELD_OUT = [name for name in NAMES if sha256(name.encode()).hexdigest()[0] in "0123"]
@@ -33,6 +38,17 @@ def by_customer(table):
     return table.set_index(CUSTOMER).sort_index()
 
 
+def margins_around_the_run(data_dir):
+    """The in-scope customers' margin in the year before the run, and in the quarter after."""
+    text = """
+        SELECT customer_card_id,
+               coalesce(sum(e2e_margin) FILTER (ahead BETWEEN -363 AND 0), 0) AS past,
+               coalesce(sum(e2e_margin) FILTER (ahead BETWEEN 1 AND 91), 0) AS later
+        FROM (SELECT *, calendar_dt - DATE '2021-07-29' AS ahead FROM enriched_lines)
+        JOIN customer_status USING (customer_card_id) GROUP BY ALL"""
+    return by_customer(ask(data_dir, "customer_status, enriched_lines", text))
+
+
 @pytest.fixture
 def shop(inputs):
     """Forty customers with random visits and a cost for every week; more lines can be added."""
@@ -68,13 +84,7 @@ def test_the_value_model_ranks_better_than_past_margin(spark, data_root, config)
 def test_scores_foretell_the_next_quarter_better_than_past_margin(spark, data_root):
     data_dir = data_root / "sf0.1"
     found = by_customer(customer_value_scoring(spark, data_dir).toPandas())
-    text = """
-        SELECT customer_card_id,
-               coalesce(sum(e2e_margin) FILTER (ahead BETWEEN -363 AND 0), 0) AS past,
-               coalesce(sum(e2e_margin) FILTER (ahead BETWEEN 1 AND 91), 0) AS later
-        FROM (SELECT *, calendar_dt - DATE '2021-07-29' AS ahead FROM enriched_lines)
-        JOIN customer_status USING (customer_card_id) GROUP BY ALL"""
-    truth = by_customer(ask(data_dir, "customer_status, enriched_lines", text))
+    truth = margins_around_the_run(data_dir)
     assert found.past_margin.to_dict() == truth.past.to_dict()
     assert np.isfinite(found.predicted_margin).all()
     assert spearman(found.predicted_margin, truth.later) >= spearman(truth.past, truth.later)
@@ -82,6 +92,15 @@ def test_scores_foretell_the_next_quarter_better_than_past_margin(spark, data_ro
     assert (found.value_decile == 1 + 10 * higher // len(found)).all()
 
 
+def test_lifetime_values_rank_and_add_up_like_the_next_quarter(spark, data_root, config):
+    data_dir = data_root / "sf0.01"
+    found = customer_lifetime_value(spark, data_dir, replace(config, horizon_weeks=13))
+    truth = margins_around_the_run(data_dir)
+    expected = by_customer(found.toPandas()).expected_margin[truth.index]
+    assert spearman(expected, truth.later) > spearman(truth.past, truth.later)
+    assert expected.sum() == pytest.approx(float(truth.later.sum()), rel=0.25)
+
+
 def test_the_lapse_model_beats_recency_and_is_calibrated(spark, data_root):
     data_dir = data_root / "sf0.1"
     found = by_customer(lapse_risk_model(spark, data_dir).toPandas())

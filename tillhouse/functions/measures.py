@@ -58,6 +58,17 @@ def distinct_count(column: str, where: Column | None = None) -> Column:
     return F.count_distinct(only(column, where))
 
 
+def mean_of(column: str, where: Column) -> Column:
+    """The mean over the rows where the condition holds, as a double; null without such rows."""
+    return ratio(F.sum(only(column, where)), F.count_if(where))
+
+
+def error_of_difference(column: str, split: Column) -> Column:
+    """The standard error of the difference between the means on the two sides of a split."""
+    sides = (ratio(F.var_samp(only(column, side)), F.count_if(side)) for side in (split, ~split))
+    return F.sqrt(sum(sides))
+
+
 def only(column: str, where: Column | None) -> Column:
     """The column where the condition holds and null elsewhere, so that aggregates skip the rest."""
     return F.col(column) if where is None else F.when(where, F.col(column))

@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import CUSTOMER
-from tillhouse.functions.measures import distinct_count, is_purchase
+from tillhouse.functions.measures import is_purchase, only, total_margin
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialized
 
 PARAMETERS = ("r", "alpha", "a", "b")
 _PATTERN = ["repeat_days", "recency_weeks", "age_weeks"]
 
+# The median customer's margin per day weighs as much as so many days of a customer's own.
+_PRIOR_DAYS = 3
+
 _MAX_PASSES = 80
 # The fit stops once a step promises less than this share of the log-likelihood.
 _TOLERANCE = 1e-7
@@ -36,17 +39,25 @@ class _Likelihood(NamedTuple):
 
 def repeat_buying(lines: DataFrame, prior_day: date, horizon_weeks: int) -> DataFrame:
     """Fit the model to all buyers, and give each ``p_alive`` and their expected purchase days."""
-    first, last = F.min("calendar_dt"), F.max("calendar_dt")
-    buyers = materialized(
-        lines.where(is_purchase())
-        .groupBy(CUSTOMER)
-        .agg(
-            (distinct_count("calendar_dt") - 1).alias("repeat_days"),
-            (F.datediff(last, first) / 7).alias("recency_weeks"),
-            (F.datediff(F.lit(prior_day), first) / 7).alias("age_weeks"),
-        )
-    )
-    return forecast(buyers, fit(buyers), horizon_weeks)
+    return _fitted(_buyers(lines, prior_day), horizon_weeks)
+
+
+def lifetime_value(core: DataFrame, prior_day: date, horizon_weeks: int) -> DataFrame:
+    """Each buyer's expected purchase days in the horizon, times their margin per purchase day.
+
+    A few days say little about that margin, so it is drawn towards the median customer's.
+    """
+    buyers = _fitted(_buyers(core, prior_day, total_margin().alias("margin_amt")), horizon_weeks)
+    days, margin = F.col("repeat_days") + 1, F.col("margin_amt").cast("double")
+    usual = buyers.agg(F.percentile_approx(margin / days, 0.5)).scalar()
+    return buyers.select(
+        CUSTOMER,
+        days.alias("purchase_days"),
+        "margin_amt",
+        "p_alive",
+        F.col(f"expected_days_{horizon_weeks}w").alias("expected_days"),
+        ((margin + _PRIOR_DAYS * usual) / (days + _PRIOR_DAYS)).alias("margin_per_day"),
+    ).withColumn("expected_margin", F.col("expected_days") * F.col("margin_per_day"))
 
 
 def fit(buyers: DataFrame) -> dict[str, float]:
@@ -81,6 +92,25 @@ def forecast(buyers: DataFrame, parameters: dict[str, float], horizon_weeks: int
     return lookup(fitted, outlooks, shared).select(*fitted.columns, expected)
 
 
+def _buyers(lines: DataFrame, prior_day: date, *more: Column) -> DataFrame:
+    day = only("calendar_dt", is_purchase())
+    return (
+        lines.groupBy(CUSTOMER)
+        .agg(
+            (F.count_distinct(day) - 1).alias("repeat_days"),
+            (F.datediff(F.max(day), F.min(day)) / 7).alias("recency_weeks"),
+            (F.datediff(F.lit(prior_day), F.min(day)) / 7).alias("age_weeks"),
+            *more,
+        )
+        .where(F.col("repeat_days") >= 0)
+    )
+
+
+def _fitted(buyers: DataFrame, horizon_weeks: int) -> DataFrame:
+    stored = materialized(buyers)
+    return forecast(stored, fit(stored), horizon_weeks)
+
+
 def _named(point: np.ndarray) -> dict[str, float]:
     return dict(zip(PARAMETERS, point.tolist(), strict=True))
 

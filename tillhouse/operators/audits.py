@@ -26,10 +26,26 @@ from tillhouse.sources.scratch import materialized
 BUSY_DAY_BASKETS = 5
 
 
-def outcomes_by_load_month(judged_lines: DataFrame) -> DataFrame:
+def outcomes_by_load_month(lines: DataFrame) -> DataFrame:
     """Count and sum lines by the month of their delivery and their ``outcome``."""
     month = month_of("load_dt").alias("load_month")
-    return judged_lines.groupBy(month, "outcome").agg(*line_totals())
+    return lines.groupBy(month, "outcome").agg(*line_totals())
+
+
+def load_lateness(lines: DataFrame, window: DateRange) -> DataFrame:
+    """How complete the figures of a business month were so many days after each sale."""
+    so_far = Window.partitionBy("sales_month").orderBy("days_late")
+    delivered = F.sum("line_count")
+    whole = delivered.over(Window.partitionBy("sales_month"))
+    return (
+        lines.where(window.contains())
+        .groupBy(
+            month_of("calendar_dt").alias("sales_month"),
+            F.datediff("load_dt", "calendar_dt").alias("days_late"),
+        )
+        .agg(*line_totals())
+        .withColumn("share_delivered", ratio(delivered.over(so_far), whole))
+    )
 
 
 def card_fanout(lines: DataFrame, card_map: DataFrame, window: DateRange) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import CUSTOMER
-from tillhouse.functions.measures import only
+from tillhouse.functions.measures import error_of_difference, mean_of, only, or_zero, total_margin
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import rank_rows
 
@@ -35,6 +35,31 @@ def control_group(status: DataFrame, one_in: int = 10, salt: str = "control:") -
     )
 
 
+def control_balance(assignment: DataFrame, core: DataFrame) -> DataFrame:
+    """Compare the mean margin of controls and others in each stratum that has controls.
+
+    Before a campaign the ``difference`` should be within about twice its ``standard_error``.
+    Given the rows of the campaign's weeks instead, it is the campaign's effect.
+    """
+    margins = core.groupBy(CUSTOMER).agg(total_margin().alias("margin"))
+    control = F.col("is_control")
+    treated_mean, control_mean = mean_of("margin", ~control), mean_of("margin", control)
+    return (
+        assignment.join(margins, CUSTOMER, "left")
+        .withColumn("margin", or_zero("margin"))
+        .groupBy("stratum")
+        .agg(
+            F.count_if(~control).alias("treated"),
+            F.count_if(control).alias("controls"),
+            treated_mean.alias("treated_margin"),
+            control_mean.alias("control_margin"),
+            (treated_mean - control_mean).alias("difference"),
+            error_of_difference("margin", control).alias("standard_error"),
+        )
+        .where(F.col("controls") > 0)
+    )
+
+
 def contactable_audience(status: DataFrame, answers: DataFrame, run_date: date) -> DataFrame:
     """The active customers, once per channel on which their last answer before the run was yes.
 

@@ -51,9 +51,11 @@ def attach_margin(lines: DataFrame, item_costs: DataFrame) -> DataFrame:
     """
     require_columns(lines, [*COST_KEY, "item_uom_cd", "item_qty", "item_weight"], "the line table")
     price_units = F.when(F.col("item_uom_cd") == "KG", "KG").otherwise("UNIT")
-    costed = lookup(lines, chosen_costs(item_costs), COST_KEY)
-    return costed.withColumn("price_units", price_units).withColumn(
-        "e2e_margin", F.col("e2e_margin") * units_sold()
+    # A shuffle join sorts fastest when its first key already tells most rows apart.
+    return (
+        lookup(lines, chosen_costs(item_costs), ["item_no", "year_wk", BANNER])
+        .withColumn("price_units", price_units)
+        .withColumn("e2e_margin", F.col("e2e_margin") * units_sold())
     )
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import (
+    error_of_difference,
     is_promoted,
     is_purchase,
+    mean_of,
     money_totals,
-    only,
     ratio,
     total_amount,
     units_sold,
@@ -32,7 +33,7 @@ def article_weeks(core: DataFrame, *within: str) -> DataFrame:
 def promo_uplift(core: DataFrame) -> DataFrame:
     """Mean weekly units and margin of each article in its promoted and in its regular weeks."""
     promoted = F.col("promoted")
-    promo_units, regular_units = _mean("units", promoted), _mean("units", ~promoted)
+    promo_units, regular_units = mean_of("units", promoted), mean_of("units", ~promoted)
     return (
         article_weeks(core)
         .groupBy("item_no")
@@ -41,8 +42,8 @@ def promo_uplift(core: DataFrame) -> DataFrame:
             promo_units.alias("promo_units"),
             regular_units.alias("regular_units"),
             ratio(promo_units, regular_units).alias("uplift"),
-            _mean("margin_amt", promoted).alias("promo_margin"),
-            _mean("margin_amt", ~promoted).alias("regular_margin"),
+            mean_of("margin_amt", promoted).alias("promo_margin"),
+            mean_of("margin_amt", ~promoted).alias("regular_margin"),
         )
         .where(F.least("promo_weeks", "regular_weeks") > 0)
     )
@@ -85,20 +86,19 @@ def promo_cannibalization(core: DataFrame, min_weeks: int = 3) -> DataFrame:
         "own": own * F.col("scale"),
         "rivals": (F.col("subcategory_amt") - own) * F.col("scale"),
     }
-    extra = _mean("own", promoted) - _mean("own", ~promoted)
-    loss = _mean("rivals", ~promoted) - _mean("rivals", promoted)
-    loss_variance = _variance_of_mean("rivals", promoted) + _variance_of_mean("rivals", ~promoted)
+    extra = mean_of("own", promoted) - mean_of("own", ~promoted)
+    loss = mean_of("rivals", ~promoted) - mean_of("rivals", promoted)
     return (
         lookup(weeks, _subcategory_weeks(weeks), ["lvl4_id", "year_wk"], "inner")
         .withColumns(scaled)
         .groupBy("item_no", "lvl4_id")
         .agg(
             *_week_counts(),
-            _mean("own", ~promoted).alias("regular_sales"),
+            mean_of("own", ~promoted).alias("regular_sales"),
             extra.alias("extra_sales"),
-            _mean("rivals", ~promoted).alias("rival_regular_sales"),
+            mean_of("rivals", ~promoted).alias("rival_regular_sales"),
             loss.alias("rival_loss"),
-            F.sqrt(loss_variance).alias("rival_loss_error"),
+            error_of_difference("rivals", promoted).alias("rival_loss_error"),
             (extra - loss).alias("net_extra_sales"),
             F.when(extra > 0, ratio(loss, extra)).alias("cannibalization_rate"),
         )
@@ -121,11 +121,3 @@ def _subcategory_weeks(weeks: DataFrame) -> DataFrame:
 def _week_counts() -> list[Column]:
     promoted = F.col("promoted")
     return [F.count_if(promoted).alias("promo_weeks"), F.count_if(~promoted).alias("regular_weeks")]
-
-
-def _mean(column: str, where: Column) -> Column:
-    return ratio(F.sum(only(column, where)), F.count_if(where))
-
-
-def _variance_of_mean(column: str, where: Column) -> Column:
-    return ratio(F.var_samp(only(column, where)), F.count_if(where))

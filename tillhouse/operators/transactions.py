@@ -93,6 +93,13 @@ def core_rows(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> Da
     return costed.selectExpr(*cleaned.columns, *added)
 
 
+def delivered_core_rows(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> DataFrame:
+    """The core rows of a delivery, which is first measured so as to join only its weeks' costs."""
+    dated = lines.where(window.contains())
+    first, last = dated.agg(F.min("calendar_dt"), F.max("calendar_dt")).first()
+    return core_rows(lines, dimensions, DateRange(first or window.last, last or window.last))
+
+
 def with_outcome(
     lines: DataFrame,
     card_map: DataFrame,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import WEEKS_PER_YEAR, DateRange, month_of
 from tillhouse.functions.keys import CUSTOMER, RECEIPT
 from tillhouse.functions.measures import (
     distinct_count,
@@ -63,6 +63,32 @@ def value_deciles(core: DataFrame) -> DataFrame:
     )
 
 
+def value_migration(core: DataFrame, prior_day: date) -> DataFrame:
+    """Count customers by their margin quintile in the last year and in the year before it.
+
+    Quintile 1 is the best. A customer without rows in one of the years has 0 margin in it, and
+    equal margins share a quintile.
+    """
+    recent = DateRange.weeks_ending(prior_day, WEEKS_PER_YEAR).contains()
+    customers = materialized(
+        core.where(DateRange.weeks_ending(prior_day, 2 * WEEKS_PER_YEAR).contains())
+        .groupBy(CUSTOMER)
+        .agg(total_margin(where=~recent).alias("before"), total_margin(where=recent).alias("now"))
+    )
+    quintiles = {"prior_quintile": -F.col("before"), "quintile": -F.col("now")}
+    came_from = F.sum("customers").over(Window.partitionBy("prior_quintile"))
+    return (
+        with_quantile_bands(customers, CUSTOMER, quintiles, bands=5)
+        .groupBy(*quintiles)
+        .agg(
+            F.count("*").alias("customers"),
+            total_margin("before").alias("prior_margin_amt"),
+            total_margin("now").alias("margin_amt"),
+        )
+        .withColumn("share_of_prior_quintile", ratio("customers", came_from))
+    )
+
+
 def cohort_curves(core: DataFrame, last_day: date) -> DataFrame:
     """Follow customers by the month of their first purchase: who still buys, and the margin."""
     cohort = F.min(only("month", F.col("bought"))).over(Window.partitionBy(CUSTOMER))

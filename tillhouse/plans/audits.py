@@ -16,13 +16,19 @@ def dropped_line_audit(
     """Account for every raw line by the first core rule it fails; quarantine those to repair."""
     warehouse = Warehouse(spark, data_dir, config)
     lines, card_map, store_versions = warehouse.inputs("txn_lines", "card_map", "store_versions")
-    judged = transactions.with_outcome(
+    classified = transactions.with_outcome(
         lines, card_map, CALENDAR.rows(warehouse), store_versions, config.core_window
     )
-    repairable = judged.where(F.col("outcome").isin(*transactions.REPAIRABLE_OUTCOMES))
+    repairable = classified.where(F.col("outcome").isin(*transactions.REPAIRABLE_OUTCOMES))
     quarantine = repairable.withColumnRenamed("outcome", "reason")
     warehouse.dated_table("line_quarantine").replace(quarantine, **warehouse.stamp)
-    return audits.outcomes_by_load_month(judged)
+    return audits.outcomes_by_load_month(classified)
+
+
+def load_lateness(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
+    """Measure how late lines arrive, which tells how long a day's figures keep changing."""
+    lines = Warehouse(spark, data_dir, config).input("txn_lines")
+    return audits.load_lateness(lines, config.core_window)
 
 
 def card_fanout_audit(

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.operators import activity, campaigns, graphs, lines, products, profiles, sketches
-from tillhouse.plans.datasets import CORE, HIERARCHY, STATUS, core_between, member_lines
+from tillhouse.plans.datasets import CORE, HIERARCHY, STATUS, Dataset, core_between, member_lines
 from tillhouse.sources.warehouse import Warehouse
 
+CONTROL_GROUP = Dataset(
+    "control_group", lambda warehouse: campaigns.control_group(STATUS.rows(warehouse)), dated=True
+)
+
 
 def basket_summary(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Roll the core table up to one row per receipt and customer."""
@@ -95,8 +99,16 @@ def control_group_assignment(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
     """Draw and store a repeatable tenth of the customers in scope, never a new one, as controls."""
+    return CONTROL_GROUP.rebuild(Warehouse(spark, data_dir, config))
+
+
+def control_group_balance(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """Check before a campaign that the controls earned as much last year as the other customers."""
     warehouse = Warehouse(spark, data_dir, config)
-    return warehouse.publish("control_group", campaigns.control_group(STATUS.rows(warehouse)))
+    last_year = core_between(warehouse, config.last_year)
+    return campaigns.control_balance(CONTROL_GROUP.rows(warehouse), last_year)
 
 
 def contactable_audience(

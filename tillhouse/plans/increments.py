@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.errors import ConfigError
-from tillhouse.functions.dates import DateRange, Snapshots
+from tillhouse.functions.dates import Snapshots
 from tillhouse.functions.keys import CUSTOMER
 from tillhouse.functions.measures import distinct_count, money_totals, or_zero
 from tillhouse.operators import activity, status
-from tillhouse.operators.lines import loaded_after
-from tillhouse.operators.transactions import core_rows
+from tillhouse.operators.lines import latest_load, loaded_after
+from tillhouse.operators.transactions import core_rows, delivered_core_rows
 from tillhouse.plans.datasets import (
     ACTIVE_HISTORY,
     CORE,
@@ -66,11 +66,9 @@ def core_late_line_refresh(
     before = table.read().groupBy("calendar_dt").agg(F.count("*").alias("rows_before"))
 
     late = warehouse.input("txn_lines").where(loaded_after(table.notes()["loaded_through"]))
-    extent = late.agg(F.max("load_dt"), F.min("calendar_dt"), F.max("calendar_dt"))
-    last_load, *days = extent.first()
-    if all(days):
-        window = DateRange(*days).within(config.core_window)
-        table.append(core_rows(late, dimensions(warehouse), window), loaded_through=last_load)
+    if last_load := latest_load(late):
+        rows = delivered_core_rows(late, dimensions(warehouse), config.core_window)
+        table.append(rows, loaded_through=last_load)
 
     after = table.read().groupBy("calendar_dt").agg(F.count("*").alias("rows"), *money_totals())
     return after.join(before, "calendar_dt", "left").select(

@@ -4,7 +4,7 @@ WITH split AS (
 ), unquoted AS (
     SELECT *, [nullif(trim(if(x[1] = '"', replace(x[2:-2], '""', '"'), x), ' '), '') FOR x IN raw] AS f
     FROM split
-), judged AS (
+), classified AS (
     SELECT *, CASE
         WHEN coalesce(trim(line_text, ' '), '') = '' THEN 'blank'
         WHEN len(raw) <> 4 OR array_to_string(raw, ',') <> line_text THEN 'malformed'
@@ -16,4 +16,4 @@ WITH split AS (
 SELECT file_name, line_no, status,
        if(status = 'ok', f[1], NULL) AS customer_card_sk, if(status = 'ok', f[2], NULL) AS customer_card_id,
        if(status = 'ok', f[3], NULL)::DATE AS listed_dt, if(status = 'ok', f[4], NULL) AS note
-FROM judged
+FROM classified

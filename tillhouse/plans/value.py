@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.functions.keys import CUSTOMER
-from tillhouse.models import markov
+from tillhouse.models import markov, repeat_buying
 from tillhouse.models.histories import customer_histories
 from tillhouse.models.value import (
     CANDIDATES,
@@ -76,6 +76,13 @@ def customer_value_deciles(
     return value.value_deciles(core_between(Warehouse(spark, data_dir, config), config.last_year))
 
 
+def customer_value_migration(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """Show how customers moved between value quintiles from one year to the next."""
+    return value.value_migration(CORE.rows(Warehouse(spark, data_dir, config)), config.prior_day)
+
+
 def cohort_value_curves(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
@@ -91,6 +98,14 @@ def customer_value_markov(
     return markov.recency_state_values(core, config.core_window)
 
 
+def customer_lifetime_value(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """Value each customer from their buying rhythm, which needs no labelled year to learn from."""
+    core = CORE.rows(Warehouse(spark, data_dir, config))
+    return repeat_buying.lifetime_value(core, config.prior_day, config.horizon_weeks)
+
+
 def customer_value_model(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
@@ -143,9 +158,7 @@ def value_model_tuning(
     The one with the lowest error over all cutoffs is noted, and later training runs use it.
     """
     warehouse = Warehouse(spark, data_dir, config)
-    cutoffs = _cutoffs(config)
-    features.example_span(cutoffs, config.horizon_weeks, config.core_window)
-    examples = _examples(warehouse, _histories(warehouse, cutoffs))
+    examples = _examples(warehouse, _histories(warehouse, _cutoffs(config)))
 
     def test(candidate: str) -> DataFrame:
         model = _train(warehouse, examples.where("NOT held_out"), candidate)
@@ -169,7 +182,7 @@ def _cutoffs(config: RunConfig) -> list[date]:
 
 def _histories(warehouse: Warehouse, cutoffs: Sequence[date]) -> DataFrame:
     config = warehouse.config
-    features.example_span([config.value_cutoff], config.horizon_weeks, config.core_window)
+    features.example_span([min(cutoffs)], config.horizon_weeks, config.core_window)
     core = CORE.rows(warehouse)
     return materialized(customer_histories(core, cutoffs, config.horizon_weeks, "e2e_margin"))
 

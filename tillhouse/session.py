@@ -13,14 +13,6 @@ _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# These change how fast a job runs, never its result.
-_TUNING = {
-    # Split hot join keys at run time, even where that costs a later shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Skip the sorts of a shuffle join once every partition of one side is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,10 +23,14 @@ def build_session(
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Apply the library's tuning to a session, leaving alone whatever its owner has set."""
-    # By default Spark starts a task for every date folder that it lists.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    tuning = {**_TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    """Add settings that change speed but no result, leaving alone whatever the owner has set."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    tuning = {
+        # Split hot join keys at run time, even where that costs a later shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # By default Spark starts a task for every date folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
     for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

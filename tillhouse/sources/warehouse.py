@@ -77,7 +77,9 @@ class Warehouse:
 
     def inputs(self, *names: str) -> list[DataFrame]:
         """Several inputs, listed and checked at the same time."""
-        return side_by_side(self.spark, self.input, names)
+        opened = {name for name, _ in list(self._opened)}
+        side_by_side(self.spark, self.input, [name for name in names if name not in opened])
+        return [self.input(name) for name in names]
 
     @cached_property
     def output_root(self) -> str:

@@ -1,4 +1,4 @@
-"""The core table and the customer status, kept current between nightly runs.
+"""The core table and the customer status of a run date, built up as deliveries arrive.
 
 Each delivery is joined as a batch of its own, where Spark can still split hot keys at run time.
 """
@@ -6,8 +6,9 @@ Each delivery is joined as a batch of its own, where Spark can still split hot k
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import DEFAULTS, RunConfig
+from tillhouse.functions.keys import is_member
 from tillhouse.operators import status
-from tillhouse.operators.transactions import core_rows
+from tillhouse.operators.transactions import delivered_core_rows
 from tillhouse.plans import datasets
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import arriving_lines, keep_table
@@ -22,9 +23,9 @@ def stream_core_transactions(
     dimensions = datasets.dimensions(warehouse)
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        table.append(core_rows(lines, dimensions, config.core_window), batch_id=batch_id)
+        table.append(delivered_core_rows(lines, dimensions, config.core_window), batch_id=batch_id)
 
-    keep_table(table, arriving_lines(warehouse), append, every).awaitTermination()
+    keep_table(table, _member_lines(warehouse), append, every).awaitTermination()
     return table.read()
 
 
@@ -41,9 +42,14 @@ def stream_customer_status(
     dimensions, rules = datasets.dimensions(warehouse), datasets.status_rules(config)
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        arrived = status.customer_dates(core_rows(lines, dimensions, config.core_window))
+        arrived = status.customer_dates(delivered_core_rows(lines, dimensions, config.core_window))
         dates = status.merge_customer_dates(table.read_or_empty(like=arrived), arrived)
         table.replace(status.with_flags(dates, rules), batch_id=batch_id)
 
-    keep_table(table, arriving_lines(warehouse), merge, every).awaitTermination()
+    keep_table(table, _member_lines(warehouse), merge, every).awaitTermination()
     return table.read()
+
+
+def _member_lines(warehouse: Warehouse) -> DataFrame:
+    """A filter reaches the files only if it is put on the stream, not on its batches."""
+    return arriving_lines(warehouse).where(is_member() & warehouse.config.core_window.contains())

@@ -9,6 +9,7 @@ from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import arriving_lines, has_batch, keep_table
 
+_NEEDED = ("customer_sk", "transaction_rk", "transaction_tm", "selling_retail_amt")
 _TRIP_SPAN = ("customer_sk", "trip_start", "trip_end", "trip_month")
 
 
@@ -37,5 +38,5 @@ def stream_shopping_trips(
         involved = materialized(pieces_around(stored, reopened, arrived))
         trips.swap(reopened, assemble_trips(involved), batch_id=batch_id)
 
-    keep_table(trips, arriving_lines(warehouse), merge, every).awaitTermination()
+    keep_table(trips, arriving_lines(warehouse).select(*_NEEDED), merge, every).awaitTermination()
     return trips.read().drop("trip_month")
