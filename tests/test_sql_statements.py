@@ -17,8 +17,22 @@ def rough_dir(data_root, tmp_path_factory):
     return write_roughened(data_root / "sf0.01", tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="module")
+def running(spark, rough_dir, request):
+    """The selected jobs' results to come. A few run at a time, as each leaves cores idle."""
+
+    def run(name):
+        return jobs()[name](spark, rough_dir).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, rough_dir, name):
+def test_job_matches_its_statement(running, rough_dir, name):
     expected = run_sql(rough_dir, sql.statement(name))
     assert len(expected) > 0
-    assert_same_table(jobs()[name](spark, rough_dir).toArrow(), expected)
+    assert_same_table(running[name].result(), expected)

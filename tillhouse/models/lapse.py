@@ -30,13 +30,10 @@ def lapse_risk(lines: DataFrame, cutoff: date, active_weeks: int, iterations: in
     stages = [
         VectorAssembler(inputCols=list(features()), outputCol="features"),
         GeneralizedLinearRegression(
-            family="binomial",
-            labelCol="lapsed",
-            predictionCol="lapse_probability",
-            regParam=0.05,
-            maxIter=iterations,
-            tol=1e-4,
+            family="binomial", labelCol="lapsed", regParam=0.05, maxIter=iterations, tol=1e-4
         ),
     ]
     scored = Pipeline(stages=stages).fit(training).transform(active.where("held_out"))
-    return scored.select(CUSTOMER, "recency_days", "lapsed", "lapse_probability")
+    # The last digits vary with the order in which the fit's sums were taken.
+    probability = F.round("prediction", 6).alias("lapse_probability")
+    return scored.select(CUSTOMER, "recency_days", "lapsed", probability)

@@ -56,7 +56,7 @@ class ValueModel:
         kind, settings = CANDIDATES[candidate]
         stages = [
             VectorAssembler(inputCols=names, outputCol="features"),
-            kind(predictionCol="predicted_margin", maxIter=iterations, **settings),
+            kind(maxIter=iterations, **settings),
         ]
         label = F.greatest(F.col("future_value").cast("double"), F.lit(0.0))
         fitted = Pipeline(stages=stages).fit(examples.withColumn("label", label))
@@ -80,8 +80,9 @@ class ValueModel:
         table.replace(measures, **card, **notes)
 
     def predict(self, histories: DataFrame) -> DataFrame:
-        """Add ``predicted_margin``."""
-        return self.fitted.transform(histories).drop("features")
+        """Add ``predicted_margin``, less the last digits, which vary with the order of sums."""
+        margin = F.round("prediction", 6).alias("predicted_margin")
+        return self.fitted.transform(histories).select(*histories.columns, margin)
 
 
 def error_measures(predictions: DataFrame, *by: str) -> DataFrame:

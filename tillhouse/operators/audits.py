@@ -120,13 +120,17 @@ def store_feed_gaps(lines: DataFrame, store_versions: DataFrame, window: DateRan
     )
 
 
-def shared_cards(member_lines: DataFrame, busy_baskets: int = BUSY_DAY_BASKETS) -> DataFrame:
+def shared_cards(receipt_totals: DataFrame, busy_baskets: int = BUSY_DAY_BASKETS) -> DataFrame:
     """The customers with more receipts on some day than one household would have."""
     busy = F.col("baskets") >= busy_baskets
     peak = F.min(F.struct(-F.col("baskets"), "calendar_dt"))
     customers = materialized(
-        member_lines.groupBy(CUSTOMER, "calendar_dt")
-        .agg(distinct_count(RECEIPT).alias("baskets"), *line_totals())
+        receipt_totals.groupBy(CUSTOMER, "calendar_dt")
+        .agg(
+            distinct_count(RECEIPT).alias("baskets"),
+            total_amount().alias("sales_amt"),
+            F.sum("line_count").alias("line_count"),
+        )
         .groupBy(CUSTOMER)
         .agg(
             F.count_if(busy).alias("busy_days"),

@@ -29,6 +29,21 @@ def member_lines(lines: DataFrame, card_map: DataFrame, window: DateRange) -> Da
     return attach_card_id(lines.where(window.contains() & is_member()), card_map)
 
 
+def member_totals(lines: DataFrame, card_map: DataFrame, window: DateRange, *by: str) -> DataFrame:
+    """Like :func:`member_lines`, but summed per card and ``by`` columns before the holders join.
+
+    Purchases and returns stay apart, so the rows can stand in for the lines in any sum or
+    distinct count, at a fraction of the shuffle. ``line_count`` tells how many each stands for.
+    """
+    amount = "selling_retail_amt"
+    totals = (
+        lines.where(window.contains() & is_member())
+        .groupBy("customer_card_sk", *by, F.signum(amount).alias("sign"))
+        .agg(F.sum(amount).alias(amount), F.count("*").alias("line_count"))
+    )
+    return attach_card_id(totals, card_map)
+
+
 def unlisted_holders(card_map: DataFrame) -> DataFrame:
     """The card map in the form that :func:`merge_listings` maintains, before any listing."""
     blanks = {column: F.lit(None).cast(kind) for column, kind in _LISTING_ORDER.items()}

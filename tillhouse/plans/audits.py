@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
+from tillhouse.functions.keys import RECEIPT
 from tillhouse.operators import audits, calendar, costs, products, sketches, transactions
-from tillhouse.plans.datasets import CALENDAR, CORE, counted_items, member_lines
+from tillhouse.plans.datasets import CALENDAR, CORE, counted_items, member_totals
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Warehouse
 
@@ -76,7 +77,7 @@ def shared_card_detection(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
     """Find the customer ids that are used too often in a day to be one household."""
-    return audits.shared_cards(member_lines(Warehouse(spark, data_dir, config)))
+    return audits.shared_cards(member_totals(Warehouse(spark, data_dir, config), RECEIPT))
 
 
 def banner_at_sale_time(

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.operators import activity, campaigns, graphs, lines, products, profiles, sketches
-from tillhouse.plans.datasets import CORE, HIERARCHY, STATUS, Dataset, core_between, member_lines
+from tillhouse.plans.datasets import (
+    CORE,
+    HIERARCHY,
+    STATUS,
+    Dataset,
+    core_between,
+    member_lines,
+    member_totals,
+)
 from tillhouse.sources.warehouse import Warehouse
 
 CONTROL_GROUP = Dataset(
@@ -71,8 +79,8 @@ def active_customer_flows(
 
 def active_spells(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Cut each customer's history into unbroken spells of activity."""
-    members = member_lines(Warehouse(spark, data_dir, config))
-    return activity.active_spells(members, config.prior_day, config.active_weeks)
+    days = member_totals(Warehouse(spark, data_dir, config))
+    return activity.active_spells(days, config.prior_day, config.active_weeks)
 
 
 def customer_survival(

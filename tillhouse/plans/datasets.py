@@ -95,6 +95,12 @@ def member_lines(warehouse: Warehouse) -> DataFrame:
     return cards.member_lines(lines, card_map, warehouse.config.core_window)
 
 
+def member_totals(warehouse: Warehouse, *by: str) -> DataFrame:
+    """The window's amounts by customer, day and further columns, for jobs that need no items."""
+    lines, card_map = warehouse.inputs("txn_lines", "card_map")
+    return cards.member_totals(lines, card_map, warehouse.config.core_window, "calendar_dt", *by)
+
+
 def region_items(warehouse: Warehouse) -> DataFrame:
     """The region's items with their own, unsettled levels."""
     product_master, store_versions = warehouse.inputs("product_master", "store_versions")

@@ -9,7 +9,7 @@ from tillhouse.models.lookalikes import lookalikes
 from tillhouse.models.recommendations import recommend_articles
 from tillhouse.models.repeat_buying import repeat_buying
 from tillhouse.models.segments import spend_segments
-from tillhouse.plans.datasets import member_lines
+from tillhouse.plans.datasets import member_lines, member_totals
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -24,8 +24,8 @@ def repeat_purchase_model(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
     """Give each customer a chance of still being one, and the purchase days to expect of them."""
-    members = member_lines(Warehouse(spark, data_dir, config))
-    return repeat_buying(members, config.prior_day, config.horizon_weeks)
+    days = member_totals(Warehouse(spark, data_dir, config))
+    return repeat_buying(days, config.prior_day, config.horizon_weeks)
 
 
 def customer_segments(

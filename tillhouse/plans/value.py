@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
-from tillhouse.functions.keys import CUSTOMER
+from tillhouse.functions.keys import CUSTOMER, RECEIPT
 from tillhouse.models import markov, repeat_buying
 from tillhouse.models.histories import customer_histories
 from tillhouse.models.value import (
@@ -20,7 +20,7 @@ from tillhouse.models.value import (
 from tillhouse.operators import features, value
 from tillhouse.operators.joins import stacked
 from tillhouse.operators.ranking import with_quantile_bands
-from tillhouse.plans.datasets import CORE, core_between, member_lines, status_rules
+from tillhouse.plans.datasets import CORE, core_between, member_lines, member_totals, status_rules
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Warehouse
@@ -66,7 +66,8 @@ def value_feature_selection(
 
 def rfm_segments(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and spend."""
-    return value.rfm_segments(member_lines(Warehouse(spark, data_dir, config)), config.prior_day)
+    receipts = member_totals(Warehouse(spark, data_dir, config), RECEIPT)
+    return value.rfm_segments(receipts, config.prior_day)
 
 
 def customer_value_deciles(

@@ -1,6 +1,8 @@
 """Working space that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +46,15 @@ def materialized(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder, mode="errorifexists")
     Location(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Reuse rows within a block and leave nothing behind, as a long-running stream must.
+
+    The lineage stays, so whatever a lost executor held is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.operators.trips import assemble_trips, pieces_around, receipt_pieces, trips_next_to
-from tillhouse.sources.scratch import materialized
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import arriving_lines, has_batch, keep_table
 
@@ -34,9 +34,11 @@ def stream_shopping_trips(
         if not trips.exists():
             trips.replace(assemble_trips(arrived), arrange=False, batch_id=batch_id)
             return
-        reopened = materialized(trips_next_to(trips.read().select(*_TRIP_SPAN), arrived))
-        involved = materialized(pieces_around(stored, reopened, arrived))
-        trips.swap(reopened, assemble_trips(involved), batch_id=batch_id)
+        with (
+            cached(trips_next_to(trips.read().select(*_TRIP_SPAN), arrived)) as reopened,
+            cached(pieces_around(stored, reopened, arrived)) as involved,
+        ):
+            trips.swap(reopened, assemble_trips(involved), batch_id=batch_id)
 
     keep_table(trips, arriving_lines(warehouse).select(*_NEEDED), merge, every).awaitTermination()
     return trips.read().drop("trip_month")
