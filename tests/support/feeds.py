@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
@@ -135,8 +134,8 @@ def write_roughened(source, folder):
             whole.add("item_sk")
         for place, column in enumerate(table.column_names):
             if column not in whole:
-                holed = pc.if_else(random.random(len(table)) < 0.02, None, table[column])
-                table = table.set_column(place, column, holed)
+                holed = pa.array(np.arange(len(table)), mask=random.random(len(table)) < 0.02)
+                table = table.set_column(place, column, table[column].take(holed))
         if name != "reachable_drops":
             table = pa.concat_tables([table, table.filter(random.random(len(table)) < 0.05)])
         pq.write_table(table, folder / f"{name}.parquet")

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support.results import rows
@@ -14,6 +17,11 @@ def test_the_help_describes_every_job(capsys):
     assert all(f"\n  {name}\n" in shown for name in jobs())
 
 
+def test_the_catalogue_lists_exactly_the_jobs():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == sorted(jobs())
+
+
 def test_arguments_choose_the_folder_and_the_result_can_be_exported(spark, inputs, tmp_path):
     options = ["--mode", "prod", "--run-date", "2021-08-06", "--output-root", str(tmp_path / "out")]
     assert main(["customer_status", inputs(), *options, "--export", str(tmp_path / "export")]) == 0

@@ -114,6 +114,8 @@ def test_the_status_upsert_leaves_the_old_or_the_new_table(spark, inputs, config
     assert rows(table.read()) == [("Ann", 1, 0, 0), ("Cy", 1, 1, 1)]
     again = increments.customer_status_upsert(spark, data_dir, config)
     assert values(again, "change_type") == ["same", "same"]
+    with pytest.raises(ConfigError, match="back"):
+        increments.customer_status_upsert(spark, data_dir, config, until=config.run_date)
 
 
 def test_missing_snapshots_are_appended_once_and_stay_on_their_weekday(spark, inputs, config):

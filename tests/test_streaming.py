@@ -1,5 +1,6 @@
 """Each stream gets deliveries one by one, and is stopped, crashed and restarted in between."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count, groupby
@@ -13,9 +14,11 @@ from pyspark.errors import StreamingQueryException
 from tests.support.crashes import crash_before_commit
 from tests.support.feeds import ago, arrow_table, line
 from tests.support.results import rows, values
-from tillhouse.errors import DataCheckError
-from tillhouse.functions.keys import OUTLET, RECEIPT
+from tillhouse import Warehouse
+from tillhouse.errors import DataCheckError, InputError
+from tillhouse.functions.keys import CUSTOMER, OUTLET, RECEIPT
 from tillhouse.sources.filesystem import Location
+from tillhouse.streaming.arrivals import has_batch
 from tillhouse.streaming.core import stream_core_transactions, stream_customer_status
 from tillhouse.streaming.store_sales import stream_store_daily_sales
 from tillhouse.streaming.trips import stream_shopping_trips
@@ -68,6 +71,29 @@ def test_a_late_old_line_takes_the_new_flag_away(deliver):
     ]
 
 
+def test_a_running_stream_picks_up_new_deliveries(spark, inputs, config, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    settings = (spark, inputs(), replace(config, input_paths={"txn_lines": str(inbox)}))
+    table = Warehouse(*settings).dated_table("live_customer_status")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_customer_status, *settings, every="1 second")
+        for batch_id, key in enumerate(["ann", "bob"]):
+            pq.write_table(arrow_table("txn_lines", [line(card=key)]), tmp_path / "delivery")
+            (tmp_path / "delivery").rename(inbox / f"{key}.parquet")
+            while not (has_batch(table, batch_id) or job.done()):
+                wait([job], timeout=0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert values(job.result(), CUSTOMER) == ["Ann", "Bob"]
+
+
+def test_a_feed_that_is_one_file_cannot_be_followed(spark, inputs):
+    with pytest.raises(InputError, match="folder of deliveries"):
+        stream_shopping_trips(spark, inputs())
+
+
 def test_store_totals_count_a_resent_line_once_and_set_late_ones_aside(spark, deliver, config):
     job, day = stream_store_daily_sales, ago(30)
     wrong_till_dates = [line(7, "2030-01-01", load_dt=day), line(8, None, load_dt=day)]

@@ -22,7 +22,7 @@ def propose_categories(product_master: DataFrame) -> DataFrame:
         .when(is_held_out("item_no"), "held_out")
         .otherwise("training")
     )
-    text = F.lower(F.concat_ws(" ", "item_desc", "long_desc"))
+    text = F.upper(F.concat_ws(" ", "item_desc", "long_desc"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     items = materialized(
         item_attributes(product_master, "item_no", "lvl3_id", "item_desc", "long_desc").select(

@@ -6,12 +6,12 @@ from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.operators import activity, campaigns, graphs, lines, products, profiles, sketches
 from tillhouse.plans.datasets import (
     CORE,
-    HIERARCHY,
     STATUS,
     Dataset,
     core_between,
     member_lines,
     member_totals,
+    settled_items,
 )
 from tillhouse.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def customer_department_mix(
 ) -> DataFrame:
     """Compare each customer's spend per department with the whole region's mix."""
     warehouse = Warehouse(spark, data_dir, config)
-    return profiles.department_mix(member_lines(warehouse), HIERARCHY.rows(warehouse))
+    return profiles.department_mix(member_lines(warehouse), settled_items(warehouse))
 
 
 def home_store(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -55,7 +55,7 @@ def customer_top_articles(
 ) -> DataFrame:
     """List the ten advertisable master articles that each customer bought most last year."""
     warehouse = Warehouse(spark, data_dir, config)
-    items, excluded = HIERARCHY.rows(warehouse), warehouse.input("excluded_articles")
+    items, excluded = settled_items(warehouse), warehouse.input("excluded_articles")
     advertisable = products.without_excluded(items, excluded, config.region)
     recent = member_lines(warehouse).where(config.last_year.contains())
     return profiles.top_articles(recent, advertisable)

@@ -115,6 +115,13 @@ def counted_items(warehouse: Warehouse) -> DataFrame:
     return products.attach_basket_counts(items, lines, config.weeks_back(config.basket_weeks))
 
 
+def settled_items(warehouse: Warehouse) -> DataFrame:
+    """The stored hierarchy, or else the same rows without the backup that its job leaves."""
+    if HIERARCHY.is_stored(warehouse):
+        return HIERARCHY.table(warehouse).read()
+    return materialized(products.settle_hierarchy(materialized(counted_items(warehouse))))
+
+
 def status_rules(config: RunConfig) -> status.StatusRules:
     """The days from which a customer counts as in scope, new and active."""
     spans = (config.in_scope_weeks, config.new_weeks, config.active_weeks)

@@ -92,6 +92,8 @@ def customer_status_upsert(
     table = STATUS.table(earlier)
     if not table.exists():
         STATUS.store(earlier)
+    if (stored_for := table.notes()["run_date"]) > later.stamp["run_date"]:
+        raise ConfigError(f"cannot move the status of {stored_for} back to {later.config.run_date}")
     found = status.status_changes(table.read(), STATUS.derive(later))
     changes = later.publish("customer_status_changes", found)
     table.replace(status.status_after(changes), **later.stamp)

@@ -7,7 +7,7 @@ from tillhouse.functions.keys import BANNER, CUSTOMER, OUTLET, RECEIPT
 from tillhouse.operators import calendar, cards, products, status, stores, transactions
 from tillhouse.operators.lines import LINE_KEY
 from tillhouse.plans import datasets
-from tillhouse.plans.datasets import CALENDAR, CORE, HIERARCHY
+from tillhouse.plans.datasets import CALENDAR, CORE
 from tillhouse.sources.warehouse import Warehouse
 
 _STORE_LINE = (*LINE_KEY, "calendar_dt", "item_sk", "selling_retail_amt", OUTLET)
@@ -59,7 +59,7 @@ def clean_full_history(
     warehouse = Warehouse(spark, data_dir, config)
     lines, card_map = warehouse.inputs("txn_lines", "card_map")
     weeks = CALENDAR.rows(warehouse).select("calendar_dt", "year_wk", "ad_week_start_date")
-    items = HIERARCHY.rows(warehouse).select("item_sk", *products.HIERARCHY_PATH)
+    items = datasets.settled_items(warehouse).select("item_sk", *products.HIERARCHY_PATH)
     return transactions.clean_lines(lines, card_map, weeks, items)
 
 

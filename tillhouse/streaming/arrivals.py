@@ -1,35 +1,31 @@
 """Reading deliveries as a stream, and applying each to a stored table exactly once."""
 
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.errors import DataCheckError, InputError
+from tillhouse.sources.filesystem import Location
 from tillhouse.sources.schemas import input_schema
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.warehouse import Warehouse
 
-
-def arriving_lines(warehouse: Warehouse) -> DataFrame:
-    """The files of the region's line feed, which must be a folder, as they appear in it."""
-    reader = warehouse.spark.readStream.schema(input_schema("txn_lines"))
-    return reader.parquet(warehouse.input_path("txn_lines"))
+_SECONDS_BETWEEN_CHECKS = 10
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start a stream that saves its progress next to its output.
-
-    It takes what has arrived and stops, or with ``every``, such as '5 minutes', keeps running.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/_progress").trigger(**trigger).start()
+def arriving_lines(warehouse: Warehouse) -> DataFrame:
+    """The files of the region's line feed, as they appear in its folder."""
+    spark, path = warehouse.spark, warehouse.input_path("txn_lines")
+    if not Location(spark, path).is_folder():
+        raise InputError(f"a stream needs txn_lines to be a folder of deliveries, unlike {path}")
+    return spark.readStream.schema(input_schema("txn_lines")).parquet(path)
 
 
-def keep_table(
-    table: StoredTable, rows: DataFrame, update: Callable[..., Any], every: str | None
-) -> StreamingQuery:
-    """Start calling ``update(batch, batch_id=n)``, which must write the table once, noting that id.
+def table_writer(
+    table: StoredTable, rows: DataFrame, update: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Have ``update`` take each batch and its id. It must write the table once, noting that id.
 
     After a crash Spark sends the last batch again. If the table shows that it was applied, it
     is only run through, so that any state behind it is saved.
@@ -39,11 +35,38 @@ def keep_table(
         if has_batch(table, batch_id):
             batch.write.format("noop").mode("append").save()
         else:
-            update(batch, batch_id=batch_id)
+            update(batch, batch_id)
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(apply), table.path, every)
+    return rows.writeStream.outputMode("update").foreachBatch(apply)
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table has taken in this batch of its stream."""
+    """Whether the table's note ``batch_id`` shows that it has taken in this batch."""
     return table.notes().get("batch_id", -1) >= batch_id
+
+
+def run_streams(writers: Mapping[str, DataStreamWriter], every: str | None) -> None:
+    """Run streams, given by their output folders, where each also saves its progress.
+
+    They take what has arrived and end, or with ``every``, such as '5 minutes', keep running.
+    If one fails, or loses rows to its watermark, all are stopped.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    running: list[StreamingQuery] = []
+    try:
+        for folder, writer in writers.items():
+            progress = f"{folder}/_progress"
+            running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+        while running:
+            running = [query for query in running if not _has_ended(query)]
+    finally:
+        for query in running:
+            query.stop()
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        raise DataCheckError(f"{dropped} lines were delivered out of order and not counted")
+    return ended

@@ -11,7 +11,7 @@ from tillhouse.operators import status
 from tillhouse.operators.transactions import delivered_core_rows
 from tillhouse.plans import datasets
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import arriving_lines, keep_table
+from tillhouse.streaming.arrivals import arriving_lines, run_streams, table_writer
 
 
 def stream_core_transactions(
@@ -25,7 +25,7 @@ def stream_core_transactions(
     def append(lines: DataFrame, batch_id: int) -> None:
         table.append(delivered_core_rows(lines, dimensions, config.core_window), batch_id=batch_id)
 
-    keep_table(table, _member_lines(warehouse), append, every).awaitTermination()
+    run_streams({table.path: table_writer(table, _member_lines(warehouse), append)}, every)
     return table.read()
 
 
@@ -46,7 +46,7 @@ def stream_customer_status(
         dates = status.merge_customer_dates(table.read_or_empty(like=arrived), arrived)
         table.replace(status.with_flags(dates, rules), batch_id=batch_id)
 
-    keep_table(table, _member_lines(warehouse), merge, every).awaitTermination()
+    run_streams({table.path: table_writer(table, _member_lines(warehouse), merge)}, every)
     return table.read()
 
 

@@ -2,16 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.config import DEFAULTS, RunConfig
-from tillhouse.errors import DataCheckError
 from tillhouse.functions.keys import STORE
 from tillhouse.functions.measures import is_return, total_amount, total_count
 from tillhouse.operators.stores import attach_store_number
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import arriving_lines, keep_table, start
+from tillhouse.streaming.arrivals import arriving_lines, run_streams, table_writer
 
 # A day's totals are final once so many days have passed.
 GRACE_DAYS = 14
@@ -22,26 +20,20 @@ def stream_store_daily_sales(
 ) -> DataFrame:
     """Keep each store's daily totals, counting resent lines once and setting very late ones aside.
 
-    Deliveries must come in the order of their ``load_dt``.
+    Deliveries must come in the order of their ``load_dt``; the job fails on one that is too old.
     """
     warehouse = Warehouse(spark, data_dir, config)
     table, aside = warehouse.table("store_daily_sales"), warehouse.folder("lines_set_aside")
     lines, store_versions = arriving_lines(warehouse), warehouse.input("store_versions")
 
-    def add(unseen: DataFrame, batch_id: int) -> None:
-        additions = _as_totals(attach_store_number(unseen, store_versions))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        additions = _as_totals(attach_store_number(batch, store_versions))
         totals = _summed(additions.unionByName(table.read_or_empty(like=additions)))
         table.replace(totals, batch_id=batch_id)
 
     late = lines.where(~_is_on_time()).writeStream.format("parquet").option("path", aside)
-    setting_aside = start(late, aside, every)
-    try:
-        summing = keep_table(table, _first_sightings(lines.where(_is_on_time())), add, every)
-        summing.awaitTermination()
-        setting_aside.awaitTermination()
-    finally:
-        setting_aside.stop()
-    _check_nothing_expired(summing)
+    unseen = _first_sightings(lines.where(_is_on_time()))
+    run_streams({aside: late, table.path: table_writer(table, unseen, add)}, every)
     return table.read()
 
 
@@ -84,9 +76,3 @@ def _summed(totals: DataFrame) -> DataFrame:
         total_amount("sales_amt").alias("sales_amt"),
         total_count("return_lines").alias("return_lines"),
     )
-
-
-def _check_nothing_expired(query: StreamingQuery) -> None:
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        raise DataCheckError(f"{dropped} lines were delivered out of order and not counted")

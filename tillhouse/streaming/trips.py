@@ -7,7 +7,7 @@ from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.operators.trips import assemble_trips, pieces_around, receipt_pieces, trips_next_to
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import arriving_lines, has_batch, keep_table
+from tillhouse.streaming.arrivals import arriving_lines, has_batch, run_streams, table_writer
 
 _NEEDED = ("customer_sk", "transaction_rk", "transaction_tm", "selling_retail_amt")
 _TRIP_SPAN = ("customer_sk", "trip_start", "trip_end", "trip_month")
@@ -40,5 +40,6 @@ def stream_shopping_trips(
         ):
             trips.swap(reopened, assemble_trips(involved), batch_id=batch_id)
 
-    keep_table(trips, arriving_lines(warehouse).select(*_NEEDED), merge, every).awaitTermination()
+    writer = table_writer(trips, arriving_lines(warehouse).select(*_NEEDED), merge)
+    run_streams({trips.path: writer}, every)
     return trips.read().drop("trip_month")
