@@ -10,7 +10,7 @@ from tillhouse import Warehouse
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import customers, nightly
 from tillhouse.plans.datasets import core_between
-from tillhouse.session import tuned
+from tillhouse.session import partition_per_core, tuned
 
 
 @pytest.fixture
@@ -81,3 +81,14 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan
 def test_tuning_leaves_a_sessions_own_choices_alone(spark, set_conf):
     set_conf({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     assert tuned(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
+def test_stream_state_gets_a_partition_per_core_only_if_nobody_chose(spark, set_conf):
+    name = "spark.sql.shuffle.partitions"
+    set_conf({name: "77"})
+    with partition_per_core(spark):
+        assert spark.conf.get(name) == "77"
+    spark.conf.unset(name)
+    with partition_per_core(spark):
+        assert spark.conf.get(name) == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(name, None) is None

@@ -1,7 +1,8 @@
 """The Spark session and the settings that the jobs are designed for."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,6 +38,20 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Within the block, shuffle into one partition per core unless the owner has chosen a number.
+
+    Spark cannot merge small partitions of a stream's state, and every batch writes files for each.
+    """
+    name = "spark.sql.shuffle.partitions"
+    with ExitStack() as undo:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, spark.sparkContext.defaultParallelism)
+            undo.callback(spark.conf.unset, name)
+        yield
+
+
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark work at the same time, under the caller's job group and pool."""
     with ThreadPoolExecutor() as pool:

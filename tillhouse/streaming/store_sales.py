@@ -7,6 +7,7 @@ from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.functions.keys import STORE
 from tillhouse.functions.measures import is_return, total_amount, total_count
 from tillhouse.operators.stores import attach_store_number
+from tillhouse.session import partition_per_core
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import arriving_lines, run_streams, table_writer
@@ -33,7 +34,8 @@ def stream_store_daily_sales(
 
     late = lines.where(~_is_on_time()).writeStream.format("parquet").option("path", aside)
     unseen = _first_sightings(lines.where(_is_on_time()))
-    run_streams({aside: late, table.path: table_writer(table, unseen, add)}, every)
+    with partition_per_core(spark):
+        run_streams({aside: late, table.path: table_writer(table, unseen, add)}, every)
     return table.read()
 
 
