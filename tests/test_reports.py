@@ -70,6 +70,16 @@ def test_a_planted_loss_to_rivals_is_recovered_though_promotions_fall_in_busy_we
     assert found.rival_loss_error == pytest.approx(0, abs=1e-6)
 
 
+def test_rivals_that_take_turns_on_promotion_do_not_seem_to_take_from_each_other(spark):
+    sales = [
+        (name, "S", week, 1, 30 if week % 3 == turn else 10, week % 3 == turn)
+        for turn, name in enumerate(["one", "other"])
+        for week in range(12)
+    ]
+    found = promotions.promo_cannibalization(weekly_sales(spark, sales))
+    assert rows(found, "extra_sales", "rival_loss") == [(20, 0), (20, 0)]
+
+
 def test_the_median_gap_is_exact():
     visits = {"once": [9], "odd": [0, 1, 4, 14], "even": [0, 0, 1, 5], "long ago": [729]}
     lines = [line(day=ago(days), card=name) for name in visits for days in visits[name]]

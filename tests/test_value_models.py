@@ -13,7 +13,7 @@ from tillhouse import Warehouse
 from tillhouse.errors import DataCheckError, InputError
 from tillhouse.functions.keys import CUSTOMER
 from tillhouse.models.value import CANDIDATES
-from tillhouse.plans.models import lapse_risk_model
+from tillhouse.plans.models import lapse_risk_model, lapse_risk_scoring
 from tillhouse.plans.value import (
     customer_lifetime_value,
     customer_value_model,
@@ -116,6 +116,21 @@ def test_the_lapse_model_beats_recency_and_is_calibrated(spark, data_root):
     assert found.lapse_probability.mean() == pytest.approx(found.lapsed.mean(), abs=0.07)
 
 
+def test_lapse_scores_foretell_the_weeks_after_the_run(spark, data_root):
+    data_dir = data_root / "sf0.1"
+    found = by_customer(lapse_risk_scoring(spark, data_dir).toPandas())
+    text = """
+        SELECT customer_card_id, (NOT bool_or(ahead BETWEEN 1 AND 84))::INTEGER AS lapsed
+        FROM (SELECT *, calendar_dt - DATE '2021-07-29' AS ahead FROM attach_card_id)
+        WHERE selling_retail_amt > 0 AND customer_sk NOT IN (1, -1)
+        GROUP BY ALL HAVING bool_or(ahead BETWEEN -83 AND 0)"""
+    lapsed = by_customer(ask(data_dir, "attach_card_id", text)).lapsed
+    assert found.index.equals(lapsed.index)
+    baseline = area_under_roc(found.recency_days, lapsed)
+    assert area_under_roc(found.lapse_probability, lapsed) >= baseline + 0.03
+    assert found.lapse_probability.mean() == pytest.approx(lapsed.mean(), abs=0.07)
+
+
 @pytest.mark.parametrize(
     ("job", "column"),
     [(customer_value_model, "predicted_margin"), (lapse_risk_model, "lapse_probability")],

@@ -1,6 +1,6 @@
 """Which active customers are about to stop buying."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -14,17 +14,31 @@ from tillhouse.models.histories import customer_histories, features
 from tillhouse.sources.scratch import materialized
 
 
-def lapse_risk(lines: DataFrame, cutoff: date, active_weeks: int, iterations: int) -> DataFrame:
-    """Learn who, active at the cutoff, bought nothing in as many weeks after; score those held out.
+def held_out_risk(lines: DataFrame, prior_day: date, weeks: int, iterations: int) -> DataFrame:
+    """Learn who was active so many weeks ago and has bought nothing since; score those held out."""
+    active = _active_customers(lines, [prior_day - timedelta(weeks=weeks)], weeks)
+    scored = _scored(active.where("held_out"), active.where("NOT held_out"), iterations)
+    return scored.select(CUSTOMER, "recency_days", "lapsed", "lapse_probability")
 
-    The logistic model is fitted by reweighted least squares, which needs only a few passes.
-    """
-    active = materialized(
-        customer_histories(lines, [cutoff], active_weeks, "selling_retail_amt")
-        .where(F.col("recency_days") < 7 * active_weeks)
+
+def current_risk(lines: DataFrame, prior_day: date, weeks: int, iterations: int) -> DataFrame:
+    """Learn the same from all customers, and score those who are active on the prior day."""
+    active = _active_customers(lines, [prior_day - timedelta(weeks=weeks), prior_day], weeks)
+    today = F.col("cutoff_dt") == prior_day
+    scored = _scored(active.where(today), active.where(~today), iterations)
+    return scored.select(CUSTOMER, "recency_days", "lapse_probability")
+
+
+def _active_customers(lines: DataFrame, cutoffs: list[date], weeks: int) -> DataFrame:
+    return materialized(
+        customer_histories(lines, cutoffs, weeks, "selling_retail_amt")
+        .where(F.col("recency_days") < 7 * weeks)
         .withColumn("lapsed", (F.col("future_days") == 0).cast("int"))
     )
-    training = active.where("NOT held_out")
+
+
+def _scored(customers: DataFrame, training: DataFrame, iterations: int) -> DataFrame:
+    """The logistic model is fitted by reweighted least squares, which needs only a few passes."""
     if training.isEmpty():
         raise DataCheckError("there are no active customers to learn from")
     stages = [
@@ -33,7 +47,6 @@ def lapse_risk(lines: DataFrame, cutoff: date, active_weeks: int, iterations: in
             family="binomial", labelCol="lapsed", regParam=0.05, maxIter=iterations, tol=1e-4
         ),
     ]
-    scored = Pipeline(stages=stages).fit(training).transform(active.where("held_out"))
+    scored = Pipeline(stages=stages).fit(training).transform(customers)
     # The last digits vary with the order in which the fit's sums were taken.
-    probability = F.round("prediction", 6).alias("lapse_probability")
-    return scored.select(CUSTOMER, "recency_days", "lapsed", probability)
+    return scored.withColumn("lapse_probability", F.round("prediction", 6))

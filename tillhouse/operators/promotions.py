@@ -9,6 +9,8 @@ from tillhouse.functions.measures import (
     is_purchase,
     mean_of,
     money_totals,
+    only,
+    or_zero,
     ratio,
     total_amount,
     units_sold,
@@ -16,6 +18,8 @@ from tillhouse.functions.measures import (
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialized
 
+_SUBCATEGORY_WEEK = ["lvl4_id", "year_wk"]
+
 
 def article_weeks(core: DataFrame, *within: str) -> DataFrame:
     """Units, sales and margin of the purchases per article and ad week.
@@ -73,24 +77,23 @@ def promo_cannibalization(core: DataFrame, min_weeks: int = 3) -> DataFrame:
     """How much of an article's extra sales on promotion its subcategory's other articles lose.
 
     Sales are first scaled to a week of average trade outside the subcategory, so that a busy
-    season passes neither for uplift nor for a loss. The rivals' sales are the subcategory's
-    total less the article's own, which needs no pairs of articles.
+    season passes neither for uplift nor for a loss. A rival that is itself on promotion counts
+    with its usual sales, or brands that take turns would seem to take from each other. The
+    rivals' sales are the subcategory's total less the article's own, which needs no pairs.
 
     ``extra_sales`` and ``rival_loss`` are per promoted week, and ``cannibalization_rate`` is
     their ratio, null unless the promotion added sales. A loss smaller than about twice
     ``rival_loss_error``, its standard error, may be chance.
     """
-    weeks = materialized(article_weeks(core, "lvl4_id"))
-    promoted, own = F.col("promoted"), F.col("sales_amt")
-    scaled = {
-        "own": own * F.col("scale"),
-        "rivals": (F.col("subcategory_amt") - own) * F.col("scale"),
-    }
+    sold = materialized(article_weeks(core, "lvl4_id").drop("units", "margin_amt"))
+    weeks = materialized(_evened_out(sold))
+    totals = weeks.groupBy(*_SUBCATEGORY_WEEK).agg(F.sum("unpromoted").alias("all_unpromoted"))
+    promoted = F.col("promoted")
     extra = mean_of("own", promoted) - mean_of("own", ~promoted)
     loss = mean_of("rivals", ~promoted) - mean_of("rivals", promoted)
     return (
-        lookup(weeks, _subcategory_weeks(weeks), ["lvl4_id", "year_wk"], "inner")
-        .withColumns(scaled)
+        lookup(weeks, totals, _SUBCATEGORY_WEEK, "inner")
+        .withColumn("rivals", F.col("all_unpromoted") - F.col("unpromoted"))
         .groupBy("item_no", "lvl4_id")
         .agg(
             *_week_counts(),
@@ -106,15 +109,26 @@ def promo_cannibalization(core: DataFrame, min_weeks: int = 3) -> DataFrame:
     )
 
 
-def _subcategory_weeks(weeks: DataFrame) -> DataFrame:
-    """Each subcategory's weekly sales, and the ``scale`` that evens out the trade around it."""
+def _evened_out(weeks: DataFrame) -> DataFrame:
+    """Each article's ``own`` sales at even trade, and what they would be ``unpromoted``."""
+    subcategory, article = Window.partitionBy("lvl4_id"), Window.partitionBy("lvl4_id", "item_no")
     whole_week = F.sum("subcategory_amt").over(Window.partitionBy("year_wk"))
-    usual = F.avg("elsewhere").over(Window.partitionBy("lvl4_id"))
-    return (
-        weeks.groupBy("lvl4_id", "year_wk")
+    scale = F.coalesce(ratio(F.avg("elsewhere").over(subcategory), "elsewhere"), F.lit(1.0))
+    trade = (
+        weeks.groupBy(*_SUBCATEGORY_WEEK)
         .agg(total_amount("sales_amt").alias("subcategory_amt"))
         .withColumn("elsewhere", whole_week - F.col("subcategory_amt"))
-        .withColumn("scale", F.coalesce(ratio(usual, "elsewhere"), F.lit(1.0)))
+        .withColumns({"scale": scale, "trading_weeks": F.count("*").over(subcategory)})
+    )
+    # A week in which only its rivals sold is a regular week of the article, with no sales.
+    promoted = F.col("promoted")
+    regular_weeks = F.col("trading_weeks") - F.count_if(promoted).over(article)
+    usual = or_zero(ratio(F.sum(only("own", ~promoted)).over(article), regular_weeks))
+    return (
+        lookup(weeks, trade, _SUBCATEGORY_WEEK, "inner")
+        .withColumn("own", F.col("sales_amt") * F.col("scale"))
+        .withColumn("unpromoted", F.when(promoted, usual).otherwise(F.col("own")))
+        .select(*_SUBCATEGORY_WEEK, "item_no", "promoted", "own", "unpromoted")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.models.categories import propose_categories
-from tillhouse.models.lapse import lapse_risk
+from tillhouse.models.lapse import current_risk, held_out_risk
 from tillhouse.models.lookalikes import lookalikes
 from tillhouse.models.recommendations import recommend_articles
 from tillhouse.models.repeat_buying import repeat_buying
@@ -16,8 +16,18 @@ from tillhouse.sources.warehouse import Warehouse
 def lapse_risk_model(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Learn which active customers are about to lapse, and test it on the held-out ones."""
     members = member_lines(Warehouse(spark, data_dir, config))
-    cutoff = config.weeks_back(config.active_weeks).first
-    return lapse_risk(members, cutoff, config.active_weeks, config.training_iterations)
+    return held_out_risk(members, config.prior_day, config.active_weeks, config.training_iterations)
+
+
+def lapse_risk_scoring(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """Publish the chance that each customer who is active today will lapse."""
+    warehouse = Warehouse(spark, data_dir, config)
+    scores = current_risk(
+        member_lines(warehouse), config.prior_day, config.active_weeks, config.training_iterations
+    )
+    return warehouse.publish("lapse_risk_scores", scores)
 
 
 def repeat_purchase_model(
