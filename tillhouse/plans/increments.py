@@ -15,7 +15,7 @@ from tillhouse.functions.keys import CUSTOMER
 from tillhouse.functions.measures import distinct_count, money_totals, or_zero
 from tillhouse.operators import activity, status
 from tillhouse.operators.lines import latest_load, loaded_after
-from tillhouse.operators.transactions import core_rows, delivered_core_rows
+from tillhouse.operators.transactions import delivered_core_rows
 from tillhouse.plans.datasets import (
     ACTIVE_HISTORY,
     CORE,
@@ -44,7 +44,7 @@ def core_roll_forward(
 
     delivered_since = loaded_after(source.notes()["loaded_through"])
     unseen = delivered_since | (F.col("calendar_dt") > config.prior_day)
-    cleaned = core_rows(later.input("txn_lines").where(unseen), dimensions(later), window)
+    cleaned = delivered_core_rows(later.input("txn_lines").where(unseen), dimensions(later), window)
     rows = source.read().where(window.contains()).unionByName(target.arranged(cleaned))
     target.replace(rows, arrange=False, **later.stamp, **load_mark(later))
 
