@@ -17,6 +17,12 @@ class Ragged(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, column: pa.ListArray) -> "Ragged":
+        """The rows of a column of arrays of numbers; null counts as empty."""
+        sizes = column.value_lengths().fill_null(0).to_numpy()
+        return cls(column.flatten().to_numpy(), offsets_of(sizes))
+
     @property
     def sizes(self) -> np.ndarray:
         """The length of each row."""
@@ -28,7 +34,7 @@ class Ragged(NamedTuple):
 
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """Given an amount for each value, the total of each row."""
-        totals = np.zeros(len(self.offsets) - 1, np.result_type(amounts.sum(where=False)))
+        totals = np.zeros(len(self.offsets) - 1, amounts[:0].sum().dtype)
         filled = self.sizes > 0
         totals[filled] = np.add.reduceat(amounts, self.offsets[:-1][filled], dtype=totals.dtype)
         return totals

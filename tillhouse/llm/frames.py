@@ -41,7 +41,7 @@ def columns_except(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     """The columns of ``rows``, whatever they are called, but for the named ones in any case."""
     unwanted = {name.lower() for name in names}
     kept = (name for name in rows.columns if name.lower() not in unwanted)
-    return [rows["`" + name.replace("`", "``") + "`"] for name in kept]
+    return [F.col("`" + name.replace("`", "``") + "`") for name in kept]
 
 
 def with_computed(
@@ -110,11 +110,17 @@ def _prepared(spark: SparkSession) -> SparkSession:
 
 
 def _sliced(columns: Sequence[pa.Array], size: int) -> Iterator[list[pa.Array]]:
-    length = pc.list_value_length if pa.types.is_nested(columns[0].type) else pc.binary_length
-    for part in slices(length(columns[0]).fill_null(0).to_numpy(), size):
+    for part in slices(_row_sizes(columns[0]), size):
         yield [column[part] for column in columns]
 
 
+def _row_sizes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_primitive(column.type):
+        return np.ones(len(column), int)
+    length = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
+    return length(column).fill_null(0).to_numpy()
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

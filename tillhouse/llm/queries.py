@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import language, licenses, mixing
+from tillhouse.llm import (
+    embeddings,
+    language,
+    licenses,
+    minhash,
+    mixing,
+    ngrams,
+    pieces,
+    quality,
+    repeats,
+    toxicity,
+)
 from tillhouse.llm.frames import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -25,11 +36,61 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings that an earlier document has too."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by a model that never saw the held-out fifth."""
+    held_out = _in_fold(0, of=5)
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its perplexity under a model of the corpus, and the verdict."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.judge_quality(docs, ngrams.fit_ngram_model(docs))
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license phrases and notices in every document."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens under merge-dropout, and whether they decode to its text."""
+    model = pieces.PieceModel.load()
+    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return pieces.decode_pieces(encoded, model).select(
+        "doc_id",
+        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
+        "token_ids",
+    )
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at 75% similarity of five-word shingles."""
+    return minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near duplicates within its label, at a cosine of 0.98."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves this remainder; a null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
