@@ -48,7 +48,7 @@ def base_counts(text):
     return len(words), len("".join(words)), symbols, duplicates, len(repeated), failed
 
 
-def test_perplexities_equal_the_textbook_model_in_any_number_of_passes(spark, monkeypatch):
+def test_probabilities_equal_the_textbook_model_in_any_number_of_passes(spark, monkeypatch):
     monkeypatch.setattr(ngrams, "_ENTRIES_PER_ARRAY", 1000)
     known = [(n, prose(n, 25, lang), lang) for n in range(12) for lang in ("north", "east")]
     known += [(20, "abab", None), (21, None, None)]
@@ -59,22 +59,21 @@ def test_perplexities_equal_the_textbook_model_in_any_number_of_passes(spark, mo
     expected = {}
     for doc_id, text, lang in known + unseen:
         chance = kneser_ney([row[1] for row in known if row[2] == lang], 4)
-        logs = [math.log(chance(gram)) for gram in grams_of(text, 4)]
-        expected[doc_id, lang] = math.exp(-sum(logs) / len(logs))
+        expected[doc_id, lang] = sum(math.log(chance(gram)) for gram in grams_of(text, 4))
     for parts_per_pass in (model.parts, 3):
-        found = ngrams.perplexities(documents(spark, known + unseen), model, parts_per_pass)
-        found = {row.key[:2]: row.perplexity for row in found.collect()}
+        found = ngrams.log_probabilities(documents(spark, known + unseen), model, parts_per_pass)
+        found = {row.key[:2]: row.log_probability for row in found.collect()}
         assert found == pytest.approx(expected, rel=1e-4)
 
 
 def test_counts_are_exact_and_each_language_has_its_band(spark, odd_rows):
     draw = random.Random(0)
     clean = [(n, prose(n, 150, lang), lang) for n, lang in enumerate(["north", "south"] * 60)]
-    # Made-up junk: noise, prose under the wrong language, and stuffing that repeats no window.
+    # Made-up junk: noise, prose strewn with signs, and stuffing that repeats no window.
     junk = [
         (200, " ".join(draw.randbytes(4).hex() for _ in range(100)), "north"),
-        (201, prose("misfiled", 150, "east"), "south"),
-        (202, " ".join("ka" * size for size in range(10, 60)), "north"),
+        (201, " ".join(w + draw.choice("#$%&|") for w in prose(1, 150, "south").split()), "south"),
+        (202, " ".join(draw.choices("ka ki ko ku ta ti".split(), k=150)), "north"),
     ]
     edges = [
         (300, "a b c d e " * 2 + prose(1, 40)),
@@ -92,11 +91,18 @@ def test_counts_are_exact_and_each_language_has_its_band(spark, odd_rows):
     assert all(verdicts[doc_id].kept for doc_id in [*range(120), 904, 907])
     assert not any(row.kept and row.base_failed for row in verdicts.values())
     assert not any(verdicts[row[0]].kept or verdicts[row[0]].base_failed for row in junk)
-    assert verdicts[200].perplexity > verdicts[200].band_high
-    assert verdicts[202].perplexity < verdicts[202].band_low
+    assert verdicts[200].log_perplexity > verdicts[200].band_high
+    assert verdicts[202].log_perplexity < verdicts[202].band_low
     assert verdicts[907].band_low is None
 
 
+def test_a_model_of_trusted_text_rejects_a_misfiled_language(spark):
+    trusted = [(n, prose(n, 150, "south"), "south") for n in range(60)]
+    model = ngrams.fit_ngram_model(documents(spark, trusted[:30]), order=3)
+    docs = documents(spark, [*trusted[30:], (99, prose("misfiled", 150, "east"), "south")])
+    assert rows_of(quality.judge_quality(docs, model).where("NOT kept"), "doc_id") == [(99,)]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     docs = documents(spark, [])
     assert quality.judge_quality(docs, ngrams.fit_ngram_model(docs)).isEmpty()

@@ -71,12 +71,12 @@ def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
 
 
 def text_key() -> Column:
-    """Identifies a row by all that its perplexity depends on, and joins null with null."""
+    """Identifies a row by all that its probability depends on, and joins null with null."""
     return F.struct("doc_id", "lang", F.xxhash64("text").alias("digest")).alias("key")
 
 
-def perplexities(docs: DataFrame, model: NgramModel, parts_per_pass: int = 64) -> DataFrame:
-    """Per ``text_key``: the ``perplexity`` over its ``n_predicted`` bytes and end mark.
+def log_probabilities(docs: DataFrame, model: NgramModel, parts_per_pass: int = 64) -> DataFrame:
+    """Per ``text_key``: the natural ``log_probability`` of the whole text and its end.
 
     Each pass over the texts broadcasts ``parts_per_pass`` arrays of about 1.5 MB at most. A null
     text is empty, and a language that the model lacks is predicted uniformly.
@@ -92,9 +92,9 @@ def perplexities(docs: DataFrame, model: NgramModel, parts_per_pass: int = 64) -
         summed = with_computed(keyed, add_up, ["text", "language"], "n_predicted long, total long")
         passes.append(stored(summed.select("key", "n_predicted", "total").distinct()))
         shared.unpersist()
-    mean = F.sum("total") * _UNIT / F.col("n_predicted")
-    grouped = stacked(passes).groupBy("key", "n_predicted")
-    return grouped.agg((_OUTCOMES * F.exp(-mean)).alias("perplexity"))
+    uniform = F.max("n_predicted") * F.log(F.lit(1 / _OUTCOMES))
+    total = uniform + F.sum("total") * _UNIT
+    return stacked(passes).groupBy("key").agg(total.alias("log_probability"))
 
 
 def _language() -> Column:

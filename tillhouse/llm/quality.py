@@ -1,8 +1,12 @@
 """Quality rules: too short, too repetitive, or outside its language's band of perplexity.
 
 Garbled text surprises a model of its language more than prose does, and boilerplate or stuffing
-surprises it less. Each language's band is set from all of its documents, by their median and
-quartiles, so it rejects outliers and not a fixed share.
+surprises it less. Perplexity is taken per word that has a letter or digit, so that strewn signs add
+to the surprise and do not dilute it. Each language's band is set from all of its documents, by
+their median and quartiles, so it rejects outliers and not a fixed share.
+
+A model counted on the corpus that it judges has seen each text, so a long text in a foreign script
+partly predicts itself. To catch those as well, count the model on trusted documents.
 """
 
 import numpy as np
@@ -12,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, mix, ranges, run_offsets, utf8
 from tillhouse.llm.frames import Columns, stored, with_computed
-from tillhouse.llm.ngrams import NgramModel, perplexities, text_key
-from tillhouse.llm.words import IN_WORD, window_hashes, word_hashes
+from tillhouse.llm.ngrams import NgramModel, log_probabilities, text_key
+from tillhouse.llm.words import IN_WORD, span_hashes, window_hashes, word_spans
 from tillhouse.operators.joins import lookup
 
 MIN_WORDS = 10
@@ -22,19 +26,22 @@ MAX_REPEAT_PERCENT = 20
 _REPEAT_WINDOW = 5
 _IS_SYMBOL = np.isin(np.arange(256), [*b"#*$%&|<>"])
 _STARTS_WORD_CHARACTER = IN_WORD & (np.arange(256) >> 6 != 2)
+_IS_LEXICAL = np.array([bytes([byte]).isalnum() or byte > 127 for byte in range(256)])
+# Kana and ideographs, U+3000 to U+9FFF, are written without spaces, and so each count as a word.
+_STARTS_IDEOGRAPH = np.isin(np.arange(256), range(0xE3, 0xEA))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
-_LEAST_SPREAD = 0.02
+_LEAST_SPREAD = 0.1
 
 
 def judge_quality(
     docs: DataFrame,
     model: NgramModel,
     *,
-    below: float = 4.0,
-    above: float = 4.0,
+    below: float = 5.0,
+    above: float = 5.0,
     min_documents: int = 20,
 ) -> DataFrame:
     """A verdict for every row of ``docs``, of which ``doc_id``, ``text`` and ``lang`` are read.
@@ -42,34 +49,33 @@ def judge_quality(
     It counts ``n_words``, their ``word_chars``, ``n_symbols``, ``n_dup_lines`` that repeat an
     earlier line, and ``n_repeat_words`` in five-word windows that occur twice. ``base_failed``
     means under 10 words, or over 20% of them repeated. Of the rest, a row is ``kept`` if its
-    ``perplexity`` lies from ``band_low`` to ``band_high``.
+    ``log_perplexity`` lies from ``band_low`` to ``band_high``.
 
-    The band reaches ``below`` and ``above`` robust standard deviations of log perplexity from the
-    language's median, and further for texts shorter than usual, whose perplexity is less certain.
+    The band reaches ``below`` and ``above`` robust standard deviations from the language's
+    median, and further for texts shorter than usual, whose perplexity is less certain.
     A language with under ``min_documents`` sound texts has null bounds, which reject nothing.
 
     A null text has no words, and a null language is a language of its own. Rows with null or
     repeated ids are each judged, and each count towards the bands.
     """
-    schema = ", ".join(f"{name} long" for name in _COUNTS)
+    schema = ", ".join(f"{name} long" for name in (*_COUNTS, "length"))
     counted = with_computed(docs.select(text_key(), "text"), _count, ["text"], schema).drop("text")
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-    scored = stored(
-        lookup(counted, perplexities(docs, model), "key").withColumns(
-            {"base_failed": failed, "language": F.struct("key.lang")}
-        )
-    )
-    shortness = F.greatest(F.col("usual_length") / F.col("n_predicted"), F.lit(1))
-    spread = F.col("spread") * F.sqrt(shortness)
-    low, high = F.exp(F.col("median") - below * spread), F.exp(F.col("median") + above * spread)
-    inside = F.coalesce(F.col("perplexity").between(low, high), F.lit(True))
+    measures = {
+        "base_failed": (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words),
+        "log_perplexity": -F.col("log_probability") / F.col("length"),
+        "language": F.struct("key.lang"),
+    }
+    scored = stored(lookup(counted, log_probabilities(docs, model), "key").withColumns(measures))
+    spread = F.col("spread") * F.sqrt(F.greatest(F.col("usual_length") / F.col("length"), F.lit(1)))
+    low, high = F.col("median") - below * spread, F.col("median") + above * spread
+    inside = F.coalesce(F.col("log_perplexity").between(low, high), F.lit(True))
     return lookup(scored, _bands(scored, min_documents), "language").select(
         "key.doc_id",
         *_COUNTS,
         "base_failed",
         (~F.col("base_failed") & inside).alias("kept"),
-        "perplexity",
+        "log_perplexity",
         low.alias("band_low"),
         high.alias("band_high"),
     )
@@ -77,7 +83,7 @@ def judge_quality(
 
 def _bands(scored: DataFrame, min_documents: int) -> DataFrame:
     """Rounded logarithms take few values, so their exact percentiles need only a histogram."""
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75])
+    quartiles = F.percentile(F.round("log_perplexity", 2), [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
     return (
         scored.where(~F.col("base_failed"))
@@ -86,7 +92,7 @@ def _bands(scored: DataFrame, min_documents: int) -> DataFrame:
             F.count("*").alias("documents"),
             quartiles[1].alias("median"),
             spread.alias("spread"),
-            F.exp(F.median(F.round(F.log("n_predicted"), 1))).alias("usual_length"),
+            F.exp(F.median(F.round(F.log("length"), 1))).alias("usual_length"),
         )
         .where(F.col("documents") >= min_documents)
     )
@@ -94,13 +100,16 @@ def _bands(scored: DataFrame, min_documents: int) -> DataFrame:
 
 def _count(texts: pa.Array) -> Columns:
     data = utf8(texts)
-    words = word_hashes(data)
+    starts, lengths = word_spans(data)
+    words = Ragged(span_hashes(data.values, starts.values, lengths), starts.offsets)
+    lexical = np.logical_or.reduceat(_IS_LEXICAL.take(data.values), starts.values)
     return (
         words.sizes,
         data.sums(_STARTS_WORD_CHARACTER.take(data.values)),
         data.sums(_IS_SYMBOL.take(data.values)),
         [_duplicate_lines(text or b"") for text in texts.cast(pa.binary()).to_pylist()],
         _repeated_words(words),
+        words.sums(lexical) + data.sums(_STARTS_IDEOGRAPH.take(data.values)) + 1,
     )
 
 
