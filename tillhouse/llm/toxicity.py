@@ -175,9 +175,12 @@ def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
     leads = np.flatnonzero(data == 0xE2)
     data[leads[data[leads + 1] == 0x80, None] + np.arange(3)] = ord(" ")
 
+    # A run of signs is a disguise if a letter follows it, unless it is a mention or emphasis mark.
     signs = np.flatnonzero(_UNDISGUISED.take(data) != data)
-    before, after = _IS_LETTER[data[signs - 1]], _IS_LETTER[data[signs + 1]]
-    signs = signs[after & (before | ~np.isin(data[signs], [*b"@!*"]))]
+    runs = run_offsets(signs - np.arange(len(signs)))
+    firsts, lasts = signs[runs[:-1]], signs[runs[1:] - 1]
+    opens = ~_IS_LETTER[data[firsts - 1]] & np.isin(data[firsts], [*b"@!*"])
+    signs = signs[(_IS_LETTER[data[lasts + 1]] & ~opens).repeat(np.diff(runs))]
     data[signs] = _UNDISGUISED[data[signs]]
     triples = np.flatnonzero((data[2:] == data[1:-1]) & (data[2:] == data[:-2]))
     stretched = np.unique(triples[_IS_LETTER[data[triples]] & (data[triples] < 128), None] + [1, 2])
