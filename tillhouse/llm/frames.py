@@ -1,6 +1,7 @@
 """How the operators hand batches to numpy, add their columns and store their steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,10 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 _SLICE_SIZE = 2**18
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,12 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute a step into the shared folder, and free the shuffle files that it took."""
     settings = _prepared(rows.sparkSession).conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as undo:
+        for name, value in _WHILE_STORING.items():
+            undo.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialized(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def columns_except(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:

@@ -128,24 +128,28 @@ def _occurrences(docs: DataFrame, width: int, bucket_size: int) -> DataFrame:
             "bytes binary, bucket int, doc_id long, variant int, start int",
         )
     )
-    distinct = _merged(fragments, "doc_id", "doc_id")
-    crowded = distinct.groupBy("bucket").count().where(F.col("count") > bucket_size)
-    if not crowded.isEmpty():
-        fragments = _split(fragments, crowded, width)
-        distinct = _merged(_split(distinct, crowded, width), "first_doc_id", "last_doc_id")
+    distinct = stored(_merged(fragments, "doc_id", "doc_id"))
+    crowded = stored(distinct.groupBy("bucket").count().where(F.col("count") > bucket_size))
+    windows = _split(lookup(distinct, crowded, "bucket", "semi"), crowded, width)
+    distinct = lookup(distinct, crowded, "bucket", "anti").unionByName(
+        _merged(windows, "first_doc_id", "last_doc_id")
+    )
 
     digest = F.xxhash64("bytes").alias("digest")
     repeats = map_partitions(
-        distinct.repartition("bucket").sortWithinPartitions("bucket").select("*", digest),
+        distinct.repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .select("bytes", "bucket", "first_doc_id", "last_doc_id", digest),
         lambda parts: (_scan(*part, width=width) for part in _whole_buckets(parts)),
         f"bucket int, digest long, repeats {_REPEATS}",
     )
-    return lookup(fragments.select("*", digest), stored(repeats), ["bucket", "digest"], "inner")
+    places = _split(fragments, crowded, width).select("*", digest)
+    return lookup(places, stored(repeats), ["bucket", "digest"], "inner")
 
 
 def _merged(fragments: DataFrame, first: str, last: str) -> DataFrame:
     ends = F.min(first).alias("first_doc_id"), F.max(last).alias("last_doc_id")
-    return stored(fragments.groupBy("bytes", "bucket").agg(*ends))
+    return fragments.groupBy("bytes", "bucket").agg(*ends)
 
 
 def _split(fragments: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
