@@ -80,6 +80,16 @@ def test_rivals_that_take_turns_on_promotion_do_not_seem_to_take_from_each_other
     assert rows(found, "extra_sales", "rival_loss") == [(20, 0), (20, 0)]
 
 
+@pytest.mark.parametrize(("regular_weeks", "extra", "rate"), [(4, 7.5, 1), (15, 0.625, None)])
+def test_empty_weeks_count_and_only_real_uplift_gets_a_rate(spark, regular_weeks, extra, rate):
+    selling = range(4 + regular_weeks)
+    sales = [("star", "S", week, 1, 10, week < 4) for week in selling]
+    sales += [("rival", "S", week, 1, 100 - 10 * (week in selling), False) for week in range(20)]
+    (found,) = promotions.promo_cannibalization(weekly_sales(spark, sales)).collect()
+    assert (found.regular_weeks, found.extra_sales, found.rival_loss) == (16, extra, extra)
+    assert found.cannibalization_rate == rate
+
+
 def test_the_median_gap_is_exact():
     visits = {"once": [9], "odd": [0, 1, 4, 14], "even": [0, 0, 1, 5], "long ago": [729]}
     lines = [line(day=ago(days), card=name) for name in visits for days in visits[name]]

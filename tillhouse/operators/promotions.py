@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import (
-    error_of_difference,
     is_promoted,
     is_purchase,
     mean_of,
@@ -19,6 +18,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialized
 
 _SUBCATEGORY_WEEK = ["lvl4_id", "year_wk"]
+_HALF_CENT = 0.005
 
 
 def article_weeks(core: DataFrame, *within: str) -> DataFrame:
@@ -81,34 +81,77 @@ def promo_cannibalization(core: DataFrame, min_weeks: int = 3) -> DataFrame:
     with its usual sales, or brands that take turns would seem to take from each other. The
     rivals' sales are the subcategory's total less the article's own, which needs no pairs.
 
-    ``extra_sales`` and ``rival_loss`` are per promoted week, and ``cannibalization_rate`` is
-    their ratio, null unless the promotion added sales. A loss smaller than about twice
-    ``rival_loss_error``, its standard error, may be chance.
+    Every week in which the subcategory sold counts, also those in which the article sold nothing.
+    They have no row of the article, and enter through the subcategory's totals.
+
+    ``extra_sales`` and ``rival_loss`` are per promoted week, each with its standard error.
+    ``cannibalization_rate`` is their ratio, given only where the extra sales are over twice both
+    errors; anywhere else, chance could have made that ratio anything.
     """
     sold = materialized(article_weeks(core, "lvl4_id").drop("units", "margin_amt"))
     weeks = materialized(_evened_out(sold))
-    totals = weeks.groupBy(*_SUBCATEGORY_WEEK).agg(F.sum("unpromoted").alias("all_unpromoted"))
-    promoted = F.col("promoted")
-    extra = mean_of("own", promoted) - mean_of("own", ~promoted)
-    loss = mean_of("rivals", ~promoted) - mean_of("rivals", promoted)
-    return (
+    totals = weeks.groupBy(*_SUBCATEGORY_WEEK).agg(F.sum("unpromoted").alias("whole"))
+    promoted, own, whole = F.col("promoted"), F.col("own"), F.col("whole")
+    rivals = whole - F.col("unpromoted")
+    subcategories = totals.groupBy("lvl4_id").agg(
+        F.count("*").alias("weeks"), _sums(whole).alias("all_weeks")
+    )
+    articles = (
         lookup(weeks, totals, _SUBCATEGORY_WEEK, "inner")
-        .withColumn("rivals", F.col("all_unpromoted") - F.col("unpromoted"))
         .groupBy("item_no", "lvl4_id")
         .agg(
-            *_week_counts(),
-            mean_of("own", ~promoted).alias("regular_sales"),
+            F.count_if(promoted).alias("promo_weeks"),
+            _sums(whole).alias("own_weeks"),
+            _sums(F.when(promoted, own)).alias("own_promo"),
+            _sums(F.when(~promoted, own)).alias("own_regular"),
+            _sums(F.when(promoted, rivals)).alias("rival_promo"),
+            _sums(F.when(~promoted, rivals)).alias("rival_regular"),
+        )
+    )
+    promo_weeks = F.col("promo_weeks")
+    regular_weeks = F.col("weeks") - promo_weeks
+    empty_weeks = F.zip_with("all_weeks", "own_weeks", lambda every, some: every - some)
+    rival_regular = F.zip_with("rival_regular", empty_weeks, lambda some, rest: some + rest)
+    usual, extra, extra_error = _change(F.col("own_regular"), F.col("own_promo"))
+    rival_usual, gain, loss_error = _change(rival_regular, F.col("rival_promo"))
+    clear = extra > 2 * F.greatest(extra_error, loss_error, F.lit(_HALF_CENT))
+    return (
+        lookup(articles, subcategories, "lvl4_id", "inner")
+        .where(F.least(promo_weeks, regular_weeks) >= min_weeks)
+        .select(
+            "item_no",
+            "lvl4_id",
+            promo_weeks,
+            regular_weeks.alias("regular_weeks"),
+            usual.alias("regular_sales"),
             extra.alias("extra_sales"),
-            mean_of("rivals", ~promoted).alias("rival_regular_sales"),
-            loss.alias("rival_loss"),
-            error_of_difference("rivals", promoted).alias("rival_loss_error"),
-            (extra - loss).alias("net_extra_sales"),
-            F.when(extra > 0, ratio(loss, extra)).alias("cannibalization_rate"),
+            extra_error.alias("extra_sales_error"),
+            rival_usual.alias("rival_regular_sales"),
+            (0 - gain).alias("rival_loss"),
+            loss_error.alias("rival_loss_error"),
+            (extra + gain).alias("net_extra_sales"),
+            F.when(clear, 0 - ratio(gain, extra)).alias("cannibalization_rate"),
         )
-        .where(F.least("promo_weeks", "regular_weeks") >= min_weeks)
     )
 
 
+def _sums(value: Column) -> Column:
+    """The sum and the sum of squares, which unlike mean and variance can be taken apart again."""
+    return F.array(or_zero(F.sum(value)), or_zero(F.sum(value * value)))
+
+
+def _change(regular: Column, promo: Column) -> tuple[Column, Column, Column]:
+    """From such sums: the regular mean, its change on promotion, and that change's error."""
+
+    def mean_and_variance(sums: Column, weeks: Column) -> tuple[Column, Column]:
+        mean = ratio(sums[0], weeks)
+        return mean, ratio(F.greatest(ratio(sums[1], weeks) - mean * mean, F.lit(0)), weeks - 1)
+
+    usual, usual_variance = mean_and_variance(regular, F.col("weeks") - F.col("promo_weeks"))
+    raised, raised_variance = mean_and_variance(promo, F.col("promo_weeks"))
+    return usual, raised - usual, F.sqrt(usual_variance + raised_variance)
+
+
 def _evened_out(weeks: DataFrame) -> DataFrame:
     """Each article's ``own`` sales at even trade, and what they would be ``unpromoted``."""
     subcategory, article = Window.partitionBy("lvl4_id"), Window.partitionBy("lvl4_id", "item_no")
