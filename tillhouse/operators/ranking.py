@@ -1,6 +1,7 @@
 """Exact ranks that never sort a whole table, or a whole hot group, in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,11 +71,13 @@ def with_quantile_bands(
     ranking = rank_rows(values, "measure", "value", key)
     size = ranking.size // len(measures)
     band = band_of(F.col("position") - F.col("measure").cast("long") * size, size, bands)
-    tops = ranking.rows.groupBy("measure", band).agg(F.max("value").alias("top")).collect()
+    tops = ranking.rows.groupBy("measure", band).agg(F.max("value")).collect()
 
     def banded(number: int, value: Column) -> Column:
-        passed = ((value > row.top).cast("int") for row in tops if row.measure == number)
-        return sum(passed, F.lit(1))
+        # With fewer rows than bands some are empty, and passing a top skips those.
+        own = sorted((place, top) for measure, place, top in tops if measure == number)
+        steps = ((value > top).cast("int") * (up - at) for (at, top), (up, _) in pairwise(own))
+        return sum(steps, F.lit(1))
 
     return rows.withColumns(
         {name: banded(number, value) for number, (name, value) in enumerate(measures.items())}
