@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.feeds import PRIOR_DAY, ago, line, members
 from tests.support.results import ask, rows
+from tillhouse.errors import DataCheckError
 from tillhouse.models.repeat_buying import PARAMETERS, fit, forecast, repeat_buying
 from tillhouse.plans.models import repeat_purchase_model
 from tillhouse.sources.literals import literal_rows
@@ -86,3 +87,10 @@ def test_odd_customer_bases_give_finite_values(spark, visits):
         assert all(isfinite(row[name]) and row[name] > 0 for name in PARAMETERS)
         assert 0 <= row.p_alive <= 1
         assert 0 <= row.expected_days_52w <= 365
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.models.repeat_buying._MAX_PASSES", 1)
+    lines = members([line(day=ago(days), card=f"c{days % 7}") for days in range(0, 400, 9)])
+    with pytest.raises(DataCheckError, match="not converged"):
+        repeat_buying(lines, PRIOR_DAY, 52)

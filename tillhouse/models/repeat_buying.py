@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import DataCheckError
 from tillhouse.functions.keys import CUSTOMER
 from tillhouse.functions.measures import is_purchase, only, total_margin
 from tillhouse.operators.joins import lookup
@@ -189,13 +190,13 @@ def _maximise(evaluate: Callable[[np.ndarray], _Likelihood], start: np.ndarray)
         slopes = axes.T @ best.gradient
         step = axes @ np.clip(slopes / np.maximum(np.abs(bends), 1e-12), -reach, reach)
         if best.gradient @ step <= _TOLERANCE * max(abs(best.value), 1):
-            break
+            return point
         trial = evaluate(point + step)
         if trial.value > best.value:
             point, best, reach = point + step, trial, min(2 * reach, 2.0)
         else:
             reach = np.abs(step).max() / 4
-    return point
+    raise DataCheckError(f"the repeat-buying model has not converged in {_MAX_PASSES} passes")
 
 
 def _days_if_alive(horizon_weeks: int) -> Column:
