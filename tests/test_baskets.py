@@ -22,8 +22,8 @@ def tables(baskets):
     return frame("txn_lines", lines), frame("product_master", products + products[:3])
 
 
-@pytest.mark.parametrize("chunk_lines", [500, 8])
-def test_halo_pairs_match_counting_all_pairs(chunk_lines):
+@pytest.mark.parametrize("chunk_size", [500, 8])
+def test_halo_pairs_match_counting_all_pairs(chunk_size):
     random, names = Random(1), [f"a{number:02}" for number in range(40)]
     sizes = [40, 39, 35, 30, 30, 25, 20, *(random.randint(1, 6) for _ in range(150))]
     baskets = [random.sample(names, size) for size in sizes]
@@ -40,7 +40,7 @@ def test_halo_pairs_match_counting_all_pairs(chunk_lines):
             pytest.approx((name, rank, other, -count, -count / alone[name], float(-lift)))
             for rank, (lift, count, other) in enumerate(partners[:10], 1)
         ]
-    assert rows(halo_pairs(*tables(baskets), chunk_lines=chunk_lines)) == expected
+    assert rows(halo_pairs(*tables(baskets), chunk_size=chunk_size)) == expected
 
 
 def test_a_basket_of_the_whole_range_is_counted_without_being_paired_up(spark):
@@ -54,6 +54,16 @@ def test_a_basket_of_the_whole_range_is_counted_without_being_paired_up(spark):
     ]
 
 
+def test_any_number_of_huge_baskets_is_cheap_while_each_article_is_in_few(spark):
+    products = spark.range(200_000).selectExpr("id AS item_sk", "string(id) AS item_no")
+    twice = products.selectExpr("item_sk", "explode(array(0, 10)) AS shift")
+    huge = twice.selectExpr("-(item_sk div 20000 + shift) AS transaction_rk", "item_sk")
+    alone = products.selectExpr("item_sk + 100", "item_sk")
+    lines = huge.union(alone).union(spark.range(2, 10).selectExpr("id div 2", "id % 2"))
+    found = halo_pairs(lines.selectExpr("*", "1 AS selling_retail_amt"), products, min_baskets=3)
+    assert rows(found, "item_no", "pair_baskets") == [("0", 6), ("1", 6)]
+
+
 def test_frequent_sets_match_counting_all_subsets():
     random = Random(2)
     baskets = [sorted(random.sample("abcdefghi", random.randint(1, 4))) for _ in range(76)]

@@ -16,40 +16,44 @@ def halo_pairs(
     product_master: DataFrame,
     min_baskets: int = 5,
     partners: int = 10,
-    chunk_lines: int = 500,
+    chunk_size: int = 100,
 ) -> DataFrame:
     """For each article, the partners that share its baskets most beyond chance.
 
-    The counts are exact, yet a huge basket, such as a placeholder receipt number, costs little.
-    A pair needs ``min_baskets`` baskets, so it must also occur outside the ``min_baskets - 1``
-    largest ones. Those are never paired up: each article carries a bit for each of them, and a
-    pair found elsewhere adds the bits that it shares. Any other basket of over ``chunk_lines``
-    lines is cut into chunks, and different tasks count different chunks against each other.
+    The counts are exact, yet huge baskets, such as placeholder receipt numbers, cost little.
+    Articles in too few baskets are dropped first, and the others numbered. A pair needs
+    ``min_baskets`` baskets, so it must also occur outside either article's ``min_baskets - 1``
+    largest. An article therefore sits those out, if they have over ``chunk_size`` articles, and
+    they are looked up only for the pairs found elsewhere. What remains of a large basket is cut
+    into chunks, and different tasks count different chunks against each other.
     """
-    purchases = lines.where(is_purchase())
-    oversized = materialized(purchases.groupBy(RECEIPT).count().where(F.col("count") > chunk_lines))
-    largest = oversized.orderBy(F.desc("count"), RECEIPT).take(min_baskets - 1)
-    giants = [row[RECEIPT] for row in largest]
-    chunk_count = F.coalesce(F.ceil(F.col("count") / chunk_lines), F.lit(1))
+    purchases = with_known(lines.where(is_purchase()), product_master, "item_no")
+    contents = materialized(purchases.select(RECEIPT, "item_no").distinct())
+    all_baskets = contents.agg(F.count_distinct(RECEIPT)).scalar()
+    articles = materialized(
+        contents.groupBy("item_no")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+        .withColumn("article", F.monotonically_increasing_id())
+    )
+    held = lookup(contents, articles, "item_no", "inner").select(RECEIPT, "article")
+    large = materialized(held.groupBy(RECEIPT).count().where(F.col("count") > chunk_size))
+    in_large = materialized(lookup(held, large, RECEIPT, "inner"))
+    spared = first_per_group(in_large, "article", [F.desc("count"), RECEIPT], min_baskets - 1, "n")
+    paired = lookup(held, large, RECEIPT, "anti").unionByName(
+        in_large.join(spared, [RECEIPT, "article"], "anti"), allowMissingColumns=True
+    )
     chunks = materialized(
-        lookup(with_known(purchases, product_master, "item_no"), oversized, RECEIPT)
-        .withColumn("chunks", chunk_count)
-        .groupBy(RECEIPT, "chunks", F.pmod(F.xxhash64("item_no"), "chunks").alias("chunk"))
-        .agg(F.sort_array(F.collect_set("item_no")).alias("articles"))
+        paired.withColumn("chunks", F.coalesce(F.ceil(F.col("count") / chunk_size), F.lit(1)))
+        .groupBy(RECEIPT, "chunks", F.pmod(F.hash("article"), "chunks").alias("chunk"))
+        .agg(F.sort_array(F.collect_set("article")).alias("articles"))
     )
-    all_baskets = chunks.agg(F.count_distinct(RECEIPT)).scalar()
-    articles = materialized(_article_counts(chunks, giants))
-    partner_articles = articles.toDF(*(f"partner_{name}" for name in articles.columns))
-
-    found = _count_together(chunks.where(~F.col(RECEIPT).isin(giants)))
-    hopeful = found.where(F.col("together") >= min_baskets - len(giants))
-    pairs = in_both_directions(hopeful, "item_no", "partner_item_no")
-    shared_giants = F.bit_count(F.col("giants").bitwiseAND(F.col("partner_giants")))
+    pairs = _with_spared_baskets(_count_together(chunks), spared, in_large, min_baskets)
+    partner_articles = articles.toDF("partner_item_no", "partner_baskets", "partner")
     scored = (
-        lookup(pairs, articles, "item_no", "inner")
-        .transform(lookup, partner_articles, "partner_item_no", "inner")
-        .withColumn("pair_baskets", F.col("together") + shared_giants)
-        .where(F.col("pair_baskets") >= min_baskets)
+        in_both_directions(pairs, "article", "partner")
+        .transform(lookup, articles, "article", "inner")
+        .transform(lookup, partner_articles, "partner", "inner")
     )
     # With 25 decimals, unequal fractions stay unequal up to 10**12 baskets.
     exact_lift = F.expr("CAST(pair_baskets AS decimal(13)) / CAST(partner_baskets AS decimal(24))")
@@ -71,8 +75,9 @@ def frequent_category_sets(
     """Every set of categories, of any size, that at least one in so many baskets contains.
 
     Equal baskets are counted once, with a weight. Sets then grow by one category a pass, and a
-    basket extends only those of its sets that proved frequent. Only counts are shuffled, whereas
-    FP-growth would gather all baskets of a popular category in one task.
+    basket extends only those of its sets that proved frequent, by categories that did. Each pass
+    is stored. Only counts are shuffled, whereas FP-growth would gather all baskets of a popular
+    category in one task.
     """
     baskets = materialized(
         with_known(lines.where(is_purchase()), product_master, "lvl3_id")
@@ -88,9 +93,7 @@ def frequent_category_sets(
     levels: list[DataFrame] = []
     growing = baskets.withColumn("set_id", F.lit(-1).cast("long"))
     while not levels or not levels[-1].where("may_grow").isEmpty():
-        grown = growing.withColumnRenamed("set_id", "stem_id").select(
-            "*", F.posexplode("rest").alias("place", "category")
-        )
+        grown = _extensions(growing)
         frequent = (
             grown.groupBy("stem_id", "category")
             .agg(F.sum("copies").alias("baskets"))
@@ -99,10 +102,13 @@ def frequent_category_sets(
             .withColumn("may_grow", F.col("category") < last_sibling)
         )
         levels.append(materialized(_spelled_out(frequent, levels)))
+        if len(levels) == 1:
+            singles = levels[0].agg(F.collect_list("category")).scalar()
+            grown = _extensions(growing.withColumn("rest", F.array_intersect("rest", singles)))
         set_ids = levels[-1].where("may_grow").select("stem_id", "category", "set_id")
-        growing = lookup(grown, set_ids, ["stem_id", "category"], "inner").select(
-            "set_id", "copies", F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest")
-        )
+        rest = F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest")
+        extended = lookup(grown, set_ids, ["stem_id", "category"], "inner")
+        growing = materialized(extended.select("set_id", "copies", rest).where("size(rest) > 0"))
     return stacked(levels).select(
         F.array_join("members", ",").alias("categories"),
         F.size("members").alias("set_size"),
@@ -112,13 +118,30 @@ def frequent_category_sets(
     )
 
 
-def _article_counts(chunks: DataFrame, giants: list[int]) -> DataFrame:
-    """Each article's number of ``baskets``, and a bit for each of the ``giants`` that holds it."""
-    bits = ((F.col(RECEIPT) == giant).cast("long") * 2**n for n, giant in enumerate(giants))
+def _with_spared_baskets(
+    found: DataFrame, spared: DataFrame, in_large: DataFrame, min_baskets: int
+) -> DataFrame:
+    """The pairs that reach ``min_baskets`` once the baskets that either sat out are added."""
+    sat_out = spared.groupBy("article").agg(F.collect_list(RECEIPT).alias("mine"))
+    # An article that sat out none is in no large basket, so the null union is right.
+    to_check = F.array_union("mine", "theirs").alias("to_check")
+    hopeful = materialized(
+        lookup(lookup(found, sat_out, "article"), sat_out.toDF("partner", "theirs"), "partner")
+        .select("article", "partner", "together", to_check)
+        .where(F.col("together") + or_zero(F.array_size("to_check")) >= min_baskets)
+    )
+    partners_in_large = in_large.withColumnRenamed("article", "partner")
+    shared = (
+        hopeful.select("article", "partner", F.explode("to_check").alias(RECEIPT))
+        .transform(lookup, in_large, [RECEIPT, "article"], "semi")
+        .transform(lookup, partners_in_large, [RECEIPT, "partner"], "semi")
+        .withColumn("together", F.lit(1))
+    )
     return (
-        chunks.select(sum(bits, F.lit(0)).alias("giant"), F.explode("articles").alias("item_no"))
-        .groupBy("item_no")
-        .agg(F.count("*").alias("baskets"), F.bit_or("giant").alias("giants"))
+        stacked([hopeful, shared])
+        .groupBy("article", "partner")
+        .agg(F.sum("together").alias("pair_baskets"))
+        .where(F.col("pair_baskets") >= min_baskets)
     )
 
 
@@ -140,14 +163,18 @@ def _count_together(chunks: DataFrame) -> DataFrame:
     return (
         within.unionByName(across)
         .select("article", F.explode("others").alias("other"))
-        .groupBy(
-            F.least("article", "other").alias("item_no"),
-            F.greatest("article", "other").alias("partner_item_no"),
-        )
-        .agg(F.count("*").alias("together"))
+        .groupBy(F.least("article", "other"), F.greatest("article", "other"))
+        .count()
+        .toDF("article", "partner", "together")
     )
 
 
+def _extensions(growing: DataFrame) -> DataFrame:
+    """Each basket's sets, as stems, with each of the categories that may follow them."""
+    stems = growing.withColumnRenamed("set_id", "stem_id")
+    return stems.select("*", F.posexplode("rest").alias("place", "category"))
+
+
 def _spelled_out(sets: DataFrame, smaller: list[DataFrame]) -> DataFrame:
     """Add each set's id, its ``members``, and its support if they met by ``chance`` alone."""
     members, chance, known = F.array("category"), F.col("support"), sets
