@@ -90,6 +90,17 @@ def test_identical_customers_all_get_neighbours_and_strangers_none():
     assert dict(rows(found)) == {name: 5 for name in ranges if name.startswith("twin")}
 
 
+def test_neighbours_are_compared_across_the_edges_of_blocks(monkeypatch):
+    lines = members([line(card=f"twin{n}", item=item) for n in range(9) for item in range(5)])
+
+    def found():
+        return rows(lookalikes(lines, numbered_products(5), orderings=1, refinements=0))
+
+    in_one_block = found()
+    monkeypatch.setattr("tillhouse.models.lookalikes._BLOCK_ROWS", 2)
+    assert found() == in_one_block
+
+
 def test_recommendations_hit_as_often_as_best_sellers_but_differ_from_them(spark, data_root):
     data_dir = data_root / "sf0.1"
     text = """

@@ -13,48 +13,78 @@ from tillhouse.sources.scratch import materialized
 MIN_SUBCATEGORIES = 5
 
 _SIGNATURE_LENGTH = 8
-# The sorted customers are compared within blocks of so many, each of which fits any task.
+# The sorted customers are compared in overlapping blocks of so many, each of which fits any task.
 _BLOCK_ROWS = 10_000
 
 
 def lookalikes(
-    member_lines: DataFrame, product_master: DataFrame, count: int = 5, orderings: int = 16
+    member_lines: DataFrame,
+    product_master: DataFrame,
+    count: int = 5,
+    orderings: int = 16,
+    refinements: int = 2,
 ) -> DataFrame:
     """Each customer's most similar others, by the exact Jaccard index of their subcategories.
 
     The customers are sorted by a MinHash signature, which tends to put similar ones side by
     side, and each is compared with ``count`` on either side in several such ``orderings``.
     Unlike hash buckets, this costs the same per customer even if a third of them are alike.
-    More orderings find better neighbours.
+    Each of the ``refinements`` then also tries the neighbours of every customer's neighbours.
     """
     subcategories = rank_rows(product_master.select("lvl4_id").dropna().distinct(), "lvl4_id")
     words = subcategories.size // 64 + 1
     purchases = with_known(member_lines.where(is_purchase()), product_master, "lvl4_id")
     ranges = materialized(_as_bits(lookup(purchases, subcategories.rows, "lvl4_id"), words))
 
-    block = Window.partitionBy("ordering", F.floor(F.col("position") / _BLOCK_ROWS))
-    following = [F.lead("own", n + 1).over(block.orderBy("position")) for n in range(count)]
-    common = F.expr(" + ".join(f"bit_count(own.bits[{n}] & other.bits[{n}])" for n in range(words)))
-    pairs = (
-        rank_rows(_signed(ranges, orderings), "ordering", "signature", "own.id")
-        .rows.select("own", F.array(*following).alias("following"))
+    ordered = rank_rows(_signed(ranges, orderings), "ordering", "signature", "own.id").rows
+    best = _best(_similarities(_side_by_side(ordered, count), words), count)
+    for _ in range(refinements):
+        known = materialized(best).drop("neighbor_rank")
+        best = _best(known.unionByName(_similarities(_two_steps_away(known, ranges), words)), count)
+    return best
+
+
+def _side_by_side(ordered: DataFrame, count: int) -> DataFrame:
+    """Each customer with the next ones in order. A block's first also close the block before."""
+    position = F.col("position")
+    home = F.floor(position / _BLOCK_ROWS)
+    blocks = F.sequence(F.floor((position - count) / _BLOCK_ROWS), home)
+    in_order = Window.partitionBy("ordering", "block").orderBy(position)
+    following = F.array(*(F.lead("own", n + 1).over(in_order) for n in range(count)))
+    return (
+        ordered.withColumn("block", F.explode(blocks))
+        .withColumn("following", following)
+        .where(F.col("block") == home)
         .select("own", F.explode("following").alias("other"))
-        .select(
-            F.col("own.id").alias(CUSTOMER),
-            F.col("other.id").alias("neighbor_id"),
-            (common / (F.col("own.size") + F.col("other.size") - common)).alias("similarity"),
-        )
-        .where(F.col("similarity") > 0)
     )
-    # A pair may turn up in several orderings; a dense rank counts it once.
+
+
+def _two_steps_away(known: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each customer with their neighbours' neighbours, and their neighbours with one another."""
+    onward = known.select(CUSTOMER, "neighbor_id").toDF("via", "other_id")
+    links = in_both_directions(onward.toDF(CUSTOMER, "via"), CUSTOMER, "via")
+    ends = F.least(CUSTOMER, "other_id").alias("id"), F.greatest(CUSTOMER, "other_id").alias("peer")
+    pairs = lookup(links, onward, "via", "inner").select(*ends).where("id != peer").distinct()
+    packed = ranges.select("id", F.struct("id", "size", "bits").alias("own"))
+    return lookup(lookup(pairs, packed, "id"), packed.toDF("peer", "other"), "peer")
+
+
+def _similarities(pairs: DataFrame, words: int) -> DataFrame:
+    common = F.expr(" + ".join(f"bit_count(own.bits[{n}] & other.bits[{n}])" for n in range(words)))
+    scored = pairs.select(
+        F.col("own.id").alias(CUSTOMER),
+        F.col("other.id").alias("neighbor_id"),
+        (common / (F.col("own.size") + F.col("other.size") - common)).alias("similarity"),
+    )
+    return in_both_directions(scored.where(F.col("similarity") > 0), CUSTOMER, "neighbor_id")
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    """A pair may turn up several times; a dense rank counts it once."""
     best_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("similarity"), "neighbor_id")
     rank = F.dense_rank().over(best_first).alias("neighbor_rank")
-    return (
-        in_both_directions(pairs, CUSTOMER, "neighbor_id")
-        .select(CUSTOMER, "neighbor_id", rank, "similarity")
-        .where(F.col("neighbor_rank") <= count)
-        .distinct()
-    )
+    ranked = pairs.select(CUSTOMER, "neighbor_id", rank, "similarity")
+    return ranked.where(F.col("neighbor_rank") <= count).distinct()
 
 
 def _as_bits(purchases: DataFrame, words: int) -> DataFrame:
