@@ -17,7 +17,7 @@ def crash_before_commit(table_name, skip=0):
     create_text, commits = Location.create_text, []
 
     def failing(location, text):
-        if f"/{table_name}/" in str(location):
+        if f"/{table_name}/" in str(location).replace("/_", "/"):
             commits.append(location)
             if len(commits) > skip:
                 raise OSError("made-up crash")
@@ -26,3 +26,18 @@ def crash_before_commit(table_name, skip=0):
     with patch.object(Location, "create_text", failing):
         with pytest.raises(Exception, match="made-up crash"):
             yield
+
+
+@contextmanager
+def crash_at_move(number):
+    """Expect the block to die when it comes to move its so-manieth file or folder."""
+    move_to, moves = Location.move_to, []
+
+    def failing(location, target):
+        moves.append(location)
+        if len(moves) == number:
+            raise OSError("made-up crash")
+        move_to(location, target)
+
+    with patch.object(Location, "move_to", failing), pytest.raises(OSError, match="made-up crash"):
+        yield

@@ -39,5 +39,9 @@ def test_a_dry_run_shows_rows_and_stores_nothing(inputs, tmp_path, capsys):
 def test_mistakes_give_a_message_and_an_exit_code(tmp_path, capsys):
     assert main(["rfm_segments", str(tmp_path), "--dry-run"]) == 1
     assert "rfm_segments has no option" in capsys.readouterr().err
-    assert main(["rfm_segments", str(tmp_path)]) == 1
+    assert main(["stream_customer_status", str(tmp_path), "--every", "5 minutes"]) == 1
+    assert "has no option every" in capsys.readouterr().err
+    assert main(["nightly_run", str(tmp_path)]) == 1
+    assert "--output-root" in capsys.readouterr().err
+    assert main(["rfm_segments", str(tmp_path), "--output-root", str(tmp_path)]) == 1
     assert "txn_lines cannot be read" in capsys.readouterr().err

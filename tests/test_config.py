@@ -24,6 +24,9 @@ def test_snapshots_stop_at_the_limit():
     [
         {"region": "north"},
         {"mode": "staging"},
+        {"mode": "prod"},
+        {"core_line_columns": ("transaction_rk", "calendar_dt")},
+        {"core_line_columns": (*DEFAULTS.core_line_columns, "colour")},
         {"active_weeks": 0},
         {"new_weeks": "8"},
         {"run_date": "2021-07-30"},

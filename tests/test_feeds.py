@@ -106,13 +106,27 @@ def test_the_line_upsert_goes_on_after_a_crash(spark, inputs, config):
     with crash_before_commit("current_lines", skip=1):
         feeds.txn_line_upsert(spark, data_dir, config)
     table = Warehouse(spark, data_dir, config).table("current_lines")
-    assert table.notes() == {"loaded_through": "2021-05-01"}
+    assert table.notes() == {"loads": {"2021-05-01": 3}}
     current = feeds.txn_line_upsert(spark, data_dir, config)
     assert by_key(current, RECEIPT, "selling_retail_amt", "first_load_dt", "loads") == CURRENT
 
 
+def test_the_line_upsert_takes_files_of_the_same_and_of_earlier_load_days(spark, inputs, config):
+    untouched = line(9, load_dt="2021-05-02")
+    first = [untouched, DELIVERIES[4], DELIVERIES[6]]
+    before = set(feeds.txn_line_upsert(spark, inputs(txn_lines=first), config).inputFiles())
+    data_dir = inputs(txn_lines=[untouched, *DELIVERIES])
+    with crash_before_commit("current_lines", skip=1):
+        feeds.txn_line_upsert(spark, data_dir, config)
+    current = feeds.txn_line_upsert(spark, data_dir, config)
+    found = by_key(current, RECEIPT, "selling_retail_amt", "first_load_dt", "loads")
+    assert found == CURRENT | {9: (1, date(2021, 5, 2), 1)}
+    (kept,) = before & set(current.inputFiles())
+    assert "first_load_dt=2021-05-02" in kept
+
+
 def test_batches_may_be_merged_twice_and_out_of_order(spark, config):
-    table = Warehouse(spark, "unused", config).table("current_lines", "first_load_month")
+    table = Warehouse(spark, "unused", config).table("current_lines", "first_load_dt")
     for batch in (DELIVERIES[3:], DELIVERIES[:4], DELIVERIES[:4]):
         feeds.merge_lines(table, frame("txn_lines", batch))
     current = table.read().selectExpr("*", "size(load_days) AS loads")

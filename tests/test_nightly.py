@@ -38,7 +38,8 @@ def test_a_crashed_run_resumes_and_a_finished_one_changes_nothing(spark, inputs,
     # Finished tables are read back, so the feed no longer matters to the later jobs.
     inputs(txn_lines=[])
     with caplog.at_level("INFO", "tillhouse"):
-        report = rows(nightly.nightly_run(spark, data_dir, config))
+        resumed = nightly.nightly_run(spark, data_dir, config)
+    report = rows(resumed, "dataset", "row_count", "key_count")
     assert report == [
         ("active_customer_backfill", 13, 2),
         ("ad_week_calendar", 1020, 147),
@@ -70,6 +71,8 @@ def test_a_rerun_replaces_the_core_table_of_its_own_mode_only(spark, inputs, con
     (file,) = nightly.core_transactions(spark, data_dir, config).inputFiles()
     assert "/dev/atlantic/core_transactions/2021-07-30/" in file
     assert "/calendar_dt=2021-07-29/" in file
+    folder = f"{config.output_root}/dev/atlantic/core_transactions/2021-07-30"
+    assert values(spark.read.parquet(folder), RECEIPT) == [2]
     assert values(CORE.rows(Warehouse(spark, data_dir, prod)), RECEIPT) == [1]
 
 
@@ -102,6 +105,76 @@ def test_late_lines_are_taken_in_once(spark, inputs, config):
     assert values(table.read(), RECEIPT) == [1, 2, 3, 3, 4, 5]
 
 
+def test_week_counts_never_shrink_the_core_table_or_outrun_it(spark, inputs, config):
+    lines = [line(1, ago(200)), line(2, ago(300), card="bob"), line(3, card="bob")]
+    data_dir = inputs(txn_lines=lines)
+    status = nightly.customer_status(spark, data_dir, replace(config, backfill_weeks=4))
+    assert rows(status) == [("Ann", 1, 0, 0), ("Bob", 1, 0, 1)]
+    with pytest.raises(ConfigError, match="core_weeks to 130"):
+        nightly.customer_status(spark, data_dir, replace(config, in_scope_weeks=130))
+    with pytest.raises(ConfigError, match="core_weeks to 126"):
+        nightly.active_customer_backfill(spark, data_dir, replace(config, backfill_weeks=115))
+
+    data_dir = inputs(txn_lines=[*lines, line(4, ago(880), card="cy")])
+    longer = replace(config, in_scope_weeks=130, core_weeks=130)
+    assert values(nightly.customer_status(spark, data_dir, longer), CUSTOMER)[-1] == "Cy"
+
+
+def test_files_of_the_same_and_of_earlier_load_days_are_taken_in_once(spark, inputs, config):
+    stored = [line(1, ago(3), load_dt=ago(1)), line(2, ago(9))]
+    nightly.core_transactions(spark, inputs(txn_lines=stored), config)
+    stragglers = [line(3, ago(2), load_dt=ago(1)), line(4, ago(9), load_dt=ago(8))]
+    data_dir = inputs(txn_lines=stored + stragglers)
+    assert values(increments.core_roll_forward(spark, data_dir, config), "row_count") == [1, 1, 2]
+    with crash_before_commit("core_transactions"):
+        increments.core_late_line_refresh(spark, data_dir, config)
+    gains = increments.core_late_line_refresh(spark, data_dir, config)
+    assert by_key(gains, "calendar_dt", "rows_added") == {ago(9): 1, ago(3): 0, ago(2): 1}
+    increments.core_late_line_refresh(spark, inputs(txn_lines=stragglers), config)
+    assert values(CORE.table(Warehouse(spark, data_dir, config)).read(), RECEIPT) == [3, 4]
+
+
+def test_the_nightly_run_follows_its_core_table_and_keeps_its_history(spark, inputs, config):
+    def night(run_date, lines):
+        settings = replace(config, run_date=run_date)
+        report = nightly.nightly_run(spark, inputs(txn_lines=lines), settings)
+        return by_key(report, "dataset", "key_count", "control_total")
+
+    lines = [line(1)]
+    night(config.run_date, lines)
+    lines.append(line(2, card="bob", load_dt=ago(-5)))
+    increments.core_late_line_refresh(spark, inputs(txn_lines=lines), config)
+    again = night(config.run_date, lines)
+    assert again["customer_status"] == (2, 2) and again["active_customer_backfill"] == (2, 1)
+
+    # Carried rows are not cleaned again, so the changed amount of line 1 does not show.
+    lines = [line(1, amount=50), lines[1], line(3, ago(1), card="cy"), line(4, ago(-80))]
+    later = night(LATER_RUN, lines)
+    assert later["core_transactions"] == (3, 4)
+    history = spark.read.parquet(f"{config.output_root}/dev/atlantic/active_history")
+    assert sorted({*values(history, "snapshot_dt")}) == [ago(-7 * week) for week in range(14)]
+    assert values(history.where(history.snapshot_dt == ago(0)), CUSTOMER) == ["Ann", "Bob"]
+    assert increments.active_history_append(spark, inputs(txn_lines=lines), config).count() == 117
+
+
+def test_a_restatement_moves_rows_to_the_new_holders(spark, inputs, config):
+    listed = ["header", "Cann,Cy,2021-07-01,", "Cdee,Dee,2021-07-01,"]
+    drops = [{"file_name": "a", "line_no": n, "line_text": row} for n, row in enumerate(listed, 1)]
+    lines = [line(1), line(1), line(2, ago(1), card="bob"), line(3, ago(2), card="dee")]
+    data_dir = inputs(txn_lines=lines, reachable_drops=drops)
+    with crash_before_commit("core_transactions", skip=1):
+        increments.core_card_restatement(spark, data_dir, config)
+    assert rows(increments.core_card_restatement(spark, data_dir, config)) == [
+        ("Ann", 2, 2, 0, 0, 0, 1, 0),
+        ("Bob", 1, 0, 0, 1, 1, 0, 0),
+        ("Cy", 0, 0, 2, 2, 1, 0, 1),
+        ("Dee", 0, 0, 1, 1, 1, 0, 0),
+    ]
+    increments.core_card_restatement(spark, data_dir, config)
+    table = spark.read.parquet(f"{config.output_root}/dev/atlantic/core_transactions/2021-07-30")
+    assert rows(table, CUSTOMER, "line_no") == [("Bob", 1), ("Cy", 1), ("Cy", 1), ("Dee", 1)]
+
+
 def test_the_status_upsert_leaves_the_old_or_the_new_table(spark, inputs, config):
     data_dir = inputs(txn_lines=LINES)
     table = STATUS.table(Warehouse(spark, data_dir, config))
@@ -113,7 +186,8 @@ def test_the_status_upsert_leaves_the_old_or_the_new_table(spark, inputs, config
     assert kinds == {"Ann": "update", "Bob": "delete", "Cy": "insert"}
     assert rows(table.read()) == [("Ann", 1, 0, 0), ("Cy", 1, 1, 1)]
     again = increments.customer_status_upsert(spark, data_dir, config)
-    assert values(again, "change_type") == ["same", "same"]
+    assert by_key(again, CUSTOMER, "change_type") == kinds
+    assert rows(table.read()) == [("Ann", 1, 0, 0), ("Cy", 1, 1, 1)]
     with pytest.raises(ConfigError, match="back"):
         increments.customer_status_upsert(spark, data_dir, config, until=config.run_date)
 
@@ -154,6 +228,7 @@ def test_regions_are_split_by_outlet_and_stored_apart(spark, inputs, config):
     written = set(files_under(config)) - before
     folders = {file.relative_to(config.output_root).parts[1] for file in written}
     assert folders == {"regional_feeds", "west"}
+    assert all("west" in str(file.relative_to(config.output_root)) for file in written)
 
 
 def test_only_repairable_lines_are_quarantined(spark, inputs, config):

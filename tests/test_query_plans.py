@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.feeds import ago, line
+from tests.support.feeds import ago, frame, line, product
 from tillhouse import Warehouse
+from tillhouse.functions.keys import STORE
+from tillhouse.operators import baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import customers, nightly
 from tillhouse.plans.datasets import core_between
-from tillhouse.session import partition_per_core, tuned
+from tillhouse.session import tuned
+from tillhouse.sources.scratch import materialized
 
 
 @pytest.fixture
@@ -38,14 +41,41 @@ def test_the_core_job_scans_the_lines_once_with_the_window_pushed_down(spark, in
 
 def test_the_status_needs_neither_products_nor_costs(spark, inputs, plan_of):
     plan = plan_of(nightly.customer_status(spark, inputs(), write=False))
-    assert sorted(scanned(plan)) == ["ad_calendar", "card_map", "store_versions", "txn_lines"]
+    assert sorted(scanned(plan)) == ["card_map", "store_versions", "txn_lines"]
 
 
 def test_no_growing_table_is_forced_into_memory(spark, inputs, plan_of, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(nightly.core_transactions(spark, inputs(), write=False))
     broadcast_keys = re.findall(r"BroadcastHashJoin \[(.*?)#\d+L?\]", plan)
-    assert set(broadcast_keys) <= {"calendar_dt", "year_wk"}
+    assert set(broadcast_keys) <= {"calendar_dt", "year_wk", "outlet_no", STORE}
+
+
+def test_only_the_week_of_the_calendar_goes_through_the_cost_shuffle(
+    spark, inputs, plan_of, set_conf
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    set_conf({"spark.sql.debug.maxToStringFields": "99"})
+    plan = plan_of(nightly.core_transactions(spark, inputs(), write=False)).splitlines()
+    depths = [len(step) - len(step.lstrip(" :+-")) for step in plan]
+    join = next(place for place, step in enumerate(plan) if "SortMergeJoin [item_no" in step)
+    end = next(place for place in range(join + 1, len(plan)) if depths[place] <= depths[join])
+    assert not re.search("period|quarter|cal_year_no|year_wk_prev", "".join(plan[join:end]))
+    assert "ad_calendar" not in scanned("".join(plan))
+
+
+def test_a_pass_for_frequent_sets_repeats_no_earlier_one(spark, plan_of, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr(baskets, "materialized", recorded)
+    products = frame("product_master", [product(n, levels=("S", f"C{n}", "D")) for n in range(4)])
+    lines = frame("txn_lines", [line(item=n) for n in range(4)])
+    assert baskets.frequent_category_sets(lines, products).count() == 15
+    assert max(plan.count("Generate posexplode") for plan in plans) == 1
 
 
 def test_the_stored_core_table_is_pruned_by_date(spark, inputs, config, plan_of):
@@ -81,14 +111,3 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan
 def test_tuning_leaves_a_sessions_own_choices_alone(spark, set_conf):
     set_conf({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     assert tuned(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
-
-
-def test_stream_state_gets_a_partition_per_core_only_if_nobody_chose(spark, set_conf):
-    name = "spark.sql.shuffle.partitions"
-    set_conf({name: "77"})
-    with partition_per_core(spark):
-        assert spark.conf.get(name) == "77"
-    spark.conf.unset(name)
-    with partition_per_core(spark):
-        assert spark.conf.get(name) == str(spark.sparkContext.defaultParallelism)
-    assert spark.conf.get(name, None) is None

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.crashes import crash_before_commit
+from tests.support.crashes import crash_at_move, crash_before_commit
 from tests.support.feeds import arrow_table, card, line
 from tests.support.results import by_key, rows, values
 from tillhouse import RunConfig, Warehouse
@@ -30,14 +30,24 @@ def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "sales"), partition_by="day")
 
 
-def test_a_replaced_table_keeps_no_old_partition_but_old_readers_go_on(table, dated):
+def test_a_replaced_folder_holds_exactly_the_new_rows(spark, table, dated):
     table.replace(dated((MAY, 1), (JUNE, 2)), first="yes")
-    old = table.read()
-    table.replace(dated((JUNE, 3)), second=JULY)
-    assert rows(table.read()) == [(JUNE, 3)]
-    assert rows(old) == [(MAY, 1), (JUNE, 2)]
+    table.replace(table.read().where("id = 2").union(dated((JUNE, 3))), second=JULY)
+    assert rows(spark.read.parquet(table.path), "day", "id") == [(JUNE, 2), (JUNE, 3)]
+    assert sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")) == 2
     assert table.notes() == {"second": "2021-07-01"}
-    assert len(table.obsolete_folders()) == 1
+    previous = spark.read.parquet(f"{table.workspace}/previous/{table.version()}")
+    assert values(previous, "id") == [1, 2]
+
+
+@pytest.mark.parametrize("move", range(2, 10))
+def test_a_change_that_stops_while_its_files_move_is_completed(spark, table, dated, move):
+    table.replace(dated((MAY, 1), (JUNE, 2), (JUNE, 3)), step=1)
+    with crash_at_move(move):
+        table.swap(dated((JUNE, 2)), dated((MAY, 4), (JULY, 2)), step=2)
+    assert table.notes() == {"step": 2}
+    by_path = rows(spark.read.parquet(table.path), "day", "id")
+    assert by_path == [(MAY, 1), (MAY, 4), (JUNE, 3), (JULY, 2)]
 
 
 def test_a_half_written_change_is_never_read(table, dated):
@@ -61,19 +71,14 @@ def test_a_swap_rewrites_only_the_partitions_that_lose_rows(table, dated):
     assert f"day={MAY}" in untouched
 
 
-def test_compacting_merges_files_and_keeps_rows_and_notes(table, dated):
-    for number in range(3):
-        table.append(dated((MAY, number)), batch_id=number)
-    table.compact()
-    assert len(table.read().inputFiles()) == 1
-    assert (values(table.read(), "id"), table.notes()) == ([0, 1, 2], {"batch_id": 2})
-
-
 def test_an_empty_table_keeps_its_columns_and_refuses_others(spark, table, dated):
     table.replace(dated())
     assert (table.read().columns, rows(table.read())) == (["day", "id"], [])
+    assert is_readable(spark, table.path)
     with pytest.raises(InputError, match="columns"):
         table.append(dated((MAY, 1)).withColumnRenamed("id", "other"))
+    table.append(dated((MAY, 1)))
+    assert rows(spark.read.parquet(table.path), "day", "id") == [(MAY, 1)]
 
 
 def test_the_slower_of_two_writers_fails(spark, table, dated, monkeypatch):

@@ -15,8 +15,8 @@ from tests.support.crashes import crash_before_commit
 from tests.support.feeds import ago, arrow_table, line
 from tests.support.results import rows, values
 from tillhouse import Warehouse
-from tillhouse.errors import DataCheckError, InputError
-from tillhouse.functions.keys import CUSTOMER, OUTLET, RECEIPT
+from tillhouse.errors import InputError
+from tillhouse.functions.keys import OUTLET, RECEIPT
 from tillhouse.sources.filesystem import Location
 from tillhouse.streaming.arrivals import has_batch
 from tillhouse.streaming.core import stream_core_transactions, stream_customer_status
@@ -71,22 +71,31 @@ def test_a_late_old_line_takes_the_new_flag_away(deliver):
     ]
 
 
+def test_a_small_delivery_rewrites_only_what_it_touches(deliver):
+    jobs = stream_customer_status, stream_store_daily_sales, stream_shopping_trips
+    deliver(jobs[0], line(1, ago(3)), line(2, ago(6), card="bob", customer_sk=200))
+    before = [set(deliver(job).inputFiles()) for job in jobs]
+    deliver(jobs[0], line(3, ago(3)), line(4, ago(1)))
+    for job, files in zip(jobs, before, strict=True):
+        assert len(files) == 2 and len(files & set(deliver(job).inputFiles())) == 1
+
+
 def test_a_running_stream_picks_up_new_deliveries(spark, inputs, config, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     settings = (spark, inputs(), replace(config, input_paths={"txn_lines": str(inbox)}))
-    table = Warehouse(*settings).dated_table("live_customer_status")
+    table = Warehouse(*settings).table("store_daily_sales")
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(stream_customer_status, *settings, every="1 second")
-        for batch_id, key in enumerate(["ann", "bob"]):
-            pq.write_table(arrow_table("txn_lines", [line(card=key)]), tmp_path / "delivery")
-            (tmp_path / "delivery").rename(inbox / f"{key}.parquet")
+        job = pool.submit(stream_store_daily_sales, *settings, every="1 second")
+        for batch_id, day in enumerate([ago(0), ago(-9)]):
+            pq.write_table(arrow_table("txn_lines", [line(day=day)]), tmp_path / "delivery")
+            (tmp_path / "delivery").rename(inbox / f"{day}.parquet")
             while not (has_batch(table, batch_id) or job.done()):
                 wait([job], timeout=0.2)
         for query in spark.streams.active:
             query.processAllAvailable()
             query.stop()
-    assert values(job.result(), CUSTOMER) == ["Ann", "Bob"]
+    assert values(job.result(), "calendar_dt") == [ago(0), ago(-9)]
 
 
 def test_a_feed_that_is_one_file_cannot_be_followed(spark, inputs):
@@ -111,10 +120,12 @@ def test_store_totals_count_a_resent_line_once_and_set_late_ones_aside(spark, de
     assert values(aside, RECEIPT) == [7, 8, 9]
 
 
-def test_a_delivery_far_out_of_order_is_reported(deliver):
-    deliver(stream_store_daily_sales, line(1))
-    with pytest.raises(DataCheckError, match="out of order"):
-        deliver(stream_store_daily_sales, line(2, ago(100)))
+def test_a_delivery_far_out_of_order_is_counted_once(deliver):
+    job = stream_store_daily_sales
+    deliver(job, line(1), line(2, ago(100)))
+    with crash_before_commit("store_daily_sales"):
+        deliver(job, line(2, ago(100), load_dt=ago(99)), line(3, ago(100)))
+    assert rows(deliver(job)) == [(70, ago(100), 2, 2, 0), (70, ago(0), 1, 1, 0)]
 
 
 def test_a_late_line_links_two_trips_across_a_month_end(deliver):

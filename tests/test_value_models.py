@@ -142,6 +142,16 @@ def test_what_held_out_customers_do_later_changes_no_prediction(spark, shop, job
     assert by_key(job(spark, shop(*sprees)), CUSTOMER, column) == pytest.approx(before, rel=1e-9)
 
 
+def test_tuning_never_sees_what_held_out_customers_did(spark, shop, config):
+    def tuned(*more):
+        data_dir, quick = shop(*more), replace(config, feature_limit=3, training_iterations=3)
+        errors = values(value_model_tuning(spark, data_dir, quick), "mean_error")
+        return errors + values(customer_value_model(spark, data_dir, quick), "predicted_margin")
+
+    sprees = [line(day=ago(100), card=name, amount=900, item_qty=900) for name in HELD_OUT]
+    assert tuned(*sprees) == pytest.approx(tuned(), rel=1e-6)
+
+
 def test_scoring_uses_the_tuned_kind_and_refuses_other_features(spark, shop, config):
     config = replace(config, feature_limit=3, training_iterations=5)
     with pytest.raises(InputError, match="no finished model"):
@@ -149,7 +159,8 @@ def test_scoring_uses_the_tuned_kind_and_refuses_other_features(spark, shop, con
 
     trials = value_model_tuning(spark, shop(), config).toPandas()
     best = trials.groupby("candidate").mean_error.mean().idxmin()
-    assert trials.candidate.value_counts().to_dict() == dict.fromkeys(CANDIDATES, 4)
+    assert trials.candidate.value_counts().to_dict() == dict.fromkeys(CANDIDATES, 2)
+    assert set(trials.cutoff_dt) == {ago(364), ago(392)}
     assert set(trials.candidate[trials.is_best]) == {best}
 
     scores = by_key(customer_value_scoring(spark, shop(), config), CUSTOMER, "predicted_margin")

@@ -66,6 +66,8 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {name: given[name] for name in given.keys() & _JOB_OPTIONS}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise ConfigError(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
+    if not config.output_root and options.get("write", True):
+        raise ConfigError("name the folder of the stored tables with --output-root or in --config")
 
     result = job(build_session(arguments.master), arguments.data_dir, config, **options)
     if arguments.export:

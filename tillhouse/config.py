@@ -9,10 +9,24 @@ from typing import Any
 
 from tillhouse.errors import ConfigError
 from tillhouse.functions.dates import WEEKS_PER_YEAR, DateRange, Snapshots
+from tillhouse.sources.schemas import LINE_COLUMNS
 
 REGIONS = ("atlantic", "ontario", "quebec", "west")
 MODES = ("dev", "prod")
 
+_USUAL_LINE_COLUMNS = tuple(name for name in LINE_COLUMNS if name not in ("line_no", "load_dt"))
+# Without these, a core row cannot be given its customer, week, product, store, margin or status.
+_NEEDED_LINE_COLUMNS = (
+    "calendar_dt",
+    "customer_sk",
+    "customer_card_sk",
+    "retail_outlet_location_sk",
+    "item_sk",
+    "item_qty",
+    "item_weight",
+    "selling_retail_amt",
+)
+
 
 @dataclass(frozen=True)
 class RunConfig:
@@ -24,9 +38,12 @@ class RunConfig:
         mode: ``dev`` or ``prod``; each has its own output folder.
         run_date: The day of the run. Sales count through the day before.
         loads_through: Ignore lines delivered after this day, to see the feed as a past run did.
-        output_root: Folder of the stored tables. Unset, a new one is taken in the shared folder.
+        output_root: Folder of the stored tables. Only ``dev`` may leave it unset, and then gets a
+            new one in the shared folder.
         input_paths: Paths of inputs that lie outside the data folder; may contain ``{region}``.
         calendar_fix_date: From this day on, fiscal fields are computed instead of trusted.
+        core_weeks: How far the core table reaches back. A job that needs older days fails.
+        core_line_columns: The columns of the lines that the core table keeps.
         active_weeks: A purchase this recent makes a customer active.
         backfill_weeks: Weekly snapshots in a cold start of the active-customer history.
         in_scope_weeks: A purchase this recent keeps a customer in scope.
@@ -45,6 +62,8 @@ class RunConfig:
     output_root: str | None = None
     input_paths: Mapping[str, str] = field(default_factory=dict)
     calendar_fix_date: date = date(2021, 4, 29)
+    core_weeks: int = 116
+    core_line_columns: tuple[str, ...] = _USUAL_LINE_COLUMNS
     active_weeks: int = 12
     backfill_weeks: int = 104
     in_scope_weeks: int = 104
@@ -64,6 +83,12 @@ class RunConfig:
                 raise ConfigError(f"{setting.name} must be a positive whole number, not {value!r}")
             if setting.type is date and type(value) is not date:
                 raise ConfigError(f"{setting.name} must be a date, not {value!r}")
+        if self.mode == "prod" and not self.output_root:
+            raise ConfigError("mode prod needs an output_root")
+        if unknown := [name for name in self.core_line_columns if name not in LINE_COLUMNS]:
+            raise ConfigError(f"core_line_columns has unknown columns: {', '.join(unknown)}")
+        if missing := [name for name in _NEEDED_LINE_COLUMNS if name not in self.core_line_columns]:
+            raise ConfigError(f"core_line_columns lacks needed columns: {', '.join(missing)}")
 
     @property
     def prior_day(self) -> date:
@@ -72,18 +97,20 @@ class RunConfig:
 
     @property
     def core_window(self) -> DateRange:
-        """The dates of the core table: enough to tell who was active at the oldest snapshot."""
-        return self.weeks_back(self.active_weeks + self.backfill_weeks)
+        """The dates of the core table."""
+        return self.weeks_back(self.core_weeks)
 
     @property
     def last_year(self) -> DateRange:
         """The 364 days that end on the prior day."""
-        return DateRange.weeks_ending(self.prior_day, WEEKS_PER_YEAR)
+        return self.covered(DateRange.weeks_ending(self.prior_day, WEEKS_PER_YEAR))
 
     @property
     def snapshots(self) -> Snapshots:
         """The weekly snapshots of a cold start, the last of them on the prior day."""
-        return Snapshots(self.prior_day, self.backfill_weeks)
+        snapshots = Snapshots(self.prior_day, self.backfill_weeks)
+        self.covered(snapshots.reach(self.active_weeks))
+        return snapshots
 
     @property
     def value_cutoff(self) -> date:
@@ -94,6 +121,13 @@ class RunConfig:
         """From so many weeks before the prior day through the prior day, both ends included."""
         return DateRange(self.prior_day - timedelta(weeks=weeks), self.prior_day)
 
+    def covered(self, days: DateRange) -> DateRange:
+        """The days as they are; fails if the core table would silently cut them short."""
+        if days.first < self.core_window.first:
+            weeks = -((days.first - self.prior_day).days // 7)
+            raise ConfigError(f"the job needs days from {days.first}; raise core_weeks to {weeks}")
+        return days
+
 
 DEFAULTS = RunConfig()
 
@@ -108,7 +142,8 @@ def load_config(files: Iterable[str | Path] = (), **overrides: Any) -> RunConfig
         settings |= layer | {"input_paths": input_paths}
     if unknown := settings.keys() - {setting.name for setting in fields(RunConfig)}:
         raise ConfigError(f"unknown settings: {', '.join(sorted(unknown))}")
-    return RunConfig(**settings)
+    lists = {name: tuple(value) for name, value in settings.items() if isinstance(value, list)}
+    return RunConfig(**settings | lists)
 
 
 def _read_toml(file: Path) -> dict[str, Any]:

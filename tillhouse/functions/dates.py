@@ -1,5 +1,6 @@
 """Date ranges, weekly snapshots and strict date parsing."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 from typing import NamedTuple, Self
 
@@ -25,10 +26,6 @@ class DateRange(NamedTuple):
         """Exactly ``7 * weeks`` days, starting on the day after ``day``."""
         return cls(day + timedelta(days=1), day + timedelta(weeks=weeks))
 
-    def within(self, other: Self) -> Self:
-        """The days that both ranges hold. If there are none, ``first`` is after ``last``."""
-        return type(self)(max(self.first, other.first), min(self.last, other.last))
-
     def contains(self, column: str = "calendar_dt") -> Column:
         """True where the column lies in the range, as a filter that reaches the scan."""
         return F.col(column).between(self.first, self.last)
@@ -80,3 +77,14 @@ def iso_date(text: Column) -> Column:
 def month_of(column: str) -> Column:
     """The first day of the month of a date or clock time."""
     return F.trunc(F.col(column).cast("date"), "month")
+
+
+def distinct_days(rows: DataFrame, column: Column | str = "calendar_dt") -> list[date]:
+    """The dates that occur in a column, in order."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+
+def on_days(days: Iterable[date], column: str = "calendar_dt") -> Column:
+    """True where the column is one of the days, as a filter that reaches the scan."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

@@ -22,6 +22,11 @@ def is_promoted() -> Column:
     return F.col("promo_sales_ind_cd").isin("Y", "y")
 
 
+def price_units() -> Column:
+    """'KG' for an item that is priced by weight, and 'UNIT' for any other."""
+    return F.when(F.col("item_uom_cd") == "KG", "KG").otherwise("UNIT")
+
+
 def units_sold() -> Column:
     """Kilograms for a line priced by weight, pieces for any other."""
     by_weight = F.col("price_units") == "KG"

@@ -70,12 +70,13 @@ class ValueModel:
         notes = table.notes()
         if notes["features"] != names:
             raise InputError(f"the stored model was trained on {notes['features']}, not on {names}")
-        return cls(notes["candidate"], names, PipelineModel.load(f"{table.path}/{notes['folder']}"))
+        fitted = PipelineModel.load(f"{table.workspace}/{notes['folder']}")
+        return cls(notes["candidate"], names, fitted)
 
     def save(self, table: StoredTable, measures: DataFrame, **notes: Any) -> None:
         """Store the model beside a table of its measures; it counts once that table is written."""
-        folder = f"_models/{uuid4().hex}"
-        self.fitted.save(f"{table.path}/{folder}")
+        folder = f"models/{uuid4().hex}"
+        self.fitted.save(f"{table.workspace}/{folder}")
         card = {"candidate": self.candidate, "features": self.features, "folder": folder}
         table.replace(measures, **card, **notes)
 

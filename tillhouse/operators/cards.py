@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
-from tillhouse.functions.keys import CUSTOMER, card_key, is_member
+from tillhouse.functions.keys import CUSTOMER, RECEIPT, card_key, is_member
+from tillhouse.functions.measures import total_count, total_margin
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import require_columns
 
@@ -77,3 +78,35 @@ def merge_listings(holders: DataFrame, listings: DataFrame) -> DataFrame:
         .select(*pair, origin.alias("origin"), *_LISTING_ORDER)
     )
     return listed.unionByName(lookup(holders, winners.select("card_key"), "card_key", "anti"))
+
+
+def as_card_map(holders: DataFrame) -> DataFrame:
+    """Pairs of ``card_key`` and customer in the form of the feed, whose keys have a prefix."""
+    return holders.select(F.concat(F.lit("C"), "card_key").alias("customer_card_sk"), CUSTOMER)
+
+
+def pair_totals(core: DataFrame) -> DataFrame:
+    """The ``rows`` and ``margin`` of each pair of ``card_key`` and customer in a core table."""
+    pairs = core.groupBy(F.col("customer_card_sk").alias("card_key"), CUSTOMER)
+    return pairs.agg(F.count("*").alias("rows"), total_margin().alias("margin"))
+
+
+def restatement_report(before: DataFrame, core: DataFrame) -> DataFrame:
+    """Per customer, what moved between earlier :func:`pair_totals` and a restated core table."""
+    pair = ["card_key", CUSTOMER]
+    after = pair_totals(core).toDF(*pair, "rows_now", "margin_now")
+    lines = core.groupBy(CUSTOMER).agg(F.count_distinct(RECEIPT, "line_no").alias("lines"))
+    return (
+        before.join(after, pair, "full")
+        .unionByName(lines, allowMissingColumns=True)
+        .groupBy(CUSTOMER)
+        .agg(
+            total_count("rows").alias("rows_before"),
+            total_count("rows", F.isnull("rows_now")).alias("rows_removed"),
+            total_count("rows_now", F.isnull("rows")).alias("rows_added"),
+            total_count("rows_now").alias("rows_after"),
+            total_count("lines").alias("lines_after"),
+            total_margin("margin").alias("margin_before"),
+            total_margin("margin_now").alias("margin_after"),
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import BANNER
-from tillhouse.functions.measures import MARGIN_TYPE, or_zero, units_sold
+from tillhouse.functions.measures import MARGIN_TYPE, or_zero, price_units, units_sold
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import require_columns
 
@@ -50,11 +50,10 @@ def attach_margin(lines: DataFrame, item_costs: DataFrame) -> DataFrame:
     Lines without a cost row stay, with a null price and margin.
     """
     require_columns(lines, [*COST_KEY, "item_uom_cd", "item_qty", "item_weight"], "the line table")
-    price_units = F.when(F.col("item_uom_cd") == "KG", "KG").otherwise("UNIT")
     # A shuffle join sorts fastest when its first key already tells most rows apart.
     return (
         lookup(lines, chosen_costs(item_costs), ["item_no", "year_wk", BANNER])
-        .withColumn("price_units", price_units)
+        .withColumn("price_units", price_units())
         .withColumn("e2e_margin", F.col("e2e_margin") * units_sold())
     )
 

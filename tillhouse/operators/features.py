@@ -10,6 +10,7 @@ from tillhouse.errors import ConfigError
 from tillhouse.functions.dates import WEEKS_PER_YEAR, DateRange
 from tillhouse.functions.keys import CUSTOMER, RECEIPT, STORE
 from tillhouse.functions.measures import (
+    MARGIN_TYPE,
     distinct_count,
     is_promoted,
     is_purchase,
@@ -19,40 +20,38 @@ from tillhouse.functions.measures import (
     total_amount,
     total_margin,
 )
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stacked
 from tillhouse.operators.products import item_attributes
+from tillhouse.operators.ranking import rank_rows
 from tillhouse.sources.scratch import materialized
 
+_DRIFTING = ["recency_days", "baskets", "sales_amt", "margin_amt"]
+
 
 def value_features(core: DataFrame, prior_day: date, in_scope_from: date) -> DataFrame:
     """Recency, rhythm, spend, margin, breadth and promotion use of every customer in scope.
 
-    Receipts, of which a house card has no end, are counted across tasks. The sets hold only
-    dates, stores and categories, so they stay small however many lines a customer has.
+    One hash aggregate reduces the lines to a row per receipt, one per category, and one per day
+    and store. Receipts, of which a house card has no end, are then merely counted, and the only
+    sets are those of a customer's dates and stores.
     """
     year, quarter, month = (
         DateRange.weeks_ending(prior_day, weeks).contains() for weeks in (WEEKS_PER_YEAR, 12, 4)
     )
-    bought = year & is_purchase()
-
-    def variety(column: str) -> Column:
-        return F.size(F.collect_set(only(column, bought))).cast("long")
-
     yearly = {
-        "baskets_52w": distinct_count(RECEIPT, bought),
-        "stores_52w": variety(STORE),
-        "categories_52w": variety("lvl3_id"),
-        "sales_52w": total_amount(where=year),
-        "margin_52w": total_margin(where=year),
-        "promo_share_52w": ratio(
-            total_amount(where=bought & is_promoted()), total_amount(where=bought)
-        ),
-        "sales_12w": total_amount(where=quarter),
-        "sales_4w": total_amount(where=month),
+        "baskets_52w": F.count(RECEIPT),
+        "stores_52w": F.size(F.collect_set(STORE)).cast("long"),
+        "categories_52w": F.count("lvl3_id"),
+        "sales_52w": total_amount("sales", year),
+        "margin_52w": total_margin("margin", year),
+        "promo_share_52w": ratio(total_amount("promo_spend"), total_amount("spend")),
+        "sales_12w": total_amount("sales", quarter),
+        "sales_4w": total_amount("sales", month),
     }
-    days = F.sort_array(F.collect_set(only("calendar_dt", is_purchase())))
+    days = F.sort_array(F.collect_set(only("calendar_dt", F.col("purchase"))))
     return (
-        core.groupBy(CUSTOMER)
+        _facets(core, bought=year & is_purchase())
+        .groupBy(CUSTOMER)
         .agg(days.alias("days"), *(value.alias(name) for name, value in yearly.items()))
         .where(F.array_max("days") >= in_scope_from)
         .withColumn("gaps", _sorted_gaps(F.col("days")))
@@ -152,6 +151,76 @@ def select_spend_features(
     )
 
 
+def feature_drift(base: DataFrame, current: DataFrame, bins: int = 10) -> DataFrame:
+    """Each feature's population stability index, over the exact quantile bins of ``base``.
+
+    Both are stored tables of :func:`training_examples`. Equal values share a bin, and half a
+    customer is added to each bin so that an empty one stays finite. No rows if either is empty.
+    """
+
+    def values(examples: DataFrame) -> DataFrame:
+        exact = examples.select(CUSTOMER, *(F.col(name).cast(MARGIN_TYPE) for name in _DRIFTING))
+        return exact.unpivot(CUSTOMER, _DRIFTING, "feature", "value")
+
+    ranking = rank_rows(values(base), "feature", "value", CUSTOMER)
+    size = ranking.size // len(_DRIFTING)
+    places = [-(-step * size // bins) - 1 for step in range(1, bins)]
+    edges = (
+        ranking.rows.where((F.col("position") % max(size, 1)).isin(places))
+        .groupBy("feature")
+        .agg(F.sort_array(F.collect_set("value")).alias("edges"))
+    )
+    below = F.filter("edges", lambda edge: edge < F.col("value"))
+    sides = (values(rows).withColumn("now", F.lit(rows is current)) for rows in (base, current))
+    binned = stacked(sides).join(F.broadcast(edges), "feature").withColumn("bin", F.size(below))
+    every_bin = F.posexplode(F.array_append("edges", None)).alias("bin", "upper_edge")
+
+    feature = Window.partitionBy("feature")
+    old, new = (
+        (F.col(count) + 0.5) / F.sum(F.col(count) + 0.5).over(feature)
+        for count in ("base_customers", "current_customers")
+    )
+    return (
+        stacked([binned, edges.select("feature", every_bin)])
+        .groupBy("feature", (F.col("bin") + 1).alias("bin_no"))
+        .agg(
+            F.max("upper_edge").alias("upper_edge"),
+            F.count_if(~F.col("now")).alias("base_customers"),
+            F.count_if("now").alias("current_customers"),
+        )
+        .withColumns({"base_share": old, "current_share": new})
+        .withColumn("psi", (new - old) * F.log(new / old))
+        .withColumn("psi", F.sum("psi").over(feature))
+        .where(F.lit(not current.isEmpty()))
+    )
+
+
+def _facets(core: DataFrame, bought: Column) -> DataFrame:
+    """Per customer: the ``bought`` receipts, the ``bought`` categories, and sums by day and store.
+
+    Each line counts once in each of the three, with the columns of the other two left null.
+    """
+    of_receipt, of_category, of_day = (F.col("facet") == number for number in range(3))
+    keys = {
+        RECEIPT: only(RECEIPT, of_receipt & bought),
+        "lvl3_id": only("lvl3_id", of_category & bought),
+        STORE: only(STORE, of_day & bought),
+        "calendar_dt": only("calendar_dt", of_day),
+        "purchase": of_day & is_purchase(),
+    }
+    amounts = {
+        "sales": only("selling_retail_amt", of_day),
+        "margin": only("e2e_margin", of_day),
+        "spend": only("selling_retail_amt", of_day & bought),
+        "promo_spend": only("selling_retail_amt", of_day & bought & is_promoted()),
+    }
+    return (
+        core.withColumn("facet", F.explode(F.lit([0, 1, 2])))
+        .groupBy(CUSTOMER, *(key.alias(name) for name, key in keys.items()))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    )
+
+
 def _log_spend_cells(member_lines: DataFrame, product_master: DataFrame, cutoff: date) -> DataFrame:
     """A row per customer and subcategory bought in the history, with the customer's label."""
     first_day = DateRange.weeks_ending(cutoff, WEEKS_PER_YEAR).first

@@ -1,37 +1,39 @@
-"""Raw receipt lines: their loads, their current version, and the purchases behind returns."""
+"""Raw receipt lines: their loads, their current version, odd prices and matching returns."""
 
+from collections.abc import Iterable, Mapping
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DateRange, month_of
 from tillhouse.functions.keys import RECEIPT, is_member
-from tillhouse.functions.measures import is_purchase, is_return
+from tillhouse.functions.measures import is_purchase, is_return, price_units, units_sold
 from tillhouse.functions.ordering import latest_first, least_row
-from tillhouse.operators.joins import latest_before
+from tillhouse.operators.joins import latest_before, lookup
+from tillhouse.operators.products import item_attributes
 from tillhouse.sources.schemas import LINE_COLUMNS
 
 LINE_KEY = [RECEIPT, "line_no"]
 _LINE_VALUES = [name for name in LINE_COLUMNS if name not in LINE_KEY]
 
 
-def latest_load(lines: DataFrame) -> date | None:
-    """The last day on which lines were delivered; None without lines."""
-    return lines.agg(F.max("load_dt")).first()[0]
+def load_counts(lines: DataFrame) -> dict[str, int]:
+    """The number of lines by day of delivery: a table's record of what it has taken in."""
+    return {str(day): count for day, count in lines.groupBy("load_dt").count().collect()}
 
 
-def loaded_after(day: date | str | None) -> Column:
-    """True for a line delivered after the day, and for every line if there is no such day yet."""
-    return F.col("load_dt") > F.lit(day).cast("date") if day else F.lit(True)
+def changed_loads(taken: Mapping[str, int], delivered: Mapping[str, int]) -> list[date]:
+    """The days of delivery on which two such records differ, however early they are."""
+    days = (day for day in {*taken, *delivered} if taken.get(day) != delivered.get(day))
+    return sorted(map(date.fromisoformat, days))
 
 
-def load_batches(lines: DataFrame, batches: int) -> list[DateRange]:
-    """Cut the delivery days into so many consecutive ranges, or fewer if there are fewer days."""
-    days = sorted(day for (day,) in lines.select("load_dt").distinct().collect())
-    cuts = sorted({len(days) * number // batches for number in range(batches + 1)})
-    return [DateRange(days[start], days[end - 1]) for start, end in pairwise(cuts)]
+def in_batches(days: Iterable[date], batches: int) -> list[list[date]]:
+    """Cut days into so many consecutive batches, or fewer if there are fewer days."""
+    ordered = sorted(days)
+    cuts = sorted({len(ordered) * number // batches for number in range(batches + 1)})
+    return [ordered[start:end] for start, end in pairwise(cuts)]
 
 
 def line_versions(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -52,15 +54,47 @@ def line_versions(lines: DataFrame, known: DataFrame | None = None) -> DataFrame
             F.min("seen_dt").alias("first_load_dt"),
         )
         .select(
-            *LINE_KEY,
-            *(f"winner.{name}" for name in _LINE_VALUES),
-            "first_load_dt",
-            "load_days",
-            month_of("first_load_dt").alias("first_load_month"),
+            *LINE_KEY, *(f"winner.{name}" for name in _LINE_VALUES), "first_load_dt", "load_days"
         )
     )
 
 
+def price_outliers(
+    lines: DataFrame, product_master: DataFrame, factor: int = 10, min_peers: int = 10
+) -> DataFrame:
+    """Set each purchase's unit price beside the exact median of its article and kind of unit.
+
+    ``excess_amt`` is what a line at ``factor`` times the median or more charges beyond the median,
+    and 0 for any other line. Medians come from counts per price, so no window sees the lines.
+    """
+    peers, amount = ["item_no", "price_units"], F.col("selling_retail_amt")
+    articles = item_attributes(product_master.dropna(subset="item_no"), "item_no", "item_uom_cd")
+    priced = (
+        lookup(lines.where(is_purchase()), articles, "item_sk", "inner")
+        .withColumn("price_units", price_units())
+        .withColumn("units", units_sold())
+        .where(F.col("units") > 0)
+        .withColumn("unit_price", F.round(amount / F.col("units"), 2).cast("decimal(16,2)"))
+    )
+    group = Window.partitionBy(*peers)
+    medians = (
+        priced.groupBy(*peers, "unit_price")
+        .count()
+        .withColumn("reached", F.sum("count").over(group.orderBy("unit_price")))
+        .withColumn("peer_lines", F.sum("count").over(group))
+        .where(2 * F.col("reached") >= F.col("peer_lines"))
+        .groupBy(*peers, "peer_lines")
+        .agg(F.min("unit_price").alias("median_price"))
+    )
+    price, median = F.col("unit_price"), F.col("median_price")
+    odd = (F.col("peer_lines") >= min_peers) & (median > 0) & (price >= factor * median)
+    excess = F.when(odd, amount - median * F.col("units")).otherwise(0).cast("decimal(22,5)")
+    return lookup(priced, medians, peers).select(
+        *(*LINE_KEY, "load_dt", "calendar_dt", "customer_sk", *peers, "units", amount),
+        *("unit_price", "peer_lines", median, excess.alias("excess_amt")),
+    )
+
+
 def match_returns(lines: DataFrame) -> DataFrame:
     """Tie each member's return to their latest earlier purchase of the item, if there is one."""
     keys, time, amount = ["customer_sk", "item_sk"], "transaction_tm", "selling_retail_amt"

@@ -41,11 +41,18 @@ def customer_dates(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_customer_dates(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Combine two results of :func:`customer_dates`; order and repetition do not matter."""
-    both = known.select(*arrived.columns).unionByName(arrived)
-    return both.groupBy(CUSTOMER).agg(
-        F.min("first_dt").alias("first_dt"), F.max("last_purchase_dt").alias("last_purchase_dt")
+def changed_customer_dates(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The combined :func:`customer_dates` of those customers for whom the arrived ones are news."""
+    before = known.select(CUSTOMER, F.struct("first_dt", "last_purchase_dt").alias("before"))
+    after = F.struct(
+        F.least("first_dt", "before.first_dt").alias("first_dt"),
+        F.greatest("last_purchase_dt", "before.last_purchase_dt").alias("last_purchase_dt"),
+    )
+    return (
+        arrived.join(before.join(arrived, CUSTOMER, "semi"), CUSTOMER, "left")
+        .withColumn("after", after)
+        .where(~F.col("after").eqNullSafe(F.col("before")))
+        .select(CUSTOMER, "after.*")
     )
 
 

@@ -1,4 +1,7 @@
-"""From outlet keys to stores, banners and regions."""
+"""From outlet keys to stores, banners and regions.
+
+A chain's stores do not grow with its sales, so these lookups are always broadcast.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import BANNER, OUTLET, STORE, outlet_number, region_name
 from tillhouse.functions.ordering import latest_first, least_row
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import require_columns
 
 
@@ -27,7 +29,8 @@ def attach_store_number(
         return lines
     require_columns(lines, [OUTLET], f"a table without {STORE}")
     keyed = lines.withColumn("outlet_no", outlet_number())
-    located = lookup(keyed, outlet_stores(store_versions), "outlet_no").drop("outlet_no")
+    stores = F.broadcast(outlet_stores(store_versions))
+    located = keyed.join(stores, "outlet_no", "left").drop("outlet_no")
     return located.drop(OUTLET) if drop_outlet_key else located
 
 
@@ -39,7 +42,8 @@ def latest_banners(store_versions: DataFrame) -> DataFrame:
 
 def attach_banner(lines: DataFrame, store_versions: DataFrame) -> DataFrame:
     """Add the latest banner of each line's store, and drop the lines without a store."""
-    return lookup(lines.where(F.isnotnull(STORE)), latest_banners(store_versions), STORE)
+    banners = F.broadcast(latest_banners(store_versions))
+    return lines.where(F.isnotnull(STORE)).join(banners, STORE, "left")
 
 
 def banner_terms(store_versions: DataFrame) -> DataFrame:
@@ -62,5 +66,6 @@ def attach_region(
         .groupBy(outlet_number().alias("outlet_no"))
         .agg(F.min(region_name()).alias("region"))
     )
-    routed = lookup(lines.withColumn("outlet_no", outlet_number()), outlets, "outlet_no")
+    keyed = lines.withColumn("outlet_no", outlet_number())
+    routed = keyed.join(F.broadcast(outlets), "outlet_no", "left")
     return routed.drop("outlet_no").fillna({"region": fallback})

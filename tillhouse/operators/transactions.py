@@ -14,12 +14,11 @@ from tillhouse.operators.costs import attach_margin
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.products import LEVELS, item_attributes
 from tillhouse.operators.stores import attach_banner, attach_store_number, outlet_stores
-from tillhouse.sources.schemas import LINE_COLUMNS, require_columns
+from tillhouse.sources.schemas import require_columns
 
 # A line dropped for one of these reasons would count once its own or the master data is fixed.
 REPAIRABLE_OUTCOMES = ("no_date", "no_customer", "no_calendar", "no_store")
 
-_LINE_FIELDS = tuple(name for name in LINE_COLUMNS if name not in ("line_no", "load_dt"))
 _PRODUCT_FIELDS = ("item_no", "item_uom_cd", *LEVELS)
 
 
@@ -57,47 +56,55 @@ def clean_lines(
     if end:
         wanted &= F.col("calendar_dt") <= end
 
-    # With a row per day, the calendar is small whatever the sales. It is wide, so it comes last.
+    # With a row per day, the calendar is small whatever the sales.
     identified = attach_card_id(lines.where(wanted), card_map)
     dated = lookup(identified, products, "item_sk").join(F.broadcast(calendar), "calendar_dt")
     added = [name for name in (*calendar.columns, *products.columns) if name not in join_keys]
     return dated.selectExpr(*(columns or lines.columns), CUSTOMER, *added)
 
 
-def window_lines(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> DataFrame:
-    """The window's cleaned lines with the core table's columns, short of store and margin."""
+def window_lines(
+    lines: DataFrame, dimensions: Dimensions, window: DateRange, columns: Sequence[str]
+) -> DataFrame:
+    """The window's cleaned lines with these of their own columns, short of store and margin."""
     return clean_lines(
         lines,
         dimensions.card_map,
         dimensions.calendar,
         item_attributes(dimensions.product_master, *_PRODUCT_FIELDS),
-        columns=_LINE_FIELDS,
+        columns=columns,
         start=window.first,
         end=window.last,
     )
 
 
-def core_rows(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> DataFrame:
+def core_rows(
+    lines: DataFrame, dimensions: Dimensions, window: DateRange, columns: Sequence[str]
+) -> DataFrame:
     """Clean the window's lines and add store, banner and margin: a row per line, holder and store.
 
     Products, banners and costs are grouped by their join keys, so Spark drops those joins from
     any query that reads none of their columns. Costs of other weeks are dropped before they
-    are shuffled.
+    are shuffled. Of the calendar only the week goes through that shuffle; the rest comes last.
     """
-    cleaned = window_lines(lines, dimensions, window)
-    weeks = dimensions.calendar.where(window.contains()).select("year_wk")
+    calendar, stores = dimensions.calendar, dimensions.store_versions
+    weeks = calendar.where(window.contains()).select("calendar_dt", "year_wk")
+    cleaned = window_lines(lines, dimensions._replace(calendar=weeks), window, columns)
     costs = dimensions.item_costs.join(F.broadcast(weeks), "year_wk", "semi")
-    located = attach_store_number(cleaned, dimensions.store_versions)
-    costed = attach_margin(attach_banner(located, dimensions.store_versions), costs)
-    added = [STORE, BANNER, "price_units", "net_price", "e2e_margin"]
-    return costed.selectExpr(*cleaned.columns, *added)
+    costed = attach_margin(attach_banner(attach_store_number(cleaned, stores), stores), costs)
+    dated = costed.join(F.broadcast(calendar.drop("year_wk")), "calendar_dt", "left")
+    added = [*_PRODUCT_FIELDS, STORE, BANNER, "price_units", "net_price", "e2e_margin"]
+    return dated.selectExpr(*columns, CUSTOMER, *calendar.drop("calendar_dt").columns, *added)
 
 
-def delivered_core_rows(lines: DataFrame, dimensions: Dimensions, window: DateRange) -> DataFrame:
+def delivered_core_rows(
+    lines: DataFrame, dimensions: Dimensions, window: DateRange, columns: Sequence[str]
+) -> DataFrame:
     """The core rows of a delivery, which is first measured so as to join only its weeks' costs."""
     dated = lines.where(window.contains())
     first, last = dated.agg(F.min("calendar_dt"), F.max("calendar_dt")).first()
-    return core_rows(lines, dimensions, DateRange(first or window.last, last or window.last))
+    days = DateRange(first or window.last, last or window.last)
+    return core_rows(lines, dimensions, days, columns)
 
 
 def with_outcome(

@@ -5,10 +5,12 @@ trip, and a trip fills consecutive slots. Windows therefore see one row per cust
 however many lines a house card has, and a late line can only change the trips next to its slot.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import distinct_days, on_days
 from tillhouse.functions.keys import RECEIPT, is_member
 from tillhouse.functions.measures import distinct_count, line_totals, total_amount
 from tillhouse.operators.joins import lookup
@@ -18,7 +20,7 @@ SLOT_KEY = ["customer_sk", "slot"]
 
 
 def receipt_pieces(lines: DataFrame) -> DataFrame:
-    """The members' timed lines, summed per customer, slot and receipt."""
+    """The members' timed lines, summed per customer, slot and receipt, with their ``day``."""
     return (
         lines.where(is_member() & F.isnotnull("transaction_tm"))
         .groupBy("customer_sk", _slot("transaction_tm").alias("slot"), RECEIPT)
@@ -27,6 +29,7 @@ def receipt_pieces(lines: DataFrame) -> DataFrame:
             F.max("transaction_tm").alias("last_tm"),
             *line_totals(),
         )
+        .withColumn("day", _day_of_slot())
     )
 
 
@@ -51,25 +54,38 @@ def assemble_trips(pieces: DataFrame) -> DataFrame:
             total_amount("sales_amt").alias("sales_amt"),
         )
         .drop("trip_no")
-        .withColumn("trip_month", month_of("trip_start"))
+        .withColumn("trip_dt", F.col("trip_start").cast("date"))
     )
 
 
-def trips_next_to(trips: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The trips that new pieces may extend or link: those in their slots or in a slot beside."""
+def trips_next_to(trips: DataFrame, pieces: DataFrame, nights: int) -> DataFrame:
+    """The trips that new pieces may extend or link: those in their slots or in a slot beside.
+
+    No trip runs over more than so many ``nights``, so only those of a few days are read.
+    """
     slot = F.col("slot")
     nearby = pieces.select("customer_sk", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    # As a filter on the scan, this skips the files of all older trips.
-    since = pieces.agg(F.min("first_tm") - F.make_dt_interval(mins=F.lit(PAUSE_MINUTES))).scalar()
-    recent = _with_slots(trips.where(F.col("trip_end") >= since))
-    return recent.join(nearby.distinct(), SLOT_KEY, "semi").select(*trips.columns).distinct()
+    days = distinct_days(nearby, _day_of_slot())
+    starts = {day - timedelta(days=back) for day in days for back in range(nights + 1)}
+    candidates = _with_slots(trips.where(on_days(starts, "trip_dt")))
+    return candidates.join(nearby.distinct(), SLOT_KEY, "semi").select(*trips.columns).distinct()
 
 
 def pieces_around(all_pieces: DataFrame, trips: DataFrame, new_pieces: DataFrame) -> DataFrame:
-    """All pieces in the slots that the trips or the new pieces fill."""
+    """All pieces in the slots that the trips or the new pieces fill, from those days alone."""
     slots = _with_slots(trips).select(*SLOT_KEY).union(new_pieces.select(*SLOT_KEY))
-    recent = all_pieces.where(F.col("slot") >= slots.agg(F.min("slot")).scalar())
-    return lookup(recent, slots.distinct(), SLOT_KEY, "semi")
+    candidates = all_pieces.where(on_days(distinct_days(slots, _day_of_slot()), "day"))
+    return lookup(candidates, slots.distinct(), SLOT_KEY, "semi")
+
+
+def most_nights(trips: DataFrame) -> int:
+    """The most midnights that any of the trips runs over."""
+    return trips.agg(F.max(F.datediff(F.col("trip_end").cast("date"), "trip_dt"))).first()[0] or 0
+
+
+def _day_of_slot() -> Column:
+    days = F.floor(F.col("slot") * PAUSE_MINUTES / (24 * 60)).cast("int")
+    return F.date_add(F.lit(date(1970, 1, 1)), days).alias("day")
 
 
 def _with_slots(trips: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.functions.keys import RECEIPT
 from tillhouse.operators import audits, calendar, costs, products, sketches, transactions
+from tillhouse.operators.lines import price_outliers
 from tillhouse.plans.datasets import CALENDAR, CORE, counted_items, member_totals
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Warehouse
@@ -20,10 +21,24 @@ def dropped_line_audit(
     classified = transactions.with_outcome(
         lines, card_map, CALENDAR.rows(warehouse), store_versions, config.core_window
     )
-    repairable = classified.where(F.col("outcome").isin(*transactions.REPAIRABLE_OUTCOMES))
-    quarantine = repairable.withColumnRenamed("outcome", "reason")
+    # One pass serves both results; only a line that needs repair is kept whole.
+    repairable = F.col("outcome").isin(*transactions.REPAIRABLE_OUTCOMES)
+    whole = F.when(repairable, F.struct(*lines.columns)).alias("line")
+    judged = materialized(classified.select("load_dt", "selling_retail_amt", "outcome", whole))
+    quarantine = judged.where(F.isnotnull("line")).selectExpr("line.*", "outcome AS reason")
     warehouse.dated_table("line_quarantine").replace(quarantine, **warehouse.stamp)
-    return audits.outcomes_by_load_month(classified)
+    return audits.outcomes_by_load_month(judged)
+
+
+def line_amount_outliers(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """Compare each line's unit price with its article's median; quarantine the tenfold ones."""
+    warehouse = Warehouse(spark, data_dir, config)
+    priced = materialized(price_outliers(*warehouse.inputs("txn_lines", "product_master")))
+    outliers = priced.where(F.col("excess_amt") > 0)
+    warehouse.dated_table("amount_quarantine").replace(outliers, **warehouse.stamp)
+    return priced
 
 
 def load_lateness(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:

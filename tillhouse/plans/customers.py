@@ -16,7 +16,10 @@ from tillhouse.plans.datasets import (
 from tillhouse.sources.warehouse import Warehouse
 
 CONTROL_GROUP = Dataset(
-    "control_group", lambda warehouse: campaigns.control_group(STATUS.rows(warehouse)), dated=True
+    "control_group",
+    lambda warehouse: campaigns.control_group(STATUS.rows(warehouse)),
+    dated=True,
+    settings=STATUS.settings,
 )
 
 

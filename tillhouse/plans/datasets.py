@@ -12,8 +12,9 @@ from tillhouse.config import RunConfig
 from tillhouse.errors import DataCheckError
 from tillhouse.functions.dates import DateRange
 from tillhouse.operators import activity, calendar, cards, products, status, transactions
-from tillhouse.operators.lines import latest_load
+from tillhouse.operators.lines import load_counts
 from tillhouse.sources.backup import back_up
+from tillhouse.sources.literals import as_literals
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.warehouse import Warehouse
@@ -33,6 +34,8 @@ class Dataset:
         derive: Gives the rows from the inputs and from earlier tables.
         partition_by: The date column that the files are split by, if any.
         dated: Whether each run date keeps a table of its own.
+        settings: The settings, beside the run date, that shape the rows.
+        follows: The table after whose every change this one is out of date.
         notes: Gives what later jobs need to know about the stored rows.
     """
 
@@ -40,6 +43,8 @@ class Dataset:
     derive: Callable[[Warehouse], DataFrame]
     partition_by: str | None = None
     dated: bool = False
+    settings: tuple[str, ...] = ()
+    follows: "Dataset | None" = None
     notes: Callable[[Warehouse], dict[str, Any]] | None = None
 
     def table(self, warehouse: Warehouse) -> StoredTable:
@@ -47,28 +52,40 @@ class Dataset:
         locate = warehouse.dated_table if self.dated else warehouse.table
         return locate(self.name, self.partition_by)
 
+    def basis(self, warehouse: Warehouse) -> dict[str, Any]:
+        """What the rows would now be made from: settings, and the version of the table before."""
+        names = "run_date", *self.settings
+        basis = {name: str(getattr(warehouse.config, name)) for name in names}
+        if source := self.follows:
+            basis |= source.basis(warehouse) | {source.name: source.table(warehouse).version()}
+        return basis
+
+    def stamp(self, warehouse: Warehouse) -> dict[str, Any]:
+        """The notes that mark the table as finished by this run, on that basis."""
+        return {**warehouse.stamp, "basis": self.basis(warehouse)}
+
     def is_stored(self, warehouse: Warehouse) -> bool:
-        """Whether the table was finished for the run date."""
-        return self.table(warehouse).notes().get("run_date") == warehouse.stamp["run_date"]
+        """Whether the table is finished, and nothing that it was made from has changed since."""
+        return self.table(warehouse).notes().get("basis") == self.basis(warehouse)
 
     def store(self, warehouse: Warehouse) -> StoredTable:
         """Work the rows out and replace the table with them."""
         started = perf_counter()
         table, rows = self.table(warehouse), self.derive(warehouse)
-        table.replace(rows, **warehouse.stamp, **(self.notes(warehouse) if self.notes else {}))
+        table.replace(rows, **self.stamp(warehouse), **self.notes(warehouse) if self.notes else {})
         took = perf_counter() - started
         log.info("run %s stored %s in %.1f s at %s", warehouse.run_id, self.name, took, table.path)
         return table
 
     def ensure(self, warehouse: Warehouse) -> StoredTable:
-        """Store the table unless it is finished already."""
+        """Store the table unless it is finished and current."""
         if not self.is_stored(warehouse):
             return self.store(warehouse)
         log.info("run %s found %s finished", warehouse.run_id, self.name)
         return self.table(warehouse)
 
     def rows(self, warehouse: Warehouse) -> DataFrame:
-        """The stored rows of the run date if there are any, else the same rows from the inputs."""
+        """The stored rows if they are current, else the same rows from the inputs."""
         return self.table(warehouse).read() if self.is_stored(warehouse) else self.derive(warehouse)
 
     def rebuild(self, warehouse: Warehouse, write: bool = True) -> DataFrame:
@@ -77,16 +94,24 @@ class Dataset:
 
 
 def dimensions(warehouse: Warehouse) -> transactions.Dimensions:
-    """What the region's lines are joined with."""
+    """What the region's lines are joined with. The calendar, a row a day, is worked out once."""
     _, *feeds = warehouse.inputs(*DIMENSION_INPUTS)
-    return transactions.Dimensions(CALENDAR.rows(warehouse), *feeds)
+    return transactions.Dimensions(as_literals(CALENDAR.rows(warehouse)), *feeds)
 
 
 def core_between(warehouse: Warehouse, days: DateRange) -> DataFrame:
-    """The core rows of some days. Unstored, only those days' lines and costs are read."""
+    """The core rows of some days of the window. Unstored, only their lines and costs are read."""
+    warehouse.config.covered(days)
     if CORE.is_stored(warehouse):
         return CORE.table(warehouse).read().where(days.contains())
-    return _core(warehouse, days.within(warehouse.config.core_window))
+    return _core(warehouse, days)
+
+
+def core_of(warehouse: Warehouse, lines: DataFrame, **feeds: DataFrame) -> DataFrame:
+    """The core rows of some lines; ``feeds`` stand in for the dimensions of their names."""
+    config, joined = warehouse.config, dimensions(warehouse)._replace(**feeds)
+    window, columns = config.core_window, config.core_line_columns
+    return transactions.delivered_core_rows(lines, joined, window, columns)
 
 
 def member_lines(warehouse: Warehouse) -> DataFrame:
@@ -125,12 +150,13 @@ def settled_items(warehouse: Warehouse) -> DataFrame:
 def status_rules(config: RunConfig) -> status.StatusRules:
     """The days from which a customer counts as in scope, new and active."""
     spans = (config.in_scope_weeks, config.new_weeks, config.active_weeks)
-    return status.StatusRules(*(config.weeks_back(weeks).first for weeks in spans))
+    return status.StatusRules(*(config.covered(config.weeks_back(weeks)).first for weeks in spans))
 
 
-def load_mark(warehouse: Warehouse) -> dict[str, Any]:
-    """The note that tells later jobs which deliveries a table has taken in."""
-    return {"loaded_through": latest_load(warehouse.input("txn_lines"))}
+def load_record(warehouse: Warehouse) -> dict[str, Any]:
+    """The note that tells later jobs how many of the window's lines each delivery had brought."""
+    lines = warehouse.input("txn_lines").where(warehouse.config.core_window.contains())
+    return {"loads": load_counts(lines)}
 
 
 def _calendar(warehouse: Warehouse) -> DataFrame:
@@ -140,8 +166,8 @@ def _calendar(warehouse: Warehouse) -> DataFrame:
 
 def _core(warehouse: Warehouse, days: DateRange | None = None) -> DataFrame:
     lines, *_ = warehouse.inputs(*CORE_INPUTS)
-    window = days or warehouse.config.core_window
-    return transactions.core_rows(lines, dimensions(warehouse), window)
+    window, columns = days or warehouse.config.core_window, warehouse.config.core_line_columns
+    return transactions.core_rows(lines, dimensions(warehouse), window, columns)
 
 
 def _hierarchy(warehouse: Warehouse) -> DataFrame:
@@ -167,11 +193,31 @@ def _active_history(warehouse: Warehouse) -> DataFrame:
 
 def _cold_start_span(warehouse: Warehouse) -> dict[str, Any]:
     first, last = warehouse.config.snapshots.first, warehouse.config.snapshots.last
-    return {"first_snapshot": first, "cold_start_end": last, "last_snapshot": last}
-
-
-CALENDAR = Dataset("ad_week_calendar", _calendar)
-CORE = Dataset("core_transactions", _core, "calendar_dt", dated=True, notes=load_mark)
-HIERARCHY = Dataset("prod_hier_dedup", _hierarchy)
-STATUS = Dataset("customer_status", _status)
-ACTIVE_HISTORY = Dataset("active_history", _active_history, "snapshot_dt", notes=_cold_start_span)
+    span = {"first_snapshot": first, "cold_start_end": last, "last_snapshot": last}
+    return span | {"added_from": first}
+
+
+CALENDAR = Dataset("ad_week_calendar", _calendar, settings=("calendar_fix_date",))
+CORE = Dataset(
+    "core_transactions",
+    _core,
+    "calendar_dt",
+    dated=True,
+    settings=("calendar_fix_date", "core_weeks", "core_line_columns"),
+    notes=load_record,
+)
+HIERARCHY = Dataset("prod_hier_dedup", _hierarchy, settings=("basket_weeks",), follows=CORE)
+STATUS = Dataset(
+    "customer_status",
+    _status,
+    settings=("in_scope_weeks", "new_weeks", "active_weeks"),
+    follows=CORE,
+)
+ACTIVE_HISTORY = Dataset(
+    "active_history",
+    _active_history,
+    "snapshot_dt",
+    settings=("active_weeks", "backfill_weeks"),
+    follows=CORE,
+    notes=_cold_start_span,
+)

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
+from tillhouse.functions.dates import distinct_days, on_days
 from tillhouse.functions.keys import CUSTOMER
 from tillhouse.operators import cards
 from tillhouse.operators.joins import stacked
-from tillhouse.operators.lines import LINE_KEY, line_versions, load_batches, loaded_after
+from tillhouse.operators.lines import (
+    LINE_KEY,
+    changed_loads,
+    in_batches,
+    line_versions,
+    load_counts,
+)
 from tillhouse.operators.listings import LISTING_FIELDS, LISTING_KEY, parse_listings
 from tillhouse.sources.backup import back_up
 from tillhouse.sources.probe import readiness_report
@@ -74,15 +81,17 @@ def txn_line_upsert(
 ) -> DataFrame:
     """Keep the current version of every receipt line, from loads that repeat and correct them.
 
-    The loads not merged yet are cut into batches. Each counts in one step together with the
-    note of its last day, so a restart goes on with the next.
+    Every day of delivery whose lines have changed in number, however early, is merged again, in
+    batches. Each counts in one step together with its record, so a restart goes on with the next.
     """
     warehouse = Warehouse(spark, data_dir, config)
-    table = warehouse.table("current_lines", partition_by="first_load_month")
-    pending = warehouse.input("txn_lines").where(loaded_after(table.notes().get("loaded_through")))
-    for days in load_batches(pending, batches):
-        merge_lines(table, pending.where(days.contains("load_dt")), loaded_through=days.last)
-    current = table.read_or_empty(like=line_versions(pending))
+    table = warehouse.table("current_lines", partition_by="first_load_dt")
+    lines, taken = warehouse.input("txn_lines"), table.notes().get("loads", {})
+    delivered = taken | load_counts(lines)
+    for days in in_batches(changed_loads(taken, delivered), batches):
+        taken |= {day: delivered[day] for day in map(str, days)}
+        merge_lines(table, lines.where(on_days(days, "load_dt")), loads=taken)
+    current = table.read_or_empty(like=line_versions(lines))
     loads = F.size("load_days").cast("long").alias("loads")
     return current.select(*LINE_COLUMNS, "first_load_dt", loads)
 
@@ -90,14 +99,16 @@ def txn_line_upsert(
 def merge_lines(table: StoredTable, batch: DataFrame, **notes: object) -> None:
     """Merge any batch of deliveries into the table of current lines.
 
-    The table is split by the month in which a line first came, and only the months with a line
-    that the batch sends again are written anew.
+    The table is split by the day on which a line first came. Its key columns alone tell which
+    lines the batch sends again, and only their days are read in full and written anew.
     """
     if not table.exists():
-        table.replace(line_versions(batch), arrange=False, **notes)
+        table.replace(line_versions(batch), **notes)
         return
-    resent = materialized(table.read().join(batch.select(*LINE_KEY).distinct(), LINE_KEY, "semi"))
-    table.swap(resent.select(*LINE_KEY, "first_load_month"), line_versions(batch, resent), **notes)
+    stored, keys = table.read(), batch.select(*LINE_KEY).distinct()
+    resent = materialized(stored.select(*LINE_KEY, "first_load_dt").join(keys, LINE_KEY, "semi"))
+    touched = stored.where(on_days(distinct_days(resent, "first_load_dt"), "first_load_dt"))
+    table.swap(resent, line_versions(batch, touched.join(resent, LINE_KEY, "semi")), **notes)
 
 
 def _append_unseen(table: StoredTable, rows: DataFrame) -> DataFrame:

@@ -11,19 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.errors import ConfigError
 from tillhouse.functions.dates import Snapshots
-from tillhouse.functions.keys import CUSTOMER
+from tillhouse.functions.keys import CUSTOMER, RECEIPT
 from tillhouse.functions.measures import distinct_count, money_totals, or_zero
-from tillhouse.operators import activity, status
-from tillhouse.operators.lines import latest_load, loaded_after
-from tillhouse.operators.transactions import delivered_core_rows
-from tillhouse.plans.datasets import (
-    ACTIVE_HISTORY,
-    CORE,
-    STATUS,
-    core_between,
-    dimensions,
-    load_mark,
-)
+from tillhouse.operators import cards, status
+from tillhouse.operators.joins import lookup
+from tillhouse.plans import feeds, upkeep
+from tillhouse.plans.datasets import ACTIVE_HISTORY, CORE, STATUS, core_of
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Warehouse
 
 # How far a job moves on when it is given no later run date.
@@ -40,14 +34,8 @@ def core_roll_forward(
     """
     earlier = Warehouse(spark, data_dir, config)
     later = _moved_on(earlier, until)
-    source, target, window = CORE.ensure(earlier), CORE.table(later), later.config.core_window
-
-    delivered_since = loaded_after(source.notes()["loaded_through"])
-    unseen = delivered_since | (F.col("calendar_dt") > config.prior_day)
-    cleaned = delivered_core_rows(later.input("txn_lines").where(unseen), dimensions(later), window)
-    rows = source.read().where(window.contains()).unionByName(target.arranged(cleaned))
-    target.replace(rows, arrange=False, **later.stamp, **load_mark(later))
-
+    CORE.ensure(earlier)
+    target = upkeep.carry_core_forward(earlier, later)
     counts = F.count("*").alias("row_count"), distinct_count(CUSTOMER).alias("customers")
     days = target.read().groupBy("calendar_dt").agg(*counts, *money_totals())
     return days.withColumn("carried", F.col("calendar_dt") <= config.prior_day)
@@ -58,17 +46,14 @@ def core_late_line_refresh(
 ) -> DataFrame:
     """Add the lines delivered since the core table was stored, and show each date's gain.
 
-    No stored file is touched. The rows and the note of the last delivery count from the same
+    Only those dates change. The rows and the record of their deliveries count from the same
     moment, so a restart neither loses nor doubles any.
     """
     warehouse = Warehouse(spark, data_dir, config)
     table = CORE.ensure(warehouse.with_settings(loads_through=config.run_date))
-    before = table.read().groupBy("calendar_dt").agg(F.count("*").alias("rows_before"))
-
-    late = warehouse.input("txn_lines").where(loaded_after(table.notes()["loaded_through"]))
-    if last_load := latest_load(late):
-        rows = delivered_core_rows(late, dimensions(warehouse), config.core_window)
-        table.append(rows, loaded_through=last_load)
+    counts = table.read().groupBy("calendar_dt").agg(F.count("*").alias("rows_before"))
+    before = materialized(counts)
+    upkeep.take_in_late_lines(warehouse)
 
     after = table.read().groupBy("calendar_dt").agg(F.count("*").alias("rows"), *money_totals())
     return after.join(before, "calendar_dt", "left").select(
@@ -80,12 +65,37 @@ def core_late_line_refresh(
     )
 
 
+def core_card_restatement(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """Merge the card lists, restate the core table by the new holders, and show whose rows moved.
+
+    Only the lines of cards with a new holder are cleaned again, and only dates that lose rows are
+    rewritten. The table keeps the key of each line, so that the report can count lines.
+    """
+    columns = tuple(dict.fromkeys([*config.core_line_columns, RECEIPT, "line_no"]))
+    warehouse = Warehouse(spark, data_dir, config).with_settings(core_line_columns=columns)
+    table = CORE.ensure(warehouse)
+    upkeep.take_in_late_lines(warehouse)
+    before = materialized(cards.pair_totals(table.read()))
+
+    pair = ["card_key", CUSTOMER]
+    holders = feeds.card_map_upsert(spark, data_dir, warehouse.config)
+    lost = before.join(holders, pair, "anti").select(pair).toDF("customer_card_sk", CUSTOMER)
+    outdated = lookup(table.read(), lost, lost.columns, "semi").select(*lost.columns, "calendar_dt")
+    gained = cards.as_card_map(holders.join(before, pair, "anti"))
+    added = core_of(warehouse, warehouse.input("txn_lines"), card_map=gained)
+    table.swap(materialized(outdated.distinct()), added)
+    return cards.restatement_report(before, table.read())
+
+
 def customer_status_upsert(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, *, until: date | None = None
 ) -> DataFrame:
     """Bring the stored status to a later run date, and list each insert, update and delete.
 
-    The changes are stored under the later run date, and then applied in one step.
+    The changes are stored under the later run date, and then applied in one step. A rerun that
+    finds nothing more to change returns that list again.
     """
     earlier = Warehouse(spark, data_dir, config)
     later = _moved_on(earlier, until)
@@ -94,10 +104,13 @@ def customer_status_upsert(
         STATUS.store(earlier)
     if (stored_for := table.notes()["run_date"]) > later.stamp["run_date"]:
         raise ConfigError(f"cannot move the status of {stored_for} back to {later.config.run_date}")
-    found = status.status_changes(table.read(), STATUS.derive(later))
-    changes = later.publish("customer_status_changes", found)
-    table.replace(status.status_after(changes), **later.stamp)
-    return changes
+    changes = materialized(status.status_changes(table.read(), STATUS.derive(later)))
+    listed = later.dated_table("customer_status_changes")
+    applied = listed.exists() and stored_for == later.stamp["run_date"]
+    if not (applied and changes.where(F.col("change_type") != "same").isEmpty()):
+        listed.replace(changes, **later.stamp)
+        table.replace(status.status_after(changes), **STATUS.stamp(later))
+    return listed.read()
 
 
 def active_history_append(
@@ -112,18 +125,11 @@ def active_history_append(
     table = ACTIVE_HISTORY.table(earlier)
     if not table.exists():
         ACTIVE_HISTORY.store(earlier)
+    upkeep.advance_history(later)
 
     def noted(name: str) -> date:
         return date.fromisoformat(table.notes()[name])
 
-    missing = Snapshots.between(noted("last_snapshot") + timedelta(weeks=1), later.config.prior_day)
-    if missing.weeks:
-        days = missing.reach(config.active_weeks)
-        if days.first < later.config.core_window.first:
-            raise ConfigError(f"{missing.weeks} snapshots are missing; catch up in shorter steps")
-        rows = activity.active_history(core_between(later, days), missing, config.active_weeks)
-        table.append(rows, last_snapshot=missing.last, **later.stamp)
-
     cold = F.col("snapshot_dt") <= noted("cold_start_end")
     counts = table.read().groupBy("snapshot_dt").count()
     return (

@@ -1,22 +1,38 @@
 """The nightly jobs, one by one and as a whole."""
 
+import logging
+from time import perf_counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.errors import ConfigError
 from tillhouse.functions.keys import CUSTOMER
+from tillhouse.functions.measures import AMOUNT_TYPE, or_zero
 from tillhouse.operators.joins import stacked
+from tillhouse.plans import upkeep
 from tillhouse.plans.datasets import ACTIVE_HISTORY, CALENDAR, CORE, CORE_INPUTS, HIERARCHY, STATUS
+from tillhouse.sources.literals import as_literals
 from tillhouse.sources.warehouse import Warehouse
 
-# The jobs in running order, each with its table and the key that the report counts.
+log = logging.getLogger(__name__)
+
+# The jobs in running order, each with what brings its table up to date.
 _STEPS = {
-    "ad_week_calendar": (CALENDAR, "year_wk"),
-    "core_transactions": (CORE, CUSTOMER),
-    "product_hierarchy": (HIERARCHY, "master_article"),
-    "customer_status": (STATUS, CUSTOMER),
-    "active_customer_backfill": (ACTIVE_HISTORY, CUSTOMER),
+    "ad_week_calendar": CALENDAR.ensure,
+    "core_transactions": upkeep.advance_core,
+    "product_hierarchy": HIERARCHY.ensure,
+    "customer_status": STATUS.ensure,
+    "active_customer_backfill": upkeep.advance_history,
+}
+# Each job's table, with the key that the report counts and its control total.
+_MEASURES = {
+    "ad_week_calendar": (CALENDAR, "year_wk", "0"),
+    "core_transactions": (CORE, CUSTOMER, "sum(selling_retail_amt)"),
+    "product_hierarchy": (HIERARCHY, "master_article", "sum(baskets)"),
+    "customer_status": (STATUS, CUSTOMER, "sum(is_active)"),
+    "active_customer_backfill": (ACTIVE_HISTORY, CUSTOMER, "count(DISTINCT snapshot_dt)"),
 }
 
 
@@ -79,7 +95,11 @@ def nightly_run(
     *,
     stop_after: str | None = None,
 ) -> DataFrame:
-    """Run the five nightly jobs in order, skipping finished ones, and report what is stored."""
+    """Run the five nightly jobs in order, skipping finished ones, and report what is stored.
+
+    The first night is a cold start. Later ones carry the last core table forward, clean only new
+    dates and newly arrived lines, and add the snapshots that the history lacks.
+    """
     warehouse = Warehouse(spark, data_dir, config)
     return _report(warehouse, _run_steps(warehouse, stop_after))
 
@@ -88,7 +108,8 @@ def restart_drill(spark: SparkSession, data_dir: str, config: RunConfig = DEFAUL
     """Rehearse a recovery: stop the nightly run once the core table is stored, and resume it."""
     stopped = Warehouse(spark, data_dir, config)
     _run_steps(stopped, stop_after="core_transactions")
-    return nightly_run(spark, data_dir, stopped.with_settings().config)
+    report = nightly_run(spark, data_dir, stopped.with_settings().config)
+    return report.select("dataset", "row_count", "key_count")
 
 
 def _run_steps(warehouse: Warehouse, stop_after: str | None) -> list[str]:
@@ -100,15 +121,24 @@ def _run_steps(warehouse: Warehouse, stop_after: str | None) -> list[str]:
     # Opening an input checks it, so a bad one stops the run before anything is written.
     warehouse.inputs(*CORE_INPUTS, "price_family")
     for job in jobs:
-        dataset, _ = _STEPS[job]
-        dataset.ensure(warehouse)
+        started = perf_counter()
+        _STEPS[job](warehouse)
+        log.info("run %s spent %.1f s on %s", warehouse.run_id, perf_counter() - started, job)
     return jobs
 
 
 def _report(warehouse: Warehouse, jobs: list[str]) -> DataFrame:
-    def measured(job: str) -> DataFrame:
-        dataset, key = _STEPS[job]
-        counts = F.count("*").alias("row_count"), F.count_distinct(key).alias("key_count")
-        return dataset.table(warehouse).read().select(F.lit(job).alias("dataset"), *counts)
+    """A row per table, measured now, since the next night replaces most of them."""
 
-    return stacked(map(measured, jobs))
+    def measured(job: str) -> DataFrame:
+        dataset, key, total = _MEASURES[job]
+        rows = dataset.table(warehouse).read()
+        return rows.select(
+            F.lit(warehouse.config.run_date).alias("run_dt"),
+            F.lit(job).alias("dataset"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(key).alias("key_count"),
+            or_zero(F.expr(total)).cast(AMOUNT_TYPE).alias("control_total"),
+        )
+
+    return as_literals(stacked(map(measured, jobs)))

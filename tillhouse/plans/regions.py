@@ -28,20 +28,20 @@ def regional_runs(
     so any of them can be run again alone.
     """
     combined = Warehouse(spark, data_dir, config)
-    feeds = {"txn_lines": _split_feed(combined), "item_costs": combined.input_path("item_costs")}
-    input_paths = {**config.input_paths, **feeds}
+    lines, costs = _split_feed(combined, regions), combined.input_path("item_costs")
+    input_paths = {**config.input_paths, "txn_lines": lines, "item_costs": costs}
     runs = [combined.with_settings(region=name, input_paths=input_paths) for name in regions]
     return stacked(side_by_side(spark, _run_region, runs))
 
 
-def _split_feed(warehouse: Warehouse) -> str:
-    """Write one feed per region in a single pass, and return their path with ``{region}`` in it."""
+def _split_feed(warehouse: Warehouse, regions: Sequence[str]) -> str:
+    """Write these regions' feeds in one pass, and return their path with ``{region}`` in it."""
     config = warehouse.config
     lines, store_versions = warehouse.inputs("txn_lines", "store_versions")
     folder = f"{warehouse.output_root}/{config.mode}/regional_feeds/{warehouse.run_id}"
     routed = attach_region(lines, store_versions, REGIONS, fallback=config.home_region)
-    routed.write.parquet(folder, partitionBy="region")
-    for path in (f"{folder}/region={region}" for region in REGIONS):
+    routed.where(F.col("region").isin(*regions)).write.parquet(folder, partitionBy="region")
+    for path in (f"{folder}/region={region}" for region in regions):
         if not Location(warehouse.spark, path).exists():
             lines.where(F.lit(False)).write.parquet(path)
     return f"{folder}/region={{region}}"

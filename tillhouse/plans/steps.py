@@ -49,7 +49,8 @@ def clean_transactions(
     """The window's member lines with ad week and product, before any is dropped for its store."""
     warehouse = Warehouse(spark, data_dir, config)
     lines, dimensions = warehouse.input("txn_lines"), datasets.dimensions(warehouse)
-    return transactions.window_lines(lines, dimensions, config.core_window)
+    window, columns = config.core_window, config.core_line_columns
+    return transactions.window_lines(lines, dimensions, window, columns)
 
 
 def clean_full_history(
@@ -117,4 +118,5 @@ def item_basket_counts(
 
 
 def _buyers(warehouse: Warehouse, weeks: int, flag: str) -> DataFrame:
-    return status.buyers_since(CORE.rows(warehouse), warehouse.config.weeks_back(weeks).first, flag)
+    days = warehouse.config.weeks_back(weeks)
+    return status.buyers_since(datasets.core_between(warehouse, days), days.first, flag)

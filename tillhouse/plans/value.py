@@ -64,6 +64,16 @@ def value_feature_selection(
     )
 
 
+def value_feature_drift(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """Measure how far each feature's distribution has moved since the value model's cutoff."""
+    core = CORE.rows(Warehouse(spark, data_dir, config))
+    cutoffs = [config.value_cutoff, config.prior_day]
+    examples = materialized(features.training_examples(core, cutoffs, 0, config.core_window))
+    return features.feature_drift(*(examples.where(F.col("cutoff_dt") == day) for day in cutoffs))
+
+
 def rfm_segments(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and spend."""
     receipts = member_totals(Warehouse(spark, data_dir, config), RECEIPT)
@@ -154,16 +164,20 @@ def customer_value_scoring(
 def value_model_tuning(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Compare kinds and settings of the value model on held-out customers at several cutoffs.
+    """Compare kinds and settings of the value model, fitting early cutoffs and testing later ones.
 
-    The one with the lowest error over all cutoffs is noted, and later training runs use it.
+    Fitting and testing use different customers, and neither sees the held-out ones, on whom the
+    final model is judged. The candidate with the lowest error is noted for later training runs.
     """
-    warehouse = Warehouse(spark, data_dir, config)
-    examples = _examples(warehouse, _histories(warehouse, _cutoffs(config)))
+    warehouse, cutoffs = Warehouse(spark, data_dir, config), _cutoffs(config)
+    examples = _examples(warehouse, _histories(warehouse, cutoffs)).where("NOT held_out")
+    validating = F.pmod(F.xxhash64(CUSTOMER), 3) == 0
+    later = F.col("cutoff_dt") >= cutoffs[len(cutoffs) // 2]
 
     def test(candidate: str) -> DataFrame:
-        model = _train(warehouse, examples.where("NOT held_out"), candidate)
-        return model.predict(examples.where("held_out")).withColumn("candidate", F.lit(candidate))
+        model = _train(warehouse, examples.where(~validating & ~later), candidate)
+        tested = model.predict(examples.where(validating & later))
+        return tested.withColumn("candidate", F.lit(candidate))
 
     predictions = stacked(side_by_side(spark, test, CANDIDATES))
     measures = materialized(error_measures(predictions, "candidate", "cutoff_dt"))

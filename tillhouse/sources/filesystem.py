@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack."""
 
 from contextlib import closing
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,9 @@ class Location:
         return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._text, child._path = f"{self}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -45,10 +48,23 @@ class Location:
         draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
         with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        if self.exists():
-            raise FileExistsError(str(self))
-        if not self._fs.rename(draft._path, self._path):
-            raise OSError(f"cannot rename {draft} to {self}")
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Give a file or folder another path, which must be free."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
+    def merge_into(self, target: "Location") -> None:
+        """Move a folder to the target, or its contents if the target is there already."""
+        if not target.is_folder():
+            self.move_to(target)
+            return
+        for name in self.names():
+            (self / name).merge_into(target / name)
 
     def remove_at_exit(self) -> None:
         """Have a scratch folder that this application wrote removed when the application ends."""

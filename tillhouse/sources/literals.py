@@ -14,3 +14,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def as_literals(rows: DataFrame) -> DataFrame:
+    """Compute a table once and hold it in the plan. Its size must not depend on the sales."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)

@@ -1,8 +1,7 @@
-"""Parquet tables that change in one step, so that a stopped job never leaves a mix behind."""
+"""Plain Parquet folders whose changes survive a stop at any moment."""
 
 import json
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from threading import RLock
 from typing import Any
 from uuid import uuid4
 
@@ -13,51 +12,47 @@ from pyspark.sql.types import StructType
 from tillhouse.errors import ConcurrentWriteError, InputError
 from tillhouse.sources.filesystem import Location
 
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict[str, Any] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
+_DONE, _PENDING = "_done.json", "pending.json"
+_PUBLISHING = RLock()
 
 
 class StoredTable:
-    """A table whose rows are the Parquet folders listed in its newest version file.
+    """A folder that holds exactly the current rows, for any tool to read, and a done marker.
 
-    Spark writes every change to a new folder, and the change counts only once a version file
-    lists it. Half-written folders are therefore never read, and a DataFrame from :meth:`read`
-    keeps its rows while the table moves on. A job's progress is saved as *notes* in the same
-    version file, which is what makes restarts exact. A table has one writer at a time.
+    Spark writes each change into the table's ``workspace``, a hidden folder beside it. The change
+    counts once its marker is written there; the files are then moved in, and the marker last. If a
+    job stops in between, the next use of the table completes the moves. The marker carries the
+    job's progress as *notes*, which is what makes restarts exact. One job uses a table at a time.
 
-    Nothing is ever deleted; :meth:`obsolete_folders` tells a retention job what may go.
+    Files that a change supersedes are not deleted, but kept in the workspace under ``previous``.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+        parent, _, name = path.rpartition("/")
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        # The underscore hides the folder from plain readers, which would see old rows as well.
-        self._writes = f"{path}/_writes"
-        self._versions = Location(spark, f"{path}/_versions")
+        self.workspace = Location(spark, f"{parent}/_{name}")
+        self._folder = Location(spark, path)
+
+    def version(self) -> str | None:
+        """An id that is new after every change; None before the first."""
+        return self._marker().get("version")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._latest().number > 0
+        return self.version() is not None
 
     def notes(self) -> dict[str, Any]:
         """What writers have noted since the table was last replaced. Dates come back as text."""
-        return self._latest().notes
+        return self._marker().get("notes", {})
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        version = self._latest()
-        if not version.number:
+        """The current rows, readable until a later change takes some of them out."""
+        if not (marker := self._marker()):
             raise InputError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        folders = [f"{self._writes}/{folder}" for folder in version.folders]
-        reader = self.spark.read.schema(schema).option("basePath", self._writes)
-        return reader.parquet(*folders).selectExpr(*schema.names)
+        schema = StructType.fromDDL(marker["schema"])
+        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The current rows, or none with the columns of ``like`` before the first write."""
@@ -69,63 +64,58 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, *, arrange: bool = True, **notes: Any) -> None:
         """Make these the only rows. Pass ``arrange=False`` if they already lie by partition."""
-        base = _Version(number=self._latest().number)
-        self._commit(base, self.arranged(rows) if arrange else rows, [], notes)
+        self._commit(self._marker(), self.arranged(rows) if arrange else rows, None, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows without touching any stored file."""
-        base = self._latest()
-        self._commit(base, self.arranged(rows), base.folders, notes)
+        """Add rows without touching any stored ones."""
+        self._commit(self._marker(), self.arranged(rows), [], notes)
 
     def swap(self, outdated: DataFrame, rows: DataFrame, **notes: Any) -> None:
         """Take out the rows that equal an ``outdated`` row in its columns, and add new ones.
 
-        Those columns include the partition column, a date that is never null. Only the
+        Those columns include the partition column, a date or number that is never null. Only the
         partitions that lose rows are written again.
         """
-        base = self._latest()
-        days = [day for (day,) in outdated.select(self.partition_by).distinct().collect()]
-        kept = base.folders
-        if days:
-            touched = self.read().where(F.col(self.partition_by).isin(days))
+        base, rows = self._marker(), self.arranged(rows)
+        values = [value for (value,) in outdated.select(self.partition_by).distinct().collect()]
+        if base and values:
+            touched = self.read().where(F.col(self.partition_by).isin(values))
             rows = rows.unionByName(touched.join(outdated, outdated.columns, "anti"))
-            retired = {f"{self.partition_by}={day}" for day in days}
-            kept = [path for path in self._partitions(base) if path.split("/")[1] not in retired]
-        self._commit(base, rows, kept, notes)
-
-    def compact(self) -> None:
-        """Rewrite the many small files of many appends as few large ones, keeping the notes."""
-        self._commit(self._latest(), self.arranged(self.read()), [], {})
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. Ask only while no job uses the table."""
-        live = {folder.partition("/")[0] for folder in self._latest().folders}
-        names = Location(self.spark, self._writes).names()
-        return [f"{self._writes}/{name}" for name in names if name not in live]
-
-    def _latest(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads((self._versions / names[-1]).read_text()))
-
-    def _partitions(self, version: _Version) -> list[str]:
-        """The version's folders, with each whole write broken up into its partition folders."""
-        partitions = [folder for folder in version.folders if "/" in folder]
-        for write in (folder for folder in version.folders if "/" not in folder):
-            names = Location(self.spark, f"{self._writes}/{write}").names()
-            partitions += [f"{write}/{name}" for name in names if "=" in name]
-        return partitions
-
-    def _commit(self, base: _Version, rows: DataFrame, kept: list[str], notes: dict) -> None:
-        if kept and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
-            raise InputError(f"the new rows do not have the columns and types of {self.path}")
-        folder = f"write_id=w{uuid4().hex}"
-        rows.write.parquet(f"{self._writes}/{folder}", partitionBy=self.partition_by)
-        schema = rows.schema.jsonValue()
-        version = _Version(base.number + 1, schema, [*kept, folder], base.notes | notes)
-        content = json.dumps(asdict(version), default=date.isoformat)
-        try:
-            (self._versions / f"{version.number:010d}.json").create_text(content)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job") from error
+        self._commit(base, rows, [f"{self.partition_by}={value}" for value in values], notes)
+
+    def _commit(self, base: dict, rows: DataFrame, replaced: list[str] | None, notes: dict) -> None:
+        """Publish rows in the place of the ``replaced`` partitions; None stands for everything."""
+        schema, names, kept = rows.schema.simpleString(), self._folder.names(), set()
+        if base and replaced is not None:
+            if schema != base["schema"]:
+                raise InputError(f"the new rows do not have the columns and types of {self.path}")
+            data = f"{self.partition_by}=" if self.partition_by else "part-"
+            kept = {name for name in names if name.startswith(data)}.difference(replaced)
+            notes = base["notes"] | notes
+
+        version = uuid4().hex
+        staged = self.workspace / f"staged/{version}"
+        rows.write.parquet(str(staged), partitionBy=self.partition_by)
+        if not kept and all(name.startswith("_") for name in staged.names()):
+            # Without rows Spark writes no partition, but a reader by path still needs the columns.
+            rows.limit(0).write.parquet(str(staged), mode="append")
+        if self.version() != base.get("version"):
+            raise ConcurrentWriteError(f"{self.path} was changed by another job")
+        superseded = [name for name in names if name not in kept]
+        marker = {"version": version, "schema": schema, "notes": notes, "superseded": superseded}
+        (self.workspace / _PENDING).create_text(json.dumps(marker, default=str))
+        self._marker()
+
+    def _marker(self) -> dict[str, Any]:
+        """The current marker, after completing a change that is under way."""
+        pending, done = self.workspace / _PENDING, self._folder / _DONE
+        with _PUBLISHING:
+            if pending.exists():
+                change = json.loads(pending.read_text())
+                previous = self.workspace / f"previous/{change['version']}"
+                # Sorted, the old marker goes first, so no reader takes a mix for finished.
+                for name in sorted({*change["superseded"]}.difference(previous.names())):
+                    (self._folder / name).move_to(previous / name)
+                (self.workspace / f"staged/{change['version']}").merge_into(self._folder)
+                pending.move_to(done)
+            return json.loads(done.read_text()) if done.exists() else {}

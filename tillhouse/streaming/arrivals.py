@@ -1,11 +1,11 @@
 """Reading deliveries as a stream, and applying each to a stored table exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.errors import DataCheckError, InputError
+from tillhouse.errors import InputError
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.schemas import input_schema
 from tillhouse.sources.tables import StoredTable
@@ -27,17 +27,16 @@ def table_writer(
 ) -> DataStreamWriter:
     """Have ``update`` take each batch and its id. It must write the table once, noting that id.
 
-    After a crash Spark sends the last batch again. If the table shows that it was applied, it
-    is only run through, so that any state behind it is saved.
+    After a crash Spark sends the last batch again, which is skipped if the table shows that it was
+    applied. All state lies in stored tables, so no backlog has to fit in the executors' memory.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not has_batch(table, batch_id):
             update(batch, batch_id)
 
-    return rows.writeStream.outputMode("update").foreachBatch(apply)
+    progress = f"{table.workspace}/progress"
+    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
@@ -45,28 +44,18 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
     return table.notes().get("batch_id", -1) >= batch_id
 
 
-def run_streams(writers: Mapping[str, DataStreamWriter], every: str | None) -> None:
-    """Run streams, given by their output folders, where each also saves its progress.
+def run_streams(*writers: DataStreamWriter, every: str | None = None) -> None:
+    """Take what has arrived and end, or with ``every``, such as '5 minutes', keep running.
 
-    They take what has arrived and end, or with ``every``, such as '5 minutes', keep running.
-    If one fails, or loses rows to its watermark, all are stopped.
+    If one stream fails, all are stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running: list[StreamingQuery] = []
     try:
-        for folder, writer in writers.items():
-            progress = f"{folder}/_progress"
-            running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+        for writer in writers:
+            running.append(writer.trigger(**trigger).start())
         while running:
-            running = [query for query in running if not _has_ended(query)]
+            running = [one for one in running if not one.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
     finally:
         for query in running:
             query.stop()
-
-
-def _has_ended(query: StreamingQuery) -> bool:
-    ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        raise DataCheckError(f"{dropped} lines were delivered out of order and not counted")
-    return ended

@@ -1,53 +1,60 @@
 """The core table and the customer status of a run date, built up as deliveries arrive.
 
 Each delivery is joined as a batch of its own, where Spark can still split hot keys at run time.
+Both tables end on the day before the run date, so these streams take what has arrived and stop.
+Left running, they would pass over every later day's sales.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
-from tillhouse.functions.keys import is_member
+from tillhouse.functions.keys import CUSTOMER, is_member
 from tillhouse.operators import status
-from tillhouse.operators.transactions import delivered_core_rows
-from tillhouse.plans import datasets
+from tillhouse.plans.datasets import core_of, status_rules
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import arriving_lines, run_streams, table_writer
 
+_STATUS_BUCKETS = 64
+
 
 def stream_core_transactions(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, *, every: str | None = None
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
     """Clean and enrich each new delivery, and append it to a core table exactly once."""
     warehouse = Warehouse(spark, data_dir, config)
     table = warehouse.dated_table("live_core_transactions", partition_by="calendar_dt")
-    dimensions = datasets.dimensions(warehouse)
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        table.append(delivered_core_rows(lines, dimensions, config.core_window), batch_id=batch_id)
+        table.append(core_of(warehouse, lines), batch_id=batch_id)
 
-    run_streams({table.path: table_writer(table, _member_lines(warehouse), append)}, every)
+    run_streams(table_writer(table, _member_lines(warehouse), append))
     return table.read()
 
 
 def stream_customer_status(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, *, every: str | None = None
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
     """Keep each customer's first date, last purchase and flags current as deliveries arrive.
 
-    A line counts however late it comes, so the state never expires. It lives in the table
-    itself rather than in the executors' memory.
+    A line counts however late it comes, so the state never expires. It lives in the table itself,
+    in buckets of customers, and a delivery rewrites only the buckets in which it changes a date.
     """
-    warehouse = Warehouse(spark, data_dir, config)
-    table = warehouse.dated_table("live_customer_status")
-    dimensions, rules = datasets.dimensions(warehouse), datasets.status_rules(config)
+    warehouse, rules = Warehouse(spark, data_dir, config), status_rules(config)
+    table = warehouse.dated_table("live_customer_status", partition_by="bucket")
+    bucket = F.pmod(F.hash(CUSTOMER), _STATUS_BUCKETS).alias("bucket")
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        arrived = status.customer_dates(delivered_core_rows(lines, dimensions, config.core_window))
-        dates = status.merge_customer_dates(table.read_or_empty(like=arrived), arrived)
-        table.replace(status.with_flags(dates, rules), batch_id=batch_id)
-
-    run_streams({table.path: table_writer(table, _member_lines(warehouse), merge)}, every)
-    return table.read()
+        with (
+            cached(status.customer_dates(core_of(warehouse, lines))) as arrived,
+            cached(status.changed_customer_dates(table.read_or_empty(arrived), arrived)) as changed,
+        ):
+            rows = status.with_flags(changed, rules).select("*", bucket)
+            table.swap(changed.select(CUSTOMER, bucket), rows, batch_id=batch_id)
+
+    run_streams(table_writer(table, _member_lines(warehouse), merge))
+    return table.read().drop("bucket")
 
 
 def _member_lines(warehouse: Warehouse) -> DataFrame:

@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
+from tillhouse.functions.dates import distinct_days, on_days
 from tillhouse.functions.keys import STORE
 from tillhouse.functions.measures import is_return, total_amount, total_count
 from tillhouse.operators.stores import attach_store_number
-from tillhouse.session import partition_per_core
-from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import arriving_lines, run_streams, table_writer
+from tillhouse.streaming.arrivals import arriving_lines, has_batch, run_streams, table_writer
 
-# A day's totals are final once so many days have passed.
+# A line is on time if it is delivered within so many days of its sale.
 GRACE_DAYS = 14
 
 
@@ -21,22 +20,35 @@ def stream_store_daily_sales(
 ) -> DataFrame:
     """Keep each store's daily totals, counting resent lines once and setting very late ones aside.
 
-    Deliveries must come in the order of their ``load_dt``; the job fails on one that is too old.
+    The counted lines are stored by date, and a delivery is compared with those of its own dates
+    alone. Nothing is forgotten, so deliveries may come in any order.
     """
     warehouse = Warehouse(spark, data_dir, config)
-    table, aside = warehouse.table("store_daily_sales"), warehouse.folder("lines_set_aside")
+    totals = warehouse.table("store_daily_sales", partition_by="calendar_dt")
+    counted = warehouse.table("lines_counted", partition_by="calendar_dt")
     lines, store_versions = arriving_lines(warehouse), warehouse.input("store_versions")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        additions = _as_totals(attach_store_number(batch, store_versions))
-        totals = _summed(additions.unionByName(table.read_or_empty(like=additions)))
-        table.replace(totals, batch_id=batch_id)
-
-    late = lines.where(~_is_on_time()).writeStream.format("parquet").option("path", aside)
-    unseen = _first_sightings(lines.where(_is_on_time()))
-    with partition_per_core(spark):
-        run_streams({aside: late, table.path: table_writer(table, unseen, add)}, every)
-    return table.read()
+        touched = on_days(distinct_days(batch))
+        if not has_batch(counted, batch_id):
+            seen = counted.read_or_empty(like=batch).where(touched).select(*batch.columns)
+            unseen = batch.distinct().subtract(seen)
+            counted.append(unseen.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+        new = counted.read().where(touched & (F.col("batch_id") == batch_id))
+        additions = _as_totals(attach_store_number(new, store_versions))
+        before = totals.read_or_empty(like=additions).where(touched)
+        after = _summed(additions.unionByName(before))
+        totals.swap(before.select("calendar_dt"), after, batch_id=batch_id)
+
+    aside = warehouse.folder("lines_set_aside")
+    late = lines.where(~_is_on_time()).writeStream.format("parquet")
+    on_time = lines.where(_is_on_time()).drop("load_dt")
+    run_streams(
+        late.options(path=aside, checkpointLocation=f"{aside}/_progress"),
+        table_writer(totals, on_time, add),
+        every=every,
+    )
+    return totals.read()
 
 
 def _is_on_time() -> Column:
@@ -44,24 +56,6 @@ def _is_on_time() -> Column:
     return delay.isNotNull() & delay.between(0, GRACE_DAYS)
 
 
-def _first_sightings(on_time: DataFrame) -> DataFrame:
-    """Each distinct line once, in the batch that first brings it.
-
-    The watermark forgets a day once no line of it can be on time any more. Wrong till dates
-    cannot move it, since they are never on time. Grouping, unlike ``dropDuplicates``, merges a
-    line's copies before the shuffle.
-    """
-    identity = [name for name in LINE_COLUMNS if name != "load_dt"]
-    times = {"day": F.col("calendar_dt").cast("timestamp"), "batch_time": F.current_timestamp()}
-    return (
-        on_time.withColumns(times)
-        .withWatermark("day", f"{GRACE_DAYS + 1} days")
-        .groupBy("day", *identity)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        .where("is_first")
-    )
-
-
 def _as_totals(lines: DataFrame) -> DataFrame:
     return lines.select(
         STORE,

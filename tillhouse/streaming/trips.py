@@ -1,16 +1,21 @@
 """Shopping trips from the line stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
-from tillhouse.operators.trips import assemble_trips, pieces_around, receipt_pieces, trips_next_to
+from tillhouse.operators.trips import (
+    assemble_trips,
+    most_nights,
+    pieces_around,
+    receipt_pieces,
+    trips_next_to,
+)
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import arriving_lines, has_batch, run_streams, table_writer
 
 _NEEDED = ("customer_sk", "transaction_rk", "transaction_tm", "selling_retail_amt")
-_TRIP_SPAN = ("customer_sk", "trip_start", "trip_end", "trip_month")
+_TRIP_SPAN = ("customer_sk", "trip_start", "trip_end", "trip_dt")
 
 
 def stream_shopping_trips(
@@ -19,27 +24,25 @@ def stream_shopping_trips(
     """Merge each customer's receipts into trips as they arrive, so a split payment is one visit.
 
     A line counts however late it comes, which rules out session windows with a watermark. The
-    receipts' pieces are stored instead, and a delivery redoes only the trips beside its lines.
+    receipts' pieces are stored instead, by day like the trips, and a delivery reads and redoes
+    only the days of the trips beside its lines.
     """
     warehouse = Warehouse(spark, data_dir, config)
-    trips = warehouse.table("shopping_trips", partition_by="trip_month")
-    pieces = warehouse.table("shopping_trip_pieces")
+    trips = warehouse.table("shopping_trips", partition_by="trip_dt")
+    pieces = warehouse.table("shopping_trip_pieces", partition_by="day")
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        if not has_batch(pieces, batch_id):
-            marked = receipt_pieces(lines).withColumn("batch_id", F.lit(batch_id))
-            pieces.append(marked, batch_id=batch_id)
-        stored = pieces.read()
-        arrived = stored.where(F.col("batch_id") == batch_id)
-        if not trips.exists():
-            trips.replace(assemble_trips(arrived), arrange=False, batch_id=batch_id)
-            return
-        with (
-            cached(trips_next_to(trips.read().select(*_TRIP_SPAN), arrived)) as reopened,
-            cached(pieces_around(stored, reopened, arrived)) as involved,
-        ):
-            trips.swap(reopened, assemble_trips(involved), batch_id=batch_id)
-
-    writer = table_writer(trips, arriving_lines(warehouse).select(*_NEEDED), merge)
-    run_streams({trips.path: writer}, every)
-    return trips.read().drop("trip_month")
+        with cached(receipt_pieces(lines)) as arrived:
+            if not has_batch(pieces, batch_id):
+                pieces.append(arrived, batch_id=batch_id)
+            known = trips.read_or_empty(like=assemble_trips(arrived)).select(*_TRIP_SPAN)
+            nights = trips.notes().get("nights", 0)
+            with (
+                cached(trips_next_to(known, arrived, nights)) as reopened,
+                cached(assemble_trips(pieces_around(pieces.read(), reopened, arrived))) as redone,
+            ):
+                nights = max(nights, most_nights(redone))
+                trips.swap(reopened, redone, batch_id=batch_id, nights=nights)
+
+    run_streams(table_writer(trips, arriving_lines(warehouse).select(*_NEEDED), merge), every=every)
+    return trips.read().drop("trip_dt")
