@@ -49,7 +49,8 @@ def test_every_byte_counts_and_is_labelled(spark, model):
 
     spans, none = (row.lang_spans for row in language.language_spans(docs, model).collect())
     assert none == [] and sum(span.length for span in spans) == len((opening + rest).encode())
-    assert sum(s.length for s in spans if s.lang == "north") == pytest.approx(len(opening), rel=0.02)
+    north = sum(span.length for span in spans if span.lang == "north")
+    assert north == pytest.approx(len(opening), rel=0.02)
 
 
 def test_odd_rows_each_get_a_prediction(spark, model, odd_rows):

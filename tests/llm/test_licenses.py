@@ -53,5 +53,6 @@ def test_odd_rows_are_each_scanned(spark, odd_rows):
     rows = [*odd_rows, (None, notice), (906, notice), (906, notice)]
     docs = with_clashes(documents(spark, rows), "words", "labels", "tokens")
     expected = [(row[0], len(tokens(row[1])), "apache-2.0" * (row[1] == notice)) for row in rows]
-    assert rows_of(licenses.scan_licenses(docs), "doc_id", "n_words", "labels") == in_order(expected)
+    found = licenses.scan_licenses(docs)
+    assert rows_of(found, "doc_id", "n_words", "labels") == in_order(expected)
     assert licenses.scan_licenses(documents(spark, [])).isEmpty()

@@ -45,7 +45,7 @@ def test_sources_meet_their_water_filled_targets(spark, odd_rows):
 
     repeated = mixing.mix_documents(docs, plan)
     assert repeated.columns == docs.columns
-    expected = Counter(r.text for found in by_source.values() for r in found for _ in range(r.copies))
+    expected = Counter(r.text for own in by_source.values() for r in own for _ in range(r.copies))
     assert Counter(row.text for row in repeated.collect()) == expected
 
 
@@ -69,4 +69,5 @@ def test_an_unreachable_budget_stops_at_the_caps(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
-    assert mixing.mix_documents(docs, mixing.plan_mix(docs, mixing.repeating_weights([1]))).isEmpty()
+    plan = mixing.plan_mix(docs, mixing.repeating_weights([1]))
+    assert mixing.mix_documents(docs, plan).isEmpty()

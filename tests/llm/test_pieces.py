@@ -29,7 +29,8 @@ def encode(model, texts, dropout):
 @settings(deadline=None, database=None)
 @given(TEXTS)
 def test_without_dropout_the_ids_are_the_librarys(model, library, texts):
-    texts = [text.replace("▁", "") for text in texts] + [" " * 99 + "the" * 70, prose(1, 50, "east")]
+    texts = [text.replace("▁", "") for text in texts]
+    texts += [" " * 99 + "the" * 70, prose(1, 50, "east")]
     assert encode(model, texts, 0).to_pylist() == library.encode(texts, num_threads=1)
 
 

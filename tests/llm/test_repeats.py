@@ -62,7 +62,8 @@ def test_the_scan_finds_exactly_the_maximal_repeats(strings):
         for text, found in places.items()
         if varies(found, 0) and varies(found, len(text) + 1)
     ]
-    lengths, rows, offsets = maximal_repeats(utf8(pa.array(strings)), np.zeros(len(strings), bool), 3)
+    once = np.zeros(len(strings), bool)
+    lengths, rows, offsets = maximal_repeats(utf8(pa.array(strings)), once, 3)
     members = list(zip(rows.values.tolist(), offsets.tolist()))
     groups = (sorted(members[a:b]) for a, b in zip(rows.offsets, rows.offsets[1:]))
     assert sorted(zip(lengths.tolist(), groups)) == sorted(expected)
@@ -78,7 +79,8 @@ def test_fragments_cover_each_window_once_under_a_consistent_anchor(width):
         for at in range(start, start + length - width + 1):
             assert anchors.setdefault(data.values[at : at + width].tobytes(), anchor) == anchor
             covered.append((row, at - data.offsets[row]))
-    assert covered == [(r, at) for r, size in enumerate(data.sizes) for at in range(size - width + 1)]
+    windows = data.sizes - width + 1
+    assert covered == [(row, at) for row, count in enumerate(windows) for at in range(count)]
 
 
 @pytest.mark.parametrize("bucket_size", [10_000, 2])
@@ -109,7 +111,8 @@ def test_a_group_lists_all_occurrences_of_its_string(spark):
 
 def test_stripping_keeps_characters_whole_and_drops_emptied_documents(spark):
     passage = prose("shared", 20)
-    rows = [(1, f"ä{passage}é"), (2, f"one Ĥ{passage}è two"), (3, f" {passage}\n"), (4, None), (5, "")]
+    rows = [(1, f"ä{passage}é"), (2, f"one Ĥ{passage}è two"), (3, f" {passage}\n")]
+    rows += [(4, None), (5, "")]
     docs = with_clashes(documents(spark, rows), "rest", "removed_spans")
     stripped = repeats.strip_repeats(docs)
     assert stripped.columns == docs.columns
@@ -123,8 +126,9 @@ def test_an_empty_table_has_no_repeats(spark):
 def test_the_sample_corpus_equals_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = read_table(spark, folder, "documents").collect()
+    sizes = [len(row.text.encode()) for row in rows]
     expected = [
-        (doc_id, len(row.text.encode()), sum(n for _, n in spans), len(spans), sha256(kept).hexdigest())
-        for row, (doc_id, spans, kept) in zip(rows, brute_force(rows))
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for size, (doc_id, spans, kept) in zip(sizes, brute_force(rows))
     ]
     assert rows_of(queries.repeat_removal(spark, folder)) == in_order(expected)

@@ -26,7 +26,8 @@ def fine_counter(counter):
 
 @pytest.fixture(scope="module")
 def count(counter):
-    whole = tiktoken.Encoding("", pat_str=PRE_TOKEN, mergeable_ranks=counter.ranks, special_tokens={})
+    ranks = counter.ranks
+    whole = tiktoken.Encoding("whole", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: len(whole.encode_ordinary(text or ""))
 
 

@@ -18,7 +18,8 @@ SLURS = ["zorgle", "blimzak", "quorf"]
 
 def features(*texts):
     empty = toxicity.Lexicon(np.zeros(0, np.uint64), np.zeros(0))
-    return [dict(zip(toxicity.FEATURES, row)) for row in toxicity.text_features(pa.array(texts), empty)]
+    table = toxicity.text_features(pa.array(texts), empty)
+    return [dict(zip(toxicity.FEATURES, row)) for row in table]
 
 
 def test_features_see_through_disguises_and_keep_texts_apart():

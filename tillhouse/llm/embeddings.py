@@ -89,7 +89,8 @@ class Forest:
             splits = level < depths[rows]
             both = splits & (np.abs(heights) < margin) & (forks < self.max_forks)
             paths = np.arange(len(rows)).repeat(1 + both)
-            children = ranges(np.where(splits, 2 * nodes + ((heights > 0) & ~both), nodes), 1 + both)
+            first_child = np.where(splits, 2 * nodes + ((heights > 0) & ~both), nodes)
+            children = ranges(first_child, 1 + both)
             rows, trees, nodes, forks = rows[paths], trees[paths], children, (forks + both)[paths]
         return rows, trees << _TREE_SHIFT | nodes
 
@@ -139,7 +140,8 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
 
 def _links(distinct: DataFrame, forest: Forest) -> DataFrame:
     placed = lookup(distinct, _spaces(distinct, forest), "space", "inner")
-    routed = with_computed(placed, forest.route, ["vector", "center", "depth"], "leaves array<long>")
+    inputs = ["vector", "center", "depth"]
+    routed = with_computed(placed, forest.route, inputs, "leaves array<long>")
     members = stored(routed.drop("norm", "center", "depth")).withColumn("leaf", F.explode("leaves"))
     sizes = members.groupBy("space", "leaf").count().where(F.col("count") > forest.tile_size)
     blocks = F.coalesce(F.ceil(F.col("count") / forest.tile_size), F.lit(1))

@@ -155,7 +155,8 @@ def _places(phrase: str, label: str) -> Column:
         F.sequence(F.lit(0), F.size("words") - 1),
         lambda start: F.slice("words", start + 1, len(wanted)) == _word_array(wanted),
     )
-    labelled = F.transform(starts, lambda at: F.struct(at.alias("word"), F.lit(label).alias("label")))
+    named = F.lit(label).alias("label")
+    labelled = F.transform(starts, lambda start: F.struct(start.alias("word"), named))
     return F.when(F.array_contains("words", wanted[0]), labelled)
 
 

@@ -37,7 +37,7 @@ _COUNTS_PER_TASK = 2**21
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``arrays`` is a stored table of ``part``, ``hashes`` and ``weights``, in the order of hashes."""
+    """``arrays`` is a stored table of ``part``, ``hashes`` and ``weights``, sorted by hash."""
 
     order: int
     arrays: DataFrame
@@ -45,7 +45,7 @@ class NgramModel:
 
 
 def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
-    """Count all of every ``text`` under its ``lang``; null is an empty text, or one more language."""
+    """Count all of every ``text`` under its ``lang``; null is an empty text, or a language."""
     if not 1 <= order <= 7:
         raise ValueError("order must be from 1 to 7")
     texts, schema = docs.select("text", _language()), "language long, gram long, count long"
@@ -85,8 +85,8 @@ def log_probabilities(docs: DataFrame, model: NgramModel, parts_per_pass: int =
     passes = []
     for first in range(0, model.parts, parts_per_pass):
         table = model.arrays.where(F.col("part").between(first, first + parts_per_pass - 1))
-        table = table.toArrow().sort_by("part")
-        shard = [table[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "weights")]
+        arrays = table.toArrow().sort_by("part").drop_columns("part").columns
+        shard = [column.combine_chunks().flatten().to_numpy() for column in arrays]
         shared = docs.sparkSession.sparkContext.broadcast(shard)
         add_up = partial(_sum_weights, order=model.order, shard=shared)
         summed = with_computed(keyed, add_up, ["text", "language"], "n_predicted long, total long")

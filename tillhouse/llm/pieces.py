@@ -108,9 +108,9 @@ class PieceModel:
         """The text of each array of ids."""
         data = utf8(self.surfaces.take(token_ids.flatten()))
         edges = data.offsets[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())]
-        joined = data.values.tobytes()
-        texts = [joined[a:b].removeprefix(b" ").decode(errors="replace") for a, b in pairwise(edges)]
-        return [[text if given else None for text, given in zip(texts, token_ids.is_valid().tolist())]]
+        parts = (data.values[start:end].tobytes() for start, end in pairwise(edges))
+        texts = [part.removeprefix(b" ").decode(errors="replace") for part in parts]
+        return [pa.array(texts, pa.string(), mask=np.asarray(token_ids.is_null()))]
 
 
 class _Segmentation:
@@ -207,8 +207,8 @@ def encode_pieces(
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
-    inputs = ["text", F.xxhash64(F.lit(seed), "doc_id")]
-    return with_computed(docs, partial(model.encode, dropout=dropout), inputs, "token_ids array<int>")
+    encode, key = partial(model.encode, dropout=dropout), F.xxhash64(F.lit(seed), "doc_id")
+    return with_computed(docs, encode, ["text", key], "token_ids array<int>")
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

@@ -52,8 +52,8 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, by a model that never saw the held-out fifth."""
     held_out = _in_fold(0, of=5)
-    docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

@@ -55,7 +55,8 @@ def anchored_fragments(texts: Ragged, width: int) -> Fragments:
     run_counts = np.searchsorted(changes, last_window, "right") - first_run
     runs = ranges(first_run, run_counts)
     begins = np.maximum(changes[runs], first_window.repeat(run_counts))
-    ends = np.append(changes, len(texts.values))[runs + 1].clip(max=last_window.repeat(run_counts) + 1)
+    run_ends = np.append(changes[1:], len(texts.values))
+    ends = np.minimum(run_ends[runs], last_window.repeat(run_counts) + 1)
 
     # Only periodic text keeps an anchor longer than one substring stays in the window.
     reach = width - gram + 1

@@ -215,7 +215,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _term_counts(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most telling terms, their texts by (term, fold, label), and all terms' by (fold, label)."""
+    """The most telling terms, their counts of texts by fold and label, and the sums for all."""
     cell = (2 * F.col("fold") + F.col("toxic")).alias("cell")
     postings = map_batches(examples.select("text", cell), _postings, "term long, cell int", 2**20)
     cells = [f"cell_{number}" for number in range(2 * _FOLDS)]
@@ -226,7 +226,8 @@ def _term_counts(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
     clean, toxic = (sum(map(F.col, cells[label::2]), F.lit(0)) for label in (0, 1))
     expected = (clean + toxic) * float(totals[1::2].sum() / max(totals.sum(), 1))
     excess = (toxic - expected) / F.sqrt(expected + 1)
-    table = counted.where((toxic > 1) & (excess > 0)).orderBy(-excess, "term").limit(limit).toArrow()
+    telling = counted.where((toxic > 1) & (excess > 0)).orderBy(-excess, "term")
+    table = telling.limit(limit).toArrow()
     terms = table["term"].to_numpy().view(np.uint64)
     counts = np.stack([table[name].to_numpy() for name in cells], axis=1)
     order = np.argsort(terms)
