@@ -46,7 +46,7 @@ from tillhouse.operators.joins import lookup
 
 _TEXT_PER_SHARD = 2**24
 _TEXT_PER_BLOCK = 2**22
-_REPEATS = "array<struct<group_id: long, offset: int, length: int, first_doc_id: long>>"
+_SPAN = "offset: int, length: int, first_doc_id: long"
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 50, bucket_size: int = 10_000) -> DataFrame:
@@ -57,7 +57,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 50, bucket_size: int = 10_0
     A bucket with over ``bucket_size`` distinct fragments is split, into groups of the least length.
     Null texts and rows without an id take no part, and identical rows count once.
     """
-    found = _occurrences(docs, min_length, bucket_size).select("*", F.inline("repeats"))
+    found = _occurrences(docs, min_length, bucket_size, fold=False).select("*", F.inline("repeats"))
     start = (F.col("start") + F.col("offset")).alias("start")
     return found.select("group_id", "first_doc_id", "doc_id", start, "length").distinct()
 
@@ -80,7 +80,7 @@ def remove_repeats(
     """
     earlier = F.filter("repeats", lambda repeat: repeat.first_doc_id < F.col("doc_id"))
     spans = (
-        _occurrences(docs, min_length, bucket_size)
+        _occurrences(docs, min_length, bucket_size, fold=True)
         .select("doc_id", "variant", "start", F.inline(earlier))
         .select("doc_id", "variant", _packed_span().alias("span"))
         .groupBy("doc_id", "variant")
@@ -115,8 +115,12 @@ def _packed_span() -> Column:
     return F.shiftleft(start, 32) + F.col("length")
 
 
-def _occurrences(docs: DataFrame, width: int, bucket_size: int) -> DataFrame:
-    """Each place of a fragment that holds repeats, with those ``repeats``."""
+def _occurrences(docs: DataFrame, width: int, bucket_size: int, fold: bool) -> DataFrame:
+    """Each place of a fragment that holds repeats, with those ``repeats``.
+
+    With ``fold``, a fragment's many nested groups are folded into the few spans that tell which
+    document has each of its windows first, which is all that removal needs.
+    """
     if width < 8:
         raise ValueError("min_length must be at least 8")
     texts = docs.select("text", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL")
@@ -136,12 +140,13 @@ def _occurrences(docs: DataFrame, width: int, bucket_size: int) -> DataFrame:
     )
 
     digest = F.xxhash64("bytes").alias("digest")
+    fields = _SPAN if fold else f"{_SPAN}, group_id: long"
     repeats = map_partitions(
         distinct.repartition("bucket")
         .sortWithinPartitions("bucket")
         .select("bytes", "bucket", "first_doc_id", "last_doc_id", digest),
-        lambda parts: (_scan(*part, width=width) for part in _whole_buckets(parts)),
-        f"bucket int, digest long, repeats {_REPEATS}",
+        lambda parts: (_scan(*part, width=width, fold=fold) for part in _whole_buckets(parts)),
+        f"bucket int, digest long, repeats array<struct<{fields}>>",
     )
     places = _split(fragments, crowded, width).select("*", digest)
     return lookup(places, stored(repeats), ["bucket", "digest"], "inner")
@@ -246,24 +251,47 @@ def _scan(
     last_ids: pa.Array,
     digests: pa.Array,
     width: int,
+    fold: bool,
 ) -> Columns:
     """List, for each fragment, the repeats in it that reach more than one document."""
     data, first, last = utf8(fragments), first_ids.to_numpy(), last_ids.to_numpy()
     lengths, members, offsets = maximal_repeats(data, first < last, width)
     rows, heads, groups = members.values, members.offsets[:-1], members.owners()
     earliest = np.minimum.reduceat(first[rows], heads)
-    across = earliest < np.maximum.reduceat(last[rows], heads)
-    ids = span_hashes(data.values, data.offsets[rows[heads]] + offsets[heads], lengths)
-
-    order = np.flatnonzero(across[groups])
-    order = order[np.argsort(rows[order], stable=True)]
-    groups, edges = groups[order], run_offsets(rows[order])
-    listed = pa.StructArray.from_arrays(
-        [ids.view(np.int64)[groups], offsets[order], lengths[groups], earliest[groups]],
-        ["group_id", "offset", "length", "first_doc_id"],
-    )
-    holders = rows[order[edges[:-1]]]
-    return buckets.take(holders), digests.take(holders), Ragged(listed, edges).to_arrow()
+    across = np.flatnonzero((earliest < np.maximum.reduceat(last[rows], heads))[groups])
+    found = [rows[across], offsets[across], lengths[groups[across]], earliest[groups[across]]]
+    if fold:
+        found = _folded(*found, windows=data.sizes - width + 1, last_ids=last, width=width)
+    else:
+        ids = span_hashes(data.values, data.offsets[rows[heads]] + offsets[heads], lengths)
+        order = np.argsort(found[0], stable=True)
+        found = [column[order] for column in (*found, ids.view(np.int64)[groups[across]])]
+
+    rows, *fields = found
+    names = ["offset", "length", "first_doc_id", "group_id"][: len(fields)]
+    listed = Ragged(pa.StructArray.from_arrays(fields, names), run_offsets(rows))
+    holders = rows[listed.offsets[:-1]]
+    return buckets.take(holders), digests.take(holders), listed.to_arrow()
+
+
+def _folded(
+    rows: np.ndarray,
+    offsets: np.ndarray,
+    lengths: np.ndarray,
+    first_ids: np.ndarray,
+    windows: np.ndarray,
+    last_ids: np.ndarray,
+    width: int,
+) -> list[np.ndarray]:
+    """Each fragment's runs of windows with the same first document, unless that is its last."""
+    starts, covered = offsets_of(windows), lengths - width + 1
+    least = Ragged(last_ids.repeat(windows), starts)
+    np.minimum.at(least.values, ranges(starts[rows] + offsets, covered), first_ids.repeat(covered))
+    owners = least.owners()
+    edges = run_offsets(least.values, owners)
+    rows, first_ids = owners[edges[:-1]], least.values[edges[:-1]]
+    runs = rows, edges[:-1] - starts[rows], np.diff(edges) + width - 1, first_ids
+    return [column[first_ids < last_ids[rows]] for column in runs]
 
 
 def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> Columns:
