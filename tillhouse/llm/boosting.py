@@ -5,8 +5,8 @@ from typing import NamedTuple
 import numpy as np
 
 _BINS = 64
-_RIDGE = 1.0
-_LEAST_WEIGHT = 0.25
+_RIDGE = 5.0
+_LEAST_WEIGHT = 0.5
 
 
 class BoostedTrees(NamedTuple):

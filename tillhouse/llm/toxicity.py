@@ -1,6 +1,6 @@
 """Toxicity scores, from gradient-boosted trees over dense features, with isotonic calibration.
 
-The features are densities of three lexicons (a built-in list of insults, and words and stems that
+The features are densities of lexicons (a built-in list of insults, and words and stems that
 are learned from the labels), how near their hits stand to a second-person word, and the rates of
 capitals, punctuation and obfuscation. Words are matched after their disguise is undone.
 
@@ -44,7 +44,7 @@ SECOND_PERSON = """
 _SIGNS, _LETTERS_MEANT = b"013457@$!*", b"oieastasiu"
 
 _FOLDS = 5
-_STEM_BYTES = 6
+_STEM_BYTES = (5, 7)
 _NEAR_WORDS = 4
 _PEAK_WORDS = 100
 
@@ -117,7 +117,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 FEATURES = (
     "insult_density",
     "word_density",
-    "stem_density",
+    "short_stem_density",
+    "long_stem_density",
+    "evidence_density",
     "hit_density",
     "peak_hits",
     "distinct_hits",
@@ -135,8 +137,8 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """A row of ``FEATURES`` for each text."""
     words, stems, disguises = _terms(texts)
     insults, second_person = (np.isin(words.values, listed) for listed in _LISTED)
-    word_weights = lexicon.weigh(words.values)
-    hit = insults | (word_weights > 0)
+    weights = [insults, *map(lexicon.weigh, (words.values, *stems))]
+    hit = insults | (weights[1] > 0)
 
     # Texts are set apart on one axis, so that no distance reaches from one into the next.
     owners = words.owners()
@@ -149,10 +151,10 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
 
     raw = utf8(texts)
     length, size = words.sizes + 10, raw.sizes + 10
+    densities = [words.sums(weight) / length for weight in weights]
     columns = (
-        words.sums(insults) / length,
-        words.sums(word_weights) / length,
-        words.sums(lexicon.weigh(stems)) / length,
+        *densities,
+        sum(densities),
         words.sums(hit) / length,
         peaks,
         np.bincount(owners[hit][firsts], minlength=count),
@@ -167,7 +169,7 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
+def _terms(texts: pa.Array) -> tuple[Ragged, list[np.ndarray], np.ndarray]:
     """Each text's plain words, their stems, and the number of disguised or stretched letters."""
     text = utf8(pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", " "))
     data = text.values.copy()
@@ -189,7 +191,10 @@ def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
 
     starts, lengths = word_spans(plain, _IS_LETTER)
     words = span_hashes(plain.values, starts.values, lengths)
-    stems = ~span_hashes(plain.values, starts.values, lengths.clip(max=_STEM_BYTES))
+    stems = [
+        span_hashes(plain.values, starts.values, lengths.clip(max=size)) + size
+        for size in _STEM_BYTES
+    ]
     disguises = np.diff(np.searchsorted(signs, text.offsets) + shrinkage)
     return Ragged(words, starts.offsets), stems, disguises
 
@@ -237,7 +242,7 @@ def _term_counts(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
 def _postings(texts: pa.Array, cells: pa.Array) -> Columns:
     """Each text's distinct words and stems."""
     words, stems, _ = _terms(texts)
-    terms, owners = np.concatenate([words.values, stems]), np.tile(words.owners(), 2)
+    terms, owners = np.concatenate([words.values, *stems]), np.tile(words.owners(), 1 + len(stems))
     order = np.argsort(terms + mix(owners))
     order = order[run_offsets(terms[order], owners[order])[:-1]]
     return terms[order].view(np.int64), cells.take(owners[order])
@@ -249,7 +254,7 @@ def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexic
     The lower Wilson bound of a term's toxic share gives its odds, and the weight is the logarithm
     of how far they exceed those of all terms.
     """
-    seen, z = counts.sum(1).clip(min=1), 2.5
+    seen, z = counts.sum(1).clip(min=1), 2.0
     share = counts[:, 1] / seen
     doubt = z * np.sqrt(share * (1 - share) * seen + z**2 / 4)
     least = (counts[:, 1] + z**2 / 2 - doubt) / (seen + z**2)
