@@ -111,3 +111,9 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan
 def test_tuning_leaves_a_sessions_own_choices_alone(spark, set_conf):
     set_conf({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     assert tuned(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
+def test_a_session_that_cannot_split_hot_keys_gets_a_warning(spark, set_conf):
+    set_conf({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    with pytest.warns(UserWarning, match="skewJoin.enabled is off"):
+        tuned(spark)

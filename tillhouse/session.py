@@ -1,5 +1,6 @@
 """The Spark session and the settings that the jobs are designed for."""
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -34,6 +35,9 @@ def tuned(spark: SparkSession) -> SparkSession:
     for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    for name in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if spark.conf.get(name) != "true":
+            warnings.warn(f"{name} is off, so each hot join key will land in one task")
     return spark
 
 
