@@ -38,7 +38,7 @@ def test_without_dropout_the_ids_are_the_librarys(model, library, texts):
 @given(TEXTS, st.sampled_from([0.1, 0.6, 1]))
 def test_every_segmentation_decodes_to_its_text(model, library, texts, dropout):
     ids = encode(model, texts, dropout)
-    assert model.decode(ids)[0] == texts == [*map(library.decode, ids.to_pylist())]
+    assert model.decode(ids)[0].to_pylist() == texts == [*map(library.decode, ids.to_pylist())]
 
 
 def test_short_and_long_units_skip_the_same_merges(model, monkeypatch):
