@@ -57,11 +57,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("leader"))
         .where(F.col("node") != F.col("leader"))
     )
-    while True:
-        step = materialized(_small_star(_large_star(edges)))
-        edges = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return edges
+    while not _are_stars(edges):
+        edges = materialized(_small_star(_large_star(edges)))
+    return edges
 
 
 def article_roots(product_master: DataFrame, price_family: DataFrame) -> DataFrame:
@@ -87,11 +85,18 @@ def article_roots(product_master: DataFrame, price_family: DataFrame) -> DataFra
     return lookup(rooted, families, "root_article").select(*rooted.columns, "family_size")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that has a leader has a second one, or leads another node."""
+    ends = edges.select(F.posexplode(F.array("node", "leader")).alias("side", "end"))
+    degrees = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("degree"))
+    return not degrees.where("side = 0 AND degree > 1").count()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's smaller end on to that end's own smallest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("leader")).toDF("leader", "lowest")
     return lookup(edges, lowest, "leader").select(
-        "node", F.coalesce("lowest", "leader").alias("leader"), F.isnotnull("lowest").alias("moved")
+        "node", F.coalesce("lowest", "leader").alias("leader")
     )
 
 
@@ -100,12 +105,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("leader").alias("lowest"))
     displaced = F.col("leader") != F.col("lowest")
     node = F.when(displaced, F.col("leader")).otherwise(F.col("node"))
-    return (
-        lookup(edges, lowest, "node", "inner")
-        .groupBy(node.alias("tied"), "lowest")
-        .agg(F.bool_or(F.col("moved") | displaced))
-        .toDF("node", "leader", "moved")
-    )
+    tied = lookup(edges, lowest, "node", "inner").select(node, "lowest")
+    return tied.toDF("node", "leader").distinct()
 
 
 def _follow(pointers: DataFrame) -> DataFrame:
