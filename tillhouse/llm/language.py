@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 
 _WINDOW = 64
 _EXCERPT_BYTES = 512
+# Each language is sampled in so many strata by hash, so that no task gathers a common one.
+_STRATA = 128
 _WINDOWS_PER_UPDATE = 48
 _WINDOWS_PER_PASS = 384
 
@@ -70,7 +72,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     *,
-    per_language: int = 1000,
+    per_language: int = 1024,
     max_examples: int = 50_000,
     units: int = 16,
     steps: int = 300,
@@ -78,20 +80,23 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, skipping rows without a language or without a letter.
 
-    The sample is one 512-byte excerpt from each of at most ``per_language`` distinct texts of a
-    language, and ``max_examples`` in all. Texts and excerpts are chosen by a hash of the text, so
-    neither row order nor repeated rows change the model. Without examples it knows no language.
+    The sample is one 512-byte excerpt from each of at most ``per_language`` texts of a language,
+    rounded up to a multiple of 128, and ``max_examples`` in all. Texts and excerpts are chosen by
+    a hash of the text, whatever the order of rows, and equal excerpts count once. Without
+    examples the model knows no language.
     Raise ``units`` and ``steps`` for more than about ten languages.
     """
     data = F.col("text").cast("binary")
     draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(draw, F.greatest(F.length(data) - _EXCERPT_BYTES + 1, F.lit(1))).cast("int")
     excerpts = docs.where(F.isnotnull("lang") & _has_letter()).select(
-        "lang", draw.alias("draw"), F.substring(data, start + 1, _EXCERPT_BYTES).alias("excerpt")
+        F.struct("lang", F.pmod(draw, _STRATA)).alias("stratum"),
+        draw.alias("draw"),
+        F.substring(data, start + 1, _EXCERPT_BYTES).alias("excerpt"),
     )
-    ranked = first_per_group(excerpts.distinct(), "lang", ["draw"], per_language, "rank")
-    sample = ranked.orderBy("rank", "lang").limit(max_examples).select("lang", "excerpt").collect()
-    sample.sort()
+    ranked = first_per_group(excerpts, "stratum", ["draw"], -(-per_language // _STRATA), "rank")
+    chosen = ranked.orderBy("rank", "draw", "stratum").limit(max_examples)
+    sample = sorted(set(chosen.select("stratum.lang", "excerpt").collect()))
 
     languages, counts = np.unique([row.lang for row in sample], return_counts=True)
     random = np.random.default_rng(seed)
