@@ -1,8 +1,9 @@
 """The Spark session and the settings that the jobs are designed for."""
 
 import warnings
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -41,6 +42,18 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use other values for settings that change speed but no result."""
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            # Work that runs beside another such block leaves the undoing to that one.
+            if (before := spark.conf.get(name)) != value:
+                undo.callback(spark.conf.set, name, before)
+                spark.conf.set(name, value)
+        yield
+
+
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark work at the same time, under the caller's job group and pool."""
     with ThreadPoolExecutor() as pool:

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import ConcurrentWriteError, InputError
+from tillhouse.session import overridden
 from tillhouse.sources.filesystem import Location
 
 _DONE, _PENDING = "_done.json", "pending.json"
 _PUBLISHING = RLock()
+# Each partition costs a file however few its rows, so even a small write is spread over the cores.
+_SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
 
 class StoredTable:
@@ -95,7 +98,8 @@ class StoredTable:
 
         version = uuid4().hex
         staged = self.workspace / f"staged/{version}"
-        rows.write.parquet(str(staged), partitionBy=self.partition_by)
+        with overridden(rows.sparkSession, _SPREAD_OUT if self.partition_by else {}):
+            rows.write.parquet(str(staged), partitionBy=self.partition_by)
         if not kept and all(name.startswith("_") for name in staged.names()):
             # Without rows Spark writes no partition, but a reader by path still needs the columns.
             rows.limit(0).write.parquet(str(staged), mode="append")
