@@ -43,7 +43,7 @@ def families():
 
 @pytest.mark.parametrize("banding", [minhash.Banding(), minhash.Banding(hashes_per_half=1)])
 def test_groups_equal_brute_force(spark, odd_rows, banding, monkeypatch):
-    monkeypatch.setattr(minhash, "_MEMBERS_PER_TASK", 10)
+    monkeypatch.setattr(minhash, "_TILE_SHINGLES", 5000)
     rows = [*families(), *odd_rows, (910, ""), (None, prose(0, 110)), (911, prose("other", 30))]
     rows += [(920, "Two Words"), (921, "two\twords "), (922, "two words É"), (923, "two words é")]
     rows += [(930, prose("edge", 44)), (931, prose("edge", 34)), (932, prose("edge", 26))]

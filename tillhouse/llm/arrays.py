@@ -110,3 +110,14 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return np.full(len(wanted), -1)
     at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
     return np.where(keys[at] == wanted, at, -1)
+
+
+def least_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id in each row's component of a symmetric link matrix."""
+    least, unseen = ids.copy(), linked.any(1)
+    for root in np.argsort(ids):
+        frontier = [root] if unseen[root] else []
+        while len(frontier):
+            least[frontier], unseen[frontier] = ids[root], False
+            frontier = np.flatnonzero(linked[frontier].any(0) & unseen)
+    return least

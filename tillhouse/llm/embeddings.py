@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, mix, ranges, run_offsets
+from tillhouse.llm.arrays import Ragged, least_reachable, mix, ranges, run_offsets
 from tillhouse.llm.frames import Columns, map_groups, stored, with_computed
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
@@ -71,7 +71,7 @@ class Forest:
         linked &= ~_met_before(Ragged.from_arrow(tile["leaves"]), leaf)
         ids, new = tile["vec_id"].to_numpy(), np.flatnonzero(linked.any(1))
         counts = linked[new] @ tile["copies"].to_numpy()
-        return tile["content"].take(new), ids[new], _least_reachable(linked, ids)[new], counts
+        return tile["content"].take(new), ids[new], least_reachable(linked, ids)[new], counts
 
     @cached_property
     def _noise(self) -> np.ndarray:
@@ -188,14 +188,3 @@ def _met_before(leaves: Ragged, leaf: int) -> np.ndarray:
     visits = np.zeros((len(leaves.sizes), shared.sum() + 1), np.float32)
     visits[leaves.owners()[earlier], columns] = 1
     return visits[:, 1:] @ visits[:, 1:].T > 0
-
-
-def _least_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id in each row's component of a symmetric link matrix."""
-    least, unseen = ids.copy(), linked.any(1)
-    for root in np.argsort(ids):
-        frontier = [root] if unseen[root] else []
-        while len(frontier):
-            least[frontier], unseen[frontier] = ids[root], False
-            frontier = np.flatnonzero(linked[frontier].any(0) & unseen)
-    return least

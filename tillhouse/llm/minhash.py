@@ -7,24 +7,35 @@ Frameworks", 2019). A pair at similarity 0.75 shares a bucket with probability 0
 
 No bucket is expanded into its pairs. Equal sets enter once, and each member of a bucket is checked
 against the bucket's first. Only where a bucket then still holds several groups are their members
-checked against one another, after an exact bound has ruled out those that cannot link.
+checked against one another, in tiles that return one edge a document at most, and after an exact
+bound has ruled out those that cannot link.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, mix, run_offsets, utf8
-from tillhouse.llm.frames import Columns, columns_except, stored, with_computed
+from tillhouse.llm.arrays import Ragged, least_reachable, mix, run_offsets, utf8
+from tillhouse.llm.frames import (
+    Columns,
+    columns_except,
+    map_groups,
+    stored,
+    with_computed,
+)
 from tillhouse.llm.words import ascii_lower, window_hashes, word_hashes
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 
-_MEMBERS_PER_TASK = 2000
+# A side of a tile holds about so many shingles, and never much over a thousand sets.
+_TILE_SHINGLES = 500_000
+_LEAST_WEIGHT = 500
+_MATRIX_CELLS = 2**23
 
 
 @dataclass(frozen=True)
@@ -41,10 +52,10 @@ class Banding:
         """The chance that two sets of this Jaccard similarity share a bucket."""
         return (1 - (1 - similarity**self.hashes_per_half) ** self.half_keys) ** 2
 
-    def links(self, overlap: Column, size: Column, other_size: Column) -> Column:
+    def links[T: (Column, np.ndarray)](self, overlap: T, size: T, other_size: T) -> T:
         """Whether sets of these sizes with this overlap reach the threshold, in exact integers."""
-        share = Fraction(str(self.threshold))
-        return overlap * share.denominator >= (size + other_size - overlap) * share.numerator
+        part, whole = Fraction(str(self.threshold)).as_integer_ratio()
+        return overlap * (whole + part) >= (size + other_size) * part
 
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         """Each text's distinct shingles, as sorted 64-bit hashes."""
@@ -95,11 +106,10 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """The rows, unchanged, that ``near_duplicate_groups`` keeps; identical rows come out once."""
-    duplicates = _duplicates(docs, _sketches(docs, banding), banding)
+    duplicates = stored(_duplicates(docs, _sketches(docs, banding), banding))
     packed = docs.select("doc_id", F.struct(*columns_except(docs)).alias("row"))
-    kept = lookup(packed, duplicates, "doc_id", "anti")
-    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if not repeated.isEmpty():
+    kept = packed.join(duplicates, "doc_id", "anti")
+    if docs.groupBy("doc_id").count().where("count > 1").count():
         content = F.sha2(F.to_json("row"), 256)
         kept = kept.withColumn("content", content).dropDuplicates(["doc_id", "content"])
     return kept.select("row.*")
@@ -120,35 +130,30 @@ def _duplicates(docs: DataFrame, sketches: DataFrame, banding: Banding) -> DataF
     firsts = originals.select("digest", F.col("doc_id").alias("other"))
     copies = lookup(linkable, firsts, "digest", "inner").select("doc_id", "other")
 
-    keyed = stored(_shared_halves(originals, banding))
-    candidates = stored(_pairs_with_first(_in_buckets(keyed)))
-    sets = stored(_full_sets(docs, candidates, banding))
-    links = _confirmed(candidates, sets, banding).select("doc_id", "other").union(copies)
+    halves = originals.select("doc_id", F.posexplode("halves").alias("slot", "half"))
+    halves = halves.withColumn("is_left", F.col("slot") < banding.half_keys)
+    # No half that a single set has can lead to a shared bucket.
+    keyed = stored(_keyed_by(halves, halves.groupBy("half").count().where("count > 1"), "doc_id"))
+    sets = stored(_full_sets(docs, keyed, banding))
+    links = _confirmed(_pairs_with_first(_in_buckets(keyed)), sets, banding).union(copies)
     groups = connected_components(links).toDF("doc_id", "component_id")
 
-    placed = lookup(keyed, groups, "doc_id").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
-    )
-    remaining = stored(_pairs_across_groups(_in_buckets(placed), sets, banding))
-    bridges = _confirmed(remaining, sets, banding).select("component_id", "other_component")
-    merged = connected_components(bridges).toDF("component_id", "merged_id")
-    moved = lookup(groups, merged, "component_id").select(
+    doubtful = stored(_in_mixed_buckets(keyed, groups))
+    merged = connected_components(_links_across_groups(doubtful, sets, banding))
+    moved = lookup(groups, merged.toDF("component_id", "merged_id"), "component_id").select(
         "doc_id", F.coalesce("merged_id", "component_id").alias("component_id")
     )
     return moved.union(merged)
 
 
-def _shared_halves(originals: DataFrame, banding: Banding) -> DataFrame:
-    """Each set's half keys that another set has too; no other half can lead to a shared bucket."""
-    halves = originals.select("doc_id", F.posexplode("halves").alias("slot", "half"))
-    shared = halves.groupBy("half").count().where("count > 1")
-    is_left = F.col("slot") < banding.half_keys
+def _keyed_by(halves: DataFrame, wanted: DataFrame, *owner: str) -> DataFrame:
+    """Each owner's ``lefts`` and ``rights`` among the wanted halves, if it has both."""
     return (
-        lookup(halves, shared, "half", "semi")
-        .groupBy("doc_id")
+        lookup(halves, wanted, "half", "semi")
+        .groupBy(*owner)
         .agg(
-            F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
-            F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
+            F.collect_set(F.when(F.col("is_left"), F.col("half"))).alias("lefts"),
+            F.collect_set(F.when(~F.col("is_left"), F.col("half"))).alias("rights"),
         )
         .where("size(lefts) > 0 AND size(rights) > 0")
     )
@@ -160,7 +165,6 @@ def _in_buckets(keyed: DataFrame) -> DataFrame:
         keyed.withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
         .withColumn("bucket", F.xxhash64("left", "right"))
-        .drop("lefts", "rights", "left", "right")
     )
 
 
@@ -170,82 +174,121 @@ def _pairs_with_first(members: DataFrame) -> DataFrame:
     return paired.where("doc_id != other").select("doc_id", "other").distinct()
 
 
-def _full_sets(docs: DataFrame, pairs: DataFrame, banding: Banding) -> DataFrame:
-    wanted = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
-    texts = lookup(docs.select("doc_id", "text"), wanted, "doc_id", "semi").distinct()
+def _full_sets(docs: DataFrame, keyed: DataFrame, banding: Banding) -> DataFrame:
+    wanted = keyed.select("doc_id")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "semi").distinct()
 
     def shingles(column: pa.Array) -> Columns:
         return [banding.shingle_sets(column).to_arrow()]
 
-    return with_computed(texts, shingles, ["text"], "shingles array<long>").drop("text")
+    sets = with_computed(texts, shingles, ["text"], "shingles array<long>")
+    return sets.where("size(shingles) > 0").drop("text")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    both = lookup(lookup(pairs, sets, "doc_id", "inner"), sets.toDF("other", "theirs"), "other")
+    both = lookup(lookup(pairs, sets, "doc_id"), sets.toDF("other", "theirs"), "other")
     overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    size, other_size = F.size("shingles").cast("long"), F.size("theirs")
-    return both.where((size > 0) & banding.links(overlap, size, other_size))
+    linked = banding.links(overlap, F.size("shingles").cast("long"), F.size("theirs"))
+    return both.where(linked).select("doc_id", "other")
 
 
-def _pairs_across_groups(members: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """The pairs that share a bucket, lie in different groups and may still reach the threshold.
+def _in_mixed_buckets(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents, with their group and halves, whose buckets may hold several groups."""
+    placed = lookup(keyed, groups, "doc_id").withColumn(
+        "component_id", F.coalesce("component_id", "doc_id")
+    )
+    mixed = _in_several_groups(_in_buckets(placed), "left", "right")
+    wanted = mixed.select(F.explode(F.array("left", "right")).alias("half")).distinct()
+    halves = placed.select("*", F.posexplode(F.concat("lefts", "rights")).alias("slot", "half"))
+    halves = halves.withColumn("is_left", F.col("slot") < F.size("lefts"))
+    return _keyed_by(halves, wanted, "doc_id", "component_id")
+
 
-    The members of a bucket's largest group are never paired with each other, and a large bucket
-    is dealt over several tasks.
+def _in_several_groups(rows: DataFrame, *key: str) -> DataFrame:
+    crosses = F.min("component_id") < F.max("component_id")
+    return rows.groupBy(*key).agg(crosses.alias("crosses")).where("crosses")
+
+
+def _links_across_groups(doubtful: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
+    """Edges that join the groups of any two linked documents with a left half in common."""
+    owned = sets.join(doubtful.select("doc_id", "component_id"), "doc_id")
+    able = stored(doubtful.join(_able_to_link(owned, banding), "doc_id"))
+    seated = lookup(_in_tiles(able), owned.drop("component_id"), "doc_id", "inner")
+    compare = partial(_compare, banding=banding)
+    return map_groups(seated, ["meeting", "row", "column"], compare, "one long, other long")
+
+
+def _able_to_link(owned: DataFrame, banding: Banding) -> DataFrame:
+    """The sets with enough shingles that another group has too, since no overlap can be larger.
+
+    That settles, in linear time, the many documents that meet only through a common passage.
     """
-    mixed = (
-        members.groupBy("bucket", "component_id")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("groups"),
-            F.max_by("component_id", F.struct("count", "component_id")).alias("largest"),
-            F.ceil(F.sum("count") / _MEMBERS_PER_TASK).alias("parts"),
-        )
-        .where("groups > 1")
+    shingles = owned.withColumn("size", F.size("shingles").cast("long")).select(
+        "doc_id", "component_id", "size", F.explode("shingles").alias("shingle")
     )
-    doubtful = stored(lookup(members, mixed, "bucket", "inner"))
-    bounds = stored(_overlap_bounds(doubtful, sets, banding))
-    able = lookup(doubtful, bounds, "doc_id", "inner")
-    outsiders = able.where("component_id != largest").select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.col("doc_id").alias("other"),
-        F.col("component_id").alias("other_component"),
-        F.col("size").alias("other_size"),
-        F.col("foreign").alias("other_foreign"),
-    )
-    possible = banding.links(F.least("foreign", "other_foreign"), F.col("size"), F.col("other_size"))
+    foreign = F.least("count", "size")
     return (
-        able.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-        .join(outsiders, ["bucket", "part"])
-        .where("component_id = largest OR component_id < other_component")
-        .where(possible)
-        .select("doc_id", "other", "component_id", "other_component")
-        .distinct()
+        lookup(shingles, _in_several_groups(shingles, "shingle"), "shingle", "semi")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(banding.links(foreign, F.col("size"), foreign))
+        .drop("count")
     )
 
 
-def _overlap_bounds(members: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """Count each set's ``foreign`` shingles, which another group has too; no overlap is larger.
+def _in_tiles(able: DataFrame) -> DataFrame:
+    """Lay the documents of each left half out on a grid of tiles; halves with the same share one.
 
-    Sets with too few to link are left out. That settles, in linear time, the many documents that
-    meet only through a common passage.
+    Every document takes a column, and those outside the largest group also take a row, in which
+    they are ``probing``. That group's members are thus never set against each other.
     """
-    owners = members.select("doc_id", "component_id").distinct()
-    shingles = sets.join(owners, "doc_id").select(
-        "doc_id", "component_id", F.size("shingles").cast("long").alias("size"), "shingles"
-    )
-    shingles = shingles.withColumn("shingle", F.explode("shingles"))
-    crossing = (
-        shingles.groupBy("shingle")
-        .agg((F.min("component_id") < F.max("component_id")).alias("crosses"))
-        .where("crosses")
+    members = able.withColumn("left", F.explode("lefts"))
+    weight, group = F.col("weight"), F.col("component_id")
+    meetings = (
+        members.groupBy("left", group)
+        .agg(
+            F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))).alias("weight"),
+            F.bit_xor(F.xxhash64("doc_id", "size")).alias("meeting"),
+        )
+        .groupBy("left")
+        .agg(
+            F.bit_xor("meeting").alias("meeting"),
+            F.max_by(group, F.struct(weight, group)).alias("largest"),
+            F.ceil((F.sum(weight) - F.max(weight)) / _TILE_SHINGLES).alias("rows"),
+            F.ceil(F.sum(weight) / _TILE_SHINGLES).alias("columns"),
+        )
+        .where("rows > 0")
     )
-    foreign = F.least("foreign", "size")
+    roles = F.when(group == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
+
+    def lanes(count: str, is_own: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("doc_id"), count))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
     return (
-        lookup(shingles, crossing, "shingle", "semi")
-        .groupBy("doc_id", "size")
-        .agg(F.count("*").alias("foreign"))
-        .where(banding.links(foreign, F.col("size"), foreign))
+        lookup(members, meetings, "left", "inner")
+        .select("doc_id", group, "meeting", "largest", "rows", "columns")
+        .distinct()
+        .withColumn("probing", F.explode(roles))
+        .withColumn("row", lanes("rows", F.col("probing")))
+        .withColumn("column", lanes("columns", ~F.col("probing")))
     )
+
+
+def _compare(tile: pa.RecordBatch, banding: Banding) -> Columns:
+    """Count exact overlaps as products of 0/1 matrices, and return a spanning forest of links."""
+    sets, probing = Ragged.from_arrow(tile["shingles"]), np.asarray(tile["probing"])
+    distinct, codes = np.unique(sets.values, return_inverse=True)
+    owners, width = sets.owners(), min(len(distinct), _MATRIX_CELLS // len(tile))
+    overlaps = np.zeros((probing.sum(), (~probing).sum()), np.int64)
+    for stretch in range(-(-len(distinct) // width)):
+        chosen, held = codes // width == stretch, np.zeros((len(tile), width), np.float32)
+        held[owners[chosen], codes[chosen] % width] = 1
+        overlaps += (held[probing] @ held[~probing].T).astype(np.int64)
+
+    linked, sizes = np.zeros((len(tile), len(tile)), bool), sets.sizes
+    found = banding.links(overlaps, sizes[probing, None], sizes[~probing])
+    linked[np.ix_(probing, ~probing)] = found
+    groups = tile["component_id"].to_numpy()
+    least = least_reachable(linked | linked.T, groups)
+    return groups[least < groups], least[least < groups]
