@@ -18,6 +18,7 @@ from tillhouse.sources.scratch import materialized
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _SLICE_SIZE = 2**18
+_BROADCAST_IDS = 1_000_000
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -40,6 +41,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialized(rows)
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers a row, which texts or other wide rows are joined with.
+
+    Up to a million rows it is broadcast, so that the wide side stays in place. Beyond, both sides
+    are shuffled.
+    """
+    return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+
+
 def columns_except(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     """The columns of ``rows``, whatever they are called, but for the named ones in any case."""
     unwanted = {name.lower() for name in names}

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, least_reachable, mix, run_offsets, utf8
 from tillhouse.llm.frames import (
     Columns,
+    broadcast_if_few,
     columns_except,
     map_groups,
     stored,
@@ -108,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataF
     """The rows, unchanged, that ``near_duplicate_groups`` keeps; identical rows come out once."""
     duplicates = stored(_duplicates(docs, _sketches(docs, banding), banding))
     packed = docs.select("doc_id", F.struct(*columns_except(docs)).alias("row"))
-    kept = packed.join(duplicates, "doc_id", "anti")
+    kept = packed.join(broadcast_if_few(duplicates), "doc_id", "anti")
     if docs.groupBy("doc_id").count().where("count > 1").count():
         content = F.sha2(F.to_json("row"), 256)
         kept = kept.withColumn("content", content).dropDuplicates(["doc_id", "content"])
@@ -175,7 +176,7 @@ def _pairs_with_first(members: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, keyed: DataFrame, banding: Banding) -> DataFrame:
-    wanted = keyed.select("doc_id")
+    wanted = broadcast_if_few(keyed.select("doc_id"))
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "semi").distinct()
 
     def shingles(column: pa.Array) -> Columns:
@@ -211,7 +212,7 @@ def _in_several_groups(rows: DataFrame, *key: str) -> DataFrame:
 
 def _links_across_groups(doubtful: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
     """Edges that join the groups of any two linked documents with a left half in common."""
-    owned = sets.join(doubtful.select("doc_id", "component_id"), "doc_id")
+    owned = sets.join(broadcast_if_few(doubtful.select("doc_id", "component_id")), "doc_id")
     able = stored(doubtful.join(_able_to_link(owned, banding), "doc_id"))
     seated = lookup(_in_tiles(able), owned.drop("component_id"), "doc_id", "inner")
     compare = partial(_compare, banding=banding)
