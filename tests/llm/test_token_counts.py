@@ -44,6 +44,12 @@ def test_the_count_after_every_edit_equals_a_recount(fine_counter, count, text,
         assert (edited[0], total[0]) == (text, count(text))
 
 
+def test_huge_runs_of_white_space_are_counted(counter, count):
+    texts = ["a" + " " * 3000 + "b" + " \n" * 900 + "c", "\n" * 1000 + "d", "\x1c" + "\n" * 1001]
+    totals, *_ = token_counts._index(pa.array([*texts, " " * 1_200_000]), counter)
+    assert totals == (*map(count, texts), 1_200_000)
+
+
 def test_a_stored_index_reencodes_only_what_is_touched(spark, counter, count):
     text = prose(0, 20_000)
     index = index_tokens(documents(spark, [(1, text), (2, text)]), counter)

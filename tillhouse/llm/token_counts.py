@@ -29,6 +29,10 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # space, and ahead of a comma or full stop that follows a Latin letter, digit, kana or ideograph.
 _BOUNDARY = r"(?<=\S)(?=[ \t\r\n])|(?<=[0-9A-Za-zぁ-んァ-ン一-龥])(?=[,.、。，])"
 
+# A long pre-token of white space, on which the library's pattern matcher would run out of stack.
+_LONG = 1000
+_LONG_BLANK = re.compile(rf"([^\S\x1c-\x1f]{{{_LONG},}})(?![\S\x1c-\x1f])")
+
 _TREES = "n_tokens long, char_sums array<int>, token_sums array<int>"
 
 
@@ -48,14 +52,24 @@ class TokenCounter:
 
     def segments(self, text: str) -> list[tuple[int, int]]:
         """The characters and tokens of each segment of the text."""
-        encode = self._encoding.encode_ordinary
-        return [(len(part), len(encode(part))) for part in self._segment.findall(text)]
+        return [(len(part), self._count(part)) for part in self._segment.findall(text)]
+
+    def _count(self, text: str) -> int:
+        if len(text) < _LONG:
+            return len(self._splitting.encode_ordinary(text))
+        parts = zip(cycle([self._splitting, self._unsplit]), _LONG_BLANK.split(text))
+        return sum(len(encoding.encode_ordinary(part)) for encoding, part in parts)
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def _splitting(self) -> tiktoken.Encoding:
+        return self._encoding(PRE_TOKEN)
 
     @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "segments", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={}
-        )
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._encoding(r"(?s).+")
 
     @cached_property
     def _segment(self) -> re.Pattern:
