@@ -11,7 +11,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import zip_longest
+from itertools import cycle, zip_longest
 from pathlib import Path
 
 import pyarrow as pa
