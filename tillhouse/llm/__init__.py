@@ -1,4 +1,10 @@
-"""Preparing text corpora for language-model training: filters, dedup, mixing and tokens."""
+"""Preparing text corpora for language-model training: filters, dedup, mixing and tokens.
+
+Every operator reads whole texts, of any length that one task can hold, and turns an empty table
+into an empty one. Further columns, whatever their names, are carried along or ignored; a column
+that an operator adds replaces one of the same name. Each function states its own rules for nulls,
+ties and repeated rows.
+"""
 
 import sys
 

@@ -32,7 +32,7 @@ class Forest:
 
     ``spill`` is the reach of the overlap, in standard deviations of the distance along a plane's
     normal between two vectors at the threshold. A path forks at most ``max_forks`` times. With the
-    defaults, a pair at the threshold is missed about once in 10,000 times in trees of 20 levels.
+    defaults, over 99.5% of the pairs at the threshold still meet in trees of 24 levels.
     """
 
     threshold: float = 0.98
@@ -104,7 +104,7 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or has
     a null or non-finite part. Vectors of different lengths never link. Rows that share an id share
-    a component. No other columns are read.
+    a component. No other columns are read, and an empty table gives no rows.
     """
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = (F.col("norm") > 0) & (F.col("norm") < float("inf")) & F.isnotnull("label")

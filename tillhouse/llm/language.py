@@ -112,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every row is judged by its ``text`` alone and comes out once; a tie goes to the first language
     by name. A text that is null or has no letter gets ``und`` and 0, as does every text under a
-    model that knows no language.
+    model that knows no language. A long text is read whole, and an empty table stays empty.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

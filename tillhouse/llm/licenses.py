@@ -85,7 +85,8 @@ def scan_licenses(
     ``n_base`` counts the places where a phrase stands, from ``first_word`` to ``last_word`` (null
     if there is none), and ``base_labels`` lists their labels. ``labels`` adds those of matching
     templates. ``score`` is the best containment, with 1 for a phrase and 0 for no finding.
-    A null text is empty. Rows with null or repeated ids are each scanned on their own.
+    A null text is empty, and a long one is read whole. Rows with null or repeated ids are each
+    scanned on their own. An empty table gives no rows.
     """
     texts = _read(docs, templates, phrases)
     found = (

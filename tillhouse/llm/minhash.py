@@ -93,7 +93,7 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
 
     A text without words, or null, links with nothing. Neither does a row without an id, which is
     kept under a null component. Rows that share an id are one document with several texts. Only
-    ``doc_id`` and ``text`` are read.
+    ``doc_id`` and ``text`` are read, the text whole. An empty table gives no rows.
     """
     sketches = _sketches(docs, banding)
     groups = lookup(sketches, _duplicates(docs, sketches, banding), "doc_id")

@@ -71,7 +71,8 @@ def with_repetitions(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     They replace any columns so named. A source's taken words miss its target by at most half a
     document. Rows equal in ``doc_id`` and ``text``, null or not, each count but are drawn together.
-    A null text has size 0, and a source that the plan lacks gets no copies.
+    A null or empty text has size 0, a long one is never cut, and a source that the plan lacks gets
+    no copies. An empty table stays empty.
     """
     added = ["size", "source_size", "target", "copies", "taken"]
     planned = _planned(docs, plan, columns_except(docs, added))

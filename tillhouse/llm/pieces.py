@@ -203,7 +203,8 @@ def encode_pieces(
     Each merge is skipped with probability ``dropout``, by a hash of the seed, ``doc_id``, position
     and piece. Use a new seed for each epoch. Rows equal in id, even null, and text get equal
     tokens. A null text gives null and an empty one no tokens. Characters outside the vocabulary,
-    and a literal U+2581, which would otherwise read as a space, are spelled in bytes.
+    and a literal U+2581, which would otherwise read as a space, are spelled in bytes. A long text
+    is encoded whole, and an empty table stays empty.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")

@@ -56,7 +56,7 @@ def judge_quality(
     A language with under ``min_documents`` sound texts has null bounds, which reject nothing.
 
     A null text has no words, and a null language is a language of its own. Rows with null or
-    repeated ids are each judged, and each count towards the bands.
+    repeated ids are each judged, and each count towards the bands. An empty table gives no rows.
     """
     schema = ", ".join(f"{name} long" for name in (*_COUNTS, "length"))
     counted = with_computed(docs.select(text_key(), "text"), _count, ["text"], schema).drop("text")

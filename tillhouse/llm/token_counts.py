@@ -124,7 +124,8 @@ class SegmentTree:
 def index_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     """Add ``n_tokens`` and the tree, ``char_sums`` and ``token_sums``, replacing such columns.
 
-    Every row is counted on its own, and a null text is empty. Special tokens are ordinary text.
+    Every row is counted whole and on its own, and a null text is empty. Special tokens are ordinary
+    text. An empty table stays empty.
     """
     return with_computed(docs, partial(_index, counter=counter), ["text"], _TREES)
 

@@ -108,7 +108,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score`` and ``predicted``, 1 from the threshold on, in place of any columns so named.
 
-    Every row is scored by its whole ``text`` alone. A null text scores as an empty one.
+    Every row is scored by its whole ``text`` alone. A null text scores as an empty one, repeated
+    rows score alike, and an empty table stays empty.
     """
     scored = with_computed(docs, model.scores, ["text"], "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
