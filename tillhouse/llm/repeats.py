@@ -46,6 +46,7 @@ from tillhouse.operators.joins import lookup
 
 _TEXT_PER_SHARD = 2**24
 _TEXT_PER_BLOCK = 2**22
+_BLOCKS = "shard int, prints array<int>, doc_ids array<long>"
 _SPAN = "offset: int, length: int, first_doc_id: long"
 
 
@@ -177,11 +178,11 @@ def _split(fragments: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
 def _shared_anchors(texts: DataFrame, width: int) -> DataFrame:
     """Each document's ``prints`` of anchors that another document has too."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    post = partial(_post_anchors, width=width, shards=size // _TEXT_PER_SHARD + 1)
-    schema = "shard int, prints array<int>, doc_ids array<long>"
-    blocks = map_batches(texts, post, schema, _TEXT_PER_BLOCK)
-    shared = map_groups(blocks, ["shard"], _keep_shared, "doc_id long, prints array<int>")
-    return shared.groupBy("doc_id").agg(F.flatten(F.collect_list("prints")).alias("prints"))
+    shards = size // _TEXT_PER_SHARD + 1
+    post = partial(_post_anchors, width=width, shards=shards)
+    by_anchor = map_batches(texts, post, _BLOCKS, _TEXT_PER_BLOCK)
+    by_holder = map_groups(by_anchor, ["shard"], partial(_keep_shared, shards=shards), _BLOCKS)
+    return map_groups(by_holder, ["shard"], _by_document, "doc_id long, prints array<int>")
 
 
 def _post_anchors(texts: pa.Array, doc_ids: pa.Array, width: int, shards: int) -> Columns:
@@ -197,23 +198,30 @@ def _post_anchors(texts: pa.Array, doc_ids: pa.Array, width: int, shards: int) -
     anchors, ids = found.anchors[order], ids[order]
     holders = np.diff(run_offsets(anchors))
     surplus = (ranges(0, holders) >= 2) & (holders >= 4).repeat(holders)
-    homes = (np.where(surplus, anchors ^ mix(ids).sum(), anchors) >> 32) % shards
-    order = np.argsort(homes)
-    edges = run_offsets(homes[order])
-    prints = Ragged(anchors[order].astype(np.int32), edges)
-    return homes[order[edges[:-1]]], prints.to_arrow(), Ragged(ids[order], edges).to_arrow()
+    homes = np.where(surplus, anchors ^ mix(ids).sum(), anchors) >> 32
+    return _blocks(homes % shards, anchors.astype(np.int32), ids)
 
 
-def _keep_shared(blocks: pa.RecordBatch) -> Columns:
+def _keep_shared(blocks: pa.RecordBatch, shards: int) -> Columns:
+    """Pass on a shard's prints that several documents have, to the shards of those documents."""
     prints, ids = (blocks[name].flatten().to_numpy() for name in ("prints", "doc_ids"))
     order = np.argsort(prints)
-    edges, holders = run_offsets(prints[order]), ids[order]
-    shared = np.minimum.reduceat(holders, edges[:-1]) < np.maximum.reduceat(holders, edges[:-1])
-    order = order[shared.repeat(np.diff(edges))]
-    order = order[np.argsort(ids[order], stable=True)]
-    order = order[run_offsets(ids[order], prints[order])[:-1]]
-    edges = run_offsets(ids[order])
-    return ids[order[edges[:-1]]], Ragged(prints[order], edges).to_arrow()
+    prints, ids = prints[order], ids[order]
+    edges = run_offsets(prints)
+    shared = np.minimum.reduceat(ids, edges[:-1]) < np.maximum.reduceat(ids, edges[:-1])
+    kept = shared.repeat(np.diff(edges))
+    return _blocks(mix(ids[kept]) % shards, prints[kept], ids[kept])
+
+
+def _by_document(blocks: pa.RecordBatch) -> Columns:
+    return _blocks(*(blocks[name].flatten().to_numpy() for name in ("doc_ids", "prints")))
+
+
+def _blocks(keys: np.ndarray, *columns: np.ndarray) -> Columns:
+    """A row for each distinct key, with its values of each column as an array."""
+    order = np.argsort(keys)
+    edges = run_offsets(keys[order])
+    return keys[order[edges[:-1]]], *(Ragged(column[order], edges).to_arrow() for column in columns)
 
 
 def _fragments(
