@@ -109,6 +109,16 @@ def test_a_group_lists_all_occurrences_of_its_string(spark):
         assert {row.first_doc_id for row in members} == {holders[0]}
 
 
+def test_a_long_passage_is_one_maximal_group(spark):
+    passage = prose("shared", 200)
+    rows = [(n, f"{'#' * n}{n}{passage}{n}") for n in range(3, 9)] + [(9, f"<{passage}|{passage}>")]
+    found = repeats.repeat_groups(documents(spark, rows), bucket_size=3)
+    places = [(n, n + 1) for n in range(3, 9)] + [(9, 1), (9, len(passage) + 2)]
+    expected = [(3, len(passage), *place) for place in places]
+    assert rows_of(found, "first_doc_id", "length", "doc_id", "start") == expected
+    assert len(set(rows_of(found, "group_id"))) == 1
+
+
 def test_stripping_keeps_characters_whole_and_drops_emptied_documents(spark):
     passage = prose("shared", 20)
     rows = [(1, f"ä{passage}é"), (2, f"one Ĥ{passage}è two"), (3, f" {passage}\n")]

@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
@@ -53,14 +53,16 @@ _SPAN = "offset: int, length: int, first_doc_id: long"
 def repeat_groups(docs: DataFrame, min_length: int = 50, bucket_size: int = 10_000) -> DataFrame:
     """Every occurrence of every repeat: group_id, first_doc_id, doc_id, start and length in bytes.
 
-    A group is a string of at least ``min_length`` bytes that two documents have, and that cannot
-    be extended within its fragments. A longer passage thus comes as a chain of overlapping groups.
-    A bucket with over ``bucket_size`` distinct fragments is split, into groups of the least length.
-    Null texts and rows without an id take no part, and identical rows count once.
+    A group is a passage of at least ``min_length`` bytes that two or more documents have. It runs
+    on, across fragments, until its occurrences differ. A stretch of it that further documents have
+    too is a group of its own, and may interrupt it. Null texts and rows without an id take no part,
+    and identical rows count once. ``bucket_size`` only bounds the fragments that a task holds.
     """
     found = _occurrences(docs, min_length, bucket_size, fold=False).select("*", F.inline("repeats"))
-    start = (F.col("start") + F.col("offset")).alias("start")
-    return found.select("group_id", "first_doc_id", "doc_id", start, "length").distinct()
+    place = F.struct("doc_id", "variant", (F.col("start") + F.col("offset")).alias("start"))
+    places = stored(found.select("group_id", "length", place.alias("place")).distinct())
+    joined = lookup(places.drop("length"), _chained(places), "group_id", "inner")
+    return joined.select("group_id", "first_doc_id", "place.doc_id", "place.start", "length")
 
 
 def remove_repeats(
@@ -106,6 +108,28 @@ def strip_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     return left.select("rest.*", text.alias("text")).select(*columns_except(docs))
 
 
+def _chained(places: DataFrame) -> DataFrame:
+    """Unite the groups that overlap and whose occurrences lie alike, under the first one's id."""
+    heads = places.groupBy("group_id").agg(F.min("place").alias("head"))
+    start = F.col("head.start")
+    layout = F.bit_xor(F.xxhash64("place.doc_id", "place.variant", F.col("place.start") - start))
+    along = Window.partitionBy("layout").orderBy(start, "group_id")
+    end = start + F.col("length")
+    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        lookup(places, heads, "group_id")
+        .groupBy("group_id", "head", "length")
+        .agg(layout.alias("layout"))
+        .withColumn("opens", start > reached)
+        .withColumn("chain", F.count_if("opens").over(along))
+        .groupBy("layout", "chain", F.col("head.doc_id").alias("first_doc_id"))
+        .agg(
+            F.min(F.struct(start, "group_id"))["group_id"].alias("group_id"),
+            (F.max(end) - F.min(start)).alias("length"),
+        )
+    )
+
+
 def _variant() -> Column:
     """Tells apart the texts of rows that share an id."""
     return F.hash("text").alias("variant")
