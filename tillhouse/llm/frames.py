@@ -58,18 +58,22 @@ def columns_except(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
 
 
 def with_computed(
-    rows: DataFrame, compute: Callable[..., Columns], inputs: Sequence[Column | str], schema: str
+    rows: DataFrame,
+    compute: Callable[..., Columns],
+    inputs: Sequence[Column | str],
+    schema: str,
+    size: int = _SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, in place of any that have their names.
 
     ``compute`` gets the inputs as Arrow arrays and returns a value per row for each new column.
-    It sees a few hundred kilobytes of the first input at a time, or one longer row.
+    It sees about ``size`` bytes of the first input at a time, or one longer row.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = (compute(*part) for part in _sliced(columns, _SLICE_SIZE))
+        results = (compute(*part) for part in _sliced(columns, size))
         return pa.concat_batches([_batch(part, arrow_schema) for part in results]).to_struct_array()
 
     _prepared(rows.sparkSession)

@@ -33,6 +33,7 @@ _OUTCOMES = 257
 _UNIT = 2**-20
 _ENTRIES_PER_ARRAY = 2**17
 _COUNTS_PER_TASK = 2**21
+_TEXT_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
     if not 1 <= order <= 7:
         raise ValueError("order must be from 1 to 7")
     texts, schema = docs.select("text", _language()), "language long, gram long, count long"
-    counted = map_partitions(texts, partial(_count, order=order), schema, 2**21)
+    counted = map_partitions(texts, partial(_count, order=order), schema, _TEXT_AT_ONCE)
     level = stored(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))
     levels = [level.withColumn("order", F.lit(order))]
     for lower in range(order - 1, 0, -1):
@@ -89,7 +90,8 @@ def log_probabilities(docs: DataFrame, model: NgramModel, parts_per_pass: int =
         shard = [column.combine_chunks().flatten().to_numpy() for column in arrays]
         shared = docs.sparkSession.sparkContext.broadcast(shard)
         add_up = partial(_sum_weights, order=model.order, shard=shared)
-        summed = with_computed(keyed, add_up, ["text", "language"], "n_predicted long, total long")
+        schema = "n_predicted long, total long"
+        summed = with_computed(keyed, add_up, ["text", "language"], schema, _TEXT_AT_ONCE)
         passes.append(stored(summed.select("key", "n_predicted", "total").distinct()))
         shared.unpersist()
     uniform = F.max("n_predicted") * F.log(F.lit(1 / _OUTCOMES))
@@ -215,8 +217,11 @@ def _sum_weights(texts: pa.Array, languages: pa.Array, order: int, shard: Broadc
         sums = np.zeros(len(distinct), np.int64)
         for slots, distinct in reversed(levels):
             for entries in distinct, ~(distinct >> _BITS):
-                found = find_sorted(hashes, _hashes(entries, language))
-                sums[found >= 0] += weights[found[found >= 0]]
+                # Searching in order of hash walks the array once instead of jumping about in it.
+                wanted = _hashes(entries, language)
+                ascending = np.argsort(wanted)
+                found = find_sorted(hashes, wanted[ascending])
+                sums[ascending[found >= 0]] += weights[found[found >= 0]]
             sums = sums[slots]
         sizes[rows], totals[rows] = grams.sizes, grams.sums(sums)
     return sizes, totals
