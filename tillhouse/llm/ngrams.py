@@ -30,6 +30,7 @@ _BITS = 9
 _END, _START = 257, 258
 _OUTCOMES = 257
 
+_ARRAYS = "part int, hashes array<long>, weights array<int>"
 _UNIT = 2**-20
 _ENTRIES_PER_ARRAY = 2**17
 _COUNTS_PER_TASK = 2**21
@@ -51,23 +52,15 @@ def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
         raise ValueError("order must be from 1 to 7")
     texts, schema = docs.select("text", _language()), "language long, gram long, count long"
     counted = map_partitions(texts, partial(_count, order=order), schema, _TEXT_AT_ONCE)
-    level = stored(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))
-    levels = [level.withColumn("order", F.lit(order))]
-    for lower in range(order - 1, 0, -1):
-        # Below the top, an n-gram counts the distinct symbols that come before it.
-        level = level.groupBy("language", _suffix(lower).alias("gram")).count()
-        levels.append(level.withColumn("order", F.lit(lower)))
-    grams = stored(_discounted(stored(stacked(levels))))
+    top = counted.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+    grams = stored(_discounted(stored(_all_orders(top, order))))
 
     # A context is itself an n-gram, or else a run of start marks, so this is about the most.
     parts = 2 * grams.count() // _ENTRIES_PER_ARRAY + 1
-    hashed = with_computed(
-        _weights(grams, order),
-        partial(_hash_entries, parts=parts),
-        ["gram", "language"],
-        "part int, hash long",
-    ).select("part", "hash", F.round(F.col("weight") / _UNIT).cast("int").alias("weight"))
-    arrays = map_groups(hashed, ["part"], _pack, "part int, hashes array<long>, weights array<int>")
+    weight = F.round(F.col("weight") / _UNIT).cast("int")
+    part = F.pmod(F.hash("language", "gram"), parts)
+    entries = _weights(grams, order).withColumns({"weight": weight, "part": part})
+    arrays = map_groups(entries, ["part"], _pack, _ARRAYS)
     return NgramModel(order, stored(arrays), parts)
 
 
@@ -86,9 +79,10 @@ def log_probabilities(docs: DataFrame, model: NgramModel, parts_per_pass: int =
     passes = []
     for first in range(0, model.parts, parts_per_pass):
         table = model.arrays.where(F.col("part").between(first, first + parts_per_pass - 1))
-        arrays = table.toArrow().sort_by("part").drop_columns("part").columns
-        shard = [column.combine_chunks().flatten().to_numpy() for column in arrays]
-        shared = docs.sparkSession.sparkContext.broadcast(shard)
+        arrays = table.select("hashes", "weights").toArrow().columns
+        hashes, weights = (column.combine_chunks().flatten().to_numpy() for column in arrays)
+        merged = np.argsort(hashes, stable=True)
+        shared = docs.sparkSession.sparkContext.broadcast((hashes[merged], weights[merged]))
         add_up = partial(_sum_weights, order=model.order, shard=shared)
         schema = "n_predicted long, total long"
         summed = with_computed(keyed, add_up, ["text", "language"], schema, _TEXT_AT_ONCE)
@@ -103,8 +97,25 @@ def _language() -> Column:
     return F.xxhash64("lang").alias("language")
 
 
-def _suffix(order: int) -> Column:
-    return F.col("gram").bitwiseAND(2 ** (_BITS * order) - 1)
+def _suffix(order: int | str) -> Column:
+    return F.expr(f"gram & ~shiftleft(-1L, {_BITS} * {order})").alias("gram")
+
+
+def _all_orders(top: DataFrame, order: int) -> DataFrame:
+    """Below the top order, an n-gram counts the distinct symbols that come before it."""
+    length, is_top = F.col("length"), F.col("length") == order
+    # Each distinct n-gram adds 1 to its own suffix; one of the top order also keeps its count.
+    orders = F.when(is_top, F.array(length, length - 1)).otherwise(F.array(length - 1))
+    share = F.when(F.col("order") == order, F.col("count")).otherwise(1)
+    return (
+        top.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
+        .groupBy("language", "length", _suffix("length"))
+        .agg(F.sum("count").alias("count"))
+        .withColumn("order", F.explode(orders))
+        .where("order > 0")
+        .groupBy("language", "order", _suffix("order"))
+        .agg(F.sum(share).alias("count"))
+    )
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
@@ -155,15 +166,10 @@ def _hashes(grams: np.ndarray, languages: np.ndarray | int) -> np.ndarray:
     return mix(mix(grams).view(np.int64) ^ languages).view(np.int64)
 
 
-def _hash_entries(grams: pa.Array, languages: pa.Array, parts: int) -> Columns:
-    hashes = _hashes(grams.to_numpy(), languages.to_numpy())
-    return ((hashes >> 32) + 2**31) * parts >> 32, hashes
-
-
 def _pack(entries: pa.RecordBatch) -> Columns:
-    ordered, whole = entries.sort_by("hash"), np.array([0, len(entries)])
-    arrays = (Ragged(ordered[name], whole).to_arrow() for name in ("hash", "weight"))
-    return ordered["part"][:1], *arrays
+    hashes = _hashes(entries["gram"].to_numpy(), entries["language"].to_numpy())
+    ascending = np.argsort(hashes)
+    return entries["part"][:1], [hashes[ascending]], [entries["weight"].to_numpy()[ascending]]
 
 
 def _by_language(
