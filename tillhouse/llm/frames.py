@@ -1,7 +1,6 @@
 """How the operators hand batches to numpy, add their columns and store their steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import slices
-from tillhouse.session import tuned
+from tillhouse.session import overridden, tuned
 from tillhouse.sources.scratch import materialized
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -33,11 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute a step into the shared folder, and free the shuffle files that it took."""
-    settings = _prepared(rows.sparkSession).conf
-    with ExitStack() as undo:
-        for name, value in _WHILE_STORING.items():
-            undo.callback(settings.set, name, settings.get(name))
-            settings.set(name, value)
+    with overridden(_prepared(rows.sparkSession), _WHILE_STORING):
         return materialized(rows)
 
 
