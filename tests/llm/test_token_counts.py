@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -83,6 +85,26 @@ def test_odd_rows_and_odd_edits(spark, counter, count, odd_rows):
     assert all(row.n_tokens == count(row.text) for row in found)
 
 
+def test_a_document_with_many_edits_gets_them_in_portions(spark, counter, count):
+    draw = random.Random(0)
+    texts = {doc_id: prose(doc_id, 300) for doc_id in (1, 2, 3, 4, None)}
+    index = index_tokens(with_clashes(documents(spark, texts.items()), "edit", "portion"), counter)
+    edits = [
+        (doc_id, seq, draw.randrange(1000), draw.randrange(9), prose(seq, 2))
+        for doc_id, n_edits in ((1, 101), (2, 51), (3, 7))
+        for seq in range(n_edits)
+    ]
+    for doc_id, _, start, deleted, inserted in edits:
+        texts[doc_id] = texts[doc_id][:start] + inserted + texts[doc_id][start + deleted :]
+    log = literal_rows(spark, edits[::-1] + edits[45:55], EDITS)
+
+    found = apply_edits(index, log, counter, edits_per_pass=50)
+    assert {row.doc_id: (row.text, row.n_tokens) for row in found.collect()} == {
+        doc_id: (text, count(text)) for doc_id, text in texts.items()
+    }
+    assert rows_of(found) == rows_of(apply_edits(index, log, counter))
+
+
 def test_an_empty_table_has_no_counts(spark, counter):
     index = index_tokens(documents(spark, []), counter)
     assert apply_edits(index, literal_rows(spark, [], EDITS), counter).isEmpty()

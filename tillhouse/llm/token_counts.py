@@ -9,6 +9,7 @@ index can be stored as Parquet and edited again later.
 import base64
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import cycle, zip_longest
@@ -19,8 +20,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Columns, columns_except, with_computed
+from tillhouse.llm.frames import Columns, columns_except, stored, with_computed
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import rank_rows
 
 # The pre-tokens of the byte-level vocabularies: contractions, letters, digits, signs and space.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,7 +132,9 @@ def index_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     return with_computed(docs, partial(_index, counter=counter), ["text"], _TREES)
 
 
-def apply_edits(index: DataFrame, edits: DataFrame, counter: TokenCounter) -> DataFrame:
+def apply_edits(
+    index: DataFrame, edits: DataFrame, counter: TokenCounter, edits_per_pass: int = 50_000
+) -> DataFrame:
     """Bring ``text``, ``n_tokens`` and the trees up to date, and add ``n_reencoded`` characters.
 
     An edit of ``doc_id`` takes out ``deleted`` characters from ``start`` on, counted from 0, and
@@ -140,21 +144,48 @@ def apply_edits(index: DataFrame, edits: DataFrame, counter: TokenCounter) -> Da
 
     Rows that share an id all get its edits; a null id gets none, and edits of unknown ids are
     ignored. An edited null text counts as empty. Unedited texts are not sent to Python.
-    """
-    edit = F.struct("seq", "start", "deleted", "inserted")
-    pending = edits.where(F.isnotnull("doc_id")).groupBy("doc_id")
-    pending = pending.agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    carried = columns_except(index, ["n_reencoded"])
-    joined = lookup(index.select("doc_id", F.struct(*carried).alias("row")), pending, "doc_id")
 
+    No task holds more than ``edits_per_pass`` edits of a document. Documents that have more are
+    set apart from the rest, and get all of theirs in as many stored passes as that takes.
+    """
+    if edits_per_pass < 1:
+        raise ValueError("edits_per_pass must be at least 1")
+    edit = F.struct("seq", "start", "deleted", "inserted").alias("edit")
+    log = edits.where(F.isnotnull("doc_id")).select("doc_id", edit)
+    carried = *columns_except(index, ["n_reencoded"]), F.lit(0).cast("long").alias("n_reencoded")
+    packed = index.select("doc_id", F.struct(*carried).alias("row"))
+
+    busy_ids = stored(log.groupBy("doc_id").count().where(F.col("count") > edits_per_pass))
+    if busy_ids.isEmpty():
+        return _applied(packed, log, counter).select("row.*")
+    calm, calm_log = (lookup(rows, busy_ids, "doc_id", "anti") for rows in (packed, log))
+    busy, busy_log = (lookup(rows, busy_ids, "doc_id", "semi") for rows in (packed, log))
+    for portion in _portions(busy_log, edits_per_pass):
+        busy = stored(_applied(busy, portion, counter))
+    return _applied(calm, calm_log, counter).union(busy).select("row.*")
+
+
+def _portions(log: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The first so many distinct edits of every document, then the next so many, and so on."""
+    ranked = rank_rows(log.distinct(), "doc_id", "edit").rows
+    firsts = ranked.groupBy("doc_id").agg(F.min("position").alias("first"))
+    portion = F.floor((F.col("position") - F.col("first")) / size).alias("portion")
+    numbered = stored(lookup(ranked, firsts, "doc_id").select("doc_id", "edit", portion))
+    for number in range(numbered.agg(F.max("portion")).first()[0] + 1):
+        yield numbered.where(F.col("portion") == number)
+
+
+def _applied(packed: DataFrame, log: DataFrame, counter: TokenCounter) -> DataFrame:
+    pending = log.groupBy("doc_id").agg(F.sort_array(F.collect_set("edit")).alias("edits"))
     edited, state = F.isnotnull("edits"), ["text", "char_sums", "token_sums"]
     inputs = [*(F.when(edited, F.col("row")[name]) for name in state), "edits"]
     schema = f"text string, {_TREES}, n_reencoded long"
-    row = F.col("row")
+    row = F.col("row").withField("n_reencoded", F.col("row.n_reencoded") + F.col("n_reencoded"))
     for name in [*state, "n_tokens"]:
         row = row.withField(name, F.when(edited, F.col(name)).otherwise(F.col("row")[name]))
+    joined = lookup(packed, pending, "doc_id")
     updated = with_computed(joined, partial(_edit, counter=counter), inputs, schema)
-    return updated.select(row.alias("row"), "n_reencoded").select("row.*", "n_reencoded")
+    return updated.select("doc_id", row.alias("row"))
 
 
 def _index(texts: pa.Array, counter: TokenCounter) -> Columns:
