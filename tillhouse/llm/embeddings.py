@@ -7,6 +7,7 @@ seed, so no tree is stored, and depth grows with the label's size.
 
 Leaves are compared exactly, in tiles of bounded size. Pairs never leave a tile: a link counts in
 the first leaf that its ends share, and a tile returns one count and one edge for each vector.
+The trees take turns, so the disks hold one tree's shuffle at a time, however large the forest.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, least_reachable, mix, ranges, run_offsets
 from tillhouse.llm.frames import Columns, map_groups, stored, with_computed
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stacked
 
 _TREE_SHIFT = 56
 _DIRECTIONS = 2**16
@@ -119,7 +120,7 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
         .groupBy("content", "space", "vector", "norm")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     )
-    found = stored(_links(distinct, forest))
+    found = _links(distinct, forest)
 
     own = distinct.select("content", "vec_id", (F.col("copies") - 1).alias("n_links"))
     totals = (
@@ -142,11 +143,20 @@ def _links(distinct: DataFrame, forest: Forest) -> DataFrame:
     placed = lookup(distinct, _spaces(distinct, forest), "space", "inner")
     inputs = ["vector", "center", "depth"]
     routed = with_computed(placed, forest.route, inputs, "leaves array<long>")
-    members = stored(routed.drop("norm", "center", "depth")).withColumn("leaf", F.explode("leaves"))
-    sizes = members.groupBy("space", "leaf").count().where(F.col("count") > forest.tile_size)
+    routed = stored(routed.drop("norm", "center", "depth"))
+    sizes = routed.withColumn("leaf", F.explode("leaves")).groupBy("space", "leaf").count()
+    crowded = stored(sizes.where(F.col("count") > forest.tile_size))
+    return stacked(stored(_links_in(tree, routed, crowded, forest)) for tree in range(forest.trees))
+
+
+def _links_in(tree: int, routed: DataFrame, crowded: DataFrame, forest: Forest) -> DataFrame:
+    """Compare within one tree's leaves. Vectors bring their earlier leaves along, not the later."""
+    start, end = tree << _TREE_SHIFT, (tree + 1) << _TREE_SHIFT
+    members = routed.withColumn("leaves", F.filter("leaves", lambda leaf: leaf < end))
+    members = members.withColumn("leaf", F.explode(F.filter("leaves", lambda leaf: leaf >= start)))
     blocks = F.coalesce(F.ceil(F.col("count") / forest.tile_size), F.lit(1))
     tiles = (
-        lookup(members, sizes, ["space", "leaf"])
+        lookup(members, crowded, ["space", "leaf"])
         .withColumn("block", F.pmod(F.get("content", 0), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
