@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DateRange
 from tillhouse.functions.keys import CUSTOMER, RECEIPT, card_key, is_member
 from tillhouse.functions.measures import total_count, total_margin
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup, lookup, spread
 from tillhouse.sources.schemas import require_columns
 
 # Among the listings of a card, the greatest in these columns is the latest.
@@ -18,11 +18,11 @@ def card_holders(card_map: DataFrame) -> DataFrame:
     return card_map.select(card_key().alias("card_key"), CUSTOMER).dropna().distinct()
 
 
-def attach_card_id(rows: DataFrame, card_map: DataFrame) -> DataFrame:
+def attach_card_id(rows: DataFrame, card_map: DataFrame, join: Lookup = lookup) -> DataFrame:
     """One row per input row and holder of its card; rows whose card has none are dropped."""
     require_columns(rows, ["customer_card_sk"], "the table of card keys")
     holders = card_holders(card_map).withColumnRenamed("card_key", "customer_card_sk")
-    return lookup(rows, holders, "customer_card_sk", "inner")
+    return join(rows, holders, "customer_card_sk", "inner")
 
 
 def member_lines(lines: DataFrame, card_map: DataFrame, window: DateRange) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import BANNER
 from tillhouse.functions.measures import MARGIN_TYPE, or_zero, price_units, units_sold
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup, lookup, spread
 from tillhouse.sources.schemas import require_columns
+from tillhouse.sources.scratch import materialized
 
 COST_KEY = ["year_wk", "item_no", BANNER]
 
@@ -16,6 +17,11 @@ _PRICE_CEILING, _MARGIN_CEILING = 10**8, 10**6
 _PRICE_WEIGHT = 10**9
 
 
+def by_article_week(rows: DataFrame) -> DataFrame:
+    """Costs or sales in tasks of bounded size, ready to be grouped by the cost key."""
+    return spread(rows, "item_no", "year_wk")
+
+
 def chosen_costs(item_costs: DataFrame) -> DataFrame:
     """One row per cost key: that with the lowest price, then the lowest margin, nulls last."""
     return (
@@ -44,7 +50,7 @@ def cost_conflicts(item_costs: DataFrame) -> DataFrame:
     )
 
 
-def attach_margin(lines: DataFrame, item_costs: DataFrame) -> DataFrame:
+def attach_margin(lines: DataFrame, item_costs: DataFrame, join: Lookup = lookup) -> DataFrame:
     """Add ``price_units``, the unit ``net_price`` and the whole line's ``e2e_margin``.
 
     Lines without a cost row stay, with a null price and margin.
@@ -52,7 +58,7 @@ def attach_margin(lines: DataFrame, item_costs: DataFrame) -> DataFrame:
     require_columns(lines, [*COST_KEY, "item_uom_cd", "item_qty", "item_weight"], "the line table")
     # A shuffle join sorts fastest when its first key already tells most rows apart.
     return (
-        lookup(lines, chosen_costs(item_costs), ["item_no", "year_wk", BANNER])
+        join(lines, chosen_costs(item_costs), ["item_no", "year_wk", BANNER])
         .withColumn("price_units", price_units())
         .withColumn("e2e_margin", F.col("e2e_margin") * units_sold())
     )

@@ -1,16 +1,32 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialized
 
+# Anything that is called like :func:`lookup` and gives the same rows.
+type Lookup = Callable[..., DataFrame]
+
+ROWS_PER_TASK = 400_000
 _ANY_PARTITION_COUNT = 2**24
 
 
+def spread(rows: DataFrame, *keys: str, size: int | None = None) -> DataFrame:
+    """Shuffle rows by their keys into more tasks, not larger ones, as the rows grow in number.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory needed to group
+    nearly distinct rows. A grouping by these keys, or more, then needs no shuffle of its own.
+    The rows are counted unless ``size`` tells roughly how many they are.
+    """
+    tasks = ceil((rows.count() if size is None else size) / ROWS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left"
 ) -> DataFrame:

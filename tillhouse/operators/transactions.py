@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
 from tillhouse.functions.keys import BANNER, CUSTOMER, STORE, is_member, outlet_number
+from tillhouse.operators.blocks import BLOCK, WeekBlocks
 from tillhouse.operators.cards import attach_card_id, card_holders
-from tillhouse.operators.costs import attach_margin
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.costs import attach_margin, by_article_week
+from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.operators.products import LEVELS, item_attributes
 from tillhouse.operators.stores import attach_banner, attach_store_number, outlet_stores
 from tillhouse.sources.schemas import require_columns
@@ -41,6 +42,7 @@ def clean_lines(
     columns: Sequence[str] = (),
     start: date | None = None,
     end: date | None = None,
+    join: Lookup = lookup,
 ) -> DataFrame:
     """Keep the lines of known customers on calendar dates, and add week and product columns.
 
@@ -57,14 +59,18 @@ def clean_lines(
         wanted &= F.col("calendar_dt") <= end
 
     # With a row per day, the calendar is small whatever the sales.
-    identified = attach_card_id(lines.where(wanted), card_map)
-    dated = lookup(identified, products, "item_sk").join(F.broadcast(calendar), "calendar_dt")
+    identified = attach_card_id(lines.where(wanted), card_map, join)
+    dated = join(identified, products, "item_sk").join(F.broadcast(calendar), "calendar_dt")
     added = [name for name in (*calendar.columns, *products.columns) if name not in join_keys]
     return dated.selectExpr(*(columns or lines.columns), CUSTOMER, *added)
 
 
 def window_lines(
-    lines: DataFrame, dimensions: Dimensions, window: DateRange, columns: Sequence[str]
+    lines: DataFrame,
+    dimensions: Dimensions,
+    window: DateRange,
+    columns: Sequence[str],
+    join: Lookup = lookup,
 ) -> DataFrame:
     """The window's cleaned lines with these of their own columns, short of store and margin."""
     return clean_lines(
@@ -75,36 +81,57 @@ def window_lines(
         columns=columns,
         start=window.first,
         end=window.last,
+        join=join,
     )
 
 
 def core_rows(
-    lines: DataFrame, dimensions: Dimensions, window: DateRange, columns: Sequence[str]
+    lines: DataFrame,
+    dimensions: Dimensions,
+    window: DateRange,
+    columns: Sequence[str],
+    *,
+    by_week: bool = False,
 ) -> DataFrame:
     """Clean the window's lines and add store, banner and margin: a row per line, holder and store.
 
     Products, banners and costs are grouped by their join keys, so Spark drops those joins from
     any query that reads none of their columns. Costs of other weeks are dropped before they
     are shuffled. Of the calendar only the week goes through that shuffle; the rest comes last.
+
+    ``by_week`` is for rows that are stored, with every column. The lines are then shuffled just
+    once, into :class:`WeekBlocks`, and the rows come out ready to be written by date.
     """
     calendar, stores = dimensions.calendar, dimensions.store_versions
     weeks = calendar.where(window.contains()).select("calendar_dt", "year_wk")
-    cleaned = window_lines(lines, dimensions._replace(calendar=weeks), window, columns)
     costs = dimensions.item_costs.join(F.broadcast(weeks), "year_wk", "semi")
-    costed = attach_margin(attach_banner(attach_store_number(cleaned, stores), stores), costs)
+    carried, join, join_costs = columns, lookup, lookup
+    if by_week:
+        blocks = _member_blocks(lines, weeks, window)
+        lines, costs = blocks.gathered(blocks.keys), by_article_week(costs)
+        carried, join = [*columns, BLOCK], blocks.lookup
+        join_costs = _with_article_keys(blocks, dimensions.product_master).lookup
+    cleaned = window_lines(lines, dimensions._replace(calendar=weeks), window, carried, join)
+    located = attach_banner(attach_store_number(cleaned, stores), stores)
+    costed = attach_margin(located, costs, join_costs)
     dated = costed.join(F.broadcast(calendar.drop("year_wk")), "calendar_dt", "left")
     added = [*_PRODUCT_FIELDS, STORE, BANNER, "price_units", "net_price", "e2e_margin"]
     return dated.selectExpr(*columns, CUSTOMER, *calendar.drop("calendar_dt").columns, *added)
 
 
 def delivered_core_rows(
-    lines: DataFrame, dimensions: Dimensions, window: DateRange, columns: Sequence[str]
+    lines: DataFrame,
+    dimensions: Dimensions,
+    window: DateRange,
+    columns: Sequence[str],
+    *,
+    by_week: bool = False,
 ) -> DataFrame:
     """The core rows of a delivery, which is first measured so as to join only its weeks' costs."""
     dated = lines.where(window.contains())
     first, last = dated.agg(F.min("calendar_dt"), F.max("calendar_dt")).first()
     days = DateRange(first or window.last, last or window.last)
-    return core_rows(lines, dimensions, days, columns)
+    return core_rows(lines, dimensions, days, columns, by_week=by_week)
 
 
 def with_outcome(
@@ -134,3 +161,14 @@ def with_outcome(
         .otherwise("kept")
     )
     return marked.select(*lines.columns, outcome.alias("outcome"))
+
+
+def _member_blocks(lines: DataFrame, calendar: DataFrame, window: DateRange) -> WeekBlocks:
+    return WeekBlocks.of(lines.where(is_member() & window.contains()), calendar)
+
+
+def _with_article_keys(blocks: WeekBlocks, product_master: DataFrame) -> WeekBlocks:
+    """The same blocks, asking by week and article instead of by the lines' own columns."""
+    articles = product_master.select("item_sk", "item_no").dropna().distinct()
+    sold = blocks.wanted("item_sk").join(articles, "item_sk")
+    return blocks._replace(keys=sold.join(F.broadcast(blocks.weeks), BLOCK))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from time import perf_counter
 from typing import Any
 
@@ -37,6 +38,7 @@ class Dataset:
         settings: The settings, beside the run date, that shape the rows.
         follows: The table after whose every change this one is out of date.
         notes: Gives what later jobs need to know about the stored rows.
+        derive_arranged: Gives the same rows already lying by partition, which spares a shuffle.
     """
 
     name: str
@@ -46,6 +48,7 @@ class Dataset:
     settings: tuple[str, ...] = ()
     follows: "Dataset | None" = None
     notes: Callable[[Warehouse], dict[str, Any]] | None = None
+    derive_arranged: Callable[[Warehouse], DataFrame] | None = None
 
     def table(self, warehouse: Warehouse) -> StoredTable:
         """Where the rows are kept, whether or not they have been stored yet."""
@@ -71,8 +74,9 @@ class Dataset:
     def store(self, warehouse: Warehouse) -> StoredTable:
         """Work the rows out and replace the table with them."""
         started = perf_counter()
-        table, rows = self.table(warehouse), self.derive(warehouse)
-        table.replace(rows, **self.stamp(warehouse), **self.notes(warehouse) if self.notes else {})
+        table, rows = self.table(warehouse), (self.derive_arranged or self.derive)(warehouse)
+        notes = self.stamp(warehouse) | (self.notes(warehouse) if self.notes else {})
+        table.replace(rows, arrange=not self.derive_arranged, **notes)
         took = perf_counter() - started
         log.info("run %s stored %s in %.1f s at %s", warehouse.run_id, self.name, took, table.path)
         return table
@@ -107,11 +111,16 @@ def core_between(warehouse: Warehouse, days: DateRange) -> DataFrame:
     return _core(warehouse, days)
 
 
-def core_of(warehouse: Warehouse, lines: DataFrame, **feeds: DataFrame) -> DataFrame:
-    """The core rows of some lines; ``feeds`` stand in for the dimensions of their names."""
+def core_of(
+    warehouse: Warehouse, lines: DataFrame, *, by_week: bool = False, **feeds: DataFrame
+) -> DataFrame:
+    """The core rows of some lines; ``feeds`` stand in for the dimensions of their names.
+
+    With ``by_week`` they can be stored as they lie, without being arranged again.
+    """
     config, joined = warehouse.config, dimensions(warehouse)._replace(**feeds)
     window, columns = config.core_window, config.core_line_columns
-    return transactions.delivered_core_rows(lines, joined, window, columns)
+    return transactions.delivered_core_rows(lines, joined, window, columns, by_week=by_week)
 
 
 def member_lines(warehouse: Warehouse) -> DataFrame:
@@ -164,10 +173,10 @@ def _calendar(warehouse: Warehouse) -> DataFrame:
     return calendar.ad_week_calendar(feed, config.region, config.calendar_fix_date)
 
 
-def _core(warehouse: Warehouse, days: DateRange | None = None) -> DataFrame:
+def _core(warehouse: Warehouse, days: DateRange | None = None, by_week: bool = False) -> DataFrame:
     lines, *_ = warehouse.inputs(*CORE_INPUTS)
     window, columns = days or warehouse.config.core_window, warehouse.config.core_line_columns
-    return transactions.core_rows(lines, dimensions(warehouse), window, columns)
+    return transactions.core_rows(lines, dimensions(warehouse), window, columns, by_week=by_week)
 
 
 def _hierarchy(warehouse: Warehouse) -> DataFrame:
@@ -205,6 +214,7 @@ CORE = Dataset(
     dated=True,
     settings=("calendar_fix_date", "core_weeks", "core_line_columns"),
     notes=load_record,
+    derive_arranged=partial(_core, by_week=True),
 )
 HIERARCHY = Dataset("prod_hier_dedup", _hierarchy, settings=("basket_weeks",), follows=CORE)
 STATUS = Dataset(

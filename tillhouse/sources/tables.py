@@ -1,6 +1,7 @@
 """Plain Parquet folders whose changes survive a stop at any moment."""
 
 import json
+from collections.abc import Sequence
 from threading import RLock
 from typing import Any
 from uuid import uuid4
@@ -99,7 +100,7 @@ class StoredTable:
         version = uuid4().hex
         staged = self.workspace / f"staged/{version}"
         with overridden(rows.sparkSession, _SPREAD_OUT if self.partition_by else {}):
-            rows.write.parquet(str(staged), partitionBy=self.partition_by)
+            rows.write.parquet(str(staged), partitionBy=self.partition_by, compression="zstd")
         if not kept and all(name.startswith("_") for name in staged.names()):
             # Without rows Spark writes no partition, but a reader by path still needs the columns.
             rows.limit(0).write.parquet(str(staged), mode="append")
