@@ -85,3 +85,13 @@ def test_a_week_cut_into_blocks_gives_the_rows_of_plain_joins(spark, inputs, con
     stored = nightly.core_transactions(spark, data_dir, config)
     assert rows(stored) == rows(nightly.core_transactions(spark, data_dir, write=False))
     assert Counter(values(stored, "net_price")) == {1: 8, 2: 3, None: 65}
+
+
+def test_a_regular_night_shuffles_its_new_lines_once(spark, inputs, config, written):
+    data_dir = inputs(txn_lines=[line(), line(2, ago(-1))])
+    nightly.core_transactions(spark, data_dir, config)
+    written.clear()
+    next_night = Warehouse(spark, data_dir, config).with_settings(run_date=ago(-2)).config
+    report = nightly.nightly_run(spark, data_dir, next_night, stop_after="core_transactions")
+    assert by_key(report, "dataset", "row_count")["core_transactions"] == 2
+    assert len(line_shuffles(written)) == 1

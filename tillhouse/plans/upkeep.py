@@ -36,9 +36,9 @@ def carry_core_forward(earlier: Warehouse, later: Warehouse) -> StoredTable:
     source, target = CORE.table(earlier), CORE.table(later)
     outdated, unseen = _arrivals(earlier, load_record(earlier)["loads"])
     new_dates = F.col("calendar_dt") > earlier.config.prior_day
-    cleaned = core_of(later, later.input("txn_lines").where(unseen | new_dates))
+    cleaned = core_of(later, later.input("txn_lines").where(unseen | new_dates), by_week=True)
     carried = source.read().where(later.config.core_window.contains() & ~outdated)
-    rows = carried.unionByName(target.arranged(cleaned))
+    rows = carried.unionByName(cleaned)
     target.replace(rows, arrange=False, **CORE.stamp(later), **load_record(later))
     return target
 
