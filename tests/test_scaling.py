@@ -95,3 +95,12 @@ def test_a_regular_night_shuffles_its_new_lines_once(spark, inputs, config, writ
     report = nightly.nightly_run(spark, data_dir, next_night, stop_after="core_transactions")
     assert by_key(report, "dataset", "row_count")["core_transactions"] == 2
     assert len(line_shuffles(written)) == 1
+
+
+def test_more_pairs_are_counted_in_more_tasks(spark, written, two_rows_a_task):
+    products = frame("product_master", [product(n, f"A{n}") for n in range(9)])
+    lines = frame("txn_lines", [line(receipt, item=n) for receipt in (1, 2) for n in range(9)])
+    pairs = baskets.halo_pairs(lines, products, min_baskets=2)
+    expected = [(f"A{one}", f"A{other}", 2) for one, other in permutations(range(9), 2)]
+    assert rows(pairs, "item_no", "partner_item_no", "pair_baskets") == expected
+    assert "hashpartitioning(article, 9)" in "".join(shuffles(written, "others"))

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import RECEIPT
 from tillhouse.functions.measures import is_purchase, or_zero, ratio
-from tillhouse.operators.joins import in_both_directions, lookup, stacked
+from tillhouse.operators.joins import in_both_directions, lookup, spread, stacked
 from tillhouse.operators.products import with_known
-from tillhouse.operators.ranking import first_per_group
+from tillhouse.operators.ranking import first_per_group, rank_rows
 from tillhouse.sources.scratch import materialized
 
+# So many pairs of article numbers take about the memory of one ordinary row.
+_PAIRS_PER_ROW = 4
+
 
 def halo_pairs(
     lines: DataFrame,
@@ -26,16 +29,22 @@ def halo_pairs(
     largest. An article therefore sits those out, if they have over ``chunk_size`` articles, and
     they are looked up only for the pairs found elsewhere. What remains of a large basket is cut
     into chunks, and different tasks count different chunks against each other.
+
+    The numbers rise with popularity, and a pair is counted under its rarer article, so that no
+    task gets the partners of a top seller.
     """
+    size = lines.count()
     purchases = with_known(lines.where(is_purchase()), product_master, "item_no")
-    contents = materialized(purchases.select(RECEIPT, "item_no").distinct())
+    listed = spread(purchases.select(RECEIPT, "item_no"), RECEIPT, "item_no", size=size)
+    contents = materialized(listed.distinct())
     all_baskets = contents.agg(F.count_distinct(RECEIPT)).scalar()
-    articles = materialized(
+    frequent = materialized(
         contents.groupBy("item_no")
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
-        .withColumn("article", F.monotonically_increasing_id())
     )
+    ranked = rank_rows(frequent, "baskets", "item_no").rows
+    articles = materialized(ranked.select("item_no", "baskets", F.col("position").alias("article")))
     held = lookup(contents, articles, "item_no", "inner").select(RECEIPT, "article")
     large = materialized(held.groupBy(RECEIPT).count().where(F.col("count") > chunk_size))
     in_large = materialized(lookup(held, large, RECEIPT, "inner"))
@@ -45,7 +54,9 @@ def halo_pairs(
     )
     chunks = materialized(
         paired.withColumn("chunks", F.coalesce(F.ceil(F.col("count") / chunk_size), F.lit(1)))
-        .groupBy(RECEIPT, "chunks", F.pmod(F.hash("article"), "chunks").alias("chunk"))
+        .withColumn("chunk", F.pmod(F.hash("article"), "chunks"))
+        .transform(spread, RECEIPT, "chunk", size=size)
+        .groupBy(RECEIPT, "chunks", "chunk")
         .agg(F.sort_array(F.collect_set("article")).alias("articles"))
     )
     pairs = _with_spared_baskets(_count_together(chunks), spared, in_large, min_baskets)
@@ -138,7 +149,7 @@ def _with_spared_baskets(
         .withColumn("together", F.lit(1))
     )
     return (
-        stacked([hopeful, shared])
+        spread(stacked([hopeful, shared]), "article", "partner", size=hopeful.count())
         .groupBy("article", "partner")
         .agg(F.sum("together").alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
@@ -146,26 +157,35 @@ def _with_spared_baskets(
 
 
 def _count_together(chunks: DataFrame) -> DataFrame:
-    """How many of these baskets hold each unordered pair, summed within each task first."""
+    """How many of these baskets hold each unordered pair, in as many tasks as the pairs need."""
+    width = F.size("articles").cast("long")
+    pairs = chunks.agg(or_zero(F.sum(width * (width * F.col("chunks") - 1)))).first()[0] // 2
+    size = pairs // _PAIRS_PER_ROW
     later = F.slice("articles", F.col("place") + 2, F.size("articles"))
-    within = chunks.select("articles", F.posexplode("articles").alias("place", "article")).select(
-        "article", later.alias("others")
+    within = (
+        spread(chunks, RECEIPT, "chunk", size=size)
+        .select("articles", F.posexplode("articles").alias("place", "article"))
+        .select("article", later.alias("others"))
     )
+    facing = F.filter(F.get("sides", 1 - F.col("side")), lambda number: number > F.col("article"))
     chunk, other = F.col("chunk"), F.col("other_chunk")
     across = (
         chunks.where(F.col("chunks") > 1)
         .withColumn("other_chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .where(chunk != other)
-        .groupBy(RECEIPT, F.least(chunk, other), F.greatest(chunk, other))
+        .withColumns({"low": F.least(chunk, other), "high": F.greatest(chunk, other)})
+        .transform(spread, RECEIPT, "low", "high", size=size)
+        .groupBy(RECEIPT, "low", "high")
         .agg(F.collect_list("articles").alias("sides"))
-        .select(F.explode(F.get("sides", 0)).alias("article"), F.get("sides", 1).alias("others"))
+        .select("sides", F.posexplode("sides").alias("side", "articles"))
+        .withColumn("article", F.explode("articles"))
+        .select("article", facing.alias("others"))
     )
     return (
-        within.unionByName(across)
-        .select("article", F.explode("others").alias("other"))
-        .groupBy(F.least("article", "other"), F.greatest("article", "other"))
-        .count()
-        .toDF("article", "partner", "together")
+        spread(within.unionByName(across).where(F.size("others") > 0), "article", size=size)
+        .select("article", F.explode("others").alias("partner"))
+        .groupBy("article", "partner")
+        .agg(F.count("*").alias("together"))
     )
 
 
