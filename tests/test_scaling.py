@@ -104,3 +104,14 @@ def test_more_pairs_are_counted_in_more_tasks(spark, written, two_rows_a_task):
     expected = [(f"A{one}", f"A{other}", 2) for one, other in permutations(range(9), 2)]
     assert rows(pairs, "item_no", "partner_item_no", "pair_baskets") == expected
     assert "hashpartitioning(article, 9)" in "".join(shuffles(written, "others"))
+
+
+def test_a_restatement_takes_rows_out_by_pair_not_by_pair_and_day(spark, inputs, config, written):
+    texts = "customer_card_sk,customer_card_id,listed_dt,note", "Cann,Bob,2021-07-01,"
+    listed = [{"file_name": "a", "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)]
+    sales = [line(1), line(2, ago(9)), line(3, card="cy")]
+    data_dir = inputs(txn_lines=sales, reachable_drops=listed)
+    report = increments.core_card_restatement(spark, data_dir, config)
+    moved = by_key(report, "customer_card_id", "rows_before", "lines_after")
+    assert moved == {"Ann": (2, 0), "Bob": (0, 2), "Cy": (1, 1)}
+    assert "calendar_dt" not in "".join(line_shuffles(written))

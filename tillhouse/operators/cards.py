@@ -95,7 +95,8 @@ def restatement_report(before: DataFrame, core: DataFrame) -> DataFrame:
     """Per customer, what moved between earlier :func:`pair_totals` and a restated core table."""
     pair = ["card_key", CUSTOMER]
     after = pair_totals(core).toDF(*pair, "rows_now", "margin_now")
-    lines = core.groupBy(CUSTOMER).agg(F.count_distinct(RECEIPT, "line_no").alias("lines"))
+    receipts = spread(core.select(CUSTOMER, RECEIPT, "line_no"), CUSTOMER, RECEIPT)
+    lines = receipts.groupBy(CUSTOMER).agg(F.count_distinct(RECEIPT, "line_no").alias("lines"))
     return (
         before.join(after, pair, "full")
         .unionByName(lines, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.errors import ConfigError
-from tillhouse.functions.dates import Snapshots
+from tillhouse.functions.dates import Snapshots, distinct_days
 from tillhouse.functions.keys import CUSTOMER, RECEIPT
 from tillhouse.functions.measures import distinct_count, money_totals, or_zero
 from tillhouse.operators import cards, status
@@ -81,11 +81,14 @@ def core_card_restatement(
 
     pair = ["card_key", CUSTOMER]
     holders = feeds.card_map_upsert(spark, data_dir, warehouse.config)
-    lost = before.join(holders, pair, "anti").select(pair).toDF("customer_card_sk", CUSTOMER)
-    outdated = lookup(table.read(), lost, lost.columns, "semi").select(*lost.columns, "calendar_dt")
-    gained = cards.as_card_map(holders.join(before, pair, "anti"))
-    added = core_of(warehouse, warehouse.input("txn_lines"), card_map=gained)
-    table.swap(materialized(outdated.distinct()), added)
+    card = "customer_card_sk"
+    lost = materialized(before.join(holders, pair, "anti").select(pair).toDF(card, CUSTOMER))
+    gained = materialized(holders.join(before, pair, "anti").select(pair))
+    lines = lookup(warehouse.input("txn_lines"), gained.select("card_key").toDF(card), card, "semi")
+    card_map = cards.as_card_map(gained)
+    added = core_of(warehouse, materialized(lines), by_week=True, card_map=card_map)
+    losing = distinct_days(lookup(table.read(), lost, lost.columns, "semi"))
+    table.swap(lost, added, within=losing, arrange=False)
     return cards.restatement_report(before, table.read())
 
 

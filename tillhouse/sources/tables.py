@@ -74,16 +74,26 @@ class StoredTable:
         """Add rows without touching any stored ones."""
         self._commit(self._marker(), self.arranged(rows), [], notes)
 
-    def swap(self, outdated: DataFrame, rows: DataFrame, **notes: Any) -> None:
+    def swap(
+        self,
+        outdated: DataFrame,
+        rows: DataFrame,
+        *,
+        within: Sequence[object] | None = None,
+        arrange: bool = True,
+        **notes: Any,
+    ) -> None:
         """Take out the rows that equal an ``outdated`` row in its columns, and add new ones.
 
         Those columns include the partition column, a date or number that is never null. Only the
-        partitions that lose rows are written again.
+        partitions that lose rows are written again. If ``within`` lists those partitions,
+        ``outdated`` can do without that column, and need not repeat a key for each of them.
         """
-        base, rows = self._marker(), self.arranged(rows)
-        values = [value for (value,) in outdated.select(self.partition_by).distinct().collect()]
+        base, rows, values = self._marker(), self.arranged(rows) if arrange else rows, within
+        if values is None:
+            values = [value for (value,) in outdated.select(self.partition_by).distinct().collect()]
         if base and values:
-            touched = self.read().where(F.col(self.partition_by).isin(values))
+            touched = self.read().where(F.col(self.partition_by).isin(*values))
             rows = rows.unionByName(touched.join(outdated, outdated.columns, "anti"))
         self._commit(base, rows, [f"{self.partition_by}={value}" for value in values], notes)
 
