@@ -115,3 +115,12 @@ def test_a_restatement_takes_rows_out_by_pair_not_by_pair_and_day(spark, inputs,
     moved = by_key(report, "customer_card_id", "rows_before", "lines_after")
     assert moved == {"Ann": (2, 0), "Bob": (0, 2), "Cy": (1, 1)}
     assert "calendar_dt" not in "".join(line_shuffles(written))
+
+
+def test_a_larger_delivery_is_compared_in_more_tasks(spark, delivered, written, two_rows_a_task):
+    stream_store_daily_sales(spark, *delivered([line(n) for n in range(6)]))
+    written.clear()
+    totals = stream_store_daily_sales(spark, *delivered([line(n // 2) for n in range(20)]))
+    assert values(totals, "line_count") == [10]
+    compared, _ = line_shuffles(written)
+    assert "transaction_tm, 13)" in compared

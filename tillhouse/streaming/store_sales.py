@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.config import DEFAULTS, RunConfig
 from tillhouse.functions.dates import distinct_days, on_days
-from tillhouse.functions.keys import STORE
+from tillhouse.functions.keys import RECEIPT, STORE
 from tillhouse.functions.measures import is_return, total_amount, total_count
+from tillhouse.operators.joins import spread, stacked
 from tillhouse.operators.stores import attach_store_number
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import arriving_lines, has_batch, run_streams, table_writer
@@ -32,7 +33,7 @@ def stream_store_daily_sales(
         touched = on_days(distinct_days(batch))
         if not has_batch(counted, batch_id):
             seen = counted.read_or_empty(like=batch).where(touched).select(*batch.columns)
-            unseen = batch.distinct().subtract(seen)
+            unseen = _unseen(batch, seen)
             counted.append(unseen.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
         new = counted.read().where(touched & (F.col("batch_id") == batch_id))
         additions = _as_totals(attach_store_number(new, store_versions))
@@ -56,6 +57,18 @@ def _is_on_time() -> Column:
     return delay.isNotNull() & delay.between(0, GRACE_DAYS)
 
 
+def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct lines that equal no seen one, null being equal to null."""
+    sightings = stacked([lines, seen.withColumn("seen", F.lit(True))])
+    return (
+        spread(sightings, RECEIPT, "calendar_dt", "transaction_tm")
+        .groupBy(*lines.columns)
+        .agg(F.count("seen").alias("seen"))
+        .where(F.col("seen") == 0)
+        .drop("seen")
+    )
+
+
 def _as_totals(lines: DataFrame) -> DataFrame:
     return lines.select(
         STORE,
