@@ -124,3 +124,9 @@ def test_a_larger_delivery_is_compared_in_more_tasks(spark, delivered, written,
     assert values(totals, "line_count") == [10]
     compared, _ = line_shuffles(written)
     assert "transaction_tm, 13)" in compared
+
+
+def test_rolling_forward_shuffles_each_line_once(spark, inputs, config, written):
+    days = increments.core_roll_forward(spark, inputs(txn_lines=[line(), line(2, ago(-9))]), config)
+    assert rows(days, "row_count", "carried") == [(1, False), (1, True)]
+    assert len(line_shuffles(written)) == 2
