@@ -130,3 +130,8 @@ def test_rolling_forward_shuffles_each_line_once(spark, inputs, config, written)
     days = increments.core_roll_forward(spark, inputs(txn_lines=[line(), line(2, ago(-9))]), config)
     assert rows(days, "row_count", "carried") == [(1, False), (1, True)]
     assert len(line_shuffles(written)) == 2
+
+
+def test_a_streamed_delivery_is_shuffled_once(spark, delivered, written):
+    assert stream_core_transactions(spark, *delivered([line(), line()])).count() == 2
+    assert len(line_shuffles(written)) == 1

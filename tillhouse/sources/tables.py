@@ -70,9 +70,9 @@ class StoredTable:
         """Make these the only rows. Pass ``arrange=False`` if they already lie by partition."""
         self._commit(self._marker(), self.arranged(rows) if arrange else rows, None, notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, *, arrange: bool = True, **notes: Any) -> None:
         """Add rows without touching any stored ones."""
-        self._commit(self._marker(), self.arranged(rows), [], notes)
+        self._commit(self._marker(), self.arranged(rows) if arrange else rows, [], notes)
 
     def swap(
         self,

@@ -27,7 +27,7 @@ def stream_core_transactions(
     table = warehouse.dated_table("live_core_transactions", partition_by="calendar_dt")
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        table.append(core_of(warehouse, lines), batch_id=batch_id)
+        table.append(core_of(warehouse, lines, by_week=True), arrange=False, batch_id=batch_id)
 
     run_streams(table_writer(table, _member_lines(warehouse), append))
     return table.read()
