@@ -135,3 +135,10 @@ def test_rolling_forward_shuffles_each_line_once(spark, inputs, config, written)
 def test_a_streamed_delivery_is_shuffled_once(spark, delivered, written):
     assert stream_core_transactions(spark, *delivered([line(), line()])).count() == 2
     assert len(line_shuffles(written)) == 1
+
+
+def test_the_core_job_shuffles_its_lines_once(spark, inputs, config, written):
+    assert nightly.core_transactions(spark, inputs(), config).count() == 1
+    assert len(line_shuffles(written)) == 1
+    broadcast = re.findall(r"\) BroadcastExchange\nInput .*", "".join(written))
+    assert not re.search("customer_card_id|item_no", "".join(broadcast))
