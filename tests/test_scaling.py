@@ -142,3 +142,9 @@ def test_the_core_job_shuffles_its_lines_once(spark, inputs, config, written):
     assert len(line_shuffles(written)) == 1
     broadcast = re.findall(r"\) BroadcastExchange\nInput .*", "".join(written))
     assert not re.search("customer_card_id|item_no", "".join(broadcast))
+
+
+def test_a_resumed_night_shuffles_its_lines_once(spark, inputs, config, written):
+    report = nightly.restart_drill(spark, inputs(), config)
+    assert by_key(report, "dataset", "row_count")["core_transactions"] == 1
+    assert len(line_shuffles(written)) == 1
