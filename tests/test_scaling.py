@@ -148,3 +148,9 @@ def test_a_resumed_night_shuffles_its_lines_once(spark, inputs, config, written)
     report = nightly.restart_drill(spark, inputs(), config)
     assert by_key(report, "dataset", "row_count")["core_transactions"] == 1
     assert len(line_shuffles(written)) == 1
+
+
+def test_the_backfill_shuffles_its_lines_once(spark, inputs, config, written):
+    history = nightly.active_customer_backfill(spark, inputs(), config)
+    assert rows(history) == [(ago(0), "Ann", ago(0))]
+    assert len(line_shuffles(written)) == 1
