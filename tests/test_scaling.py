@@ -154,3 +154,10 @@ def test_the_backfill_shuffles_its_lines_once(spark, inputs, config, written):
     history = nightly.active_customer_backfill(spark, inputs(), config)
     assert rows(history) == [(ago(0), "Ann", ago(0))]
     assert len(line_shuffles(written)) == 1
+
+
+def test_late_lines_are_shuffled_once(spark, inputs, config, written):
+    data_dir = inputs(txn_lines=[line(), line(2, load_dt=ago(-20))])
+    days = increments.core_late_line_refresh(spark, data_dir, config)
+    assert rows(days, "rows_before", "rows_added") == [(1, 1)]
+    assert len(line_shuffles(written)) == 2

@@ -49,7 +49,8 @@ def take_in_late_lines(warehouse: Warehouse) -> None:
     if record["loads"] != table.notes()["loads"]:
         outdated, unseen = _arrivals(warehouse, record["loads"])
         dates = table.read().where(outdated).select("calendar_dt").distinct()
-        table.swap(dates, core_of(warehouse, warehouse.input("txn_lines").where(unseen)), **record)
+        added = core_of(warehouse, warehouse.input("txn_lines").where(unseen), by_week=True)
+        table.swap(dates, added, arrange=False, **record)
 
 
 def advance_history(warehouse: Warehouse) -> StoredTable:
