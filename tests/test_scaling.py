@@ -161,3 +161,8 @@ def test_late_lines_are_shuffled_once(spark, inputs, config, written):
     days = increments.core_late_line_refresh(spark, data_dir, config)
     assert rows(days, "rows_before", "rows_added") == [(1, 1)]
     assert len(line_shuffles(written)) == 2
+
+
+def test_the_status_job_shuffles_its_lines_once(spark, inputs, config, written):
+    assert rows(nightly.customer_status(spark, inputs(), config)) == [("Ann", 1, 1, 1)]
+    assert len(line_shuffles(written)) == 1
