@@ -166,3 +166,10 @@ def test_late_lines_are_shuffled_once(spark, inputs, config, written):
 def test_the_status_job_shuffles_its_lines_once(spark, inputs, config, written):
     assert rows(nightly.customer_status(spark, inputs(), config)) == [("Ann", 1, 1, 1)]
     assert len(line_shuffles(written)) == 1
+
+
+def test_more_costs_are_audited_in_more_tasks(spark, two_rows_a_task):
+    listed = [cost(article=f"A{n}", price=price) for n in range(11) for price in ("1.00", "2.00")]
+    conflicts = costs.cost_conflicts(frame("item_costs", listed))
+    assert rows(conflicts, "variants", "chosen_net_price") == [(2, 1)] * 11
+    assert conflicts.rdd.getNumPartitions() == 11

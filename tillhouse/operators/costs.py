@@ -34,7 +34,8 @@ def chosen_costs(item_costs: DataFrame) -> DataFrame:
 def cost_conflicts(item_costs: DataFrame) -> DataFrame:
     """The cost keys whose rows disagree, with the row that is used and the range of margins."""
     return (
-        item_costs.dropna(subset=COST_KEY)
+        by_article_week(item_costs)
+        .dropna(subset=COST_KEY)
         .groupBy(*COST_KEY, "net_price", "e2e_margin")
         .agg(F.count("*").alias("copies"))
         .groupBy(*COST_KEY)
