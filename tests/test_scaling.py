@@ -173,3 +173,13 @@ def test_more_costs_are_audited_in_more_tasks(spark, two_rows_a_task):
     conflicts = costs.cost_conflicts(frame("item_costs", listed))
     assert rows(conflicts, "variants", "chosen_net_price") == [(2, 1)] * 11
     assert conflicts.rdd.getNumPartitions() == 11
+
+
+def test_more_candidates_are_scored_in_more_tasks(spark, tmp_path, written, two_rows_a_task):
+    products = frame("product_master", [product(n, f"A{n}") for n in range(3)])
+    lines = members([line(card=f"c{n}", item=n) for n in range(3)])
+    advice = recommend_articles(lines, products, frame("excluded_articles"), "atlantic", ago(0))
+    advice.write.parquet(str(tmp_path / "advice"))
+    found = rows(spark.read.parquet(str(tmp_path / "advice")), "customer_card_id", "item_no")
+    assert found == [(f"c{one}", f"A{other}") for one, other in permutations(range(3), 2)]
+    assert "(customer_card_id, item_no, 9)" in "".join(shuffles(written, "leaning"))

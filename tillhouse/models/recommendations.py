@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import CUSTOMER
-from tillhouse.functions.measures import is_purchase, ratio
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.measures import is_purchase, or_zero, ratio
+from tillhouse.operators.joins import lookup, spread
 from tillhouse.operators.products import with_known, without_excluded
 from tillhouse.operators.ranking import first_per_group, rank_rows
 from tillhouse.sources.scratch import materialized
@@ -20,6 +20,8 @@ from tillhouse.sources.scratch import materialized
 _PRIOR_ARTICLES = 15
 # Each article stands on this shelf, and on its department's if it has one.
 _WHOLE_RANGE = "all"
+# Everybody looks at the top of a shelf, so each offer meets its customers in so many tasks.
+_LANES = 8
 
 
 def recommend_articles(
@@ -37,18 +39,22 @@ def recommend_articles(
     for each that the customer owns there, are sure to hold their best.
     """
     day = F.col("calendar_dt")
+    purchases = with_known(member_lines.where(is_purchase()), product_master, "item_no")
+    early = materialized(purchases.select(CUSTOMER, "item_no", (day <= cutoff).alias("early")))
     bought = materialized(
-        with_known(member_lines.where(is_purchase()), product_master, "item_no")
+        spread(early, CUSTOMER, "item_no")
         .groupBy(CUSTOMER, "item_no")
-        .agg(F.bool_or(day <= cutoff).alias("owned"), F.bool_or(day > cutoff).alias("hit"))
+        .agg(F.bool_or("early").alias("owned"), F.bool_or(~F.col("early")).alias("hit"))
     )
     owned = _shelved(bought.where("owned"), product_master)
     popularity = owned.groupBy("shelf", "item_no").agg(F.count("*").alias("buyers"))
     advertisable = without_excluded(popularity, excluded_articles, region)
     offers = rank_rows(advertisable, "shelf", F.desc("buyers"), "item_no").rows
 
+    stretches = materialized(_places_to_look(owned, offers, count))
+    size = stretches.agg(or_zero(F.sum(F.col("deepest") - F.col("start") + 1))).first()[0]
     scored = (
-        lookup(_places_to_look(owned, offers, count), offers, "position", "inner")
+        spread(_offers_along(stretches, offers, size), CUSTOMER, "item_no", size=size)
         .groupBy(CUSTOMER, "item_no")
         .agg(F.max(F.col("leaning") * F.col("buyers")).alias("score"))
         .join(bought, [CUSTOMER, "item_no"], "left")
@@ -69,8 +75,20 @@ def _shelved(articles: DataFrame, product_master: DataFrame) -> DataFrame:
     )
 
 
+def _offers_along(stretches: DataFrame, offers: DataFrame, size: int) -> DataFrame:
+    """A row for each offer in each customer's stretch of a shelf, ``size`` rows in all."""
+    places = (
+        spread(stretches, CUSTOMER, "start", size=size)
+        .withColumn("lane", F.pmod(F.hash(CUSTOMER), _LANES))
+        .withColumn("position", F.explode(F.sequence("start", "deepest")))
+    )
+    copies = offers.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    meeting = ["position", "lane"]
+    return spread(places, *meeting, size=size).join(spread(copies, *meeting, size=size), meeting)
+
+
 def _places_to_look(owned: DataFrame, offers: DataFrame, count: int) -> DataFrame:
-    """The positions of the offers to score for each customer, and their leaning to that shelf."""
+    """The first and last position to score for each customer and shelf, and their leaning to it."""
     whole_range = F.col("shelf") == _WHOLE_RANGE
     all_buyers = offers.where(whole_range).agg(F.sum("buyers")).scalar()
     shelves = offers.groupBy("shelf").agg(
@@ -83,7 +101,5 @@ def _places_to_look(owned: DataFrame, offers: DataFrame, count: int) -> DataFram
     deepest = F.least("end", F.col("start") + F.col("tried") + count - 1)
     tried = owned.groupBy(CUSTOMER, "shelf").agg(F.count("*").alias("tried"))
     return lookup(tried, shelves, "shelf", "inner").select(
-        CUSTOMER,
-        leaning.alias("leaning"),
-        F.explode(F.sequence("start", deepest)).alias("position"),
+        CUSTOMER, leaning.alias("leaning"), "start", deepest.alias("deepest")
     )
