@@ -183,3 +183,10 @@ def test_more_candidates_are_scored_in_more_tasks(spark, tmp_path, written, two_
     found = rows(spark.read.parquet(str(tmp_path / "advice")), "customer_card_id", "item_no")
     assert found == [(f"c{one}", f"A{other}") for one, other in permutations(range(3), 2)]
     assert "(customer_card_id, item_no, 9)" in "".join(shuffles(written, "leaning"))
+
+
+def test_cleaning_shuffles_the_lines_once(spark, inputs, tmp_path, written):
+    steps.clean_transactions(spark, inputs()).write.parquet(str(tmp_path / "clean"))
+    cleaned = spark.read.parquet(str(tmp_path / "clean"))
+    assert rows(cleaned, "customer_card_id", "item_no") == [("Ann", "apples")]
+    assert len(line_shuffles(written)) == 1

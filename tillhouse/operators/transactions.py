@@ -85,6 +85,15 @@ def window_lines(
     )
 
 
+def window_lines_by_week(
+    lines: DataFrame, dimensions: Dimensions, window: DateRange, columns: Sequence[str]
+) -> DataFrame:
+    """:func:`window_lines` from a single shuffle of the lines, for jobs that use every column."""
+    blocks = _member_blocks(lines, dimensions.calendar, window)
+    gathered, columns = blocks.gathered(blocks.keys), columns or lines.columns
+    return window_lines(gathered, dimensions, window, columns, blocks.lookup)
+
+
 def core_rows(
     lines: DataFrame,
     dimensions: Dimensions,

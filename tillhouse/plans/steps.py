@@ -50,7 +50,7 @@ def clean_transactions(
     warehouse = Warehouse(spark, data_dir, config)
     lines, dimensions = warehouse.input("txn_lines"), datasets.dimensions(warehouse)
     window, columns = config.core_window, config.core_line_columns
-    return transactions.window_lines(lines, dimensions, window, columns)
+    return transactions.window_lines_by_week(lines, dimensions, window, columns)
 
 
 def clean_full_history(
