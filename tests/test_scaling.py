@@ -190,3 +190,10 @@ def test_cleaning_shuffles_the_lines_once(spark, inputs, tmp_path, written):
     cleaned = spark.read.parquet(str(tmp_path / "clean"))
     assert rows(cleaned, "customer_card_id", "item_no") == [("Ann", "apples")]
     assert len(line_shuffles(written)) == 1
+
+
+def test_the_upsert_shuffles_plain_lines_by_receipt(spark, inputs, config, written):
+    sent = [line(), line(line_no=2500), line(line_no=2500, amount="3.00", load_dt=ago(-1))]
+    current = feeds.txn_line_upsert(spark, inputs(txn_lines=sent), config)
+    assert rows(current, "line_no", "selling_retail_amt", "loads") == [(1, 1, 1), (2500, 3, 2)]
+    assert "hashpartitioning(transaction_rk, page," in line_shuffles(written)[0]

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import RECEIPT, is_member
 from tillhouse.functions.measures import is_purchase, is_return, price_units, units_sold
 from tillhouse.functions.ordering import latest_first, least_row
-from tillhouse.operators.joins import latest_before, lookup
+from tillhouse.operators.joins import latest_before, lookup, spread
 from tillhouse.operators.products import item_attributes
 from tillhouse.sources.schemas import LINE_COLUMNS
 
 LINE_KEY = [RECEIPT, "line_no"]
 _LINE_VALUES = [name for name in LINE_COLUMNS if name not in LINE_KEY]
+# A receipt's lines travel together, which compresses well, but a huge one in pages of so many.
+_PAGE_LINES = 1000
 
 
 def load_counts(lines: DataFrame) -> dict[str, int]:
@@ -46,8 +48,10 @@ def line_versions(lines: DataFrame, known: DataFrame | None = None) -> DataFrame
     if known is not None:
         earlier = known.select(*LINE_COLUMNS, F.explode("load_days").alias("seen_dt"))
         sightings = sightings.unionByName(earlier)
+    paged = sightings.withColumn("page", F.floor(F.col("line_no") / _PAGE_LINES))
     return (
-        sightings.groupBy(*LINE_KEY)
+        spread(paged, RECEIPT, "page")
+        .groupBy(*LINE_KEY, "page")
         .agg(
             least_row(latest_first("load_dt"), *_LINE_VALUES).alias("winner"),
             F.collect_set("seen_dt").alias("load_days"),
