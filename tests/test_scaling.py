@@ -197,3 +197,12 @@ def test_the_upsert_shuffles_plain_lines_by_receipt(spark, inputs, config, writt
     current = feeds.txn_line_upsert(spark, inputs(txn_lines=sent), config)
     assert rows(current, "line_no", "selling_retail_amt", "loads") == [(1, 1, 1), (2500, 3, 2)]
     assert "hashpartitioning(transaction_rk, page," in line_shuffles(written)[0]
+
+
+def test_a_longer_cost_timeline_takes_more_tasks(spark, two_rows_a_task):
+    listed = frame("item_costs", [cost("202201", f"A{n}") for n in range(11)])
+    sale = "'202214' AS year_wk", "'UNIT' AS price_units", "2 AS item_qty", "0 AS item_weight"
+    core = listed.selectExpr("item_no", "national_banner_desc", *sale)
+    margins = costs.margin_with_last_known_cost(core, listed)
+    assert rows(margins, "cost_year_wk", "margin_amt") == [("202201", 1)] * 11
+    assert margins.rdd.getNumPartitions() == 11

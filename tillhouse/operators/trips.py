@@ -61,21 +61,24 @@ def assemble_trips(pieces: DataFrame) -> DataFrame:
 def trips_next_to(trips: DataFrame, pieces: DataFrame, nights: int) -> DataFrame:
     """The trips that new pieces may extend or link: those in their slots or in a slot beside.
 
-    No trip runs over more than so many ``nights``, so only those of a few days are read.
+    No trip runs over more than so many ``nights``, so only those of a few days are read. Pieces
+    later than all of these, as most of a delivery is, are left out before any shuffle.
     """
     slot = F.col("slot")
-    nearby = pieces.select("customer_sk", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    days = distinct_days(nearby, _day_of_slot())
+    beside = F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")
+    days = distinct_days(pieces.select("slot").distinct().select(beside), _day_of_slot())
     starts = {day - timedelta(days=back) for day in days for back in range(nights + 1)}
-    candidates = _with_slots(trips.where(on_days(starts, "trip_dt")))
-    return candidates.join(nearby.distinct(), SLOT_KEY, "semi").select(*trips.columns).distinct()
+    candidates = trips.where(on_days(starts, "trip_dt"))
+    last_slot = candidates.agg(F.max("trip_end").alias("end")).select(_slot("end")).first()[0]
+    nearby = pieces.where(slot - 1 <= F.lit(last_slot)).select("customer_sk", beside)
+    return _with_slots(candidates).join(nearby, SLOT_KEY, "semi").select(*trips.columns).distinct()
 
 
 def pieces_around(all_pieces: DataFrame, trips: DataFrame, new_pieces: DataFrame) -> DataFrame:
     """All pieces in the slots that the trips or the new pieces fill, from those days alone."""
     slots = _with_slots(trips).select(*SLOT_KEY).union(new_pieces.select(*SLOT_KEY))
     candidates = all_pieces.where(on_days(distinct_days(slots, _day_of_slot()), "day"))
-    return lookup(candidates, slots.distinct(), SLOT_KEY, "semi")
+    return lookup(candidates, slots, SLOT_KEY, "semi")
 
 
 def most_nights(trips: DataFrame) -> int:
