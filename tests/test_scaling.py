@@ -206,3 +206,15 @@ def test_a_longer_cost_timeline_takes_more_tasks(spark, two_rows_a_task):
     margins = costs.margin_with_last_known_cost(core, listed)
     assert rows(margins, "cost_year_wk", "margin_amt") == [("202201", 1)] * 11
     assert margins.rdd.getNumPartitions() == 11
+
+
+def test_pieces_later_than_all_trips_are_not_looked_up(spark, capsys):
+    def pieces(*times):
+        sales = [line(transaction_tm=f"{ago(0)} {time}") for time in times]
+        return materialized(trips.receipt_pieces(frame("txn_lines", sales)))
+
+    known = trips.assemble_trips(pieces("08:00", "12:00"))
+    reopened = trips.trips_next_to(known, pieces("12:30", "18:00"), nights=0)
+    assert [start.hour for start in values(reopened, "trip_start")] == [12]
+    reopened.explain()
+    assert f"<= {pieces('12:00').first().slot}" in capsys.readouterr().out

@@ -70,13 +70,14 @@ def margin_with_last_known_cost(core: DataFrame, item_costs: DataFrame) -> DataF
 
     Sales and costs are laid on one timeline per article and banner, at most two rows a week.
     """
+    sales = materialized(core.select(*COST_KEY, units_sold().alias("sold")).dropna(subset=COST_KEY))
     sold = (
-        core.dropna(subset=COST_KEY)
+        by_article_week(sales)
         .groupBy(*COST_KEY)
-        .agg(F.count("*").alias("row_count"), or_zero(F.sum(units_sold())).alias("units"))
+        .agg(F.count("*").alias("row_count"), or_zero(F.sum("sold")).alias("units"))
     )
     known = (
-        chosen_costs(item_costs)
+        chosen_costs(by_article_week(item_costs))
         .dropna(subset="e2e_margin")
         .select(*COST_KEY, F.struct("year_wk", "e2e_margin").alias("cost"))
     )
@@ -85,8 +86,9 @@ def margin_with_last_known_cost(core: DataFrame, item_costs: DataFrame) -> DataF
         .orderBy("year_wk", F.isnull("cost"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    timeline = sold.unionByName(known, allowMissingColumns=True)
     return (
-        sold.unionByName(known, allowMissingColumns=True)
+        spread(timeline, "item_no", BANNER, size=sales.count() + item_costs.count())
         .withColumn("cost", F.last("cost", ignorenulls=True).over(so_far))
         .dropna(subset="row_count")
         .select(
