@@ -7,6 +7,7 @@ from itertools import permutations
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support.feeds import ago, card, cost, frame, line, members, product, store
 from tests.support.results import by_key, rows, values
@@ -218,3 +219,18 @@ def test_pieces_later_than_all_trips_are_not_looked_up(spark, capsys):
     assert [start.hour for start in values(reopened, "trip_start")] == [12]
     reopened.explain()
     assert f"<= {pieces('12:00').first().slot}" in capsys.readouterr().out
+
+
+def test_only_the_days_of_reopened_trips_are_read_back(spark, tmp_path):
+    def pieces(*times):
+        return trips.receipt_pieces(frame("txn_lines", [line(transaction_tm=at) for at in times]))
+
+    earlier = pieces(f"{ago(5)} 08:00", f"{ago(5)} 12:00")
+    arrived = pieces(f"{ago(5)} 12:10", f"{ago(5)} 12:40", f"{ago(0)} 09:00")
+    folder = str(tmp_path / "pieces")
+    earlier.union(arrived).write.parquet(folder, partitionBy="day")
+    guarded = F.when(F.col("day") == ago(5), F.col("slot")).otherwise(F.raise_error("read back"))
+    stored = spark.read.parquet(folder).withColumn("slot", guarded)
+    reopened = trips.trips_next_to(trips.assemble_trips(earlier), arrived, nights=0)
+    found = values(trips.pieces_around(stored, materialized(reopened), arrived), "first_tm")
+    assert [f"{time:%H:%M}" for time in sorted(found)] == ["12:00", "12:10", "12:40", "09:00"]

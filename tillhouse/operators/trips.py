@@ -75,10 +75,16 @@ def trips_next_to(trips: DataFrame, pieces: DataFrame, nights: int) -> DataFrame
 
 
 def pieces_around(all_pieces: DataFrame, trips: DataFrame, new_pieces: DataFrame) -> DataFrame:
-    """All pieces in the slots that the trips or the new pieces fill, from those days alone."""
-    slots = _with_slots(trips).select(*SLOT_KEY).union(new_pieces.select(*SLOT_KEY))
+    """All pieces in the slots that the trips or the new pieces fill.
+
+    ``all_pieces`` includes the new ones, and ``trips`` are those from :func:`trips_next_to`.
+    Outside these trips' slots no earlier piece can share a slot with a new one, so only their
+    days are read back, and the bulk of a delivery goes on as it came.
+    """
+    slots = _with_slots(trips).select(*SLOT_KEY)
     candidates = all_pieces.where(on_days(distinct_days(slots, _day_of_slot()), "day"))
-    return lookup(candidates, slots, SLOT_KEY, "semi")
+    elsewhere = lookup(new_pieces, slots, SLOT_KEY, "anti")
+    return lookup(candidates, slots, SLOT_KEY, "semi").unionByName(elsewhere)
 
 
 def most_nights(trips: DataFrame) -> int:
