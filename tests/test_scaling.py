@@ -193,6 +193,14 @@ def test_cleaning_shuffles_the_lines_once(spark, inputs, tmp_path, written):
     assert len(line_shuffles(written)) == 1
 
 
+def test_cleaning_the_whole_history_shuffles_the_lines_once(spark, inputs, tmp_path, written):
+    data_dir = inputs(txn_lines=[line(), line(2, ago(-9), item=99)])
+    steps.clean_full_history(spark, data_dir).write.parquet(str(tmp_path / "clean"))
+    cleaned = spark.read.parquet(str(tmp_path / "clean"))
+    assert by_key(cleaned, "transaction_rk", "item_no") == {1: "apples", 2: None}
+    assert len(line_shuffles(written)) == 1
+
+
 def test_the_upsert_shuffles_plain_lines_by_receipt(spark, inputs, config, written):
     sent = [line(), line(line_no=2500), line(line_no=2500, amount="3.00", load_dt=ago(-1))]
     current = feeds.txn_line_upsert(spark, inputs(txn_lines=sent), config)

@@ -65,6 +65,15 @@ def clean_lines(
     return dated.selectExpr(*(columns or lines.columns), CUSTOMER, *added)
 
 
+def clean_lines_by_week(
+    lines: DataFrame, card_map: DataFrame, calendar: DataFrame, products: DataFrame
+) -> DataFrame:
+    """:func:`clean_lines` of all dates and columns, from a single shuffle of the lines."""
+    blocks = WeekBlocks.of(lines.where(is_member()), calendar)
+    gathered = blocks.gathered(blocks.keys)
+    return clean_lines(gathered, card_map, calendar, products, join=blocks.lookup).drop(BLOCK)
+
+
 def window_lines(
     lines: DataFrame,
     dimensions: Dimensions,

@@ -61,7 +61,7 @@ def clean_full_history(
     lines, card_map = warehouse.inputs("txn_lines", "card_map")
     weeks = CALENDAR.rows(warehouse).select("calendar_dt", "year_wk", "ad_week_start_date")
     items = datasets.settled_items(warehouse).select("item_sk", *products.HIERARCHY_PATH)
-    return transactions.clean_lines(lines, card_map, weeks, items)
+    return transactions.clean_lines_by_week(lines, card_map, weeks, items)
 
 
 def fiscal_year_sales(
