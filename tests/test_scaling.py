@@ -14,6 +14,7 @@ from tests.support.results import by_key, rows, values
 from tillhouse.models.recommendations import recommend_articles
 from tillhouse.operators import baskets, costs, trips
 from tillhouse.plans import feeds, increments, nightly, regions, steps
+from tillhouse.plans.datasets import CORE
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.core import stream_core_transactions
@@ -242,3 +243,14 @@ def test_only_the_days_of_reopened_trips_are_read_back(spark, tmp_path):
     reopened = trips.trips_next_to(trips.assemble_trips(earlier), arrived, nights=0)
     found = values(trips.pieces_around(stored, materialized(reopened), arrived), "first_tm")
     assert [f"{time:%H:%M}" for time in sorted(found)] == ["12:00", "12:10", "12:40", "09:00"]
+
+
+def test_a_task_carries_only_a_few_dates_forward(spark, inputs, config, request):
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.minPartitionNum"))
+    data_dir = inputs(txn_lines=[line(n, ago(n)) for n in range(20)])
+    days = increments.core_roll_forward(spark, data_dir, config, until=ago(-2))
+    assert rows(days, "row_count", "carried") == [(1, True)] * 20
+    later = Warehouse(spark, data_dir, config).with_settings(run_date=ago(-2))
+    tasks = re.findall(r"/part-(\d+)", " ".join(CORE.table(later).read().inputFiles()))
+    assert sorted(Counter(tasks).values()) == [4, 8, 8]

@@ -14,10 +14,14 @@ from tillhouse.functions.dates import Snapshots, distinct_days, on_days
 from tillhouse.operators import activity
 from tillhouse.operators.lines import changed_loads
 from tillhouse.plans.datasets import ACTIVE_HISTORY, CORE, core_between, core_of, load_record
+from tillhouse.session import overridden
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.warehouse import Warehouse
 
+# Core rows swell manyfold in memory, so a task copies eight files at most.
+_FEW_FILES = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "4m"}
+
 
 def advance_core(warehouse: Warehouse) -> StoredTable:
     """The run date's core table: as it stands, from the latest earlier one, or from nothing."""
@@ -38,8 +42,9 @@ def carry_core_forward(earlier: Warehouse, later: Warehouse) -> StoredTable:
     new_dates = F.col("calendar_dt") > earlier.config.prior_day
     cleaned = core_of(later, later.input("txn_lines").where(unseen | new_dates), by_week=True)
     carried = source.read().where(later.config.core_window.contains() & ~outdated)
-    rows = carried.unionByName(cleaned)
-    target.replace(rows, arrange=False, **CORE.stamp(later), **load_record(later))
+    notes = CORE.stamp(later) | load_record(later)
+    with overridden(later.spark, _FEW_FILES):
+        target.replace(carried.unionByName(cleaned), arrange=False, **notes)
     return target
 
 
