@@ -254,3 +254,13 @@ def test_a_task_carries_only_a_few_dates_forward(spark, inputs, config, request)
     later = Warehouse(spark, data_dir, config).with_settings(run_date=ago(-2))
     tasks = re.findall(r"/part-(\d+)", " ".join(CORE.table(later).read().inputFiles()))
     assert sorted(Counter(tasks).values()) == [4, 8, 8]
+
+
+def test_core_rows_are_not_sorted_to_be_written(spark, inputs, config):
+    data_dir = inputs(txn_lines=[line(n, ago(n % 7)) for n in range(21)])
+    stored = nightly.core_transactions(spark, data_dir, config)
+    assert by_key(stored, "transaction_rk", "calendar_dt") == {n: ago(n % 7) for n in range(21)}
+    assert len(stored.inputFiles()) == 7
+    table = spark.read.parquet(CORE.table(Warehouse(spark, data_dir, config)).path)
+    (plan,) = spark.sql("EXPLAIN INSERT INTO {core} SELECT * FROM {core}", core=table).first()
+    assert "WriteFiles" in plan and "Sort [" not in plan

@@ -32,6 +32,8 @@ def tuned(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # By default Spark starts a task for every date folder that it lists.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # A task with a week or so of dates keeps a file open for each, and need not sort its rows.
+        "spark.sql.maxConcurrentOutputFileWriters": "10",
     }
     for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
