@@ -13,6 +13,7 @@ from tests.support.feeds import ago, card, cost, frame, line, members, product,
 from tests.support.results import by_key, rows, values
 from tillhouse.models.recommendations import recommend_articles
 from tillhouse.operators import baskets, costs, trips
+from tillhouse.operators.blocks import WeekBlocks
 from tillhouse.plans import feeds, increments, nightly, regions, steps
 from tillhouse.plans.datasets import CORE
 from tillhouse.sources.scratch import materialized
@@ -264,3 +265,14 @@ def test_core_rows_are_not_sorted_to_be_written(spark, inputs, config):
     table = spark.read.parquet(CORE.table(Warehouse(spark, data_dir, config)).path)
     (plan,) = spark.sql("EXPLAIN INSERT INTO {core} SELECT * FROM {core}", core=table).first()
     assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+def test_a_key_is_asked_for_once_for_many_blocks(spark):
+    sales = [line(n, ago(7 * n), item=item) for n in range(66) for item in (1, None)]
+    lines = frame("txn_lines", [*sales, line(item=2)])
+    weeks = lines.selectExpr("calendar_dt", "string(calendar_dt) AS year_wk").distinct()
+    blocks = WeekBlocks.of(lines, weeks)
+    assert values(blocks.wanted("item_sk"), "item_sk") == [1, 1, 2]
+    products = frame("product_master", [product(1), product(2, "figs"), product(3, "kale")])
+    found = blocks.lookup(blocks.gathered(blocks.keys), products, "item_sk")
+    assert Counter(values(found, "item_no")) == {"apples": 66, "figs": 1, None: 66}

@@ -13,6 +13,8 @@ LINES_PER_BLOCK = 500_000
 
 # A week's days, its first block and its number of blocks.
 _LAYOUT = "year_wk string, days array<date>, _from int, _of int"
+# A set of blocks is noted in pages: a page's first block, and a bit for each block from there on.
+_FIRST, _BITS, _PAGE = "_first", "_bits", 64
 
 
 class WeekBlocks(NamedTuple):
@@ -59,18 +61,32 @@ class WeekBlocks(NamedTuple):
         return rows.repartitionById(self.blocks, BLOCK)
 
     def wanted(self, *columns: str) -> DataFrame:
-        """The distinct values, without nulls, that each block has in these columns."""
-        return self.keys.select(BLOCK, *columns).dropna().distinct()
+        """The distinct values, without nulls, of these columns, with their blocks in pages."""
+        place = F.col(BLOCK) % _PAGE
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        paged = self.keys.withColumns({_FIRST: F.col(BLOCK) - place, _BITS: bit})
+        return _merged(paged, *columns)
 
     def lookup(
         self, rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left"
     ) -> DataFrame:
         """Join gathered rows to a table of any size, leaving them where they are.
 
-        A task holds only its block's matches. A hot key is asked for once a block, so it is
-        no longer hot when it meets the table.
+        A task holds only its block's matches. A key is asked for once for many blocks, so a
+        hot one is no longer hot when it meets the table.
         """
         on = [on] if isinstance(on, str) else on
         known = [name for name in on if name in self.keys.columns]
-        matches = self.gathered(self.wanted(*known).join(table, known))
+        matches = self.gathered(by_block(self.wanted(*known).join(table, known)))
         return rows.join(matches.hint("shuffle_hash"), [*on, BLOCK], how)
+
+
+def by_block(paged: DataFrame) -> DataFrame:
+    """Repeat each row for every block that its page has marked."""
+    places = paged.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(_PAGE - 1))))
+    marked = places.where(F.getbit(_BITS, BLOCK) == 1)
+    return marked.withColumn(BLOCK, F.col(_FIRST) + F.col(BLOCK)).drop(_FIRST, _BITS)
+
+
+def _merged(paged: DataFrame, *keys: str) -> DataFrame:
+    return paged.dropna(subset=keys).groupBy(*keys, _FIRST).agg(F.bit_or(_BITS).alias(_BITS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
 from tillhouse.functions.keys import BANNER, CUSTOMER, STORE, is_member, outlet_number
-from tillhouse.operators.blocks import BLOCK, WeekBlocks
+from tillhouse.operators.blocks import BLOCK, WeekBlocks, by_block
 from tillhouse.operators.cards import attach_card_id, card_holders
 from tillhouse.operators.costs import attach_margin, by_article_week
 from tillhouse.operators.joins import Lookup, lookup
@@ -188,5 +188,5 @@ def _member_blocks(lines: DataFrame, calendar: DataFrame, window: DateRange) ->
 def _with_article_keys(blocks: WeekBlocks, product_master: DataFrame) -> WeekBlocks:
     """The same blocks, asking by week and article instead of by the lines' own columns."""
     articles = product_master.select("item_sk", "item_no").dropna().distinct()
-    sold = blocks.wanted("item_sk").join(articles, "item_sk")
+    sold = by_block(blocks.wanted("item_sk").join(articles, "item_sk"))
     return blocks._replace(keys=sold.join(F.broadcast(blocks.weeks), BLOCK))
