@@ -276,3 +276,13 @@ def test_a_key_is_asked_for_once_for_many_blocks(spark):
     products = frame("product_master", [product(1), product(2, "figs"), product(3, "kale")])
     found = blocks.lookup(blocks.gathered(blocks.keys), products, "item_sk")
     assert Counter(values(found, "item_no")) == {"apples": 66, "figs": 1, None: 66}
+
+
+def test_the_history_is_shuffled_before_it_is_repeated(spark, inputs, config, written):
+    sales = [line(n, ago(days)) for n, days in enumerate((0, 30, 200, 750))]
+    data_dir = inputs(txn_lines=[*sales, line(9, ago(56), card="bob")])
+    history = nightly.active_customer_backfill(spark, data_dir, config)
+    assert rows(history) == rows(nightly.active_customer_backfill(spark, data_dir, write=False))
+    assert Counter(values(history, "customer_card_id")) == {"Ann": 25, "Bob": 9}
+    assert len(history.inputFiles()) == len(set(values(history, "snapshot_dt")))
+    assert not shuffles(written, "snapshot_dt")

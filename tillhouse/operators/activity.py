@@ -13,11 +13,20 @@ from tillhouse.functions.dates import Snapshots
 from tillhouse.functions.keys import CUSTOMER
 from tillhouse.functions.measures import is_purchase, ratio, total_amount, total_count
 
+_SNAPSHOTS_PER_SPAN = 4
 
-def active_history(lines: DataFrame, snapshots: Snapshots, active_weeks: int) -> DataFrame:
-    """A row for each snapshot and each customer who bought in the weeks that end on it."""
+
+def active_history(
+    lines: DataFrame, snapshots: Snapshots, active_weeks: int, *, arranged: bool = False
+) -> DataFrame:
+    """A row for each snapshot and each customer who bought in the weeks that end on it.
+
+    With ``arranged`` the rows come out ready to be written by snapshot. They are brought
+    together before they are repeated for each snapshot, while they are still few.
+    """
+    stretches = _stretches(lines, snapshots, active_weeks)
     return (
-        _stretches(lines, snapshots, active_weeks)
+        (_by_span(stretches) if arranged else stretches)
         .withColumn("age", _covered_ages())
         .select(snapshots.date_at(F.col("age")).alias("snapshot_dt"), CUSTOMER, "last_purchase_dt")
     )
@@ -141,5 +150,17 @@ def _stretches(lines: DataFrame, snapshots: Snapshots, active_weeks: int) -> Dat
     )
 
 
+def _by_span(stretches: DataFrame) -> DataFrame:
+    """Cut stretches into spans of a few snapshots, with a task for each, or several if large."""
+    spans = (F.floor(F.col(end) / _SNAPSHOTS_PER_SPAN) for end in ("to_age", "from_age"))
+    newest = (F.col("span") * _SNAPSHOTS_PER_SPAN).cast("int")
+    return (
+        stretches.withColumn("span", F.explode(F.sequence(*spans)))
+        .withColumn("from_age", F.least("from_age", newest + _SNAPSHOTS_PER_SPAN - 1))
+        .withColumn("to_age", F.greatest("to_age", newest))
+        .hint("rebalance", "span")
+    )
+
+
 def _covered_ages(beyond: Column | int = 0) -> Column:
     return F.explode(F.sequence("from_age", F.col("to_age") - beyond, F.lit(-1)))

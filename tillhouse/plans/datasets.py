@@ -195,9 +195,9 @@ def _status(warehouse: Warehouse) -> DataFrame:
     return status.customer_status(CORE.rows(warehouse), status_rules(warehouse.config))
 
 
-def _active_history(warehouse: Warehouse) -> DataFrame:
-    config = warehouse.config
-    return activity.active_history(CORE.rows(warehouse), config.snapshots, config.active_weeks)
+def _active_history(warehouse: Warehouse, arranged: bool = False) -> DataFrame:
+    config, core = warehouse.config, CORE.rows(warehouse)
+    return activity.active_history(core, config.snapshots, config.active_weeks, arranged=arranged)
 
 
 def _cold_start_span(warehouse: Warehouse) -> dict[str, Any]:
@@ -230,4 +230,5 @@ ACTIVE_HISTORY = Dataset(
     settings=("active_weeks", "backfill_weeks"),
     follows=CORE,
     notes=_cold_start_span,
+    derive_arranged=partial(_active_history, arranged=True),
 )
