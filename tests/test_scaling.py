@@ -13,7 +13,7 @@ from tests.support.feeds import ago, card, cost, frame, line, members, product,
 from tests.support.results import by_key, rows, values
 from tillhouse.models.recommendations import recommend_articles
 from tillhouse.operators import baskets, costs, trips
-from tillhouse.operators.blocks import WeekBlocks
+from tillhouse.operators.blocks import BLOCK, WeekBlocks
 from tillhouse.plans import feeds, increments, nightly, regions, steps
 from tillhouse.plans.datasets import CORE
 from tillhouse.sources.scratch import materialized
@@ -286,3 +286,12 @@ def test_the_history_is_shuffled_before_it_is_repeated(spark, inputs, config, wr
     assert Counter(values(history, "customer_card_id")) == {"Ann": 25, "Bob": 9}
     assert len(history.inputFiles()) == len(set(values(history, "snapshot_dt")))
     assert not shuffles(written, "snapshot_dt")
+
+
+def test_the_weeks_of_an_article_are_shuffled_only_to_meet_its_costs(
+    spark, inputs, config, written
+):
+    data_dir = inputs(txn_lines=[line(), line(item=2)], product_master=[product(1), product(2)])
+    assert rows(nightly.customer_status(spark, data_dir, config)) == [("Ann", 1, 1, 1)]
+    assert values(CORE.rows(Warehouse(spark, data_dir, config)), "net_price") == [2, 2]
+    assert sum("item_no" in how for how in shuffles(written, BLOCK)) == 1

@@ -76,12 +76,23 @@ class WeekBlocks(NamedTuple):
         hot one is no longer hot when it meets the table.
         """
         on = [on] if isinstance(on, str) else on
-        known = [name for name in on if name in self.keys.columns]
-        matches = self.gathered(by_block(self.wanted(*known).join(table, known)))
-        return rows.join(matches.hint("shuffle_hash"), [*on, BLOCK], how)
+        return self._joined(rows, _by_block(self.wanted(*on).join(table, on)), on, how)
+
+    def weekly_lookup(
+        self, articles: DataFrame, rows: DataFrame, table: DataFrame, on: list[str]
+    ) -> DataFrame:
+        """:meth:`lookup` in a table by article and week; ``articles`` has each item's article."""
+        sold = _merged(self.wanted("item_sk").join(articles, "item_sk"), "item_no")
+        asked = _by_block(sold).join(F.broadcast(self.weeks), BLOCK)
+        # Spark would judge these rows by the size of their pages, and might broadcast them.
+        matches = asked.hint("merge").join(table, ["item_no", "year_wk"])
+        return self._joined(rows, matches, on, "left")
+
+    def _joined(self, rows: DataFrame, matches: DataFrame, on: list[str], how: str) -> DataFrame:
+        return rows.join(self.gathered(matches).hint("shuffle_hash"), [*on, BLOCK], how)
 
 
-def by_block(paged: DataFrame) -> DataFrame:
+def _by_block(paged: DataFrame) -> DataFrame:
     """Repeat each row for every block that its page has marked."""
     places = paged.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(_PAGE - 1))))
     marked = places.where(F.getbit(_BITS, BLOCK) == 1)

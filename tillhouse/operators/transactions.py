@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
 from tillhouse.functions.keys import BANNER, CUSTOMER, STORE, is_member, outlet_number
-from tillhouse.operators.blocks import BLOCK, WeekBlocks, by_block
+from tillhouse.operators.blocks import BLOCK, WeekBlocks
 from tillhouse.operators.cards import attach_card_id, card_holders
 from tillhouse.operators.costs import attach_margin, by_article_week
 from tillhouse.operators.joins import Lookup, lookup
@@ -128,7 +129,8 @@ def core_rows(
         blocks = _member_blocks(lines, weeks, window)
         lines, costs = blocks.gathered(blocks.keys), by_article_week(costs)
         carried, join = [*columns, BLOCK], blocks.lookup
-        join_costs = _with_article_keys(blocks, dimensions.product_master).lookup
+        articles = dimensions.product_master.select("item_sk", "item_no").dropna().distinct()
+        join_costs = partial(blocks.weekly_lookup, articles)
     cleaned = window_lines(lines, dimensions._replace(calendar=weeks), window, carried, join)
     located = attach_banner(attach_store_number(cleaned, stores), stores)
     costed = attach_margin(located, costs, join_costs)
@@ -183,10 +185,3 @@ def with_outcome(
 
 def _member_blocks(lines: DataFrame, calendar: DataFrame, window: DateRange) -> WeekBlocks:
     return WeekBlocks.of(lines.where(is_member() & window.contains()), calendar)
-
-
-def _with_article_keys(blocks: WeekBlocks, product_master: DataFrame) -> WeekBlocks:
-    """The same blocks, asking by week and article instead of by the lines' own columns."""
-    articles = product_master.select("item_sk", "item_no").dropna().distinct()
-    sold = by_block(blocks.wanted("item_sk").join(articles, "item_sk"))
-    return blocks._replace(keys=sold.join(F.broadcast(blocks.weeks), BLOCK))
