@@ -1,12 +1,15 @@
 import os
+import random
+import re
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.support import documents, prose, rows_of, with_clashes
+from tests.llm.support import documents, in_order, prose, rows_of, with_clashes
 from tillhouse.llm import pieces, queries
 
 TEXTS = st.lists(st.text() | st.text("ab  the\n=-é▁梦1", max_size=200), min_size=1, max_size=5)
@@ -78,3 +81,31 @@ def test_odd_rows_survive_the_round_trip(spark, model, odd_rows):
 def test_the_sample_corpus_is_lossless(spark, data_root):
     found = queries.piece_round_trips(spark, str(data_root / "sf0.001"))
     assert rows_of(found, "lossless") == [(True,)] * 200
+
+
+def test_a_round_trip_takes_one_python_worker_a_task(spark, tmp_path):
+    documents(spark, [(1, prose(1, 30))]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.piece_round_trips(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+EvalPython|\w+In(?:Arrow|Pandas)", plan) == ["ArrowEvalPython"]
+    assert rows_of(found, "lossless") == [(True,)]
+
+
+def test_tables_and_batches_decode_any_ids_alike(spark, model):
+    # Made up for the test: broken UTF-8, control ids and nulls, besides every id there is.
+    edges = b" \n\0a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
+    choices, draw = [None, 0, 1, 2, *model.byte_ids[[*edges]].tolist()], random.Random(0)
+    ids = [None, [], [*range(len(model.surfaces))]]
+    ids += [draw.choices(choices, k=draw.randint(1, 12)) for _ in range(3000)]
+    rows = spark.createDataFrame(enumerate(ids), "row long, token_ids array<int>")
+    expected = enumerate(model.decode(pa.array(ids))[0].to_pylist())
+    assert rows_of(pieces.decode_pieces(rows, model), "row", "decoded") == in_order(expected)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_id_beyond_the_vocabulary_is_an_error(spark, model, set_conf, ansi):
+    set_conf({"spark.sql.ansi.enabled": ansi})
+    for number in (-1, len(model.surfaces), 2**32 + 500):
+        rows = spark.range(1).selectExpr(f"array({number}) AS token_ids")
+        with pytest.raises(SparkRuntimeException, match=f"no piece has the id {number}"):
+            pieces.decode_pieces(rows, model).collect()

@@ -10,7 +10,9 @@ mostly words, whose agendas are independent. All units of a batch advance in ste
 """
 
 import heapq
+import json
 import os
+from base64 import b64encode
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -18,12 +20,12 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, utf8
-from tillhouse.llm.frames import Columns, with_computed
+from tillhouse.llm.frames import Columns, columns_except, with_computed
 
 _SPACE_MARK = "▁"
 _UNIT_WIDTHS = (1, 4, 8, 16, 64)
@@ -86,6 +88,10 @@ class PieceModel:
         """``results`` by pair, for looking up one at a time."""
         return dict(zip(self.pairs.tolist(), self.results.tolist()))
 
+    def slots(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """Where each pair of neighbours stands in ``pairs``, or -1."""
+        return self.pairs.get_indexer(pd.Index(lefts << 32 | rights, copy=False))
+
     def encode(self, texts: pa.Array, keys: pa.Array, dropout: float = 0.0) -> Columns:
         """The ids of each text, given a 64-bit key for each."""
         strings = [" " + text if text else "" for text in texts.to_pylist()]
@@ -123,7 +129,7 @@ class _Segmentation:
         self.preceding = np.arange(-1, len(self.symbols))
         self.salts = ranges(mix(keys).view(np.int64), chars.sizes).view(np.uint64) * GOLDEN
         self.skip_below = round(dropout * 2**53)
-        slots = model.pairs.get_indexer(self.symbols << 32 | np.roll(self.symbols, -1))
+        slots = model.slots(self.symbols, np.roll(self.symbols, -1))
         slots[chars.offsets[1:][chars.sizes > 0] - 1] = -1
         self.offers = model.results[slots]
         self.unit_offsets = np.append(0, np.flatnonzero(slots < 0) + 1)
@@ -149,29 +155,35 @@ class _Segmentation:
 
     def _merge_in_step(self, starts: np.ndarray, sizes: np.ndarray, width: int) -> None:
         """Short units: the agendas are the columns of a table, and each round pops from all."""
-        agendas = np.full((width, len(starts)), _EMPTY, np.int32)
-
-        def post(units: np.ndarray, lefts: np.ndarray) -> None:
-            offers, places = self.offers[lefts], lefts - starts[units]
-            priorities = self.model.ranks[offers] * width + places
-            agendas[places, units] = np.where(offers == _NO_PIECE, _EMPTY, priorities)
-
-        post(np.arange(len(starts)).repeat(sizes - 1), ranges(starts, sizes - 1))
+        count = len(starts)
+        agendas = np.full((width, count), _EMPTY, np.int32)
+        # Numpy is faster with one array of positions than with two, or with a mask.
+        cells = agendas.reshape(-1)
+        priorities = np.append(self.model.ranks * width, _EMPTY)
+
+        def post(units: np.ndarray, places: np.ndarray, offers: np.ndarray) -> None:
+            entries = np.minimum(priorities[offers] + places, _EMPTY)
+            cells[places * count + units] = entries.astype(np.int32)
+
+        units, places = np.arange(count).repeat(sizes - 1), ranges(0, sizes - 1)
+        post(units, places, self.offers[starts[units] + places])
         ends = starts + sizes
         while len(units := np.flatnonzero((best := agendas.min(0)) < _EMPTY)):
-            places = best[units] % width
-            agendas[places, units] = _EMPTY
+            places = (best[units] % width).astype(int)
+            cells[places * count + units] = _EMPTY
             lefts = starts[units] + places
-            taken = self._taken(lefts)
+            taken = np.flatnonzero(self._taken(lefts))
             units, lefts = units[taken], lefts[taken]
             firsts = starts[units]
-            agendas[self.following[lefts] - firsts, units] = _EMPTY
+            cells[(self.following[lefts] - firsts) * count + units] = _EMPTY
             self._merge(lefts)
-            behind, ahead = lefts > firsts, self.following[lefts] < ends[units]
+            behind = np.flatnonzero(lefts > firsts)
+            ahead = np.flatnonzero(self.following[lefts] < ends[units])
+            units = np.concatenate([units[behind], units[ahead]])
             lefts = np.concatenate([self.preceding[lefts[behind]], lefts[ahead]])
-            pairs = self.symbols[lefts] << 32 | self.symbols[self.following[lefts]]
-            self.offers[lefts] = self.model.results[self.model.pairs.get_indexer(pairs)]
-            post(np.concatenate([units[behind], units[ahead]]), lefts)
+            slots = self.model.slots(self.symbols[lefts], self.symbols[self.following[lefts]])
+            self.offers[lefts] = offers = self.model.results[slots]
+            post(units, lefts - starts[units], offers)
 
     def _merge_by_heap(self, start: int, end: int) -> None:
         """A long unit, for which a round per merge would take quadratic time."""
@@ -217,5 +229,20 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     This undoes ``encode_pieces`` exactly, null included. Null and control ids decode to nothing,
     stray bytes to U+FFFD, and an id beyond the vocabulary is an error.
+
+    It uses Spark's own functions, so a task that also encodes need not feed one Python worker
+    from another, whose output would lie unread meanwhile.
     """
-    return with_computed(rows, model.decode, ["token_ids"], "decoded string")
+    # One literal for all pieces. Some hold part of a character, so validity is judged once joined.
+    listed = json.dumps([b64encode(surface).decode() for surface in model.surfaces.to_pylist()])
+    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+
+    def surface_of(number: Column) -> Column:
+        error = F.raise_error(F.format_string("no piece has the id %s", number))
+        found = F.get(surfaces, number.try_cast("int"))
+        return F.coalesce(found, F.when(number.isNotNull(), error))
+
+    joined = F.make_valid_utf8(F.array_join(F.transform("token_ids", surface_of), ""))
+    spaced = rows.select(*columns_except(rows, ["decoded"]), joined.alias("decoded"))
+    start = F.when(F.col("decoded").startswith(" "), 2).otherwise(1)
+    return spaced.withColumn("decoded", F.substr("decoded", start))
